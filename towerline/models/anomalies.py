@@ -1,0 +1,139 @@
+"""Readings that depart from what is normal for their own cell or link."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from towerline.functions.numbers import KILO, or_zero, scale_rate
+from towerline.functions.times import is_weekend, minutes
+from towerline.operators.combine import restrict_to_keys
+from towerline.operators.timeseries import resample_max
+from towerline.plans.catalog import UNKNOWN
+from towerline.plans.cell_traffic import cell_hours
+from towerline.plans.link_series import (
+    ACTIVE_MBPS,
+    RATES,
+    SLOT_MINUTES,
+    by_direction,
+    timed_samples,
+)
+from towerline.scratch import as_lookup, checkpointed
+
+MIN_PEERS = 7
+CELL_SPREADS = 6
+LINK_SPREADS = 5
+# A link's spread is taken to be at least this share of its level, however steady it is.
+MIN_RELATIVE_SPREAD = 0.05
+# The interquartile range of a normal distribution, in standard deviations.
+NORMAL_IQR = 1.349
+# Other links must move by this share of a link's change to explain it.
+EXPLAINED_SHARE = 0.5
+
+
+def cell_volume_anomalies(history: DataFrame, spreads: float = CELL_SPREADS) -> DataFrame:
+    """Cell hours that lie far from the median of that cell, hour of day and kind of day.
+
+    The spread is the median absolute deviation, which the anomalies themselves can't inflate.
+    A cell has one such peer per day, so the calendar bounds each window.
+    """
+    peers = Window.partitionBy("feed", "cell", "hour", "weekend")
+    deviation = F.col("vol") - F.col("usual_vol")
+    return (
+        cell_hours(history)
+        .withColumns({"hour": F.hour("hour_start"), "weekend": is_weekend("hour_start")})
+        .withColumns({"usual_vol": F.median("vol").over(peers), "peers": F.count("*").over(peers)})
+        .withColumn("spread", F.median(F.abs(deviation)).over(peers))
+        .where((F.col("peers") >= MIN_PEERS) & (F.col("spread") > 0))
+        .where(F.abs(deviation) > spreads * F.col("spread"))
+        .withColumn("score", deviation / F.col("spread"))
+        .select("feed", "cell", "hour_start", "vol", "usual_vol", "spread", "score")
+    )
+
+
+def link_anomalies(traffic: DataFrame, links: DataFrame) -> DataFrame:
+    """Five-minute rates that are unusual for their link, each with a ``verdict`` on its cause.
+
+    The fixed outlier fence of the reports erases them all alike. Here the link's own next slots
+    and the other links of its devices are asked what really happened:
+
+    - ``polling_fault``: a rate that the port can't carry, or a lone slot that nothing bears out;
+    - ``reroute``: it lasts, and other links of a shared device moved the opposite way;
+    - ``surge`` or ``drop``: it lasts, or other links of a shared device moved the same way.
+    """
+    deviations = checkpointed(_link_deviations(traffic, links))
+    change = F.abs("change_mbps")
+    borne_out = F.col("along_mbps") >= EXPLAINED_SHARE * change
+    offset = F.col("against_mbps") >= EXPLAINED_SHARE * change
+    verdict = (
+        F.when(F.col("impossible") | ~(F.col("sustained") | borne_out), "polling_fault")
+        .when(F.col("sustained") & offset, "reroute")
+        .when(F.col("change_mbps") > 0, "surge")
+        .otherwise("drop")
+    )
+    return (
+        deviations.join(_neighbour_changes(deviations, links), ["devif", "direccion", "slot"], "left")
+        .fillna(0.0, ["along_mbps", "against_mbps"])
+        .select(
+            "devif",
+            "direccion",
+            "slot",
+            "mbps",
+            "expected_mbps",
+            "score",
+            "sustained",
+            "along_mbps",
+            "against_mbps",
+            verdict.alias("verdict"),
+        )
+    )
+
+
+def _link_deviations(traffic: DataFrame, links: DataFrame) -> DataFrame:
+    """The slots far from their link's median for that direction, hour of day and kind of day."""
+    peaks = resample_max(timed_samples(traffic), ["devif"], "slot", SLOT_MINUTES, [*RATES, "ifspeed"])
+    rates = by_direction(restrict_to_keys(peaks, links, ["devif"]), "devif", "slot", "ifspeed")
+    peers = Window.partitionBy("devif", "direccion", F.hour("slot"), is_weekend("slot"))
+    lower, median, upper = (F.col("quartiles")[at] for at in range(3))
+    spread = F.greatest(
+        (upper - lower) / NORMAL_IQR, MIN_RELATIVE_SPREAD * median, F.lit(ACTIVE_MBPS / LINK_SPREADS)
+    )
+    port_mbps = F.when(F.col("ifspeed") > 0, scale_rate("ifspeed", KILO))
+    flagged = (
+        rates.withColumn("quartiles", F.percentile("mbps", [0.25, 0.5, 0.75]).over(peers))
+        .withColumn("peers", F.count("*").over(peers))
+        .where(F.col("peers") >= MIN_PEERS)
+        .withColumns({"expected_mbps": median, "change_mbps": F.col("mbps") - median})
+        .withColumn("score", F.col("change_mbps") / spread)
+        .where(F.abs("score") > LINK_SPREADS)
+        .withColumn("impossible", ((F.col("mbps") < 0) | (F.col("mbps") > port_mbps)).eqNullSafe(True))
+    )
+    alike = Window.partitionBy("devif", "direccion", "impossible", F.signum("score")).orderBy("slot")
+    step = minutes(SLOT_MINUTES)
+    sustained = F.lag("slot").over(alike).eqNullSafe(F.col("slot") - step) | F.lead("slot").over(
+        alike
+    ).eqNullSafe(F.col("slot") + step)
+    return flagged.withColumn("sustained", sustained).drop("quartiles", "peers", "ifspeed")
+
+
+def _neighbour_changes(deviations: DataFrame, links: DataFrame) -> DataFrame:
+    """How far the other links of a deviating link's devices lastingly moved with and against it.
+
+    Changes are summed per device and the link's own is taken off, so links are never paired.
+    """
+    ends = links.select("devif", F.explode(F.array("extremo_a", "extremo_b")).alias("device"))
+    devices = as_lookup(ends.where(F.col("device") != UNKNOWN).distinct())
+    real = or_zero(F.when(F.col("sustained") & ~F.col("impossible"), F.col("change_mbps")))
+    located = deviations.join(devices, "devif").withColumns(
+        {"rise": F.greatest(real, F.lit(0.0)), "fall": F.greatest(-real, F.lit(0.0))}
+    )
+    moment = ["device", "direccion", "slot"]
+    totals = located.groupBy(*moment).agg(F.sum("rise").alias("rises"), F.sum("fall").alias("falls"))
+    rises, falls = F.col("rises") - F.col("rise"), F.col("falls") - F.col("fall")
+    rising = F.col("change_mbps") > 0
+    return (
+        located.join(as_lookup(totals), moment)
+        .groupBy("devif", "direccion", "slot")
+        .agg(
+            F.max(F.when(rising, rises).otherwise(falls)).alias("along_mbps"),
+            F.max(F.when(rising, falls).otherwise(rises)).alias("against_mbps"),
+        )
+    )
