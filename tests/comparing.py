@@ -25,11 +25,16 @@ def run_sql(sql: str, folder: str | Path | None = None, **tables: pa.Table) -> p
         return pa.table(connection.sql(sql))
 
 
+def _in_utc(kind: pa.DataType) -> pa.DataType:
+    return pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) and kind.tz else kind
+
+
 def rows_of(table: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     if isinstance(table, DataFrame):
         table = table.toArrow()
     if isinstance(table, pa.Table):
-        table = zip(*(column.to_pylist() for column in table.columns), strict=True)
+        columns = (column.cast(_in_utc(column.type)).to_pylist() for column in table.columns)
+        table = zip(*columns, strict=True)
     return sorted(map(tuple, table), key=_sort_key)
 
 
@@ -56,9 +61,9 @@ def assert_same_rows(
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     def plain(kind: pa.DataType) -> str:
-        return f"list<{plain(kind.value_type)}>" if pa.types.is_list(kind) else str(kind)
+        return f"list<{plain(kind.value_type)}>" if pa.types.is_list(kind) else str(_in_utc(kind))
 
-    return [(field.name, plain(field.type).replace("Etc/UTC", "UTC")) for field in table.schema]
+    return [(field.name, plain(field.type)) for field in table.schema]
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path | None = None, **tables):

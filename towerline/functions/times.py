@@ -66,7 +66,8 @@ def format_timestamp(time: ColumnOrName, layout: str) -> Column:
     """A wall-clock time as text in one of this module's layouts."""
     text = as_column(time).cast("string")
     if not TO_SECOND.startswith(layout):
-        text = F.translate(text, "- :", "")
+        for separator in "- :":
+            text = F.replace(text, F.lit(separator))
     return F.substring(text, 1, len(layout))
 
 
@@ -114,6 +115,11 @@ def combine_date_time(date_text: ColumnOrName, time_text: ColumnOrName) -> Colum
     return parse_timestamp(F.concat(day, F.lit(" "), clock), TO_MINUTE)
 
 
+def clock_seconds(time: ColumnOrName) -> Column:
+    """Whole seconds that the wall clock has advanced since 1970, for cheap arithmetic."""
+    return (as_column(time) - _epoch()).cast("long")
+
+
 def from_epoch_millis(millis: ColumnOrName) -> Column:
     """Epoch milliseconds as the UTC wall clock."""
     return _epoch() + F.expr("INTERVAL '0.001' SECOND") * as_column(millis)
@@ -125,14 +131,13 @@ def format_epoch_millis(millis: ColumnOrName) -> Column:
 
 
 def localize(time: ColumnOrName, zone: str = NETWORK_ZONE) -> Column:
-    """The instant at which clocks in ``zone`` show ``time``.
+    """The instant, to the second, at which clocks in ``zone`` show ``time``.
 
     An hour that comes twice is read as summer time; a skipped time moves forward by the gap.
     """
-    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), time)
-    return F.timestamp_micros(((utc - _epoch()).cast("decimal(18,6)") * 1_000_000).cast("long"))
+    return F.to_utc_timestamp(F.timestamp_seconds(clock_seconds(time)), zone)
 
 
 def wall_clock(instant: ColumnOrName, zone: str = NETWORK_ZONE) -> Column:
     """What clocks in ``zone`` show at an instant, to the millisecond."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), from_epoch_millis(F.unix_millis(instant)))
+    return from_epoch_millis(F.unix_millis(F.from_utc_timestamp(instant, zone)))

@@ -4,23 +4,33 @@ import logging
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerline.days import Days
-from towerline.jobs.counters import store_kpis
-from towerline.jobs.database import store_database_kpis
-from towerline.operators.cleaning import filter_period
+from towerline.jobs.counters import KPI_TABLES, store_kpis
+from towerline.jobs.database import DATABASE_KPI_TABLE, store_database_kpis
+from towerline.operators.cleaning import filter_equals, filter_period
 from towerline.operators.combine import union_all, union_tagged
 from towerline.operators.snapshots import distinct_periods
-from towerline.plans.access import CELL_DAY, access_report, upsample_to_quarters
+from towerline.plans.access import (
+    CELL_DAY,
+    DATABASE_FEED,
+    HOURLY_FILE_FEED,
+    QUARTER_FILE_FEED,
+    access_report,
+    upsample_to_quarters,
+)
 from towerline.plans.counters import HOURLY, QUARTER_HOURLY
+from towerline.schemas import TABLES
 from towerline.scratch import concurrently, staged
 from towerline.sinks.partitioned import write_parquet, write_summary_extract
 from towerline.sinks.warehouse import Warehouse
+from towerline.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
+FILE_FEEDS = {HOURLY: HOURLY_FILE_FEED, QUARTER_HOURLY: QUARTER_FILE_FEED}
 REPORT_TABLES = {HOURLY: "access_report_hourly", QUARTER_HOURLY: "access_report_15min"}
 EXTRACT_ORDER = ("total", "site", "tech", "cell")
 # The report's columns and the headings under which its readers know them.
@@ -39,6 +49,22 @@ EXTRACT_HEADINGS = {
 _GAP_SCHEMA = pa.schema([("file_date", pa.date32()), ("missing_feed", pa.string())])
 
 
+def archived_feeds(history: DataFrame, period_minutes: int) -> tuple[DataFrame, DataFrame]:
+    """The file feed of one period length and the database feed, from ``cell_kpi_history``."""
+    files = filter_equals(history, feed=FILE_FEEDS[period_minutes])
+    return files, filter_equals(history, feed=DATABASE_FEED)
+
+
+def stored_feeds(
+    spark: SparkSession, warehouse: Warehouse, period_minutes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The same two feeds as their own jobs stored them in the warehouse."""
+    names = (KPI_TABLES[period_minutes], DATABASE_KPI_TABLE)
+    schema = TABLES["cell_kpi_history"]
+    files, database = (read_parquet(spark, warehouse.table(name), schema) for name in names)
+    return files, database
+
+
 def publish_access_report(
     file_kpis: DataFrame,
     database_kpis: DataFrame,

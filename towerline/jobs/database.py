@@ -19,12 +19,14 @@ from towerline.schemas import LISTED_COUNTERS
 from towerline.scratch import as_lookup, staged
 from towerline.sinks.partitioned import write_delimited
 from towerline.sinks.warehouse import Warehouse
-from towerline.sources import packed_csv
-from towerline.sources.tables import CSV_OPTIONS
+from towerline.sources.packed_csv import read_extracts
+from towerline.sources.tables import read_delimited, read_stored
 
 LAG_HOURS = 6
+DATABASE_KPI_TABLE = "cell_kpi_db"
 
 _EXTRACTS = "db_counters"
+_FOLDERS = "hour string, source_table string"
 _HOUR_KEY = "%Y%m%d%H"
 
 
@@ -96,22 +98,17 @@ def _report_pending(
     database_feed.pending_hours(status, fences).write.parquet(path, mode="overwrite")
 
 
-def _extract_files(
-    spark: SparkSession, warehouse: Warehouse, hours: Hours | None, columns: str, **options: object
-) -> DataFrame:
-    schema = f"{columns}, hour string, source_table string"
-    files = spark.read.load(warehouse.extract(_EXTRACTS), schema=schema, **options)
+def _of_hours(extracts: DataFrame, hours: Hours | None) -> DataFrame:
+    """Stored extracts, pruned by their folders. Spark reads an empty folder value as null."""
     if hours is not None:
-        files = files.where(
-            F.col("hour").between(f"{hours.first:{_HOUR_KEY}}", f"{hours.last:{_HOUR_KEY}}")
-        )
-    return files.fillna({"source_table": ""})
+        first, last = (f"{bound:{_HOUR_KEY}}" for bound in (hours.first, hours.last))
+        extracts = extracts.where(F.col("hour").between(first, last))
+    return extracts.fillna({"source_table": ""})
 
 
 def _extracted_rows(spark: SparkSession, warehouse: Warehouse, hours: Hours | None) -> DataFrame:
-    options = {**CSV_OPTIONS, "format": "csv", "multiLine": True}
-    records = _extract_files(spark, warehouse, hours, "first_field string", **options)
-    return records.groupBy("source_table", "hour").count()
+    records = read_delimited(spark, warehouse.extract(_EXTRACTS), f"field string, {_FOLDERS}")
+    return _of_hours(records, hours).groupBy("source_table", "hour").count()
 
 
 def read_counter_extracts(
@@ -122,13 +119,10 @@ def read_counter_extracts(
 ) -> DataFrame:
     """The stored extracts as one counter table, each file read by its own header in any case."""
     hours = None if days is None else Hours.of_days(days)
-    files = _extract_files(spark, warehouse, hours, "content binary", format="binaryFile")
-    chunks = packed_csv.read_packed_csv(
-        files.select("source_table", F.col("content").alias("file_bytes")), "gzip", delimiter=";"
-    )
-    lowered = chunks.withColumn("header", F.transform("header", lambda name: F.lower(name)))
-    wanted = ("period_start_time", *CELL_ID_COLUMNS, *listed)
-    return packed_csv.select_headings(lowered, {name: name for name in wanted})
+    schema = f"path string, content binary, {_FOLDERS}"
+    files = read_stored(spark, warehouse.extract(_EXTRACTS), schema, format="binaryFile")
+    columns = ("period_start_time", *CELL_ID_COLUMNS, *listed)
+    return read_extracts(_of_hours(files, hours), columns).select("source_table", *columns)
 
 
 def _merged(counters: DataFrame, days: Days | None, listed: Sequence[str]) -> DataFrame:
@@ -158,7 +152,7 @@ def store_database_kpis_from_extracts(
     objects: DataFrame, warehouse: Warehouse, days: Days | None = None
 ) -> DataFrame:
     """The same KPIs from the warehouse's CSV extracts, which hold only closed hours."""
-    extracts = staged(read_counter_extracts(objects.sparkSession, warehouse, days))
+    extracts = read_counter_extracts(objects.sparkSession, warehouse, days)
     merged = database_feed.merge_counter_tables(extracts, already_closed=True)
     return _store_kpis(merged, objects, warehouse, days)
 
@@ -168,4 +162,4 @@ def _store_kpis(
 ) -> DataFrame:
     cells = cell_lookup(filter_period(objects, "snapshot_date", days))
     kpis = database_feed.database_kpis(merged, cells)
-    return warehouse.store(kpis, "cell_kpi_db", "file_date", days)
+    return warehouse.store(kpis, DATABASE_KPI_TABLE, "file_date", days)

@@ -14,6 +14,10 @@ from towerline.plans import inventory
 from towerline.scratch import concurrently, staged
 from towerline.sinks.partitioned import write_delimited, write_parquet
 from towerline.sinks.warehouse import Warehouse
+from towerline.sources.packed_csv import read_extracts
+from towerline.sources.tables import read_stored
+
+OBJECT_EXTRACTS = "network_objects"
 
 
 def extract_snapshots(
@@ -36,6 +40,19 @@ def extract_snapshots(
     return rows
 
 
+def read_object_extracts(
+    spark: SparkSession, warehouse: Warehouse, days: Days | None = None
+) -> DataFrame:
+    """The stored extracts of the object table, as the ``network_objects`` feed."""
+    schema = "path string, content binary, snapshot_date date"
+    files = read_stored(spark, warehouse.extract(OBJECT_EXTRACTS), schema, format="binaryFile")
+    columns = ("co_gid", "db_instance", "co_dn", "co_name")
+    objects = read_extracts(filter_period(files, "snapshot_date", days), columns).drop("path")
+    return objects.withColumns(
+        {"co_gid": F.col("co_gid").cast("long"), "db_instance": F.col("db_instance").cast("int")}
+    )
+
+
 def publish_object_inventory(
     sources: Sequence[DataFrame], warehouse: Warehouse, days: Days | None = None
 ) -> DataFrame:
@@ -43,7 +60,7 @@ def publish_object_inventory(
 
     How many objects had to be left out for want of a technology or site goes to the findings.
     """
-    objects = extract_snapshots(sources, warehouse, "network_objects", days)
+    objects = extract_snapshots(sources, warehouse, OBJECT_EXTRACTS, days)
     described = staged(inventory.describe_objects(objects, lower_suffix=True))
 
     def store() -> DataFrame:

@@ -12,7 +12,9 @@ from towerline.sinks.partitioned import write_parquet
 from towerline.sinks.warehouse import Warehouse
 
 
-def screen_messages(records: DataFrame, warehouse: Warehouse, days: Days | None = None) -> DataFrame:
+def screen_messages(
+    records: DataFrame, warehouse: Warehouse, days: Days | None = None
+) -> DataFrame:
     """The verdict on each message received on ``days``. Rejected ones are quarantined whole."""
     dated = records.withColumn("received_date", date_of("received_at"))
     judged = validate_sessions(filter_period(dated, "received_date", days))
@@ -22,7 +24,9 @@ def screen_messages(records: DataFrame, warehouse: Warehouse, days: Days | None
     return judged.select("broker_id", "msg_offset", accepted.alias("accepted"), "reject_reason")
 
 
-def store_cell_days(records: DataFrame, warehouse: Warehouse, days: Days | None = None) -> DataFrame:
+def store_cell_days(
+    records: DataFrame, warehouse: Warehouse, days: Days | None = None
+) -> DataFrame:
     """Store the end-of-day rollup per 5G cell. Rerun a day to take in its late messages."""
     accepted = filter_period(accepted_sessions(records), "session_date", days)
     rollup = session_usage.cell_days(flatten_sessions(accepted))

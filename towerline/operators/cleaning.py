@@ -22,16 +22,6 @@ def first_failure(**checks: Column) -> Column:
     return F.coalesce(*(F.when(~check.eqNullSafe(True), name) for name, check in checks.items()))
 
 
-def compute_once(df: DataFrame, *columns: str) -> DataFrame:
-    """Keep later filters from evaluating costly derived columns all over again.
-
-    Spark pushes a filter below a projection by pasting the column's whole expression into it,
-    once per mention. It can't push one below a generator, so the columns pass through one.
-    """
-    others = [quoted(name) for name in df.columns if name not in columns]
-    return df.select(*others, F.inline(F.array(F.struct(*columns))))
-
-
 def project_rename(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Select and rename columns, whatever characters their names hold."""
     return df.select(*(F.col(quoted(old)).alias(new) for old, new in names.items()))

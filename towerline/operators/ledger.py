@@ -17,7 +17,7 @@ def exclude_processed(
     """The arrivals that no live entry of the ledger (``key``, ``ledger_at``) holds back."""
     entries = ledger.select(F.col(key).alias("_key"), F.col("ledger_at").alias("_since"))
     live = (F.col("_since") <= F.col(time)) & (F.col(time) < F.col("_since") + lifetime)
-    return arrivals.join(entries, (F.col(key) == F.col("_key")) & live, "left_anti")
+    return arrivals.join(as_lookup(entries), (F.col(key) == F.col("_key")) & live, "left_anti")
 
 
 def replay_ledger(

@@ -1,5 +1,7 @@
 """Exact quantiles of groups that are too large for one task."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +36,9 @@ def exact_quantiles(values: DataFrame, fractions: Column) -> DataFrame:
     found = searches.groupBy("group", "size").agg(
         F.map_from_entries(F.collect_list(F.struct("rank", "low"))).alias("at_rank")
     )
-    return found.select("group", F.transform(positions, _interpolate).alias("quantiles"))
+    at_rank = F.col("at_rank")
+    quantiles = F.transform(positions, lambda at: _interpolate(at, lambda rank: at_rank[rank]))
+    return found.select("group", quantiles.alias("quantiles"))
 
 
 def _narrow(values: DataFrame, searches: DataFrame) -> DataFrame:
@@ -53,7 +57,16 @@ def _narrow(values: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
-def _interpolate(position: Column) -> Column:
+def sorted_quantile(ascending: Column, fraction: float) -> Column:
+    """The same quantile of a sorted array without nulls; null if it is empty.
+
+    For groups known to fit a task, sorting ``collect_list`` is twice as fast as ``percentile``.
+    """
+    position = fraction * (F.size(ascending) - 1)
+    return _interpolate(position, lambda rank: F.get(ascending, rank.cast("int")))
+
+
+def _interpolate(position: Column, at_rank: Callable[[Column], Column]) -> Column:
     lower, upper = F.floor(position), F.ceil(position)
-    low, high = F.col("at_rank")[lower], F.col("at_rank")[upper]
+    low, high = at_rank(lower), at_rank(upper)
     return F.when(low == high, low).otherwise((upper - position) * low + (position - lower) * high)

@@ -46,6 +46,7 @@ def merge_intervals(
     ``totals`` maps further columns to the aggregate that combines them, such as ``F.sum``.
     Leave ``block`` out only where the calendar already bounds a key's rows.
     """
+    combined = [total(name).alias(name) for name, total in totals.items()]
 
     def merge(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
         timeline = Window.partitionBy(*groups).orderBy(start)
@@ -55,7 +56,7 @@ def merge_intervals(
             rows.withColumn("_opening", opening)
             .withColumn("_first", F.max("_opening").over(timeline))
             .groupBy(*groups, "_first")
-            .agg(F.max(end).alias(end), *(total(name).alias(name) for name, total in totals.items()))
+            .agg(F.max(end).alias(end), *combined)
             .withColumnRenamed("_first", start)
         )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from towerline.functions.columns import quoted
 from towerline.functions.numbers import comparable
-from towerline.functions.times import date_of, floor_time, midnight, minute_of_day, minutes
+from towerline.functions.times import clock_seconds, date_of, from_epoch_millis, midnight, minutes
 from towerline.operators.combine import top_per_group
 
 MINUTES_PER_DAY = 24 * 60
@@ -20,11 +20,8 @@ def resample_max(
     df: DataFrame, keys: Sequence[str], time: str, step_minutes: int, measures: Sequence[str]
 ) -> DataFrame:
     """Each measure's maximum per key and clock bucket, labelled by the bucket's start."""
-    return (
-        df.withColumn(time, floor_time(time, step_minutes))
-        .groupBy(*keys, time)
-        .agg(*(F.max(name).alias(name) for name in measures))
-    )
+    bucket = F.window(time, f"{step_minutes} minutes")["start"]
+    return df.groupBy(*keys, bucket.alias(time)).agg(*(F.max(m).alias(m) for m in measures))
 
 
 def upsample_ffill(
@@ -116,13 +113,15 @@ def pack_strips(
     strips of different series add up place by place. Joining or grouping strips handles each
     label once per ``width`` samples.
     """
-    place = F.floor(minute_of_day(time) / step_minutes) % width
+    step = step_minutes * 60
+    place = F.expr(f"pmod(_second, {step * width}) DIV {step}")
     places = ", ".join(f"max(if(_place = {n}, {quoted(value)}, null))" for n in range(width))
     return (
-        df.withColumn("_place", place)
-        .withColumn(time, F.col(time) - minutes(F.col("_place") * step_minutes))
-        .groupBy(*keys, time)
+        df.withColumn("_second", clock_seconds(time))
+        .withColumn("_place", place)
+        .groupBy(*keys, (F.col("_second") - F.col("_place") * step).alias(time))
         .agg(F.expr(f"array({places})").alias(value))
+        .withColumn(time, from_epoch_millis(F.col(time) * 1000))
     )
 
 

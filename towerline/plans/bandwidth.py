@@ -50,7 +50,7 @@ _PLACES = [f"mbps_{place}" for place in range(STRIP_SLOTS)]
 LABELLED_SERIES = f"""
     file_date date, devif bigint, {", ".join(f"{label} string" for label in REPORT_LABELS)},
     pta_b string, capacidad double, listings bigint,
-    direccion string, slot timestamp_ntz, mbps array<double>
+    direccion string, slot timestamp_ntz, mbps array<double>, peak_mbps double
 """
 
 
@@ -63,13 +63,14 @@ def attach_catalog(series: DataFrame, links: DataFrame, days: Sequence[date]) ->
     listed = links.groupBy("devif", *DESCRIPTIVE).agg(F.count("*").alias("listings"))
     daily = listed.withColumn("file_date", F.explode(F.lit(list(days)).cast("array<date>")))
     strips = pack_strips(series, SERIES, "slot", "mbps", SLOT_MINUTES, STRIP_SLOTS)
-    return daily.join(strips, list(LINK_DAY), "left")
+    peaked = strips.withColumn("peak_mbps", F.array_max("mbps"))
+    return daily.join(peaked, list(LINK_DAY), "left")
 
 
 def link_peaks(labelled: DataFrame, period: str) -> DataFrame:
     """The peak of each distinct catalog row, direction and day."""
     keys = dict.fromkeys([period, *SERIES, *DESCRIPTIVE, "listings"])
-    return labelled.groupBy(*keys).agg(F.max(F.array_max("mbps")).alias("bw_mbps"))
+    return labelled.groupBy(*keys).agg(F.max("peak_mbps").alias("bw_mbps"))
 
 
 def hierarchy_totals(labelled: DataFrame, period: str, levels: Levels) -> DataFrame:

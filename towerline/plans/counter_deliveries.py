@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerline.functions.times import TO_MINUTE, hours, midnight, parse_timestamp, period_keys
-from towerline.operators.cleaning import compute_once, drop_incomplete
+from towerline.operators.cleaning import drop_incomplete
 from towerline.operators.combine import restrict_to_keys, union_tagged
+from towerline.operators.costly import compute_once
 from towerline.operators.ledger import replay_ledger
 from towerline.plans.counters import HOURLY, LAG_HOURS, QUARTER_HOURLY, long_readings
 from towerline.scratch import as_lookup, checkpointed
@@ -41,7 +42,8 @@ def ledger_decisions(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
         .groupBy("file_name", "minutes", "file_date", "landed_at")
         .agg(F.bool_or("current").alias("current"))
     )
-    judged = replay_ledger(arrivals, ["file_name", "minutes"], "landed_at", feed_hours(LEDGER_HOURS))
+    lifetime = feed_hours(LEDGER_HOURS)
+    judged = replay_ledger(arrivals, ["file_name", "minutes"], "landed_at", lifetime)
     taken = F.col("landed_at") == F.col("ledger_at")
     return judged.where("current").drop("current").withColumn("taken", taken)
 

@@ -1,5 +1,7 @@
 """The file feeds: records of radio counter files in, cell KPIs out."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from towerline.functions.kpi import MEASURES, kpi_lte_bits, kpi_nr
 from towerline.functions.naming import classify_cell, extract_cell_id, extract_station_id
 from towerline.functions.numbers import parse_number
 from towerline.functions.times import TO_MINUTE, parse_timestamp
-from towerline.operators.cleaning import compute_once, drop_incomplete, filter_period, first_failure
+from towerline.operators.cleaning import drop_incomplete, filter_period, first_failure
 from towerline.operators.combine import collapse_max
+from towerline.operators.costly import compute_once, per_distinct_value
 from towerline.scratch import checkpointed
 from towerline.sources.counter_files import with_counter_file_fields
 
@@ -44,19 +47,20 @@ def malformed_entries(dictionary: DataFrame) -> DataFrame:
     return dictionary.where(~F.col("table_id").rlike(whole) | ~F.col("counter_id").rlike(whole))
 
 
-def resolve_cells(records: DataFrame, hourly_rules: bool = False) -> DataFrame:
+def resolve_cells(names: DataFrame, hourly_rules: bool = False) -> DataFrame:
     """Add the ``cell``, ``enodeid``, ``site`` and ``tech`` that ``object_name`` holds, else nulls.
 
     The hourly feed's rules know no 5G stations and leave the technology in lower case.
     """
-    named = records.withColumn("_name", F.lower("object_name")).withColumns(
+    named = names.withColumn("_name", F.lower("object_name")).withColumns(
         {
             "cell": extract_cell_id("_name", nr=not hourly_rules),
             "enodeid": extract_station_id("_name"),
         }
     )
     place = classify_cell("cell", nr=not hourly_rules, upper_tech=not hourly_rules)
-    return named.withColumn("_place", place).select(*records.columns, "cell", "enodeid", "_place.*")
+    placed = named.withColumn("_place", place).select(*names.columns, "cell", "enodeid", "_place.*")
+    return compute_once(placed, "cell", "enodeid", "site", "tech")
 
 
 def name_resolution(records: DataFrame) -> DataFrame:
@@ -68,18 +72,17 @@ def name_resolution(records: DataFrame) -> DataFrame:
 
 def screen_records(records: DataFrame, hourly_rules: bool = False) -> DataFrame:
     """Add each record's period and cell, and the ``reason`` if either can't be told."""
-    resolved = resolve_cells(records, hourly_rules).withColumn(
+    resolve = partial(resolve_cells, hourly_rules=hourly_rules)
+    timed = per_distinct_value(records, "object_name", resolve).withColumn(
         "period_start_time", parse_timestamp("result_time", TO_MINUTE)
     )
     checks = {
         "invalid_time": F.col("period_start_time").isNotNull(),
         "unresolved_name": F.col("site").isNotNull(),
     }
-    costly = ["reason", "period_start_time", "cell", "site", "tech"]
     if hourly_rules:
         checks["no_station_number"] = F.col("enodeid").isNotNull()
-        costly.append("enodeid")
-    return compute_once(resolved.withColumn("reason", first_failure(**checks)), *costly)
+    return compute_once(timed, "period_start_time").withColumn("reason", first_failure(**checks))
 
 
 def kpi_files(named: DataFrame, period_minutes: int, days: Days | None = None) -> DataFrame:
@@ -90,7 +93,13 @@ def kpi_files(named: DataFrame, period_minutes: int, days: Days | None = None) -
 
 def feed_records(records: DataFrame, period_minutes: int, days: Days | None = None) -> DataFrame:
     """The screened records of one feed."""
-    wanted = kpi_files(with_counter_file_fields(records), period_minutes, days)
+
+    def of_feed(rows: DataFrame) -> DataFrame:
+        wanted = kpi_files(with_counter_file_fields(rows), period_minutes, days)
+        return wanted.select(*rows.columns, "family", "file_date")
+
+    likely = records.where(F.col("file_name").contains(f"_{period_minutes}_"))
+    wanted = per_distinct_value(likely, "file_name", of_feed)
     return screen_records(wanted, hourly_rules=period_minutes == HOURLY)
 
 
@@ -181,7 +190,8 @@ def long_readings(records: DataFrame, *ids: str) -> DataFrame:
 def apply_counter_dictionary(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The highest reading of every listed counter per cell and period, under its name."""
     cell_period = ["minutes", "site", "cell", "tech", "period_start_time", "family"]
-    usable = _usable(screen_records(with_counter_file_fields(records)))
+    named = per_distinct_value(records, "file_name", with_counter_file_fields)
+    usable = _usable(screen_records(named))
     return (
         long_readings(usable, *cell_period)
         .join(dictionary_entries(dictionary), ["family", "counter_id"])

@@ -9,8 +9,9 @@ from towerline.functions.kpi import MEASURES, kpi_hsdpa, kpi_lte_qci
 from towerline.functions.naming import ancestor_paths
 from towerline.functions.numbers import or_zero
 from towerline.functions.times import TO_SECOND, date_of, floor_time, hours, parse_timestamp
-from towerline.operators.cleaning import coerce_numeric, compute_once, drop_incomplete
+from towerline.operators.cleaning import coerce_numeric, drop_incomplete
 from towerline.operators.combine import collapse_max, restrict_to_keys, union_all
+from towerline.operators.costly import compute_once
 from towerline.operators.rollup import subtotals
 from towerline.plans.counters import CELL_HOUR
 from towerline.schemas import LISTED_COUNTERS
@@ -149,9 +150,10 @@ def unmatched_cells(merged: DataFrame, cells: DataFrame, objects: DataFrame) ->
 
 def tree_traffic(merged: DataFrame, cells: DataFrame) -> DataFrame:
     """Daily volume and busy-hour throughput of every station and controller above a cell."""
+    up_to_last_slash = F.regexp_extract("co_dn", "(?s)^.*/", 0)
     # Cells under one parent are summed, per period and per cell, before they fan out to ancestors.
     siblings = subtotals(
-        _measured_cells(merged, cells).withColumn("parent", F.regexp_extract("co_dn", "(?s)^.*/", 0)),
+        _measured_cells(merged, cells).withColumn("parent", up_to_last_slash),
         ["file_date", "parent"],
         {False: ["period_start_time"], True: ["enodeid"]},
         "per_cell",

@@ -20,7 +20,6 @@ from towerline.functions.times import (
 )
 from towerline.operators.cleaning import (
     coerce_numeric,
-    compute_once,
     drop_incomplete,
     exclude_matching,
     filter_equals,
@@ -30,9 +29,11 @@ from towerline.operators.cleaning import (
     narrow_integers,
 )
 from towerline.operators.combine import keep_first, union_all
+from towerline.operators.costly import compute_once
 from towerline.operators.sequences import merge_intervals
 from towerline.operators.snapshots import consecutive_pairs, previous_snapshot, snapshot_diff
 from towerline.plans.link_series import RATES, STATUS_UP
+from towerline.scratch import as_lookup
 
 # What the lower-cased description of a monitored link looks like.
 MONITORED_ALIASES = (r"^#(ssip|isp|acceso|ntwk|mpls|tv|iptv)", "cache", r"pe\d", r"ink_[a-z]+_\d")
@@ -91,7 +92,7 @@ def daily_speeds(traffic: DataFrame) -> DataFrame:
 def attach_capacity(interfaces: DataFrame, traffic: DataFrame) -> DataFrame:
     """Add the port speed that was polled on each row's ``snapshot_date``, if any was."""
     speeds = daily_speeds(traffic).withColumnRenamed("file_date", "snapshot_date").drop("samples")
-    return interfaces.join(speeds, ["snapshot_date", "devif"], "left")
+    return interfaces.join(as_lookup(speeds), ["snapshot_date", "devif"], "left")
 
 
 def description_changes(

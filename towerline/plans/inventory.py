@@ -13,8 +13,9 @@ from towerline.functions.naming import (
     parse_dn,
     site_code,
 )
-from towerline.operators.cleaning import compute_once, drop_incomplete, exclude_matching
+from towerline.operators.cleaning import drop_incomplete, exclude_matching
 from towerline.operators.combine import keep_first
+from towerline.operators.costly import compute_once, spread
 from towerline.operators.snapshots import change_status, consecutive_pairs, pool_pairs
 
 # Sites whose cells are kept out of the KPI reports.
@@ -27,7 +28,7 @@ INVENTORY_COLUMNS = ("inventory_date", "co_gid", "co_dn", "co_name", "components
 def describe_objects(objects: DataFrame, lower_suffix: bool) -> DataFrame:
     """Named objects with their ``path`` components, and ``tech`` and ``site`` where they tell."""
     described = (
-        drop_incomplete(objects, ["co_dn", "co_name"])
+        spread(drop_incomplete(objects, ["co_dn", "co_name"]))
         .withColumn("path", parse_dn("co_dn"))
         .withColumns({"tech": classify_tech("path"), "site": site_code("co_name", lower_suffix)})
     )

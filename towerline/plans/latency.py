@@ -6,12 +6,8 @@ from pyspark.sql import functions as F
 from towerline.functions.naming import leading_site
 from towerline.functions.numbers import comparable, safe_ratio
 from towerline.functions.times import combine_date_time, date_of, floor_time
-from towerline.operators.cleaning import (
-    coerce_numeric,
-    compute_once,
-    drop_incomplete,
-    narrow_integers,
-)
+from towerline.operators.cleaning import coerce_numeric, drop_incomplete, narrow_integers
+from towerline.operators.costly import compute_once, spread
 from towerline.operators.groups import GroupedRows, Quantiles
 from towerline.plans.cell_traffic import site_hours
 from towerline.scratch import checkpointed
@@ -27,7 +23,7 @@ ALERT_DELAY_MS = 50
 
 def typed_samples(records: DataFrame, *keep: str) -> DataFrame:
     """Text records as typed samples. Those with a missing, bad or ``NIL`` field drop out."""
-    complete = drop_incomplete(records, list(LATENCY_HEADINGS.values()))
+    complete = spread(drop_incomplete(records, list(LATENCY_HEADINGS.values())))
     parsed = coerce_numeric(complete, ["sender_index", *READINGS]).withColumn(
         "measured_at", combine_date_time("date_text", "time_text")
     )

@@ -14,6 +14,7 @@ from towerline.functions.numbers import comparable, or_zero, safe_ratio
 from towerline.functions.times import date_of, minute_of_day, minutes, week_start
 from towerline.operators.cleaning import coerce_numeric, drop_incomplete, handle_negatives
 from towerline.operators.combine import top_per_group
+from towerline.operators.quantiles import sorted_quantile
 from towerline.operators.rollup import subtotals
 from towerline.operators.sequences import merge_intervals
 from towerline.operators.timeseries import peak_moment, resample_max
@@ -90,14 +91,18 @@ def monthly_percentile_95(traffic: DataFrame) -> DataFrame:
     """The exact 95th percentile of each interface's five-minute peaks, as transit is billed."""
     peaks = resample_max(usable_samples(traffic), ["devif"], "slot", SLOT_MINUTES, RATES)
     dated = peaks.select(F.trunc(date_of("slot"), "month").alias("month_start"), "devif", *RATES)
-    # An exact percentile needs every value, so nothing is gained by aggregating before the shuffle.
+    ascending = F.col("ascending")
     return (
-        by_direction(dated.repartition("month_start", "devif"), "month_start", "devif")
-        .groupBy("month_start", "devif", "direccion")
-        .agg(
-            F.count("*").alias("slots"),
-            F.percentile("mbps", 0.95).alias("p95_mbps"),
-            F.max("mbps").alias("max_mbps"),
+        by_direction(dated, "month_start", "devif")
+        .groupBy("devif", "month_start", "direccion")
+        .agg(F.sort_array(F.collect_list("mbps")).alias("ascending"))
+        .select(
+            "month_start",
+            "devif",
+            "direccion",
+            F.size(ascending).cast("long").alias("slots"),
+            sorted_quantile(ascending, 0.95).alias("p95_mbps"),
+            F.array_max(ascending).alias("max_mbps"),
         )
     )
 

@@ -11,13 +11,13 @@ from towerline.functions.numbers import MEGA, row_reduce, scale_rate
 from towerline.functions.times import TO_SECOND, parse_timestamp
 from towerline.operators.cleaning import (
     coerce_numeric,
-    compute_once,
     drop_incomplete,
     drop_sentinel,
     filter_equals,
     handle_negatives,
 )
 from towerline.operators.combine import collapse_max, unpivot_measures
+from towerline.operators.costly import compute_once
 from towerline.operators.groups import GroupedRows
 from towerline.operators.outliers import flag_iqr_outliers, impute_group_mean, replace_iqr_outliers
 from towerline.operators.timeseries import resample_max
@@ -61,7 +61,9 @@ def by_direction(samples: DataFrame, *ids: str) -> DataFrame:
 def link_days(samples: DataFrame, traffic: DataFrame) -> GroupedRows:
     """Samples grouped by daily file and link, sized from the key columns of the raw ``traffic``."""
     narrow = samples.select(*LINK_DAY, "slot", *RATES)
-    return GroupedRows.split(narrow, LINK_DAY, sized_by=drop_incomplete(traffic, ["devif"]))
+    # Sorting is quickest when the first key alone decides most comparisons.
+    keys = ("devif", "file_date")
+    return GroupedRows.split(narrow, keys, sized_by=drop_incomplete(traffic, ["devif"]))
 
 
 def active_links(links: GroupedRows, threshold_mbps: float = ACTIVE_MBPS) -> GroupedRows:

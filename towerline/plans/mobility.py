@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerline.operators import graph
+from towerline.operators.communities import communities
 from towerline.operators.sequences import with_previous
 from towerline.plans.sessions import HOUR_MS, SESSION_GAP_MS, first_segments
 from towerline.scratch import as_lookup, staged
@@ -56,11 +57,11 @@ def mobility_zones(transitions: DataFrame, max_cells: int = MAX_ZONE_CELLS) -> D
     """Proposed tracking areas: zones of cells that keep most moves inside.
 
     A move across a border costs a tracking area update and a large zone costs paging, hence
-    ``max_cells``. A zone is named after its smallest cell. ``moves_inside`` and ``moves_across``
+    ``max_cells``. A zone is named after one of its cells. ``moves_inside`` and ``moves_across``
     count the cell's moves, in either direction, that stay in its zone or cross the border.
     """
     moves = _move_graph(transitions)
-    zones = as_lookup(graph.communities(moves, max_cells))
+    zones = as_lookup(communities(moves, max_cells))
     sizes = zones.groupBy(F.col("community").alias("zone")).agg(F.count("*").alias("zone_cells"))
     inside = F.col("zone") == F.col("other_zone")
     return (

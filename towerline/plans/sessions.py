@@ -7,8 +7,9 @@ from pyspark.sql.types import DoubleType, StringType, StructField
 from towerline.functions.numbers import finite, or_zero
 from towerline.functions.text import record_id
 from towerline.functions.times import date_of, format_epoch_millis, from_epoch_millis
-from towerline.operators.cleaning import compute_once, first_failure
+from towerline.operators.cleaning import first_failure
 from towerline.operators.combine import keep_first
+from towerline.operators.costly import compute_once
 
 MAX_CELL_DURATION_MS = 50_000_000
 # The first and last millisecond of the years 1 to 9999.

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from towerline.jobs.access import publish_access_report, report_from_counters
-from towerline.models import anomalies, forecast, profiles
+from towerline.jobs.access import archived_feeds, publish_access_report, report_from_counters
+from towerline.models import cell_anomalies, forecast, profiles
 from towerline.operators.cleaning import filter_equals
 from towerline.plans import access, cell_traffic
-from towerline.plans.access import DATABASE_FEED, HOURLY_FILE_FEED, QUARTER_FILE_FEED
+from towerline.plans.access import DATABASE_FEED, HOURLY_FILE_FEED
 from towerline.plans.counters import HOURLY, QUARTER_HOURLY
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.tables import read_table
@@ -22,13 +22,13 @@ def _feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 def access_report_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly cell KPIs of both feeds, rolled up to eight levels from cell to network."""
-    files, database = (_feed(spark, folder, feed) for feed in (HOURLY_FILE_FEED, DATABASE_FEED))
+    files, database = archived_feeds(_history(spark, folder), HOURLY)
     return publish_access_report(files, database, Warehouse.scratch(spark), HOURLY)
 
 
 def access_report_15min(spark: SparkSession, folder: str) -> DataFrame:
     """The access report on a quarter-hour grid."""
-    files, database = (_feed(spark, folder, feed) for feed in (QUARTER_FILE_FEED, DATABASE_FEED))
+    files, database = archived_feeds(_history(spark, folder), QUARTER_HOURLY)
     return publish_access_report(files, database, Warehouse.scratch(spark), QUARTER_HOURLY)
 
 
@@ -89,4 +89,4 @@ def cell_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def cell_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Cell hours whose traffic is far from usual for that cell, hour and kind of day."""
-    return anomalies.cell_volume_anomalies(_history(spark, folder))
+    return cell_anomalies.cell_volume_anomalies(_history(spark, folder))

@@ -22,12 +22,14 @@ def _port(name: str) -> str:
 
 
 def match_key(device: str, port: str) -> str:
-    joined = f"regexp_replace(lower({device}), '[^a-z0-9]', '', 'g') || replace({_port(port)}, ' ', '')"
+    plain_device = f"regexp_replace(lower({device}), '[^a-z0-9]', '', 'g')"
+    joined = f"{plain_device} || replace({_port(port)}, ' ', '')"
     return f"regexp_replace({joined}, '[^a-zA-Z0-9]+', '&1&', 'g')"
 
 
 _NUMBERED = r"""
-SELECT *, TRY_CAST(regexp_extract(file_name, 'network_headers_v(\d+)\.csv$', 1) AS BIGINT) AS version
+SELECT *,
+    TRY_CAST(regexp_extract(file_name, 'network_headers_v(\d+)\.csv$', 1) AS BIGINT) AS version
 FROM link_catalog WHERE version IS NOT NULL
 """
 

@@ -38,6 +38,12 @@ def counter_feed_daily(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_file_feed(landing, dictionary, Warehouse.scratch(spark), QUARTER_HOURLY)
 
 
+def counter_feed_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly file feed's cell KPIs, straight from all landed gzip files."""
+    deliveries = read_table(spark, folder, "landed_files")
+    return jobs.store_kpis_from_files(deliveries, Warehouse.scratch(spark), HOURLY)
+
+
 def counter_file_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading of every intact landed counter file, as one long table."""
     deliveries = read_table(spark, folder, "landed_files")

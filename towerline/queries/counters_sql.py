@@ -2,8 +2,8 @@
 
 from towerline.queries.sql_phrases import monday, number, ratio, valid_time
 
-_FAMILIES = "('1526726664', '1526726705', '1911816243', '1911816247')"
-_PERIOD = valid_time("result_time", "%Y-%m-%d %H:%M")
+KPI_FAMILIES = "('1526726664', '1526726705', '1911816243', '1911816247')"
+PERIOD = valid_time("result_time", "%Y-%m-%d %H:%M")
 _LTE = r"'.*cell name=([0-9a-z_-]+_[345]g_[0-9a-z_-]+).*enodeb +id=(\d+)'"
 
 
@@ -22,7 +22,7 @@ def counter_files(table: str) -> str:
     """
 
 
-def _resolved(rows: str, hourly: bool = False) -> str:
+def resolved(rows: str, hourly: bool = False) -> str:
     station = r"regexp_extract(lower(object_name), '.*gnode.*function +name=([0-9a-z_-]+)', 1)"
     stated_tech = "split_part(cell, '_', 3)" if hourly else "upper(split_part(cell, '_', 3))"
     return rf"""
@@ -54,16 +54,16 @@ def _resolved(rows: str, hourly: bool = False) -> str:
 
 def _readings(rows: str) -> str:
     return f"""
-    SELECT *, entry.counter_id, {number("entry.reading")} AS reading, {_PERIOD} AS period_start_time
+    SELECT *, entry.counter_id, {number("entry.reading")} AS reading, {PERIOD} AS period_start_time
     FROM (SELECT * EXCLUDE (readings), unnest(readings) AS entry FROM ({rows}))
     """
 
 
-_RECORDS = counter_files("counter_rows")
-_DELIVERIES = f"""
+RECORDS = counter_files("counter_rows")
+DELIVERIES = f"""
 SELECT file_name, landed_at, host, family, minutes, period_start, period_end, file_date,
     count(*) AS records
-FROM ({_RECORDS}) GROUP BY ALL
+FROM ({RECORDS}) GROUP BY ALL
 """
 
 COUNTER_FILE_INGEST = f"""
@@ -76,7 +76,7 @@ QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY landed_at) = 1
 
 CELL_NAME_RESOLUTION = f"""
 SELECT object_name, cell, enodeid, site, tech, count(*) AS records
-FROM ({_resolved("SELECT object_name FROM counter_rows WHERE object_name IS NOT NULL")})
+FROM ({resolved("SELECT object_name FROM counter_rows WHERE object_name IS NOT NULL")})
 GROUP BY ALL
 """
 
@@ -89,8 +89,8 @@ FROM (
                   ELSE max(reading) FILTER (counter_id = '1911816643') / 1000 END AS vol,
         coalesce(max(reading) FILTER (
             counter_id = CASE tech WHEN '4G' THEN '1526727379' ELSE '1911816772' END), 0) AS ccusers
-    FROM ({_readings(_resolved(_RECORDS))})
-    WHERE minutes = 15 AND family IN {_FAMILIES} AND tech IN ('4G', '5G')
+    FROM ({_readings(resolved(RECORDS))})
+    WHERE minutes = 15 AND family IN {KPI_FAMILIES} AND tech IN ('4G', '5G')
         AND period_start_time IS NOT NULL
     GROUP BY file_date, site, cell, tech, period_start_time
 )
@@ -100,8 +100,8 @@ CELL_KPI_15MIN = f"SELECT * EXCLUDE (last_landed_at) FROM ({STREAM_CELL_KPI_UPSE
 
 CELL_KPI_HOURLY = f"""
 WITH used AS (
-    SELECT * FROM ({_readings(_resolved(_RECORDS, hourly=True))})
-    WHERE minutes = 60 AND family IN {_FAMILIES}
+    SELECT * FROM ({_readings(resolved(RECORDS, hourly=True))})
+    WHERE minutes = 60 AND family IN {KPI_FAMILIES}
         AND site IS NOT NULL AND enodeid IS NOT NULL AND period_start_time IS NOT NULL
 ), leading_rows AS (
     SELECT DISTINCT file_date, site, cell, tech, enodeid, period_start_time
@@ -123,7 +123,7 @@ LEFT JOIN users USING (file_date, cell, enodeid, period_start_time)
 NAMED_COUNTER_VALUES = f"""
 SELECT minutes, site, cell, tech, period_start_time, family, counter_id, counter_name,
     max(reading) AS reading
-FROM ({_readings(_resolved(_RECORDS))})
+FROM ({_readings(resolved(RECORDS))})
 JOIN (
     SELECT table_id AS family, counter_id, max(counter_name) AS counter_name
     FROM counter_dictionary GROUP BY ALL
@@ -136,7 +136,7 @@ FILE_LEDGER_REPLAY = f"""
 WITH RECURSIVE numbered AS (
     SELECT file_name, landed_at, to_hours(CASE minutes WHEN 15 THEN 72 ELSE 48 END) AS lifetime,
         row_number() OVER (PARTITION BY file_name ORDER BY landed_at) AS n
-    FROM ({_DELIVERIES})
+    FROM ({DELIVERIES})
 ), walk AS (
     SELECT file_name, landed_at, n, landed_at AS ledger_at FROM numbered WHERE n = 1
     UNION ALL
@@ -155,11 +155,11 @@ SELECT file_name, landed_at,
     landed_at > closing_run AS missed,
     CAST(floor((epoch_us(landed_at) - epoch_us(period_end)) / 1e6) AS BIGINT) AS delay_seconds,
     records
-FROM ({_DELIVERIES})
+FROM ({DELIVERIES})
 """
 
 COUNTER_FEED_COMPLETENESS = f"""
-WITH delivered AS ({_DELIVERIES}), streams AS (
+WITH delivered AS ({DELIVERIES}), streams AS (
     SELECT file_date, host, family, minutes, list(DISTINCT period_start) AS starts,
         count(*) AS deliveries, count(*) - count(DISTINCT file_name) AS redeliveries
     FROM delivered GROUP BY ALL

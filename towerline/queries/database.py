@@ -46,6 +46,16 @@ def cell_kpi_db(spark: SparkSession, folder: str) -> DataFrame:
     return database_jobs.store_database_kpis(counters, objects, Warehouse.scratch(spark))
 
 
+def cell_kpi_db_from_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The same KPIs by way of the stored CSV extracts, as a live installation gets them."""
+    warehouse = Warehouse.scratch(spark)
+    objects = read_table(spark, folder, "network_objects")
+    inventory_jobs.extract_snapshots([objects], warehouse, inventory_jobs.OBJECT_EXTRACTS)
+    database_jobs.extract_counter_hours([read_table(spark, folder, "db_counters")], warehouse)
+    extracted = inventory_jobs.read_object_extracts(spark, warehouse)
+    return database_jobs.store_database_kpis_from_extracts(extracted, warehouse)
+
+
 def db_unmatched_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Cells whose counters are lost for want of an inventory entry, and cells that send none."""
     merged = database_feed.merge_counter_tables(read_table(spark, folder, "db_counters"))

@@ -6,7 +6,7 @@ from towerline.schemas import LISTED_COUNTERS
 _SITE_PATTERNS = (r"'^(\d+)([ispISP])?.*(\d{3})'", r"'^([A-Z]+)(\d+)?[A-Z_](\d{3})'")
 
 
-def _site(fold: str) -> str:
+def site_of(fold: str) -> str:
     branches = (
         f"""WHEN regexp_matches(co_name, {pattern}) THEN regexp_extract(co_name, {pattern}, 1)
             || {fold}(regexp_extract(co_name, {pattern}, 2))
@@ -16,7 +16,7 @@ def _site(fold: str) -> str:
     return f"CASE {' '.join(branches)} END"
 
 
-_PATHS = """
+PATHS = """
 SELECT co_dn, string_agg(name || '=' || content, '/' ORDER BY name) AS components,
     CASE WHEN bool_or(name = 'BSC') THEN '2G' WHEN bool_or(name = 'RNC') THEN '3G'
          WHEN bool_or(name = 'NRBTS') THEN '5G' WHEN bool_or(name = 'MRBTS') THEN '4G' END AS tech,
@@ -35,14 +35,14 @@ WHERE content IS NOT NULL GROUP BY co_dn
 
 OBJECT_INVENTORY_DAILY = f"""
 SELECT snapshot_date + 1 AS inventory_date, co_gid, co_dn, co_name, components, tech,
-    {_site("lower")} AS site
-FROM network_objects JOIN ({_PATHS}) USING (co_dn)
+    {site_of("lower")} AS site
+FROM network_objects JOIN ({PATHS}) USING (co_dn)
 WHERE tech IS NOT NULL AND site IS NOT NULL
 """
 
 CELL_INVENTORY = f"""
-SELECT snapshot_date, co_gid, {_site("")} AS site, co_name AS cell, tech, co_dn
-FROM network_objects JOIN ({_PATHS}) USING (co_dn)
+SELECT snapshot_date, co_gid, {site_of("")} AS site, co_name AS cell, tech, co_dn
+FROM network_objects JOIN ({PATHS}) USING (co_dn)
 WHERE co_gid IS NOT NULL AND is_cell AND tech IS NOT NULL AND NOT starts_with(site, '730')
 QUALIFY row_number() OVER (
     PARTITION BY snapshot_date, co_gid ORDER BY db_instance, co_name, co_dn) = 1
@@ -71,7 +71,7 @@ FROM earlier FULL JOIN later USING (change_date, previous_date, co_gid)
 WHERE status <> 'CHANGE' OR old_name IS DISTINCT FROM new_name OR old_dn IS DISTINCT FROM new_dn
 """
 
-_TIMED = f"""
+TIMED_COUNTERS = f"""
 SELECT *, date_trunc('hour', period) AS hour_start
 FROM (SELECT *, {valid_time("period_start_time")} AS period FROM db_counters)
 WHERE period IS NOT NULL
@@ -81,7 +81,7 @@ DB_COUNTER_EXTRACT = f"""
 WITH table_hours AS (
     SELECT source_table, hour_start, count(*) AS source_rows,
         CAST(count(DISTINCT db_instance) AS INTEGER) AS instances
-    FROM ({_TIMED}) GROUP BY ALL
+    FROM ({TIMED_COUNTERS}) GROUP BY ALL
 )
 SELECT h.*, n.hour_start IS NOT NULL AS closed,
     CASE WHEN n.hour_start IS NOT NULL THEN h.source_rows ELSE 0 END AS extracted_rows
@@ -92,7 +92,7 @@ FROM table_hours h LEFT JOIN table_hours n
 DB_COUNTER_MERGE = f"""
 SELECT coalesce(nrcel_gid, lncel_id, wcel_id) AS co_gid, period AS period_start_time,
     {", ".join(f"max({finite(name)}) AS {name}" for name in LISTED_COUNTERS)}
-FROM ({_TIMED}) JOIN ({DB_COUNTER_EXTRACT}) USING (source_table, hour_start)
+FROM ({TIMED_COUNTERS}) JOIN ({DB_COUNTER_EXTRACT}) USING (source_table, hour_start)
 WHERE closed AND co_gid IS NOT NULL AND source_table IN (
     SELECT source_table FROM db_counters
     WHERE coalesce({", ".join(map(finite, LISTED_COUNTERS))}) IS NOT NULL)
@@ -118,6 +118,7 @@ WHERE tech IN ('3G', '4G')
 """
 
 CELL_KPI_DB = f"SELECT * EXCLUDE (co_dn) FROM ({_MEASURED})"
+CELL_KPI_DB_FROM_EXTRACTS = CELL_KPI_DB
 
 DB_UNMATCHED_CELLS = f"""
 WITH reported AS (

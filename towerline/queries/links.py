@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from towerline.jobs import bandwidth, link_matrix
-from towerline.models.anomalies import link_anomalies
+from towerline.models.link_anomalies import link_anomalies
 from towerline.plans import link_load
 from towerline.plans.catalog import current_catalog
 from towerline.plans.link_series import activity_audit, series_v2

@@ -3,7 +3,7 @@
 from towerline.queries.catalog_sql import LINK_CATALOG_CLEAN
 from towerline.queries.sql_phrases import bucket, finite, monday, non_negative, ratio, valid_time
 
-_TIMED = f"""
+TIMED_POLLS = f"""
 SELECT * FROM (SELECT *, {valid_time("sample_time")} AS polled_at FROM link_traffic)
 WHERE devif IS NOT NULL AND polled_at IS NOT NULL
 """
@@ -11,7 +11,7 @@ WHERE devif IS NOT NULL AND polled_at IS NOT NULL
 USABLE_SAMPLES = f"""
 SELECT file_date, devif, polled_at,
     {non_negative("input_bps")} / 1e6 AS rate_in, {non_negative("output_bps")} / 1e6 AS rate_out
-FROM ({_TIMED})
+FROM ({TIMED_POLLS})
 """
 
 FILLED_SAMPLES = f"""
@@ -21,14 +21,14 @@ SELECT file_date, devif, polled_at,
 FROM ({USABLE_SAMPLES}) JOIN (
     SELECT file_date, devif, avg({non_negative("input_bps")}) / 1e6 AS mean_in,
         avg({non_negative("output_bps")}) / 1e6 AS mean_out
-    FROM ({_TIMED}) GROUP BY ALL
+    FROM ({TIMED_POLLS}) GROUP BY ALL
 ) USING (file_date, devif)
 """
 
 _ENABLED_SAMPLES = f"""
 SELECT file_date, devif, polled_at,
     {finite("input_bps")} / 1e6 AS rate_in, {finite("output_bps")} / 1e6 AS rate_out
-FROM ({_TIMED})
+FROM ({TIMED_POLLS})
 WHERE ifadmin = 1 AND NOT list_contains([coalesce(devname, ''), coalesce(ifname, ''),
     coalesce(ifalias, '')], 'nan')
 """
@@ -243,7 +243,7 @@ FROM (
     SELECT *, lag(slot) OVER (PARTITION BY sample_date, devif ORDER BY slot) AS earlier FROM (
         SELECT CAST(polled_at AS DATE) AS sample_date, devif, {bucket("polled_at", 5)} AS slot,
             bool_or(ifoper <> 1) AS down
-        FROM ({_TIMED}) GROUP BY ALL
+        FROM ({TIMED_POLLS}) GROUP BY ALL
     )
 ) GROUP BY sample_date, devif
 """
@@ -286,8 +286,9 @@ FROM bundles JOIN (
 
 LINK_CAPACITY_TREND = f"""
 SELECT *, CASE WHEN capacidad > 0 THEN
-    CASE WHEN fitted_mbps >= capacidad THEN 0 ELSE {ratio("(capacidad - fitted_mbps)", "slope_mbps")}
-    END END AS days_to_full
+    CASE WHEN fitted_mbps >= capacidad THEN 0
+        ELSE {ratio("(capacidad - fitted_mbps)", "slope_mbps")} END
+    END AS days_to_full
 FROM (
     SELECT devif, direccion, CAST(count(*) AS INTEGER) AS days,
         CASE WHEN min(peak) = max(peak) THEN 0 ELSE regr_slope(peak, age) END AS slope_mbps,
@@ -323,7 +324,7 @@ FROM (
     SELECT * FROM (
         SELECT devif, polled_at AS changed_at,
             CASE WHEN bool_and(ifoper = 1) THEN 'UP' ELSE 'DOWN' END AS new_state
-        FROM ({_TIMED}) WHERE ifoper IS NOT NULL AND CAST(polled_at AS DATE) = file_date
+        FROM ({TIMED_POLLS}) WHERE ifoper IS NOT NULL AND CAST(polled_at AS DATE) = file_date
         GROUP BY ALL
     ) QUALIFY new_state IS DISTINCT FROM lag(new_state) OVER (
         PARTITION BY devif ORDER BY changed_at)

@@ -48,7 +48,9 @@ SELECT * FROM ({ACCEPTED_SESSIONS}) QUALIFY row_number() OVER (
 
 
 def _visits(messages: str) -> str:
-    return f"SELECT *, unnest(nr_cells) AS visit, generate_subscripts(nr_cells, 1) AS n FROM ({messages})"
+    return f"""
+    SELECT *, unnest(nr_cells) AS visit, generate_subscripts(nr_cells, 1) AS n FROM ({messages})
+    """
 
 
 _EXTRA = "session_date, started, segment_start_time, received_at, msg_offset, n"

@@ -55,15 +55,21 @@ def checkpoint_and_measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return checkpointed(df.observe(observation, *named)), observation.get
 
 
+def checkpoint_and_weigh(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint ``df`` and tell whether its measured size is within ``BROADCAST_BYTES``."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
+    rows, measured = checkpoint_and_measure(df, size=F.sum(row_bytes))
+    return rows, (measured["size"] or 0) <= BROADCAST_BYTES
+
+
 def as_lookup(df: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join whose larger side may be skewed.
 
-    It is computed once and measured. Within ``BROADCAST_BYTES`` it is broadcast. Beyond that it
-    joins as a plain stored relation, the shape in which Spark splits skewed join partitions.
+    It is computed once and measured. If small it is broadcast. Otherwise it joins as a plain
+    stored relation, the shape in which Spark splits skewed join partitions.
     """
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
-    rows, measured = checkpoint_and_measure(df, size=F.sum(row_bytes))
-    return F.broadcast(rows) if (measured["size"] or 0) <= BROADCAST_BYTES else rows
+    rows, small = checkpoint_and_weigh(df)
+    return F.broadcast(rows) if small else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerline.functions.times import STAMP_TO_MINUTE, date_of, parse_timestamp
-from towerline.operators.cleaning import compute_once, drop_incomplete
+from towerline.operators.cleaning import drop_incomplete
+from towerline.operators.costly import compute_once, spread
 from towerline.sources import packed_csv
 from towerline.sources.deliveries import scan_with_path_fields
 
@@ -29,7 +30,7 @@ def with_counter_file_fields(df: DataFrame) -> DataFrame:
 
 def read_counter_files(deliveries: DataFrame) -> DataFrame:
     """Open counter files into chunks, marking those that are damaged or lack needed columns."""
-    chunks = packed_csv.read_packed_csv(deliveries, "gzip")
+    chunks = packed_csv.read_packed_csv(spread(deliveries), "gzip")
     has_counter = F.exists("header", lambda heading: heading.rlike(r"\d"))
     return packed_csv.with_problem(
         packed_csv.require_headings(chunks, RECORD_HEADINGS),

@@ -47,9 +47,3 @@ def scan_with_path_fields(df: DataFrame, pattern: str, fields: Mapping[str, int]
         for name, position in fields.items()
     }
     return df.where(F.col("file_name").rlike(pattern)).withColumns(parts)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal rows over all cores before costly decoding, unless they come from enough files."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if len(df.inputFiles()) >= cores else df.repartition(cores)

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
+from towerline.days import Hours
 from towerline.functions.columns import quoted
 from towerline.functions.times import TO_SECOND, format_timestamp, time_literal
 from towerline.operators.combine import union_tagged
@@ -68,18 +68,14 @@ def read_jdbc_snapshot(
 
 
 def read_jdbc_slice(
-    spark: SparkSession,
-    instances: Mapping[int, Database],
-    table: str,
-    first_hour: datetime,
-    last_hour: datetime,
+    spark: SparkSession, instances: Mapping[int, Database], table: str, hours: Hours
 ) -> DataFrame:
     """Some hours of a counter table from every instance, shaped like the ``db_counters`` feed.
 
     The databases apply the time filter themselves.
     """
     period = F.col("period_start_time")
-    start, end = time_literal(first_hour), time_literal(last_hour + timedelta(hours=1))
+    start, end = time_literal(hours.first), time_literal(hours.end)
     rows = read_jdbc_snapshot(spark, instances, table).where((period >= start) & (period < end))
     return rows.withColumns(
         {"source_table": F.lit(table), "period_start_time": format_timestamp(period, TO_SECOND)}

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerline.operators.cleaning import compute_once, first_failure
+from towerline.operators.cleaning import first_failure
 from towerline.operators.combine import distinct_then_project
+from towerline.operators.costly import compute_once
 from towerline.sources.deliveries import scan_with_path_fields
 
 LISTING_NAME = r"^elements_\d+_\d{8}\.txt\z"

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from towerline.functions.text import null_if_empty
-from towerline.sources.deliveries import spread
+from towerline.scratch import staged
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -134,7 +134,26 @@ def read_packed_csv(
     labels = deliveries.drop("file_bytes").schema.fields
     schema = StructType([*labels, *from_arrow_schema(_CHUNK_SCHEMA).fields])
     unpack = partial(_unpack, container=container, delimiter=delimiter, skip_lines=skip_lines)
-    return spread(deliveries).mapInArrow(unpack, schema)
+    return deliveries.mapInArrow(unpack, schema)
+
+
+def read_extracts(files: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The named columns of gzip semicolon CSV extracts, found by heading in any case, as text.
+
+    An extract is trusted to be whole, so a damaged one fails the job.
+    """
+    chunks = read_packed_csv(files.withColumnRenamed("content", "file_bytes"), "gzip", ";")
+    lowered = chunks.withColumn("header", F.transform("header", lambda name: F.lower(name)))
+    return select_headings(require_readable(lowered), {name: name for name in columns})
+
+
+def require_readable(chunks: DataFrame) -> DataFrame:
+    """Open the files now, and fail if any of them would have to be skipped."""
+    opened = staged(chunks)
+    unreadable = skipped_files(opened).first()
+    if unreadable is not None:
+        raise ValueError(f"can't read a file: {unreadable.asDict()}")
+    return opened
 
 
 def file_columns(chunks: DataFrame) -> list[str]:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
+from towerline.operators.costly import spread
 from towerline.schemas import SESSION_RECORD
-from towerline.sources.deliveries import spread
 
 try:
     from google.protobuf import descriptor_pb2, descriptor_pool, message_factory

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerline.operators.cleaning import coerce_numeric
-from towerline.scratch import staged
 from towerline.sources import packed_csv
 from towerline.sources.deliveries import read_landing_folder
 
@@ -33,11 +32,8 @@ DICTIONARY_HEADINGS = {"table_id": "table_id", "Id": "counter_id", "Counter": "c
 def _read_all(files: DataFrame, headings: Mapping[str, str], required: Iterable[str]) -> DataFrame:
     """Skipping a hand-kept file would silently bring back an older one, so damage is an error."""
     chunks = packed_csv.read_packed_csv(files.drop("landed_at"), "plain", delimiter=";")
-    chunks = staged(packed_csv.require_headings(chunks, required))
-    unreadable = packed_csv.skipped_files(chunks).first()
-    if unreadable is not None:
-        raise ValueError(f"can't read {unreadable.file_name}: {unreadable.reason}")
-    return packed_csv.select_headings(chunks, headings)
+    readable = packed_csv.require_readable(packed_csv.require_headings(chunks, required))
+    return packed_csv.select_headings(readable, headings)
 
 
 def read_catalog_files(spark: SparkSession, folder: str) -> DataFrame:

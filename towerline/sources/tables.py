@@ -1,7 +1,5 @@
 """Parquet and CSV tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -38,27 +36,24 @@ def stream_table(
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 
 
-def read_delimited(
-    spark: SparkSession, paths: Sequence[str], schema: str, missing_ok: bool = False
+def read_stored(
+    spark: SparkSession, path: str, schema: str | StructType, **options: object
 ) -> DataFrame:
-    """Plain or gzip semicolon CSV files with the columns of ``schema``, in its order.
+    """A stored table with the columns of ``schema``, in its order; empty if not yet written."""
+    nothing = empty_table(spark, schema)
+    if not filesystem.exists(spark, path):
+        return nothing
+    return spark.read.load(path, schema=schema, **options).select(*nothing.columns)
 
-    A file whose header says otherwise fails the read. With ``missing_ok``, paths that don't exist
-    add no rows.
-    """
-    if missing_ok:
-        paths = [path for path in paths if filesystem.exists(spark, path)]
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, enforceSchema=False)
-    return reader.csv(list(paths))
 
+def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    return read_stored(spark, path, schema, format="parquet")
 
-def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet().limit(0)
 
+def read_delimited(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Plain or gzip semicolon CSV files with a header, whose columns are taken by position."""
+    return read_stored(spark, path, schema, format="csv", multiLine=True, **CSV_OPTIONS)
 
-def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """A stored table with the columns of ``schema``, in its order; empty if not yet written."""
-    nothing = empty_table(spark, schema)
-    if not filesystem.exists(spark, path):
-        return nothing
-    return spark.read.schema(schema).parquet(path).select(*nothing.columns)
+
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet().limit(0)

@@ -55,10 +55,12 @@ def maintain_cell_kpis(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     name = "live_cell_kpis"
     table = StreamTable(warehouse, name, name, "file_date", LIVE_KPIS)
-    screened = counters.feed_records(records, counters.QUARTER_HOURLY)
-    drain_stream(
-        counters.quarter_hour_readings(screened),
-        lambda batch, batch_id: table.upsert(batch, batch_id, counters.measure_quarter_hours),
-        warehouse.checkpoint(name),
-    )
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        screened = counters.feed_records(batch, counters.QUARTER_HOURLY)
+        readings = counters.quarter_hour_readings(screened)
+        table.upsert(readings, batch_id, counters.measure_quarter_hours)
+
+    used = records.select("file_name", "landed_at", "result_time", "object_name", "readings")
+    drain_stream(used, revise, warehouse.checkpoint(name))
     return table.read(records.sparkSession).drop("volume", "users")
