@@ -10,8 +10,6 @@ from towerline.operators.groups import MAX_GROUP_ROWS_SETTING
 from towerline.session import build_session
 from towerline.sinks.warehouse import Warehouse
 
-pytest.register_assert_rewrite("tests.comparing")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -19,10 +17,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Tests are short, so the quick compiler alone serves them best.
-        "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}"
-        ),
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={home}",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.warehouse.dir": str(home),
         # A zone with odd offsets and daylight saving shows any result that depends on it.

@@ -19,8 +19,9 @@ from towerline.schemas import LISTED_COUNTERS
 from towerline.scratch import as_lookup, staged
 from towerline.sinks.partitioned import write_delimited
 from towerline.sinks.warehouse import Warehouse
+from towerline.sources.deliveries import read_partitioned_files
 from towerline.sources.packed_csv import read_extracts
-from towerline.sources.tables import read_delimited, read_stored
+from towerline.sources.tables import read_delimited
 
 LAG_HOURS = 6
 DATABASE_KPI_TABLE = "cell_kpi_db"
@@ -119,8 +120,7 @@ def read_counter_extracts(
 ) -> DataFrame:
     """The stored extracts as one counter table, each file read by its own header in any case."""
     hours = None if days is None else Hours.of_days(days)
-    schema = f"path string, content binary, {_FOLDERS}"
-    files = read_stored(spark, warehouse.extract(_EXTRACTS), schema, format="binaryFile")
+    files = read_partitioned_files(spark, warehouse.extract(_EXTRACTS), _FOLDERS)
     columns = ("period_start_time", *CELL_ID_COLUMNS, *listed)
     return read_extracts(_of_hours(files, hours), columns).select("source_table", *columns)
 

@@ -14,8 +14,8 @@ from towerline.plans import inventory
 from towerline.scratch import concurrently, staged
 from towerline.sinks.partitioned import write_delimited, write_parquet
 from towerline.sinks.warehouse import Warehouse
+from towerline.sources.deliveries import read_partitioned_files
 from towerline.sources.packed_csv import read_extracts
-from towerline.sources.tables import read_stored
 
 OBJECT_EXTRACTS = "network_objects"
 
@@ -44,8 +44,7 @@ def read_object_extracts(
     spark: SparkSession, warehouse: Warehouse, days: Days | None = None
 ) -> DataFrame:
     """The stored extracts of the object table, as the ``network_objects`` feed."""
-    schema = "path string, content binary, snapshot_date date"
-    files = read_stored(spark, warehouse.extract(OBJECT_EXTRACTS), schema, format="binaryFile")
+    files = read_partitioned_files(spark, warehouse.extract(OBJECT_EXTRACTS), "snapshot_date date")
     columns = ("co_gid", "db_instance", "co_dn", "co_name")
     objects = read_extracts(filter_period(files, "snapshot_date", days), columns).drop("path")
     return objects.withColumns(

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,11 +51,15 @@ def cluster_cells(history: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
         featuresCol="profile",
         weightCol="count",
         predictionCol="cluster_id",
-        k=clusters,
+        k=min(clusters, measured["distinct"]),
         initMode="random",
         maxIter=MAX_ITERATIONS,
         tol=1e-6,
     )
     fits = [partial(estimator(seed=seed).fit, points) for seed in range(RESTARTS)]
-    best = min(concurrently(history.sparkSession, *fits), key=lambda m: m.summary.trainingCost)
+    best = min(concurrently(history.sparkSession, *fits), key=_shortcomings)
     return best.transform(profiles).drop("profile")
+
+
+def _shortcomings(model: KMeansModel) -> tuple[int, float]:
+    return model.summary.clusterSizes.count(0), model.summary.trainingCost

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerline.functions.times import NETWORK_ZONE, wall_clock
+from towerline.sources.tables import read_stored
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -36,6 +37,12 @@ def stream_landing_folder(spark: SparkSession, folder: str, zone: str = NETWORK_
     return _as_deliveries(files, zone)
 
 
+def read_partitioned_files(spark: SparkSession, folder: str, partitions: str) -> DataFrame:
+    """The ``path`` and ``file_bytes`` of each file of a table, with its partition columns."""
+    files = read_stored(spark, folder, f"{_BINARY_FILE}, {partitions}", format="binaryFile")
+    return files.drop("modificationTime", "length").withColumnRenamed("content", "file_bytes")
+
+
 def scan_with_path_fields(df: DataFrame, pattern: str, fields: Mapping[str, int]) -> DataFrame:
     """Keep rows whose ``file_name`` matches, and add its underscore-separated parts as columns.
 

@@ -142,7 +142,7 @@ def read_extracts(files: DataFrame, columns: Iterable[str]) -> DataFrame:
 
     An extract is trusted to be whole, so a damaged one fails the job.
     """
-    chunks = read_packed_csv(files.withColumnRenamed("content", "file_bytes"), "gzip", ";")
+    chunks = read_packed_csv(files, "gzip", delimiter=";")
     lowered = chunks.withColumn("header", F.transform("header", lambda name: F.lower(name)))
     return select_headings(require_readable(lowered), {name: name for name in columns})
 
