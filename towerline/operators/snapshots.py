@@ -47,7 +47,8 @@ def pool_pairs(df: DataFrame, column: str, pairs: Sequence[tuple[Any, Any]]) ->
         .selectExpr("pair[0] AS earlier", "pair[1] AS later", f"explode(pair) AS {column}")
     )
     involved = sorted({side for pair in pairs for side in pair})
-    return df.where(F.col(column).isin(involved)).join(sides, column)
+    # Two rows per snapshot, of which there are at most MAX_PERIODS.
+    return df.where(F.col(column).isin(involved)).join(F.broadcast(sides), column)
 
 
 def snapshot_diff(

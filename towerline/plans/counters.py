@@ -13,7 +13,7 @@ from towerline.functions.times import TO_MINUTE, parse_timestamp
 from towerline.operators.cleaning import drop_incomplete, filter_period, first_failure
 from towerline.operators.combine import collapse_max
 from towerline.operators.costly import compute_once, per_distinct_value
-from towerline.scratch import checkpointed
+from towerline.scratch import as_lookup, checkpointed
 from towerline.sources.counter_files import with_counter_file_fields
 
 QUARTER_HOURLY = 15
@@ -194,7 +194,7 @@ def apply_counter_dictionary(records: DataFrame, dictionary: DataFrame) -> DataF
     usable = _usable(screen_records(named))
     return (
         long_readings(usable, *cell_period)
-        .join(dictionary_entries(dictionary), ["family", "counter_id"])
+        .join(as_lookup(dictionary_entries(dictionary)), ["family", "counter_id"])
         .groupBy(*cell_period, "counter_id", "counter_name")
         .agg(F.max("reading").alias("reading"))
     )

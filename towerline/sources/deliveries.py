@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from towerline import filesystem
 from towerline.functions.times import NETWORK_ZONE, wall_clock
-from towerline.sources.tables import read_stored
+from towerline.sources.tables import empty_table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -39,7 +40,10 @@ def stream_landing_folder(spark: SparkSession, folder: str, zone: str = NETWORK_
 
 def read_partitioned_files(spark: SparkSession, folder: str, partitions: str) -> DataFrame:
     """The ``path`` and ``file_bytes`` of each file of a table, with its partition columns."""
-    files = read_stored(spark, folder, f"{_BINARY_FILE}, {partitions}", format="binaryFile")
+    schema = f"{_BINARY_FILE}, {partitions}"
+    files = empty_table(spark, schema)
+    if any("=" in name for name in filesystem.list_names(spark, folder)):
+        files = spark.read.load(folder, format="binaryFile", schema=schema)
     return files.drop("modificationTime", "length").withColumnRenamed("content", "file_bytes")
 
 

@@ -1,6 +1,7 @@
 """Parquet and CSV tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from towerline import filesystem
@@ -36,7 +37,7 @@ def stream_table(
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 
 
-def read_stored(
+def _read_stored(
     spark: SparkSession, path: str, schema: str | StructType, **options: object
 ) -> DataFrame:
     """A stored table with the columns of ``schema``, in its order; empty if not yet written."""
@@ -47,13 +48,14 @@ def read_stored(
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    return read_stored(spark, path, schema, format="parquet")
+    return _read_stored(spark, path, schema, format="parquet")
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Plain or gzip semicolon CSV files with a header, whose columns are taken by position."""
-    return read_stored(spark, path, schema, format="csv", multiLine=True, **CSV_OPTIONS)
+    return _read_stored(spark, path, schema, format="csv", multiLine=True, **CSV_OPTIONS)
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet().limit(0)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).limit(0).select(F.lit(None).cast(columns).alias("row")).select("row.*")

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerline.functions.times import localize
 from towerline.operators.combine import collapse_max
 from towerline.operators.snapshots import distinct_periods
 from towerline.plans import session_usage
@@ -13,6 +12,7 @@ from towerline.plans.sessions import FLAT_COLUMNS, SEGMENT, SESSION_GAP_MS, cell
 from towerline.scratch import checkpoint_and_measure
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.tables import read_parquet
+from towerline.streaming.dedupe import dedupe_stream
 from towerline.streaming.running import StreamTable, drain_stream
 
 CELL_SEGMENTS = """
@@ -27,18 +27,6 @@ SEEN_SEGMENTS = "session_date date, imsi string, start_ms bigint"
 SESSIONS = "session_date date, imsi string, start_ms bigint, end_ms bigint, segments bigint"
 
 
-def dedupe_stream(rows: DataFrame, key: str, time: str, remember: str | None = None) -> DataFrame:
-    """Let each key through once.
-
-    Keys are remembered for ever or, given an interval such as ``"3 days"``, for at least that
-    long by the UTC clock in column ``time``, which keeps the state from growing without end.
-    """
-    if remember is None:
-        return rows.dropDuplicates([key])
-    timed = rows.withColumn("_seen_at", localize(time, "UTC")).withWatermark("_seen_at", remember)
-    return timed.dropDuplicatesWithinWatermark([key]).drop("_seen_at")
-
-
 def store_unique_rows(
     records: DataFrame, warehouse: Warehouse, remember: str | None = None
 ) -> DataFrame:
