@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.building import LATENCY_HEADER, listing, zipped
+from towerline.plans.sessions import START_RANGE_MS
 
 COPIES_PER_VALUE = 3
 
@@ -31,6 +32,9 @@ CLOCKS = [
     "2025-10-05 02:15",
     "2024-12-31 23:59",
     "1969-12-31 23:58",
+    "1582-10-10 12:00",
+    "0001-01-01 05:00",
+    "9999-12-31 20:59",
 ]
 SECOND_CLOCKS = [*(f"{clock}:07" for clock in CLOCKS), "2025-04-05 10:00:60", "2025-04-05 10:00"]
 ALIASES = [
@@ -149,7 +153,7 @@ ODD_VALUES = {
         "ifoper": [2],
     },
     "latency_rows": {
-        "date_text": ["2025-03-21 DST DST", "2025-3-21", "2025-02-30", "2025-03-21 ", "1969-12-31"],
+        "date_text": ["2025-03-21 DST DST", "2025-03-21 ", *(clock[:-6] for clock in CLOCKS)],
         "time_text": ["24:00", "9:00", "23:59", "00:07", "10 DST:00"],
         "enodeb_name": LABELS,
         "sender_index": [*NUMBERS, "-128.9", "127.9", "128"],
@@ -158,7 +162,7 @@ ODD_VALUES = {
         "tx_packets": ["2147483647", "0"],
     },
     "session_records": {
-        "segment_start_time": [-1, 0, 253_402_300_800_000, -(2**63), 2**63 - 1],
+        "segment_start_time": [-1, 0, *START_RANGE_MS, START_RANGE_MS[1] + 1, -(2**63), 2**63 - 1],
         "segment_end_time": [0, -(2**63), 2**63 - 1],
         "imsi": ["", " 1", "1x", "٣"],
         "lte_start_cell_name": ["1", "12", " 12"],

@@ -29,12 +29,20 @@ def _in_utc(kind: pa.DataType) -> pa.DataType:
     return pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) and kind.tz else kind
 
 
+def _values(column: pa.ChunkedArray) -> list:
+    """A column's values, as text if it holds times that Python can't."""
+    column = column.cast(_in_utc(column.type))
+    try:
+        return column.to_pylist()
+    except OverflowError:
+        return column.cast(pa.string()).to_pylist()
+
+
 def rows_of(table: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     if isinstance(table, DataFrame):
         table = table.toArrow()
     if isinstance(table, pa.Table):
-        columns = (column.cast(_in_utc(column.type)).to_pylist() for column in table.columns)
-        table = zip(*columns, strict=True)
+        table = zip(*map(_values, table.columns), strict=True)
     return sorted(map(tuple, table), key=_sort_key)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from towerline import scratch
 from towerline.cli import all_queries, day_range
-from towerline.operators.cleaning import filter_period
+from towerline.operators.periods import filter_period
 from towerline.plans.catalog import current_catalog
 from towerline.plans.link_series import series_v2
 from towerline.plans.sessions import first_segments

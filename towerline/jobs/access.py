@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from towerline.days import Days
 from towerline.jobs.counters import KPI_TABLES, store_kpis
 from towerline.jobs.database import DATABASE_KPI_TABLE, store_database_kpis
-from towerline.operators.cleaning import filter_equals, filter_period
+from towerline.operators.cleaning import filter_equals
 from towerline.operators.combine import union_all, union_tagged
-from towerline.operators.snapshots import distinct_periods
+from towerline.operators.periods import distinct_periods, filter_period, on_days
 from towerline.plans.access import (
     CELL_DAY,
     DATABASE_FEED,
@@ -75,23 +75,22 @@ def publish_access_report(
     """Store the report, and its per-day levels as a readable extract.
 
     ``file_kpis`` is the file feed of the report's period length. A day that lacks a feed would
-    show half a network, so it goes to the findings instead of being reported.
+    show half a network, so it goes to the findings, and any earlier report of it stays.
     """
     name = REPORT_TABLES[period_minutes]
     complete, gaps = _check_days({"file": file_kpis, "database": database_kpis}, days)
-    file_kpis, database_kpis = (
-        feed.where(F.col("file_date").isin(complete)) for feed in (file_kpis, database_kpis)
-    )
+    file_kpis = on_days(file_kpis, "file_date", complete)
+    database_kpis = on_days(database_kpis, "file_date", complete)
     if period_minutes == QUARTER_HOURLY:
         database_kpis = staged(upsample_to_quarters(database_kpis))
 
     def store() -> DataFrame:
         kpis = union_all([file_kpis, database_kpis])
         report = access_report(kpis, sum_network_users=period_minutes == HOURLY)
-        stored = warehouse.store(report, name, "file_date", days)
+        stored = warehouse.store(report, name, "file_date", complete)
         daily = stored.where(F.col("total") >= CELL_DAY)
         path = warehouse.extract(name)
-        write_summary_extract(daily, path, "file_date", EXTRACT_ORDER, EXTRACT_HEADINGS, days)
+        write_summary_extract(daily, path, "file_date", EXTRACT_ORDER, EXTRACT_HEADINGS, complete)
         return stored
 
     def report_gaps() -> None:

@@ -10,8 +10,7 @@ from towerline.days import Days
 from towerline.errors import MissingInputError
 from towerline.functions.times import week_start
 from towerline.jobs.catalog import require_catalog
-from towerline.operators.cleaning import filter_period
-from towerline.operators.snapshots import distinct_periods
+from towerline.operators.periods import distinct_periods, filter_period
 from towerline.plans.bandwidth import LABELLED_SERIES, attach_catalog, bandwidth_report
 from towerline.plans.catalog import TIERS, current_catalog
 from towerline.plans.link_series import series_v2, series_v3, untimed_samples

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from towerline.days import Days, Hours
 from towerline.functions.numbers import or_zero
 from towerline.functions.times import STAMP_TO_HOUR, date_of, format_timestamp, time_literal
-from towerline.operators.cleaning import filter_period
 from towerline.operators.combine import restrict_to_keys, union_all
+from towerline.operators.periods import filter_period
 from towerline.plans import database_feed
 from towerline.plans.database_feed import CELL_ID_COLUMNS, TABLE_HOUR
 from towerline.plans.inventory import cell_lookup

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerline.days import Days
-from towerline.operators.cleaning import filter_period
-from towerline.operators.snapshots import distinct_periods
+from towerline.operators.periods import date_array, distinct_periods, filter_period, on_days
 from towerline.plans import interfaces
 from towerline.scratch import concurrently, staged
 from towerline.sinks.partitioned import write_parquet
@@ -66,7 +65,7 @@ class InterfaceHistory:
         days = self._merged_days()
         closed = read_parquet(self._spark, f"{self._root}/closed", _HISTORY)
         still_open = read_parquet(self._spark, self._open_folder(days), _HISTORY)
-        return closed.where(F.col("valid_to").isin(days)).unionByName(still_open)
+        return on_days(closed, "valid_to", days).unionByName(still_open)
 
     def merge(self, snapshots: DataFrame) -> None:
         """Take in the snapshots of days not merged yet. They must follow all merged ones."""
@@ -82,5 +81,5 @@ class InterfaceHistory:
         closes = F.col("valid_to").isNotNull()
         write_parquet(intervals.where(closes), f"{self._root}/closed", "valid_to", new)
         intervals.where(~closes).write.parquet(self._open_folder(new), mode="overwrite")
-        log = self._spark.range(1, numPartitions=1).select(F.explode(F.lit(new)))
+        log = self._spark.range(1, numPartitions=1).select(F.explode(date_array(new)))
         log.toDF("snapshot_date").write.parquet(f"{self._root}/merged", mode="append")

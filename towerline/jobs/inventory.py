@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from towerline.days import Days
 from towerline.errors import MissingInputError
-from towerline.operators.cleaning import filter_period
 from towerline.operators.combine import union_tagged
-from towerline.operators.snapshots import distinct_periods
+from towerline.operators.periods import distinct_periods, filter_period
 from towerline.plans import inventory
 from towerline.scratch import concurrently, staged
 from towerline.sinks.partitioned import write_delimited, write_parquet

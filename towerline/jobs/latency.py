@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from towerline.days import Days
 from towerline.functions.numbers import or_zero
 from towerline.operators.combine import restrict_to_keys
-from towerline.operators.snapshots import distinct_periods
+from towerline.operators.periods import distinct_periods
 from towerline.plans.latency import typed_samples
 from towerline.scratch import concurrently, staged
 from towerline.sinks.partitioned import write_parquet

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerline.operators.combine import union_all
-from towerline.operators.snapshots import distinct_periods
+from towerline.operators.periods import distinct_periods, on_days
 from towerline.operators.timeseries import (
     MINUTES_PER_DAY,
     cells_as_array,
@@ -36,7 +36,7 @@ def export_matrices(series: DataFrame, warehouse: Warehouse) -> list[date]:
     """Write one matrix per day of a stored series, with a column per slot. Returns the days."""
 
     def export(day: date) -> None:
-        rows = series.where(F.col("file_date") == day)
+        rows = on_days(series, "file_date", [day])
         slots = distinct_periods(rows, "slot")
         matrix = pivot_time(rows, ["devif", "direccion"], "slot", "mbps", slots)
         matrix.write.parquet(_folder(warehouse, day), mode="overwrite")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from towerline.days import Days
 from towerline.functions.times import date_of
-from towerline.operators.cleaning import filter_period
+from towerline.operators.periods import filter_period
 from towerline.plans import session_usage
 from towerline.plans.sessions import accepted_sessions, flatten_sessions, validate_sessions
 from towerline.sinks.partitioned import write_parquet

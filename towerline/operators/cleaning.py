@@ -8,7 +8,6 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from towerline.days import Days
 from towerline.functions.columns import quoted
 from towerline.functions.numbers import finite, parse_number, truncate_to
 
@@ -80,13 +79,6 @@ def filter_equals(df: DataFrame, **values: Any) -> DataFrame:
     return df.where(all_of(F.col(name) == value for name, value in values.items()))
 
 
-def filter_period(df: DataFrame, column: str, days: Days | None) -> DataFrame:
-    """Keep rows whose date or time falls on the given days; all rows if there is no range."""
-    if days is None:
-        return df
-    return df.where(F.col(column).cast("date").between(days.first, days.last))
-
-
 def match_any(df: DataFrame, column: str, patterns: Iterable[str]) -> DataFrame:
     """Keep rows whose lower-cased text matches at least one pattern."""
     return df.where(F.lower(column).rlike("|".join(f"(?:{pattern})" for pattern in patterns)))

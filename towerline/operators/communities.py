@@ -54,22 +54,20 @@ def _favourites(links: DataFrame, total: float | None, max_size: int) -> DataFra
 
 def _merges(favourites: DataFrame, total: float, max_size: int) -> DataFrame:
     """Which group joins which: mutual favourites pair up, and their admirers follow if they fit."""
-    answers = favourites.selectExpr("dst AS src", "src AS dst")
-    pairs = favourites.join(answers, ["src", "dst"], "left_semi").select(
-        F.col("src").alias("member"),
-        F.least("src", "dst").alias("leader"),
-        (F.col("degree") + F.col("other_degree")).alias("pair_degree"),
-        (F.col("size") + F.col("other_size")).alias("pair_size"),
+    choices = favourites.select(F.struct("*"))
+    near_pair = (
+        favourites.join(choices.toDF("next"), F.col("next.src") == F.col("dst"))
+        .join(choices.toDF("answer"), F.col("answer.src") == F.col("next.dst"))
+        .where(F.col("answer.dst") == F.col("dst"))
     )
-    admirers = (
-        favourites.join(answers, ["src", "dst"], "left_anti")
-        .join(pairs.withColumnRenamed("member", "dst"), "dst")
-        .where(F.col("weight") > F.col("degree") / total * F.col("pair_degree"))
-    )
-    queue = top_per_group(admirers, ["leader"], [F.desc("excess"), "src"], max_size, "place")
-    grown = F.col("pair_size") + F.sum("size").over(Window.partitionBy("leader").orderBy("place"))
-    admitted = queue.withColumn("grown", grown).where(F.col("grown") <= max_size)
-    return pairs.select("member", "leader").union(admitted.select("src", "leader"))
+    in_pair = F.col("next.dst") == F.col("src")
+    pair_degree = F.col("next.degree") + F.col("next.other_degree")
+    joining = near_pair.where(in_pair | (F.col("weight") > F.col("degree") / total * pair_degree))
+    led = joining.withColumn("leader", F.least("next.src", "next.dst"))
+    order = [in_pair.desc(), F.desc("excess"), "src"]
+    grown = F.sum("size").over(Window.partitionBy("leader").orderBy("place"))
+    queue = top_per_group(led, ["leader"], order, max_size, "place").withColumn("grown", grown)
+    return queue.where(F.col("grown") <= max_size).select("src", "leader")
 
 
 def _renamed(df: DataFrame, column: str, merges: DataFrame) -> DataFrame:

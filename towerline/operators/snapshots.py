@@ -8,20 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerline.operators.combine import drop_all_repeated, union_all
-
-MAX_PERIODS = 100_000
-
-
-def distinct_periods(df: DataFrame, column: str | Column) -> list[Any]:
-    """The distinct non-null days, slots or versions of a table, ascending.
-
-    Their number follows the calendar, not the size of the network. More than ``MAX_PERIODS``
-    of them is an error.
-    """
-    periods = df.select(column).dropna().distinct().limit(MAX_PERIODS + 1).collect()
-    if len(periods) > MAX_PERIODS:
-        raise ValueError(f"more than {MAX_PERIODS} distinct values of {column}; split the run")
-    return sorted(row[0] for row in periods)
+from towerline.operators.periods import distinct_periods
 
 
 def latest_version(df: DataFrame, version: str) -> DataFrame:

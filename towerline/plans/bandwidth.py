@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from towerline.functions.numbers import or_zero
 from towerline.operators.cleaning import drop_sentinel
 from towerline.operators.combine import repeat_rows, union_all
+from towerline.operators.periods import date_array
 from towerline.operators.rollup import subtotals
 from towerline.operators.timeseries import modal_date, pack_strips, unpack_strips
 from towerline.plans.catalog import DESCRIPTIVE, REPORT_LABELS, TIERS, UNKNOWN
@@ -61,7 +62,7 @@ def attach_catalog(series: DataFrame, links: DataFrame, days: Sequence[date]) ->
     keeps one row for that day, with a null ``direccion``.
     """
     listed = links.groupBy("devif", *DESCRIPTIVE).agg(F.count("*").alias("listings"))
-    daily = listed.withColumn("file_date", F.explode(F.lit(list(days)).cast("array<date>")))
+    daily = listed.withColumn("file_date", F.explode(date_array(days)))
     strips = pack_strips(series, SERIES, "slot", "mbps", SLOT_MINUTES, STRIP_SLOTS)
     peaked = strips.withColumn("peak_mbps", F.array_max("mbps"))
     return daily.join(peaked, list(LINK_DAY), "left")

@@ -10,9 +10,10 @@ from towerline.functions.kpi import MEASURES, kpi_lte_bits, kpi_nr
 from towerline.functions.naming import classify_cell, extract_cell_id, extract_station_id
 from towerline.functions.numbers import parse_number
 from towerline.functions.times import TO_MINUTE, parse_timestamp
-from towerline.operators.cleaning import drop_incomplete, filter_period, first_failure
+from towerline.operators.cleaning import drop_incomplete, first_failure
 from towerline.operators.combine import collapse_max
 from towerline.operators.costly import compute_once, per_distinct_value
+from towerline.operators.periods import filter_period
 from towerline.scratch import as_lookup, checkpointed
 from towerline.sources.counter_files import with_counter_file_fields
 

@@ -30,6 +30,7 @@ from towerline.operators.cleaning import (
 )
 from towerline.operators.combine import keep_first, union_all
 from towerline.operators.costly import compute_once
+from towerline.operators.periods import date_array, on_days
 from towerline.operators.sequences import merge_intervals
 from towerline.operators.snapshots import consecutive_pairs, previous_snapshot, snapshot_diff
 from towerline.plans.link_series import RATES, STATUS_UP
@@ -111,7 +112,7 @@ def description_changes(
         "wording", alphanumeric("ifalias")
     )
     changes = snapshot_diff(tracked, "snapshot_date", pairs, ["devif", "wording"])
-    polled = traffic.where(F.col("file_date").isin([day for pair in pairs for day in pair]))
+    polled = on_days(traffic, "file_date", {day for pair in pairs for day in pair})
     return attach_capacity(changes, polled).select(
         F.col("later").alias("change_date"),
         "status",
@@ -147,8 +148,8 @@ def extend_history(
     Gives one row per interface and stretch of consecutive snapshots with the same description.
     ``valid_to`` is the first snapshot on which that no longer held, null while it does.
     """
-    calendar = F.lit(list(days)).cast("array<date>")
-    seen = drop_incomplete(snapshots, ["devif"]).where(F.col("snapshot_date").isin(list(days)))
+    calendar = date_array(days)
+    seen = drop_incomplete(on_days(snapshots, "snapshot_date", days), ["devif"])
     states = keep_first(seen, ["devif", "snapshot_date"], STATE).select(
         "devif",
         *STATE,

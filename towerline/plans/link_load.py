@@ -236,14 +236,17 @@ def failover_headroom(series: DataFrame, links: DataFrame) -> DataFrame:
 
 def capacity_trend(series: DataFrame, links: DataFrame) -> DataFrame:
     """The least-squares line through each link's daily peaks, and when it reaches capacity."""
-    peaks = series.groupBy(*SERIES).agg(F.max("mbps").alias("peak"))
-    day = F.unix_date("file_date")
+    link = Window.partitionBy("devif", "direccion")
+    day, days = F.unix_date("file_date"), F.count("*")
+    # Each day's distance from the mean day, times the number of days, is an exact whole number.
+    offset = (day * days.over(link) - F.sum(day).over(link)).cast("double")
+    peaks = series.groupBy(*SERIES).agg(F.max("mbps").alias("peak")).withColumn("offset", offset)
     flat = F.min("peak") == F.max("peak")
-    slope = F.regr_slope("peak", day)
-    fitted = F.avg("peak") + slope * (F.max(day) - F.avg(day))
+    gradient = safe_ratio(F.sum(F.col("offset") * F.col("peak")), F.sum(F.col("offset") ** 2))
+    fitted = F.avg("peak") + gradient * F.max("offset")
     trends = peaks.groupBy("devif", "direccion").agg(
-        F.count("*").cast("int").alias("days"),
-        F.when(flat, 0.0).otherwise(slope).alias("slope_mbps"),
+        days.cast("int").alias("days"),
+        F.when(flat, 0.0).otherwise(gradient * days).alias("slope_mbps"),
         F.when(flat, F.max("peak")).otherwise(fitted).alias("fitted_mbps"),
     )
     headroom = F.col("capacidad") - F.col("fitted_mbps")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from towerline import filesystem
-from towerline.operators.snapshots import distinct_periods
+from towerline.operators.periods import distinct_periods, on_days
 from towerline.sources.jdbc import Database
 from towerline.sources.tables import empty_table, read_parquet
 
@@ -87,6 +87,6 @@ def write_ignore_conflicts(rows: DataFrame, target: Target, keys: Sequence[str],
     """
     if target.exists(rows.sparkSession):
         held = target.read(rows.sparkSession, rows.schema)
-        nearby = held.where(F.col(day).isin(distinct_periods(rows, day))).select(*keys)
+        nearby = on_days(held, day, distinct_periods(rows, day)).select(*keys)
         rows = rows.join(nearby, list(keys), "left_anti").select(*rows.columns)
     target.append(rows)

@@ -13,8 +13,9 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 
 def _as_deliveries(files: DataFrame, zone: str) -> DataFrame:
+    """The name comes from the file listing, so a filter on it keeps other files unopened."""
     return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
+        "_metadata.file_name",
         wall_clock("modificationTime", zone).alias("landed_at"),
         F.col("content").alias("file_bytes"),
     )

@@ -3,9 +3,9 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from towerline.functions.times import date_of
+from towerline.operators.periods import on_days
 from towerline.plans.latency import sliding_alerts, whole_samples
 from towerline.sinks.warehouse import Warehouse
 from towerline.streaming.running import StreamTable, drain_stream
@@ -36,7 +36,7 @@ def maintain_alerts(records: DataFrame, warehouse: Warehouse) -> DataFrame:
         window_days = _with_neighbours(touched, -1)
         evidence = samples.read(batch.sparkSession, _with_neighbours(window_days, 1))
         judged = sliding_alerts(evidence).withColumn("window_date", date_of("window_start"))
-        alerts.replace(judged.where(F.col("window_date").isin(window_days)), window_days)
+        alerts.replace(on_days(judged, "window_date", window_days), window_days)
 
     drain_stream(whole_samples(records), revise, warehouse.checkpoint(name))
     return alerts.read(records.sparkSession).drop("window_date")

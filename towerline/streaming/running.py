@@ -5,10 +5,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from towerline import filesystem
-from towerline.operators.snapshots import distinct_periods
+from towerline.operators.periods import distinct_periods, on_days
 from towerline.sinks.partitioned import write_parquet
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.tables import read_parquet
@@ -53,7 +52,7 @@ class StreamTable:
 
     def read(self, spark: SparkSession, days: Iterable[date] | None = None) -> DataFrame:
         rows = read_parquet(spark, self.warehouse.table(self.name), self.schema)
-        return rows if days is None else rows.where(F.col(self.day).isin(list(days)))
+        return rows if days is None else on_days(rows, self.day, days)
 
     def begin(self, spark: SparkSession, batch_id: int, days: Iterable[date]) -> Revision:
         """Keep a copy of the days as they were before this batch, unless one was kept already."""

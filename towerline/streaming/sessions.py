@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerline.operators.combine import collapse_max
-from towerline.operators.snapshots import distinct_periods
+from towerline.operators.periods import distinct_periods
 from towerline.plans import session_usage
 from towerline.plans.sessions import FLAT_COLUMNS, SEGMENT, SESSION_GAP_MS, cell_rows
 from towerline.scratch import checkpoint_and_measure
