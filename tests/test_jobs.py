@@ -15,6 +15,7 @@ from towerline.cli import day_range, hour_range
 from towerline.errors import MissingInputError
 from towerline.jobs import access, bandwidth, counters, database, inventory, link_matrix, sessions
 from towerline.jobs.catalog import publish_keyed_catalog
+from towerline.jobs.extraction import extract_counter_hours
 from towerline.jobs.interfaces import InterfaceHistory, load_link_samples, publish_interface_changes
 from towerline.queries import access_sql, counters_sql, database_sql, interfaces_sql
 from towerline.sinks.partitioned import write_parquet
@@ -172,7 +173,7 @@ def test_an_open_hour_waits_until_the_next_has_begun(spark, warehouse):
         ]
         hours = hour_range("2025-04-05T09..2025-04-05T11")
         source = frame(spark, "db_counters", rows)
-        status = database.extract_counter_hours([source], warehouse, hours, ["A", "B"])
+        status = extract_counter_hours([source], warehouse, hours, ["A", "B"])
         pending = spark.read.parquet(warehouse.findings("pending_hours"))
         return (
             rows_of(status.select(F.hour("hour_start"), "extracted_rows")),
@@ -187,9 +188,9 @@ def test_an_open_hour_waits_until_the_next_has_begun(spark, warehouse):
     assert set(pending) == {("A", 9, 9, "empty"), ("B", 9, 11, "empty")}
 
 
-def test_a_days_last_hour_is_closed_by_the_next_day(spark, medium, warehouse):
+def test_a_days_last_hour_is_closed_by_the_next_day(spark, medium):
     rows = read_table(spark, medium, "db_counters")
-    merged = database.store_merged_counters(rows, warehouse, day_range("2025-04-04"))
+    merged = database.merge_closed_hours(rows, day_range("2025-04-04"))
     sql = on_day(database_sql.DB_COUNTER_MERGE, "2025-04-04", "CAST(period_start_time AS DATE)")
     assert_matches_sql(merged, sql, medium)
 

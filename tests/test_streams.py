@@ -182,7 +182,7 @@ def test_ids_can_be_forgotten(spark, inbox, deliver, warehouse):
 def test_counter_files_are_taken_once_and_unchanged(spark, awkward, run_in_parts, warehouse):
     landed = sample(awkward, "landed_files")
     dictionary = read_table(spark, awkward, "counter_dictionary")
-    taken = run_in_parts(
+    run_in_parts(
         "landed_files",
         halves(landed, ["landed_at"]),
         lambda landing, store: counters.ingest_new_files(landing, dictionary, store),
@@ -191,6 +191,7 @@ def test_counter_files_are_taken_once_and_unchanged(spark, awkward, run_in_parts
     SELECT landed_files.* FROM landed_files
     JOIN ({counters_sql.COUNTER_FILE_INGEST}) USING (file_name, landed_at)
     """
+    taken = counters.taken_files(spark, warehouse)
     assert_matches_sql(taken.select(*landed.column_names), sql, awkward)
     malformed = spark.read.parquet(warehouse.findings("malformed_dictionary_ids"))
     assert ("x1",) in rows_of(malformed.select("counter_id"))

@@ -4,6 +4,8 @@ from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from towerline.days import Days
 from towerline.deployment import Deployment
 from towerline.jobs import (
@@ -12,6 +14,7 @@ from towerline.jobs import (
     catalog,
     counters,
     database,
+    extraction,
     interfaces,
     inventory,
     latency,
@@ -86,43 +89,50 @@ def object_inventory(site: Deployment, args: Namespace) -> None:
     inventory.publish_object_inventory(site.object_sources(args.days), site.warehouse, args.days)
 
 
-@command("--days")
+@command("--days", "--from-warehouse")
 def cell_inventory(site: Deployment, args: Namespace) -> None:
     """Store the daily lookup from cell id to name, site and technology."""
-    inventory.store_cell_inventory(site.feed("network_objects"), site.warehouse, args.days)
+    inventory.store_cell_inventory(_objects(site, args), site.warehouse, args.days)
+
+
+def _objects(site: Deployment, args: Namespace) -> DataFrame:
+    if args.from_warehouse:
+        return inventory.read_object_extracts(site.spark, site.warehouse, args.days)
+    return site.feed("network_objects")
 
 
 @command("--hours", "--run-time")
 def database_extract(site: Deployment, args: Namespace) -> None:
     """Extract the closed hours of the counter tables."""
-    hours = database.hours_of_run(args.run_time) if args.run_time else args.hours
+    hours = extraction.hours_of_run(args.run_time) if args.run_time else args.hours
     sources = site.counter_sources(hours)
-    database.extract_counter_hours(sources, site.warehouse, hours, site.counter_tables)
+    extraction.extract_counter_hours(sources, site.warehouse, hours, site.counter_tables)
 
 
-@command("--days")
+@command("--days", "--from-warehouse")
 def database_merge(site: Deployment, args: Namespace) -> None:
     """Merge the counter tables into one wide row per cell and hour."""
-    rows = site.feed("db_counters")
-    database.store_merged_counters(rows, site.warehouse, args.days, site.listed_counters)
+    database.store_merged_counters(_merged_counters(site, args), site.warehouse, args.days)
 
 
 @command("--days", "--from-warehouse")
 def database_kpis(site: Deployment, args: Namespace) -> None:
     """Store the database feed's cell KPIs."""
+    merged, objects = _merged_counters(site, args), _objects(site, args)
+    database.store_database_kpis(merged, objects, site.warehouse, args.days)
+
+
+def _merged_counters(site: Deployment, args: Namespace) -> DataFrame:
     if args.from_warehouse:
-        objects = inventory.read_object_extracts(site.spark, site.warehouse, args.days)
-        database.store_database_kpis_from_extracts(objects, site.warehouse, args.days)
-    else:
-        raw = map(site.feed, ("db_counters", "network_objects"))
-        database.store_database_kpis(*raw, site.warehouse, args.days)
+        return database.merge_extracts(site.spark, site.warehouse, args.days, site.listed_counters)
+    return database.merge_closed_hours(site.feed("db_counters"), args.days, site.listed_counters)
 
 
 @command("--days", "--minutes", "--from-warehouse")
 def access_report(site: Deployment, args: Namespace) -> None:
     """Publish the access report of both feeds' cell KPIs."""
     if args.from_warehouse:
-        feeds = access.stored_feeds(site.spark, site.warehouse, args.minutes)
+        feeds = access.stored_feeds(site.spark, site.warehouse, args.minutes, args.days)
     else:
         feeds = access.archived_feeds(site.feed("cell_kpi_history"), args.minutes)
     access.publish_access_report(*feeds, site.warehouse, args.minutes, args.days)

@@ -78,6 +78,10 @@ class Hours:
         """The range with one more hour at its end."""
         return type(self)(self.first, self.end)
 
+    def __iter__(self) -> Iterator[datetime]:
+        count = (self.end - self.first) // timedelta(hours=1)
+        return (self.first + timedelta(hours=n) for n in range(count))
+
 
 def _whole_hour(moment: datetime) -> datetime:
     return moment.replace(minute=0, second=0, microsecond=0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from towerline.days import Days
 from towerline.jobs.counters import KPI_TABLES, store_kpis
-from towerline.jobs.database import DATABASE_KPI_TABLE, store_database_kpis
+from towerline.jobs.database import DATABASE_KPI_TABLE, merge_closed_hours, store_database_kpis
 from towerline.operators.cleaning import filter_equals
 from towerline.operators.combine import union_all, union_tagged
 from towerline.operators.periods import distinct_periods, filter_period, on_days
@@ -26,7 +26,6 @@ from towerline.schemas import TABLES
 from towerline.scratch import concurrently, staged
 from towerline.sinks.partitioned import write_parquet, write_summary_extract
 from towerline.sinks.warehouse import Warehouse
-from towerline.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -56,12 +55,13 @@ def archived_feeds(history: DataFrame, period_minutes: int) -> tuple[DataFrame,
 
 
 def stored_feeds(
-    spark: SparkSession, warehouse: Warehouse, period_minutes: int
+    spark: SparkSession, warehouse: Warehouse, period_minutes: int, days: Days | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The same two feeds as their own jobs stored them in the warehouse."""
-    names = (KPI_TABLES[period_minutes], DATABASE_KPI_TABLE)
-    schema = TABLES["cell_kpi_history"]
-    files, database = (read_parquet(spark, warehouse.table(name), schema) for name in names)
+    files, database = (
+        warehouse.load(spark, name, TABLES["cell_kpi_history"], "file_date", days)
+        for name in (KPI_TABLES[period_minutes], DATABASE_KPI_TABLE)
+    )
     return files, database
 
 
@@ -132,6 +132,6 @@ def report_from_counters(
     file_kpis, database_kpis = concurrently(
         records.sparkSession,
         lambda: store_kpis(records, warehouse, HOURLY, days),
-        lambda: store_database_kpis(counters, objects, warehouse, days),
+        lambda: store_database_kpis(merge_closed_hours(counters, days), objects, warehouse, days),
     )
     return publish_access_report(file_kpis, database_kpis, warehouse, HOURLY, days)

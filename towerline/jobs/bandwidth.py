@@ -98,11 +98,11 @@ def report_weekly_bandwidth(
     spark: SparkSession, warehouse: Warehouse, days: Days | None = None
 ) -> DataFrame:
     """Report the whole weeks that ``days`` touch, from the series that the v3 job stored."""
-    path = warehouse.table("labelled_series_v3")
-    if not filesystem.exists(spark, path):
-        raise MissingInputError(f"no daily series under {path}")
     weeks = None if days is None else days.whole_weeks()
-    daily = filter_period(spark.read.schema(LABELLED_SERIES).parquet(path), "file_date", weeks)
+    name = "labelled_series_v3"
+    if not filesystem.exists(spark, warehouse.table(name)):
+        raise MissingInputError(f"no daily series under {warehouse.table(name)}")
+    daily = warehouse.load(spark, name, LABELLED_SERIES, "file_date", weeks)
     labelled = daily.withColumn("week_start", week_start("file_date"))
     mondays = None if weeks is None else weeks.mondays()
     return _publish(labelled, warehouse, "bandwidth_weekly", "week_start", mondays)

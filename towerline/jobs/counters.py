@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from towerline.days import Days
-from towerline.operators.combine import restrict_to_keys
+from towerline.operators.periods import distinct_periods
 from towerline.plans import counters
 from towerline.plans.counter_deliveries import deliveries_of, ledger_decisions
 from towerline.plans.counters import HOURLY, LAG_HOURS, QUARTER_HOURLY
-from towerline.scratch import concurrently, staged
+from towerline.scratch import checkpointed, concurrently, staged
 from towerline.sinks.partitioned import write_parquet
 from towerline.sinks.targets import ParquetTarget, write_ignore_conflicts
 from towerline.sinks.warehouse import Warehouse
@@ -19,7 +19,7 @@ from towerline.sources.counter_files import (
     with_counter_file_fields,
 )
 from towerline.sources.packed_csv import skipped_files
-from towerline.streaming.counters import ingest_new_files
+from towerline.streaming.counters import ingest_new_files, taken_files
 
 KPI_TABLES = {QUARTER_HOURLY: "cell_kpi_15min", HOURLY: "cell_kpi_hourly"}
 _KPI_PLANS = {QUARTER_HOURLY: counters.quarter_hour_kpis, HOURLY: counters.hourly_kpis}
@@ -41,7 +41,8 @@ def run_file_feed(
 
     The KPIs come from all files taken so far, so a run that was stopped can simply be repeated.
     """
-    taken = ingest_new_files(landing, dictionary, warehouse)
+    ingest_new_files(landing, dictionary, warehouse)
+    taken = taken_files(landing.sparkSession, warehouse, days)
     return _store_from_named_files(taken, warehouse, period_minutes, days)
 
 
@@ -70,12 +71,13 @@ def scan_counter_files(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame
 
 def judge_deliveries(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Decide which deliveries the stored ledger lets through, and enter those in it."""
-    deliveries = deliveries_of(records).select("file_name", "minutes", "landed_at", "file_date")
+    columns = ("file_name", "minutes", "landed_at", "file_date")
+    deliveries = checkpointed(deliveries_of(records).select(*columns))
     ledger = ParquetTarget(warehouse.table("file_ledger"), ("file_date",))
-    entries = ledger.read(records.sparkSession, deliveries.schema)
-    relevant = restrict_to_keys(entries, deliveries, ["file_date", "file_name"])
-    decisions = ledger_decisions(deliveries, relevant)
-    taken = decisions.where("taken").select(*deliveries.columns)
+    days = distinct_periods(deliveries, "file_date")
+    entries = ledger.read_days(records.sparkSession, deliveries.schema, "file_date", days)
+    decisions = ledger_decisions(deliveries, entries)
+    taken = decisions.where("taken").select(*columns)
     write_ignore_conflicts(taken, ledger, ["file_name", "landed_at"], "file_date")
     return decisions.select("file_name", "landed_at", "taken", "ledger_at")
 

@@ -1,165 +1,56 @@
-"""The database feed, from the hourly extraction of counter tables to stored cell KPIs."""
+"""The database feed's daily jobs: from counter tables or their extracts to stored cell KPIs."""
 
-from collections import defaultdict
 from collections.abc import Sequence
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from towerline.days import Days, Hours
-from towerline.functions.numbers import or_zero
-from towerline.functions.times import STAMP_TO_HOUR, date_of, format_timestamp, time_literal
-from towerline.operators.combine import restrict_to_keys, union_all
+from towerline.functions.times import date_of
+from towerline.jobs.extraction import read_counter_extracts
 from towerline.operators.periods import filter_period
-from towerline.plans import database_feed
-from towerline.plans.database_feed import CELL_ID_COLUMNS, TABLE_HOUR
+from towerline.plans.database_feed import (
+    CELL_ID_COLUMNS,
+    database_kpis,
+    hours_and_next,
+    merge_counter_tables,
+)
 from towerline.plans.inventory import cell_lookup
 from towerline.schemas import LISTED_COUNTERS
-from towerline.scratch import as_lookup, staged
-from towerline.sinks.partitioned import write_delimited
 from towerline.sinks.warehouse import Warehouse
-from towerline.sources.deliveries import read_partitioned_files
-from towerline.sources.packed_csv import read_extracts
-from towerline.sources.tables import read_delimited
 
-LAG_HOURS = 6
 DATABASE_KPI_TABLE = "cell_kpi_db"
 
-_EXTRACTS = "db_counters"
-_FOLDERS = "hour string, source_table string"
-_HOUR_KEY = "%Y%m%d%H"
 
-
-def hours_of_run(run_time: datetime) -> Hours:
-    """The hour that a scheduled run extracts."""
-    return Hours.behind(run_time, LAG_HOURS)
-
-
-def _within(counters: DataFrame, hours: Hours | None) -> DataFrame:
-    """The rows of some hours and of the next, which tells whether the last is closed.
-
-    The filter compares the time as text, so that it reaches the source.
-    """
-    if hours is None:
-        return counters
-    text = F.col("period_start_time")
-    return counters.where((text >= str(hours.first)) & (text < str(hours.and_next().end)))
-
-
-def extract_counter_hours(
-    sources: Sequence[DataFrame],
-    warehouse: Warehouse,
-    hours: Hours | None = None,
-    expected_tables: Sequence[str] = (),
+def merge_closed_hours(
+    counters: DataFrame, days: Days | None = None, listed: Sequence[str] = LISTED_COUNTERS
 ) -> DataFrame:
-    """Keep each closed hour of each counter table as gzip CSV, and say what became of every hour.
-
-    ``sources`` are shaped like the ``db_counters`` feed, as ``read_jdbc_slice`` gives them. Each
-    is read once, so the hours are judged on the very rows that are written. Open and empty hours,
-    also those of ``expected_tables`` that sent nothing, go to the findings for a later retry.
-    """
-    layouts = defaultdict(list)
-    for source in sources:
-        layouts[tuple(source.columns)].append(_within(source, hours))
-    timed = [staged(database_feed.with_hours(union_all(alike))) for alike in layouts.values()]
-    status = database_feed.hour_status(
-        union_all(rows.select(*TABLE_HOUR, "db_instance") for rows in timed)
-    )
-    if hours is not None:
-        status = status.where(F.col("hour_start") < time_literal(hours.end))
-    status = as_lookup(status.withColumn("hour", format_timestamp("hour_start", STAMP_TO_HOUR)))
-
-    for rows in timed:
-        closed = restrict_to_keys(rows, status.where("closed"), TABLE_HOUR)
-        keyed = closed.withColumn("hour", format_timestamp("hour_start", STAMP_TO_HOUR))
-        path = warehouse.extract(_EXTRACTS)
-        write_delimited(keyed.drop("period", "hour_start"), path, ["hour", "source_table"])
-    _report_pending(status, warehouse, hours, expected_tables)
-
-    counts = _extracted_rows(status.sparkSession, warehouse, hours)
-    return status.join(counts, ["source_table", "hour"], "left").select(
-        *TABLE_HOUR, "source_rows", "instances", "closed", or_zero("count").alias("extracted_rows")
-    )
-
-
-def _report_pending(
-    status: DataFrame, warehouse: Warehouse, hours: Hours | None, expected: Sequence[str]
-) -> None:
-    fences, run = None, "all"
-    if hours is not None:
-        named = status.sparkSession.range(1).select(
-            F.explode(F.lit(list(expected)).cast("array<string>")).alias("source_table")
-        )
-        outside = [time_literal(hours.first - timedelta(hours=1)), time_literal(hours.end)]
-        tables = named.union(status.select("source_table")).distinct()
-        fences = tables.withColumn("hour_start", F.explode(F.array(*outside)))
-        run = f"{hours.first:{_HOUR_KEY}}-{hours.last:{_HOUR_KEY}}"
-    path = f"{warehouse.findings('pending_hours')}/run={run}"
-    database_feed.pending_hours(status, fences).write.parquet(path, mode="overwrite")
-
-
-def _of_hours(extracts: DataFrame, hours: Hours | None) -> DataFrame:
-    """Stored extracts, pruned by their folders. Spark reads an empty folder value as null."""
-    if hours is not None:
-        first, last = (f"{bound:{_HOUR_KEY}}" for bound in (hours.first, hours.last))
-        extracts = extracts.where(F.col("hour").between(first, last))
-    return extracts.fillna({"source_table": ""})
+    """The days' closed hours of the counter tables, as one wide row per cell and period."""
+    return merge_counter_tables(hours_and_next(counters, days and Hours.of_days(days)), listed)
 
 
-def _extracted_rows(spark: SparkSession, warehouse: Warehouse, hours: Hours | None) -> DataFrame:
-    records = read_delimited(spark, warehouse.extract(_EXTRACTS), f"field string, {_FOLDERS}")
-    return _of_hours(records, hours).groupBy("source_table", "hour").count()
-
-
-def read_counter_extracts(
+def merge_extracts(
     spark: SparkSession,
     warehouse: Warehouse,
     days: Days | None = None,
     listed: Sequence[str] = LISTED_COUNTERS,
 ) -> DataFrame:
-    """The stored extracts as one counter table, each file read by its own header in any case."""
-    hours = None if days is None else Hours.of_days(days)
-    files = read_partitioned_files(spark, warehouse.extract(_EXTRACTS), _FOLDERS)
+    """The same rows from the warehouse's CSV extracts, which hold only closed hours."""
     columns = ("period_start_time", *CELL_ID_COLUMNS, *listed)
-    return read_extracts(_of_hours(files, hours), columns).select("source_table", *columns)
-
-
-def _merged(counters: DataFrame, days: Days | None, listed: Sequence[str]) -> DataFrame:
-    hours = None if days is None else Hours.of_days(days)
-    return database_feed.merge_counter_tables(_within(counters, hours), listed)
+    extracts = read_counter_extracts(spark, warehouse, columns, days and Hours.of_days(days))
+    return merge_counter_tables(extracts, listed, already_closed=True)
 
 
 def store_merged_counters(
-    counters: DataFrame,
-    warehouse: Warehouse,
-    days: Days | None = None,
-    listed: Sequence[str] = LISTED_COUNTERS,
+    merged: DataFrame, warehouse: Warehouse, days: Days | None = None
 ) -> DataFrame:
-    """Store the days' closed hours as one wide row of the ``listed`` counters per cell and hour."""
-    dated = _merged(counters, days, listed).withColumn("period_date", date_of("period_start_time"))
+    """Store the days' merged rows by the date of their period."""
+    dated = merged.withColumn("period_date", date_of("period_start_time"))
     return warehouse.store(dated, "merged_counters", "period_date", days).drop("period_date")
 
 
 def store_database_kpis(
-    counters: DataFrame, objects: DataFrame, warehouse: Warehouse, days: Days | None = None
-) -> DataFrame:
-    """Store the days' 3G and 4G cell KPIs, from the closed hours of the counter tables."""
-    return _store_kpis(_merged(counters, days, LISTED_COUNTERS), objects, warehouse, days)
-
-
-def store_database_kpis_from_extracts(
-    objects: DataFrame, warehouse: Warehouse, days: Days | None = None
-) -> DataFrame:
-    """The same KPIs from the warehouse's CSV extracts, which hold only closed hours."""
-    extracts = read_counter_extracts(objects.sparkSession, warehouse, days)
-    merged = database_feed.merge_counter_tables(extracts, already_closed=True)
-    return _store_kpis(merged, objects, warehouse, days)
-
-
-def _store_kpis(
-    merged: DataFrame, objects: DataFrame, warehouse: Warehouse, days: Days | None
+    merged: DataFrame, objects: DataFrame, warehouse: Warehouse, days: Days | None = None
 ) -> DataFrame:
+    """Store the 3G and 4G cell KPIs of the days' merged rows, named from the object table."""
     cells = cell_lookup(filter_period(objects, "snapshot_date", days))
-    kpis = database_feed.database_kpis(merged, cells)
-    return warehouse.store(kpis, DATABASE_KPI_TABLE, "file_date", days)
+    return warehouse.store(database_kpis(merged, cells), DATABASE_KPI_TABLE, "file_date", days)

@@ -15,6 +15,7 @@ from towerline.sinks.partitioned import write_delimited, write_parquet
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.deliveries import read_partitioned_files
 from towerline.sources.packed_csv import read_extracts
+from towerline.sources.tables import partition_folders
 
 OBJECT_EXTRACTS = "network_objects"
 
@@ -43,7 +44,8 @@ def read_object_extracts(
     spark: SparkSession, warehouse: Warehouse, days: Days | None = None
 ) -> DataFrame:
     """The stored extracts of the object table, as the ``network_objects`` feed."""
-    files = read_partitioned_files(spark, warehouse.extract(OBJECT_EXTRACTS), "snapshot_date date")
+    path, folders = warehouse.extract(OBJECT_EXTRACTS), partition_folders("snapshot_date", days)
+    files = read_partitioned_files(spark, path, "snapshot_date date", folders)
     columns = ("co_gid", "db_instance", "co_dn", "co_name")
     objects = read_extracts(filter_period(files, "snapshot_date", days), columns).drop("path")
     return objects.withColumns(

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from towerline.days import Days
 from towerline.functions.numbers import or_zero
-from towerline.operators.combine import restrict_to_keys
 from towerline.operators.periods import distinct_periods
 from towerline.plans.latency import typed_samples
-from towerline.scratch import concurrently, staged
+from towerline.scratch import checkpoint_and_measure, concurrently, staged
 from towerline.sinks.partitioned import write_parquet
 from towerline.sinks.targets import Target
 from towerline.sinks.warehouse import Warehouse
@@ -35,8 +34,7 @@ def load_latency_archives(
     chunks = staged(read_zipped_csv(archives.where(F.col("export_day").isin(export_days))))
     samples = typed_samples(latency_records(chunks), "file_name")
     if target.exists(spark):
-        loaded = restrict_to_keys(target.read(spark, samples.schema), chunks, ["file_name"])
-        samples = samples.exceptAll(loaded)
+        samples = _not_yet_loaded(samples, target)
 
     def report(findings: DataFrame, name: str) -> None:
         write_parquet(findings, warehouse.findings(name), "export_day", export_days)
@@ -50,6 +48,16 @@ def load_latency_archives(
     return target.read(spark, samples.schema)
 
 
+def _not_yet_loaded(samples: DataFrame, target: Target) -> DataFrame:
+    """The samples less those that the target holds, which is searched only around their times."""
+    samples, span = checkpoint_and_measure(
+        samples, first=F.min("measured_at").cast("string"), last=F.max("measured_at").cast("string")
+    )
+    first, last = (F.lit(span[end]).cast("timestamp_ntz") for end in ("first", "last"))
+    loaded = target.read(samples.sparkSession, samples.schema)
+    return samples.exceptAll(loaded.where(F.col("measured_at").between(first, last)))
+
+
 def irregular_exports(archives: DataFrame, export_days: Sequence[str]) -> DataFrame:
     """The days on which a task that ever exported has no archive, or several."""
     per_task = (

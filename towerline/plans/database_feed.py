@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from towerline.days import Hours
 from towerline.functions.kpi import MEASURES, kpi_hsdpa, kpi_lte_qci
 from towerline.functions.naming import ancestor_paths
 from towerline.functions.numbers import or_zero
@@ -23,6 +24,17 @@ CELL_ID_COLUMNS = ("nrcel_gid", "lncel_id", "wcel_id")
 TABLE_HOUR = ("source_table", "hour_start")
 
 
+def hours_and_next(counters: DataFrame, wanted: Hours | None) -> DataFrame:
+    """The rows of some hours and of the next, which tells whether the last is closed.
+
+    The filter compares the time as text, so that it reaches the source.
+    """
+    if wanted is None:
+        return counters
+    text = F.col("period_start_time")
+    return counters.where((text >= str(wanted.first)) & (text < str(wanted.and_next().end)))
+
+
 def with_hours(counters: DataFrame) -> DataFrame:
     """Rows whose time text is valid, with that time as ``period`` and its ``hour_start``."""
     parsed = counters.withColumn("period", parse_timestamp("period_start_time", TO_SECOND))

@@ -13,22 +13,11 @@ from towerline.streaming import counters as streams
 
 def counter_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The counter files that the landing stream takes in, each once."""
-    taken = streams.ingest_new_files(
-        stream_table(spark, folder, "landed_files"),
-        read_table(spark, folder, "counter_dictionary"),
-        Warehouse.scratch(spark),
-    )
-    return taken.select(
-        "file_name",
-        "host",
-        "family",
-        "minutes",
-        "file_date",
-        "period_start",
-        "period_end",
-        "landed_at",
-        F.length("file_bytes").cast("long").alias("size_bytes"),
-    )
+    warehouse = Warehouse.scratch(spark)
+    landing = stream_table(spark, folder, "landed_files")
+    streams.ingest_new_files(landing, read_table(spark, folder, "counter_dictionary"), warehouse)
+    taken = streams.taken_files(spark, warehouse)
+    return taken.withColumn("size_bytes", F.length("file_bytes").cast("long")).drop("file_bytes")
 
 
 def counter_feed_daily(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from towerline.jobs import database as database_jobs
 from towerline.jobs import inventory as inventory_jobs
+from towerline.jobs.extraction import extract_counter_hours
 from towerline.plans import database_feed, inventory
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.tables import read_table
 
 
+def _merged(spark: SparkSession, folder: str) -> DataFrame:
+    return database_jobs.merge_closed_hours(read_table(spark, folder, "db_counters"))
+
+
 def object_inventory_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The dated inventory of network objects with path components, technology and site."""
     objects = read_table(spark, folder, "network_objects")
@@ -30,20 +35,18 @@ def object_inventory_changes(spark: SparkSession, folder: str) -> DataFrame:
 def db_counter_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Each counter table and hour, whether it is closed, and the rows extracted for it."""
     counters = read_table(spark, folder, "db_counters")
-    return database_jobs.extract_counter_hours([counters], Warehouse.scratch(spark))
+    return extract_counter_hours([counters], Warehouse.scratch(spark))
 
 
 def db_counter_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The many counter tables as one wide row per cell and period."""
-    counters = read_table(spark, folder, "db_counters")
-    return database_jobs.store_merged_counters(counters, Warehouse.scratch(spark))
+    return database_jobs.store_merged_counters(_merged(spark, folder), Warehouse.scratch(spark))
 
 
 def cell_kpi_db(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly KPIs of the database feed's 3G and 4G cells."""
-    counters = read_table(spark, folder, "db_counters")
-    objects = read_table(spark, folder, "network_objects")
-    return database_jobs.store_database_kpis(counters, objects, Warehouse.scratch(spark))
+    merged, objects = _merged(spark, folder), read_table(spark, folder, "network_objects")
+    return database_jobs.store_database_kpis(merged, objects, Warehouse.scratch(spark))
 
 
 def cell_kpi_db_from_extracts(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,20 +54,21 @@ def cell_kpi_db_from_extracts(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     objects = read_table(spark, folder, "network_objects")
     inventory_jobs.extract_snapshots([objects], warehouse, inventory_jobs.OBJECT_EXTRACTS)
-    database_jobs.extract_counter_hours([read_table(spark, folder, "db_counters")], warehouse)
+    extract_counter_hours([read_table(spark, folder, "db_counters")], warehouse)
     extracted = inventory_jobs.read_object_extracts(spark, warehouse)
-    return database_jobs.store_database_kpis_from_extracts(extracted, warehouse)
+    merged = database_jobs.merge_extracts(spark, warehouse)
+    return database_jobs.store_database_kpis(merged, extracted, warehouse)
 
 
 def db_unmatched_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Cells whose counters are lost for want of an inventory entry, and cells that send none."""
-    merged = database_feed.merge_counter_tables(read_table(spark, folder, "db_counters"))
+    merged = _merged(spark, folder)
     objects = read_table(spark, folder, "network_objects")
     return database_feed.unmatched_cells(merged, inventory.cell_lookup(objects), objects)
 
 
 def object_tree_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Daily volume and busy-hour throughput of every base station and controller."""
-    merged = database_feed.merge_counter_tables(read_table(spark, folder, "db_counters"))
+    merged = _merged(spark, folder)
     cells = inventory.cell_lookup(read_table(spark, folder, "network_objects"))
     return database_feed.tree_traffic(merged, cells)

@@ -291,12 +291,15 @@ SELECT *, CASE WHEN capacidad > 0 THEN
     END AS days_to_full
 FROM (
     SELECT devif, direccion, CAST(count(*) AS INTEGER) AS days,
-        CASE WHEN min(peak) = max(peak) THEN 0 ELSE regr_slope(peak, age) END AS slope_mbps,
-        regr_intercept(peak, age) AS fitted_mbps
+        CASE WHEN min(peak) = max(peak) THEN 0 ELSE fsum(shift * peak) / sum(shift * shift)
+        END AS slope_mbps,
+        avg(peak) + slope_mbps * max(shift) AS fitted_mbps
     FROM (
-        SELECT devif, direccion, max(mbps) AS peak,
-            file_date - max(file_date) OVER (PARTITION BY devif, direccion) AS age
-        FROM ({LINK_SERIES_V2}) GROUP BY devif, direccion, file_date
+        SELECT *, age - avg(age) OVER (PARTITION BY devif, direccion) AS shift FROM (
+            SELECT devif, direccion, max(mbps) AS peak,
+                file_date - max(file_date) OVER (PARTITION BY devif, direccion) AS age
+            FROM ({LINK_SERIES_V2}) GROUP BY devif, direccion, file_date
+        )
     ) GROUP BY ALL HAVING count(*) >= 3
 ) JOIN ({_CAPACITIES}) USING (devif)
 """

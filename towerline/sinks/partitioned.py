@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from towerline import filesystem
 from towerline.operators.cleaning import project_rename
 from towerline.operators.combine import order_report
-from towerline.sources.tables import CSV_OPTIONS
+from towerline.sources.tables import CSV_OPTIONS, partition_folders, read_parquet
 
 
 def _replace_partitions(
@@ -24,12 +24,11 @@ def _replace_partitions(
     df.observe(filled, values).write.save(
         path, mode="overwrite", partitionBy=list(by), partitionOverwriteMode="dynamic", **options
     )
-    written = {f"{by[0]}={value}" for value in filled.get["values"].splitlines()}
-    unfilled = {f"{by[0]}={value}" for value in owned or ()} - written
-    for folder in sorted(unfilled):
+    written = sorted(partition_folders(by[0], filled.get["values"].splitlines()))
+    for folder in set(partition_folders(by[0], owned or ())).difference(written):
         if filesystem.exists(df.sparkSession, f"{path}/{folder}"):
             df.drop(*by).limit(0).write.save(f"{path}/{folder}", mode="overwrite", **options)
-    return [f"{path}/{folder}" for folder in sorted(written)]
+    return written
 
 
 def _in_full_files(df: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -42,10 +41,7 @@ def write_parquet(
 ) -> DataFrame:
     """Store ``df`` by the day in column ``by`` and return those rows as they are stored."""
     folders = _replace_partitions(_in_full_files(df, [by]), path, [by], owned, format="parquet")
-    reader = df.sparkSession.read.schema(df.schema)
-    if folders:
-        reader = reader.option("basePath", path)
-    return reader.parquet(*folders).select(*df.columns)
+    return read_parquet(df.sparkSession, path, df.schema, folders)
 
 
 def write_delimited(

@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from towerline import filesystem
 from towerline.operators.periods import distinct_periods, on_days
 from towerline.sources.jdbc import Database
-from towerline.sources.tables import empty_table, read_parquet
+from towerline.sources.tables import Schema, empty_table, partition_folders, read_parquet
 
 BATCH_ROWS = 10_000
 
@@ -23,9 +23,14 @@ class Target(Protocol):
     def exists(self, spark: SparkSession) -> bool:
         """Whether the target may hold rows."""
 
-    def read(self, spark: SparkSession, schema: str | StructType) -> DataFrame:
+    def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """What the target holds, with the columns of ``schema``."""
 
+    def read_days(
+        self, spark: SparkSession, schema: Schema, column: str, days: Sequence[date]
+    ) -> DataFrame:
+        """The same for some days, without going through the others where that can be avoided."""
+
 
 @dataclass(frozen=True)
 class ParquetTarget:
@@ -42,9 +47,15 @@ class ParquetTarget:
     def exists(self, spark: SparkSession) -> bool:
         return filesystem.exists(spark, self.path)
 
-    def read(self, spark: SparkSession, schema: str | StructType) -> DataFrame:
+    def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         return read_parquet(spark, self.path, schema)
 
+    def read_days(
+        self, spark: SparkSession, schema: Schema, column: str, days: Sequence[date]
+    ) -> DataFrame:
+        folders = partition_folders(column, days) if self.partition_by[:1] == (column,) else None
+        return on_days(read_parquet(spark, self.path, schema, folders), column, days)
+
 
 @dataclass(frozen=True)
 class JdbcTarget:
@@ -60,10 +71,15 @@ class JdbcTarget:
     def exists(self, spark: SparkSession) -> bool:
         return True
 
-    def read(self, spark: SparkSession, schema: str | StructType) -> DataFrame:
+    def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         typed = [F.col(name).cast(kind) for name, kind in empty_table(spark, schema).dtypes]
         return self.database.read(spark, self.table).select(*typed)
 
+    def read_days(
+        self, spark: SparkSession, schema: Schema, column: str, days: Sequence[date]
+    ) -> DataFrame:
+        return on_days(self.read(spark, schema), column, days)
+
 
 def write_jdbc_batched(
     rows: DataFrame, database: Database, table: str, batch_rows: int = BATCH_ROWS
@@ -86,7 +102,6 @@ def write_ignore_conflicts(rows: DataFrame, target: Target, keys: Sequence[str],
     target are searched. One writer per target is assumed.
     """
     if target.exists(rows.sparkSession):
-        held = target.read(rows.sparkSession, rows.schema)
-        nearby = on_days(held, day, distinct_periods(rows, day)).select(*keys)
-        rows = rows.join(nearby, list(keys), "left_anti").select(*rows.columns)
+        held = target.read_days(rows.sparkSession, rows.schema, day, distinct_periods(rows, day))
+        rows = rows.join(held.select(*keys), list(keys), "left_anti").select(*rows.columns)
     target.append(rows)

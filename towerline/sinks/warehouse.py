@@ -2,12 +2,14 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from towerline.scratch import new_folder
 from towerline.sinks.partitioned import write_parquet
+from towerline.sources.tables import Schema, partition_folders, read_parquet
 
 
 @dataclass(frozen=True)
@@ -41,3 +43,9 @@ class Warehouse:
     ) -> DataFrame:
         """Replace a run's own days in the table ``name`` and return the stored rows."""
         return write_parquet(df, self.table(name), by, owned)
+
+    def load(
+        self, spark: SparkSession, name: str, schema: Schema, by: str, days: Iterable[date] | None
+    ) -> DataFrame:
+        """Some days of the table ``name``, or all of them."""
+        return read_parquet(spark, self.table(name), schema, partition_folders(by, days))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from towerline import filesystem
 from towerline.functions.times import NETWORK_ZONE, wall_clock
-from towerline.sources.tables import empty_table
+from towerline.sources.tables import Folders, read_stored
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -39,12 +39,13 @@ def stream_landing_folder(spark: SparkSession, folder: str, zone: str = NETWORK_
     return _as_deliveries(files, zone)
 
 
-def read_partitioned_files(spark: SparkSession, folder: str, partitions: str) -> DataFrame:
+def read_partitioned_files(
+    spark: SparkSession, path: str, partitions: str, folders: Folders = None
+) -> DataFrame:
     """The ``path`` and ``file_bytes`` of each file of a table, with its partition columns."""
-    schema = f"{_BINARY_FILE}, {partitions}"
-    files = empty_table(spark, schema)
-    if any("=" in name for name in filesystem.list_names(spark, folder)):
-        files = spark.read.load(folder, format="binaryFile", schema=schema)
+    if folders is None:
+        folders = [name for name in filesystem.list_names(spark, path) if "=" in name]
+    files = read_stored(spark, path, f"{_BINARY_FILE}, {partitions}", folders, format="binaryFile")
     return files.drop("modificationTime", "length").withColumnRenamed("content", "file_bytes")
 
 

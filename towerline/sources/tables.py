@@ -1,12 +1,18 @@
 """Parquet and CSV tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from towerline import filesystem
+from towerline.functions.columns import quoted
 from towerline.schemas import TABLES
 
+Schema = str | StructType
+Folders = Iterable[str] | None
+
 # Semicolon CSV with a header, quoted as spreadsheets do it and with white space left alone.
 CSV_OPTIONS = {
     "sep": ";",
@@ -37,25 +43,40 @@ def stream_table(
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 
 
-def _read_stored(
-    spark: SparkSession, path: str, schema: str | StructType, **options: object
+def partition_folders(column: str, values: Iterable[object] | None) -> list[str] | None:
+    """The folders of a partitioned table that hold the given values; None stands for all."""
+    return None if values is None else [f"{column}={value}" for value in values]
+
+
+def read_stored(
+    spark: SparkSession, path: str, schema: Schema, folders: Folders, **options: object
 ) -> DataFrame:
-    """A stored table with the columns of ``schema``, in its order; empty if not yet written."""
+    """A stored table with the columns of ``schema``, in its order; empty if not yet written.
+
+    Given partition ``folders``, no others are even listed, so a long history costs nothing.
+    """
     nothing = empty_table(spark, schema)
-    if not filesystem.exists(spark, path):
+    roots = [path] if folders is None else [f"{path}/{folder}" for folder in folders]
+    present = [root for root in roots if filesystem.exists(spark, root)]
+    if not present:
         return nothing
-    return spark.read.load(path, schema=schema, **options).select(*nothing.columns)
+    stored = spark.read.load(present, schema=schema, basePath=path, **options)
+    return stored.selectExpr(*map(quoted, nothing.columns))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    return _read_stored(spark, path, schema, format="parquet")
+def read_parquet(
+    spark: SparkSession, path: str, schema: Schema, folders: Folders = None
+) -> DataFrame:
+    return read_stored(spark, path, schema, folders, format="parquet")
 
 
-def read_delimited(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str, schema: Schema, folders: Folders = None
+) -> DataFrame:
     """Plain or gzip semicolon CSV files with a header, whose columns are taken by position."""
-    return _read_stored(spark, path, schema, format="csv", multiLine=True, **CSV_OPTIONS)
+    return read_stored(spark, path, schema, folders, format="csv", multiLine=True, **CSV_OPTIONS)
 
 
-def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(1).limit(0).select(F.lit(None).cast(columns).alias("row")).select("row.*")

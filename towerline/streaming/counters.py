@@ -2,8 +2,9 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from towerline.days import Days
 from towerline.operators.combine import keep_first, restrict_to_keys
 from towerline.plans import counters
 from towerline.scratch import as_lookup
@@ -14,6 +15,10 @@ from towerline.streaming.running import StreamTable, drain_stream
 
 log = logging.getLogger(__name__)
 
+INGESTED_FILES = """
+    file_name string, host string, family string, minutes int, file_date date,
+    period_start timestamp_ntz, period_end timestamp_ntz, landed_at timestamp_ntz, file_bytes binary
+"""
 LIVE_KPIS = """
     file_date date, site string, cell string, tech string, period_start_time timestamp_ntz,
     vol double, thrput double, ccusers double, user_thrput double, last_landed_at timestamp_ntz,
@@ -21,23 +26,27 @@ LIVE_KPIS = """
 """
 
 
-def ingest_new_files(landing: DataFrame, dictionary: DataFrame, warehouse: Warehouse) -> DataFrame:
+def ingest_new_files(landing: DataFrame, dictionary: DataFrame, warehouse: Warehouse) -> None:
     """Store the first delivery of each new counter file of a family that the dictionary lists.
 
-    The bytes are kept unchanged, by ``minutes`` and ``file_date``. Returns all files ever taken.
+    The bytes are kept unchanged, by ``file_date`` and ``minutes``.
     """
     _report_malformed_ids(dictionary, warehouse)
     families = as_lookup(counters.dictionary_entries(dictionary).select("family").distinct())
     named = with_counter_file_fields(landing)
     wanted = restrict_to_keys(named, families, ["family"])
-    store = ParquetTarget(warehouse.table("counter_files"), ("minutes", "file_date"))
+    store = ParquetTarget(warehouse.table("counter_files"), ("file_date", "minutes"))
 
     def take(batch: DataFrame, _: int) -> None:
         earliest = keep_first(batch, ["file_name"], ["landed_at"])
         write_ignore_conflicts(earliest, store, ["file_name"], "file_date")
 
     drain_stream(wanted, take, warehouse.checkpoint("counter_files"))
-    return store.read(landing.sparkSession, wanted.schema)
+
+
+def taken_files(spark: SparkSession, warehouse: Warehouse, days: Days | None = None) -> DataFrame:
+    """The files of some days, or of all, that ``ingest_new_files`` has taken so far."""
+    return warehouse.load(spark, "counter_files", INGESTED_FILES, "file_date", days)
 
 
 def _report_malformed_ids(dictionary: DataFrame, warehouse: Warehouse) -> None:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from towerline import filesystem
-from towerline.operators.periods import distinct_periods, on_days
+from towerline.operators.periods import distinct_periods
 from towerline.sinks.partitioned import write_parquet
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.tables import read_parquet
@@ -51,8 +51,7 @@ class StreamTable:
     schema: str
 
     def read(self, spark: SparkSession, days: Iterable[date] | None = None) -> DataFrame:
-        rows = read_parquet(spark, self.warehouse.table(self.name), self.schema)
-        return rows if days is None else on_days(rows, self.day, days)
+        return self.warehouse.load(spark, self.name, self.schema, self.day, days)
 
     def begin(self, spark: SparkSession, batch_id: int, days: Iterable[date]) -> Revision:
         """Keep a copy of the days as they were before this batch, unless one was kept already."""
