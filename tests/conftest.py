@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_copy
+from towerline import scratch
 from towerline.operators.groups import MAX_GROUP_ROWS_SETTING
 from towerline.session import build_session
 from towerline.sinks.warehouse import Warehouse
@@ -58,3 +59,9 @@ def hot_above(spark) -> Iterator[Callable[[int], None]]:
     """Lowers the size beyond which a key counts as hot, so small data takes that path."""
     yield lambda rows: spark.conf.set(MAX_GROUP_ROWS_SETTING, str(rows))
     spark.conf.unset(MAX_GROUP_ROWS_SETTING)
+
+
+@pytest.fixture
+def no_broadcasts(monkeypatch) -> None:
+    """Makes every lookup count as too large to broadcast."""
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)

@@ -7,8 +7,11 @@ import json
 import re
 import zipfile
 import zlib
+from datetime import date
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import LATENCY_HEADER, arrow_table, at, frame, listing, zipped
@@ -17,13 +20,16 @@ from towerline.cli import day_range
 from towerline.jobs.counters import scan_counter_files
 from towerline.jobs.latency import load_latency_archives
 from towerline.jobs.listings import publish_element_listing
+from towerline.operators.periods import filter_period
 from towerline.plans.catalog import current_catalog
 from towerline.queries import catalog, catalog_sql, counters, counters_sql, latency, latency_sql
 from towerline.queries.sql_phrases import number
 from towerline.sinks.targets import ParquetTarget
 from towerline.sources import packed_csv
+from towerline.sources.daily_files import POLLER_COLUMNS, read_traffic_files
 from towerline.sources.latency_archives import LATENCY_HEADINGS
 from towerline.sources.spreadsheets import read_catalog_files, read_dictionary_file
+from towerline.sources.tables import table_path
 
 COUNTER_FILE = "HOST{}_pmresult_1526726664_15_202504071000_202504071015.csv.gz"
 LANDED = at("2025-04-08 06:00")
@@ -153,6 +159,19 @@ def test_catalog_files_are_read_by_heading_and_ten_beats_nine(spark, tmp_path):
         read_catalog_files(spark, str(tmp_path))
 
 
+def test_daily_poller_files_are_dated_and_pruned_by_their_names(spark, small, tmp_path):
+    feed = pq.read_table(table_path(small, "link_traffic"))
+    day = feed.filter(pc.equal(feed["file_date"], date(2025, 4, 1)))
+    names = {ours: theirs for theirs, ours in POLLER_COLUMNS.items()} | {"ifalias": "ifAlias"}
+    polled = day.drop_columns("file_date").rename_columns(names)
+    pq.write_table(polled, tmp_path / "20250401_traffic.parquet")
+    # Unreadable on purpose: the test fails if this day's file is opened.
+    (tmp_path / "20250402_traffic.parquet").write_text("damaged")
+    traffic = read_traffic_files(spark, f"{tmp_path}/*_traffic.parquet")
+    wanted = filter_period(traffic, "file_date", day_range("2025-04-01"))
+    assert_matches_sql(wanted, "FROM expected", expected=day)
+
+
 def test_dictionary_file(spark, tmp_path):
     (tmp_path / "counters.csv").write_text("Counter;Id;table_id\nL.Bits;11;1\nPlanned;;2\n")
     dictionary = read_dictionary_file(spark, str(tmp_path / "counters.csv"))

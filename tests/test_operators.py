@@ -12,7 +12,7 @@ from tests.building import at, frame
 from tests.comparing import assert_same_rows
 from towerline.functions.times import hours
 from towerline.operators import cleaning, combine, outliers, sequences, snapshots, timeseries
-from towerline.operators.groups import GroupedRows, Quantiles, salted_joiner
+from towerline.operators.groups import GroupedRows, Quantiles, skew_joiner
 from towerline.operators.ledger import replay_ledger
 
 
@@ -57,10 +57,10 @@ def test_quantiles_of_hot_groups_are_exact_for_any_shape(spark, hot_above):
     assert_same_rows(summary, [*expected, ("empty", 0, None)])
 
 
-def test_salting_spreads_a_hot_key_and_keeps_the_join_exact(spark, hot_above):
+def test_salting_spreads_a_hot_key_and_keeps_the_join_exact(spark, hot_above, no_broadcasts):
     facts = [(0 if n % 3 else n, n) for n in range(90)]
     hot_above(10)
-    join = salted_joiner(frame(spark, "key int, n int", facts), "key")
+    join = skew_joiner(frame(spark, "key int, n int", facts), "key")
     joined = join(frame(spark, "key int, name string", [(0, "hot"), (3, "cold"), (4, "unused")]))
     assert "_salt" in joined._jdf.queryExecution().toString()
     names = {0: "hot", 3: "cold"}

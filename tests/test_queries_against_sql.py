@@ -6,7 +6,6 @@ from importlib import import_module
 import pytest
 
 from tests.comparing import assert_matches_sql
-from towerline import scratch
 from towerline.cli import all_queries
 
 QUERIES = all_queries()
@@ -44,7 +43,6 @@ def test_query_matches_its_sql(comparisons, name):
         ("link_series_v2", 75),
         ("link_activity_audit", 75),
         ("latency_node_daily", 40),
-        ("device_hop_distance", 3),
     ],
 )
 def test_hot_keys_change_no_result(spark, awkward, hot_above, name, limit):
@@ -53,6 +51,11 @@ def test_hot_keys_change_no_result(spark, awkward, hot_above, name, limit):
 
 
 @pytest.mark.parametrize("name", ["cell_kpi_hourly", "db_counter_merge", "stream_tier_peak"])
-def test_lookups_too_large_to_broadcast_change_no_result(spark, awkward, monkeypatch, name):
-    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
+def test_lookups_too_large_to_broadcast_change_no_result(spark, awkward, no_broadcasts, name):
+    assert_matches_sql(QUERIES[name](spark, awkward), SQL[name], awkward)
+
+
+def test_salted_hubs_change_no_result(spark, awkward, hot_above, no_broadcasts):
+    hot_above(3)
+    name = "device_hop_distance"
     assert_matches_sql(QUERIES[name](spark, awkward), SQL[name], awkward)

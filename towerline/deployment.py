@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from towerline.days import Days, Hours
 from towerline.schemas import LISTED_COUNTERS
-from towerline.sinks.targets import JdbcTarget, ParquetTarget, Target
+from towerline.sinks.targets import BATCH_ROWS, JdbcTarget, ParquetTarget, Target
 from towerline.sinks.warehouse import Warehouse
+from towerline.sources.daily_files import read_snapshot_files, read_traffic_files
 from towerline.sources.deliveries import read_landing_folder, stream_landing_folder
 from towerline.sources.jdbc import Database, read_jdbc_slice, read_jdbc_snapshot
 from towerline.sources.session_decoding import RecordSchema
@@ -29,6 +30,8 @@ _FILE_FEEDS = {
     "landed_files": ("landing", read_landing_folder),
     "link_catalog": ("catalog", read_catalog_files),
     "counter_dictionary": ("dictionary", read_dictionary_file),
+    "link_traffic": ("traffic_files", read_traffic_files),
+    "interface_snapshots": ("snapshot_files", read_snapshot_files),
 }
 
 
@@ -122,7 +125,7 @@ class Deployment:
     def target(self, name: str, *partition_by: str) -> Target:
         stated = dict(self._settings.get("targets", {}).get(name, {}))
         if not stated:
-            return ParquetTarget(self.warehouse.table(name), partition_by)
+            return ParquetTarget(self.warehouse.table(name), partition_by, BATCH_ROWS)
         table = stated.pop("table")
         return JdbcTarget(Database(**stated), table)
 

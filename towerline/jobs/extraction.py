@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerline.days import Hours
-from towerline.functions.numbers import or_zero
 from towerline.functions.times import STAMP_TO_HOUR, format_timestamp, time_literal
 from towerline.operators.combine import union_all
 from towerline.plans.database_feed import (
@@ -19,7 +18,7 @@ from towerline.plans.database_feed import (
     pending_hours,
     with_hours,
 )
-from towerline.scratch import as_lookup, concurrently, staged
+from towerline.scratch import as_lookup, checkpointed, concurrently, staged
 from towerline.sinks.partitioned import write_delimited
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.deliveries import read_partitioned_files
@@ -56,18 +55,18 @@ def extract_counter_hours(
     status = hour_status(union_all(rows.select(*TABLE_HOUR, "db_instance") for rows in copies))
     if hours is not None:
         status = status.where(F.col("hour_start") < time_literal(hours.end))
-    status = as_lookup(status.withColumn("hour", format_timestamp("hour_start", STAMP_TO_HOUR)))
+    status = checkpointed(status.withColumn("hour", format_timestamp("hour_start", STAMP_TO_HOUR)))
 
-    closed = status.where("closed").select(*TABLE_HOUR, "hour")
+    closed = as_lookup(status.where("closed").select(*TABLE_HOUR, "hour"))
     for rows in copies:
         extract = rows.join(closed, list(TABLE_HOUR)).drop("period", "hour_start")
         write_delimited(extract, path, ["hour", "source_table"])
     _report_pending(status, warehouse, hours, expected_tables)
 
-    stored = read_delimited(spark, path, f"first_field string, {_PARTITIONS}", _folders(hours))
-    counts = stored.fillna(_UNNAMED_TABLE).groupBy("source_table", "hour").count()
-    return status.join(counts, ["source_table", "hour"], "left").select(
-        *TABLE_HOUR, "source_rows", "instances", "closed", or_zero("count").alias("extracted_rows")
+    return (
+        status.join(_stored_rows(spark, path, hours), ["source_table", "hour"], "left")
+        .fillna({"extracted_rows": 0})
+        .drop("hour")
     )
 
 
@@ -84,6 +83,20 @@ def _folders(hours: Hours | None) -> Folders:
     return None if hours is None else [f"hour={hour:%Y%m%d%H}" for hour in hours]
 
 
+def _stored_rows(spark: SparkSession, path: str, hours: Hours | None) -> DataFrame:
+    """The records that the extracts really hold: all that they parse into, less their headers."""
+    schema = f"first_field string, {_PARTITIONS}"
+    lines = read_delimited(spark, path, schema, _folders(hours), header=False)
+    return (
+        lines.withColumn("file", F.input_file_name())
+        .groupBy("source_table", "hour", "file")
+        .count()
+        .fillna(_UNNAMED_TABLE)
+        .groupBy("source_table", "hour")
+        .agg(F.sum(F.col("count") - 1).alias("extracted_rows"))
+    )
+
+
 def _copy_by_layout(sources: Sequence[DataFrame], hours: Hours | None) -> list[DataFrame]:
     """Read each source once, so that hours are judged on the very rows that get written.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from towerline.functions.numbers import clamp, safe_ratio
 from towerline.functions.times import date_of, hours, is_weekend, midnight
-from towerline.scratch import as_lookup, checkpoint_and_measure
+from towerline.scratch import as_lookup, checkpoint_and_measure, checkpointed
 
 # Outages and spikes may move an hour's ratio to its usual volume only this far.
 RATIO_RANGE = (0.75, 1.25)
@@ -27,15 +27,11 @@ def forecast_day(site_hours: DataFrame, day: date | None) -> DataFrame:
 
     scaled = F.col("vol") * F.col("growth")
     same_kind = F.when(is_weekend("day") == is_weekend(target), scaled)
+    predicted = F.greatest(F.coalesce(_trimean(same_kind), _trimean(scaled)), F.lit(0.0))
     return (
         past.join(growth, "day")
         .groupBy("site", (midnight(target) + hours(F.col("hour"))).alias("hour_start"))
-        .agg(
-            F.max_by("vol", "day").alias("baseline_vol"),
-            F.greatest(F.coalesce(_trimean(same_kind), _trimean(scaled)), F.lit(0.0)).alias(
-                "predicted_vol"
-            ),
-        )
+        .agg(F.max_by("vol", "day").alias("baseline_vol"), predicted.alias("predicted_vol"))
     )
 
 
@@ -47,7 +43,7 @@ def _trimean(value: Column) -> Column:
 def _growth_until(past: DataFrame, target: Column) -> DataFrame:
     """The factor by which the network's level is expected to grow from each day to ``target``."""
     usual = F.median("vol").over(Window.partitionBy("site", "hour", is_weekend("day")))
-    levels = as_lookup(
+    levels = checkpointed(
         past.withColumn("ratio", safe_ratio("vol", usual))
         .groupBy("day")
         .agg(F.coalesce(F.avg(clamp("ratio", *RATIO_RANGE)), F.lit(1.0)).alias("level"))

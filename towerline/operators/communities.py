@@ -24,7 +24,7 @@ def communities(edges: DataFrame, max_size: int) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("weight", "size")]
     while True:
         links = staged(links.groupBy("src", "dst").agg(*sums))
-        favourites = as_lookup(_favourites(links, total, max_size))
+        favourites = staged(_favourites(links, total, max_size))
         if favourites.isEmpty():
             return members
         merges = as_lookup(_merges(favourites, total, max_size))

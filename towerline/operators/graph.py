@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerline.operators.combine import restrict_to_keys, union_all
-from towerline.operators.groups import salted_joiner
-from towerline.scratch import as_lookup, checkpoint_and_measure, checkpointed, staged
+from towerline.operators.groups import skew_joiner
+from towerline.scratch import as_lookup, checkpoint_and_measure, staged
 
 STEPS_PER_PASS = 5
 PASSES_BEFORE_SHORTCUTS = 4
@@ -43,8 +43,8 @@ def propagate(labels: DataFrame, edges: DataFrame, extend: Combine, link: Combin
     along chains and rings, so that their length costs only logarithmically many passes.
     """
     labels = labels.withColumn("changed", F.lit(True))
-    routes = as_lookup(union_all([edges, _loops(labels.select("node"), edges.select("src"))]))
-    send = salted_joiner(routes, "src")
+    routes = union_all([edges, _loops(labels.select("node"), edges.select("src"))])
+    send = skew_joiner(routes, "src")
     stays = F.col("src") == F.col("dst")
     best = F.min(F.when(stays, F.col("label")).otherwise(extend(F.col("label"), F.col("weight"))))
     outcome = [
@@ -53,8 +53,8 @@ def propagate(labels: DataFrame, edges: DataFrame, extend: Combine, link: Combin
     ]
     for shortcuts in chain(repeat(None, PASSES_BEFORE_SHORTCUTS), _chain_shortcuts(edges, link)):
         if shortcuts is not None:
-            routes = as_lookup(union_all([routes, shortcuts]))
-            send = salted_joiner(routes, "src")
+            routes = union_all([routes, shortcuts])
+            send = skew_joiner(routes, "src")
         for _ in range(STEPS_PER_PASS):
             offers = send(labels.withColumnRenamed("node", "src")).where(F.col("changed") | stays)
             labels = offers.groupBy(F.col("dst").alias("node")).agg(*outcome)
@@ -208,8 +208,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     """
     outgoing = as_lookup(edges.groupBy("src").agg(F.sum("weight").alias("outgoing")))
     shares = edges.join(outgoing, "src").selectExpr("src", "dst", "weight / outgoing AS share")
-    routes = as_lookup(union_all([shares, _loops(edges.select("src"), edges.select("dst"))]))
-    send = salted_joiner(routes, "src")
+    loops = _loops(edges.select("src"), edges.select("dst"))
+    send = skew_joiner(union_all([shares, loops]), "src")
     stays = F.col("share").isNull()
     received = F.coalesce(F.sum(F.col("value") * F.col("share")), F.lit(0.0))
     value = 1 - damping + damping * received
@@ -217,7 +217,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         value.alias("value"),
         F.abs(value - F.max(F.when(stays, F.col("value")))).alias("moved"),
     ]
-    values = checkpointed(routes.where(stays).select("src", F.lit(1.0).alias("value")))
+    values = loops.select("src", F.lit(1.0).alias("value"))
     while True:
         for _ in range(2 * STEPS_PER_PASS):
             values = send(values).groupBy(F.col("dst").alias("src")).agg(*outcome)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from towerline.operators.combine import restrict_to_keys
 from towerline.operators.quantiles import exact_quantiles
-from towerline.scratch import as_lookup, checkpoint_and_measure, staged
+from towerline.scratch import as_lookup, checkpoint_and_measure, checkpoint_and_weigh, staged
 
 MAX_GROUP_ROWS_SETTING = "spark.towerline.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
@@ -146,16 +147,17 @@ class GroupedRows:
         return found.select("group.*", "quantiles").groupBy(_GROUP).agg(*by_name)
 
 
-def salted_joiner(df: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that inner-joins ``df`` on ``key`` to frames with one row per key.
+def skew_joiner(df: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that inner-joins ``df``, computed once, on ``key`` to frames of one row per key.
 
-    Hot keys are looked for once. Their rows are dealt over several tasks, and only the matching
-    rows of the other frame are copied to each. This serves iterations, in which the other frame
-    is an aggregate and Spark can't split a skewed partition by itself.
+    This serves iterations, in which the other frame is an aggregate and Spark can't split a
+    skewed partition by itself. If ``df`` is small it is broadcast. Otherwise the rows of its hot
+    keys are salted over several tasks, and only the matching other rows are copied to each.
     """
-    hot = _hot_groups(df, [key])
+    df, small = checkpoint_and_weigh(df)
+    hot = None if small else _hot_groups(df, [key])
     if hot is None:
-        return lambda other: df.join(other, key)
+        return partial((F.broadcast(df) if small else df).join, on=key)
     needed = F.ceil(F.col("_rows") / max_group_rows(df.sparkSession))
     hot = hot.select(f"{_GROUP}.*", needed.alias("_shards"))
     shards = F.coalesce("_shards", F.lit(1))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from towerline.scratch import as_lookup
+from towerline.scratch import as_lookup, staged
 
 BINS = 4096
 
@@ -23,15 +23,15 @@ def exact_quantiles(values: DataFrame, fractions: Column) -> DataFrame:
         F.transform(positions, lambda position: F.floor(position)),
         F.transform(positions, lambda position: F.ceil(position)),
     )
-    searches = as_lookup(
+    searches = staged(
         values.groupBy("group")
         .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
         .select("*", F.lit(0).cast("long").alias("below"), F.explode(ranks).alias("rank"))
     )
     unsettled = F.col("low") < F.col("high")
     while not searches.where(unsettled).isEmpty():
-        narrowed = _narrow(values, searches.where(unsettled))
-        searches = as_lookup(searches.where(~unsettled).unionByName(narrowed))
+        narrowed = _narrow(values, as_lookup(searches.where(unsettled)))
+        searches = staged(searches.where(~unsettled).unionByName(narrowed))
 
     found = searches.groupBy("group", "size").agg(
         F.map_from_entries(F.collect_list(F.struct("rank", "low"))).alias("at_rank")

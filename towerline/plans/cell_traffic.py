@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from towerline.functions.numbers import comparable, safe_ratio
-from towerline.functions.times import floor_time, hours
+from towerline.functions.numbers import comparable, or_zero, safe_ratio
+from towerline.functions.times import date_of, floor_time, hours, is_weekend
 from towerline.operators.cleaning import coerce_numeric, drop_incomplete
 from towerline.operators.combine import top_per_group
 from towerline.operators.groups import GroupedRows
@@ -89,6 +89,26 @@ def sleeping_stretches(history: DataFrame, min_hours: int = SLEEP_MIN_HOURS) ->
     return runs.where(F.col("hours") >= min_hours)
 
 
+def silent_cell_losses(history: DataFrame) -> DataFrame:
+    """The volume that each cell's silent hours of a day would normally have carried.
+
+    Normal is the median of the cell's other hours with traffic at that hour and on that kind of
+    day. It tells a costly outage from a cell that is idle anyway, and so orders the repairs.
+    """
+    peers = Window.partitionBy("cell", "feed", F.hour("hour_start"), is_weekend("hour_start"))
+    usual = F.median(F.when(F.col("vol") > 0, F.col("vol"))).over(peers)
+    silent = F.col("vol") == 0
+    return (
+        cell_hours(history)
+        .withColumn("ever_silent", F.bool_or(silent).over(peers))
+        .where("ever_silent")
+        .withColumn("usual", usual)
+        .where(silent)
+        .groupBy(date_of("hour_start").alias("file_date"), "feed", "cell")
+        .agg(F.count("*").alias("silent_hours"), F.sum(or_zero("usual")).alias("lost_vol"))
+    )
+
+
 def weekly_growth(history: DataFrame) -> DataFrame:
     """Each site's daily volume against the same weekday a week earlier and its 7-day mean."""
     rows = zero_filled(hourly_rows(history))

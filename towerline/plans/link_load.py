@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerline.functions.numbers import comparable, or_zero, safe_ratio
-from towerline.functions.times import date_of, minute_of_day, minutes, week_start
+from towerline.functions.times import date_of, minutes, week_start
 from towerline.operators.cleaning import coerce_numeric, drop_incomplete, handle_negatives
 from towerline.operators.combine import top_per_group
 from towerline.operators.quantiles import sorted_quantile
@@ -19,15 +19,7 @@ from towerline.operators.rollup import subtotals
 from towerline.operators.sequences import merge_intervals
 from towerline.operators.timeseries import peak_moment, resample_max
 from towerline.plans.catalog import TIERS, UNKNOWN, link_capacities
-from towerline.plans.link_series import (
-    RATES,
-    SERIES,
-    SLOT_MINUTES,
-    STATUS_UP,
-    by_direction,
-    timed_samples,
-    usable_samples,
-)
+from towerline.plans.link_series import RATES, SERIES, SLOT_MINUTES, by_direction, usable_samples
 from towerline.scratch import as_lookup, staged
 
 CONGESTED_SHARE = 0.8
@@ -148,33 +140,6 @@ def congestion_episodes(
     return episodes.where(F.col("slots") >= min_slots)
 
 
-def daily_availability(traffic: DataFrame) -> DataFrame:
-    """The share of each interface's polled slots in which it was up, and the gaps in polling."""
-    slots = (
-        timed_samples(traffic)
-        .groupBy(
-            date_of("slot").alias("sample_date"),
-            "devif",
-            F.floor(minute_of_day("slot") / SLOT_MINUTES).alias("number"),
-        )
-        .agg(F.bool_or(F.col("ifoper") != STATUS_UP).alias("down"))
-    )
-    day = Window.partitionBy("sample_date", "devif").orderBy("number")
-    gap = or_zero(F.col("number") - F.lag("number").over(day) - 1)
-    polled, down = F.count("*"), F.count_if("down")
-    return (
-        slots.withColumn("gap", gap)
-        .groupBy("sample_date", "devif")
-        .agg(
-            polled.cast("int").alias("polled_slots"),
-            F.sum("gap").cast("int").alias("missing_slots"),
-            F.max("gap").cast("int").alias("longest_gap"),
-            down.cast("int").alias("down_slots"),
-            ((polled - down) / polled).alias("availability"),
-        )
-    )
-
-
 def top_contributors(series: DataFrame, links: DataFrame, top: int = TOP_LINKS) -> DataFrame:
     """When each top tier peaked each day, and the links that carried most at that moment."""
     listings = links.groupBy("devif", "instancia_0").agg(F.count("*").alias("listings"))

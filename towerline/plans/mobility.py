@@ -10,6 +10,8 @@ from towerline.plans.sessions import HOUR_MS, SESSION_GAP_MS, first_segments
 from towerline.scratch import as_lookup, staged
 
 MAX_ZONE_CELLS = 200
+# A stay shorter than this, between two stays in one other cell, was a needless handover.
+PING_PONG_MS = 10_000
 
 
 def cell_moves(records: DataFrame) -> DataFrame:
@@ -38,6 +40,33 @@ def cell_moves(records: DataFrame) -> DataFrame:
     )
 
 
+def ping_pongs(records: DataFrame, max_stay_ms: int = PING_PONG_MS) -> DataFrame:
+    """Per cell border, the handovers within a segment that were undone after a short stay.
+
+    A high ``ping_pong_share`` says that the border's handover margin is too small.
+    """
+    route = F.filter("nr_cells", lambda visit: visit["nr_cell_label"].isNotNull())
+    before, after = (F.get("route.nr_cell_label", F.col("position") + step) for step in (-1, 1))
+    undone = (after == before) & (F.col("visit.duration_ms") < max_stay_ms)
+    handovers = (
+        first_segments(records)
+        .select(route.alias("route"))
+        .select("route", F.posexplode("route").alias("position", "visit"))
+        .select(
+            before.alias("from_cell"),
+            F.col("visit.nr_cell_label").alias("to_cell"),
+            undone.alias("undone"),
+        )
+        .where(F.col("from_cell") != F.col("to_cell"))
+    )
+    return (
+        handovers.groupBy("from_cell", "to_cell")
+        .agg(F.count("*").alias("handovers"), F.count_if("undone").alias("ping_pongs"))
+        .where(F.col("ping_pongs") > 0)
+        .withColumn("ping_pong_share", F.col("ping_pongs") / F.col("handovers"))
+    )
+
+
 def _move_graph(transitions: DataFrame) -> DataFrame:
     return staged(transitions.selectExpr("from_cell AS src", "to_cell AS dst", "moves AS weight"))
 

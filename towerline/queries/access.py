@@ -72,6 +72,11 @@ def sleeping_cells(spark: SparkSession, folder: str) -> DataFrame:
     return cell_traffic.sleeping_stretches(_history(spark, folder))
 
 
+def sleeping_cell_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """The traffic that each cell's silent hours would normally have carried, per day."""
+    return cell_traffic.silent_cell_losses(_history(spark, folder))
+
+
 def site_weekly_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's daily traffic against a week earlier and its trailing weekly mean."""
     return cell_traffic.weekly_growth(_history(spark, folder))

@@ -158,6 +158,19 @@ SELECT r.*, h.vol AS vol_before FROM runs r LEFT JOIN cell_hours h
     ON h.feed = r.feed AND h.cell = r.cell AND h.hour_start = r.first_hour - INTERVAL 1 HOUR
 """
 
+SLEEPING_CELL_LOSSES = f"""
+WITH cell_hours AS (
+    SELECT *, hour(hour_start) AS clock, isodow(hour_start) > 5 AS weekend FROM ({_CELL_HOURS})
+)
+SELECT CAST(hour_start AS DATE) AS file_date, feed, cell, count(*) AS silent_hours,
+    sum(coalesce(usual, 0)) AS lost_vol
+FROM cell_hours LEFT JOIN (
+    SELECT feed, cell, clock, weekend, median(vol) AS usual FROM cell_hours
+    WHERE vol > 0 GROUP BY ALL
+) USING (feed, cell, clock, weekend)
+WHERE vol = 0 GROUP BY ALL
+"""
+
 SITE_WEEKLY_GROWTH = f"""
 WITH daily AS (
     SELECT file_date, site, sum(coalesce(vol, 0)) AS vol FROM ({HOURLY_ROWS}) GROUP BY ALL

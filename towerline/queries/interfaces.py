@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from towerline.jobs import interfaces as jobs
 from towerline.jobs.listings import publish_element_listing
 from towerline.plans.interfaces import traffic_with_last_description
-from towerline.sinks.targets import ParquetTarget
+from towerline.sinks.targets import BATCH_ROWS, ParquetTarget
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.tables import read_table
 
@@ -13,7 +13,7 @@ from towerline.sources.tables import read_table
 def link_samples_load(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, keyed traffic samples of the monitored links, as loaded into a table."""
     warehouse = Warehouse.scratch(spark)
-    target = ParquetTarget(warehouse.table("link_samples"))
+    target = ParquetTarget(warehouse.table("link_samples"), batch_rows=BATCH_ROWS)
     return jobs.load_link_samples(read_table(spark, folder, "link_traffic"), target, warehouse)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from towerline.jobs.latency import load_latency_archives
 from towerline.plans import latency
-from towerline.sinks.targets import ParquetTarget
+from towerline.sinks.targets import BATCH_ROWS, ParquetTarget
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.tables import read_table, stream_table
 from towerline.streaming.latency import maintain_alerts
@@ -13,7 +13,7 @@ from towerline.streaming.latency import maintain_alerts
 def latency_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     """The typed samples of all landed probe archives, as loaded into a table."""
     warehouse = Warehouse.scratch(spark)
-    target = ParquetTarget(warehouse.table("latency_samples"))
+    target = ParquetTarget(warehouse.table("latency_samples"), batch_rows=BATCH_ROWS)
     return load_latency_archives(read_table(spark, folder, "landed_files"), target, warehouse)
 
 

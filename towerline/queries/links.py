@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from towerline.jobs import bandwidth, link_matrix
 from towerline.models.link_anomalies import link_anomalies
-from towerline.plans import link_load
+from towerline.plans import link_faults, link_load
 from towerline.plans.catalog import current_catalog
 from towerline.plans.link_series import activity_audit, series_v2
 from towerline.sinks.warehouse import Warehouse
@@ -109,7 +109,17 @@ def approx_link_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_availability_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Each interface's daily availability and the gaps in its polling."""
-    return link_load.daily_availability(read_table(spark, folder, "link_traffic"))
+    return link_faults.daily_availability(read_table(spark, folder, "link_traffic"))
+
+
+def device_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Port outages grouped into one incident per router and stretch of time."""
+    return link_faults.device_incidents(read_table(spark, folder, "link_traffic"))
+
+
+def link_capacity_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Links whose catalogued capacity differs from the speed that their port reports."""
+    return link_faults.capacity_mismatches(*_polls_and_links(spark, folder))
 
 
 def link_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:

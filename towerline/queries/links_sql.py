@@ -1,7 +1,15 @@
 """The bandwidth reports and capacity planning queries as DuckDB SQL."""
 
 from towerline.queries.catalog_sql import LINK_CATALOG_CLEAN
-from towerline.queries.sql_phrases import bucket, finite, monday, non_negative, ratio, valid_time
+from towerline.queries.sql_phrases import (
+    bucket,
+    finite,
+    monday,
+    non_negative,
+    ratio,
+    stripped,
+    valid_time,
+)
 
 TIMED_POLLS = f"""
 SELECT * FROM (SELECT *, {valid_time("sample_time")} AS polled_at FROM link_traffic)
@@ -248,6 +256,29 @@ FROM (
 ) GROUP BY sample_date, devif
 """
 
+DEVICE_INCIDENTS = f"""
+WITH slots AS (
+    SELECT {stripped("lower(string_split(devname, '.')[1])")} AS device,
+        {bucket("polled_at", 5)} AS slot, count(DISTINCT devif) AS polled,
+        count(DISTINCT devif) FILTER (ifoper <> 1) AS down
+    FROM ({TIMED_POLLS}) WHERE ifadmin = 1 AND ifoper IS NOT NULL AND devname <> 'nan' GROUP BY ALL
+)
+SELECT device, min(slot) AS first_slot, max(slot) AS last_slot, max(down) AS peak_ports_down,
+    CAST(5 * sum(down) AS BIGINT) AS port_minutes, count(*) FILTER (down = polled) AS isolated_slots
+FROM (
+    SELECT *, slot - to_minutes(5 * row_number() OVER (PARTITION BY device ORDER BY slot)) AS island
+    FROM slots WHERE down > 0
+) GROUP BY device, island
+"""
+
+LINK_CAPACITY_MISMATCHES = f"""
+SELECT *, capacidad / port_mbps AS capacity_ratio FROM (
+    SELECT devif, file_date AS last_polled, ifspeed / 1e3 AS port_mbps FROM link_traffic
+    WHERE ifspeed > 0
+    QUALIFY row_number() OVER (PARTITION BY devif ORDER BY file_date DESC, ifspeed DESC) = 1
+) JOIN ({_CAPACITIES}) USING (devif) WHERE capacidad IS DISTINCT FROM port_mbps
+"""
+
 PEAK_CONTRIBUTORS = f"""
 WITH contributions AS (
     SELECT file_date, instancia_0, direccion, devif, slot AS peak_slot, sum(mbps) AS mbps

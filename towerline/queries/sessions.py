@@ -83,6 +83,11 @@ def cell_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return mobility.cell_moves(_records(spark, folder))
 
 
+def cell_ping_pongs(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell borders at which subscribers are handed over and straight back."""
+    return mobility.ping_pongs(_records(spark, folder))
+
+
 def cell_mobility_rank(spark: SparkSession, folder: str) -> DataFrame:
     """5G cells ranked by how central they are to subscriber movement."""
     return mobility.mobility_rank(cell_transitions(spark, folder))

@@ -148,6 +148,20 @@ WHERE from_cell <> to_cell
 GROUP BY ALL
 """
 
+CELL_PING_PONGS = f"""
+SELECT from_cell, to_cell, count(*) AS handovers,
+    count(*) FILTER (next_cell = from_cell AND stay < 10000) AS ping_pongs,
+    ping_pongs / handovers AS ping_pong_share
+FROM (
+    SELECT visit.nr_cell_label AS to_cell, visit.duration_ms AS stay,
+        lag(visit.nr_cell_label) OVER route AS from_cell,
+        lead(visit.nr_cell_label) OVER route AS next_cell
+    FROM ({_visits(FIRST_SEGMENTS)}) WHERE visit.nr_cell_label IS NOT NULL
+    WINDOW route AS (PARTITION BY imsi, segment_start_time ORDER BY n)
+)
+WHERE from_cell <> to_cell GROUP BY from_cell, to_cell HAVING ping_pongs > 0
+"""
+
 SESSION_COUNTER_RECONCILIATION = rf"""
 SELECT site, hour_start, session_mbit, counter_mbit,
     {ratio("session_mbit", "counter_mbit")} AS session_share

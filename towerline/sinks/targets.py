@@ -18,7 +18,7 @@ BATCH_ROWS = 10_000
 
 class Target(Protocol):
     def append(self, rows: DataFrame) -> None:
-        """Add rows in batches of about ``BATCH_ROWS``, however few there are."""
+        """Add rows, in the target's batches, however few there are."""
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether the target may hold rows."""
@@ -34,15 +34,17 @@ class Target(Protocol):
 
 @dataclass(frozen=True)
 class ParquetTarget:
-    """A Parquet folder. A batch is a row group, so small batches don't mean small files."""
+    """A Parquet folder. Batches, if asked for, are row groups and so don't mean small files."""
 
     path: str
     partition_by: tuple[str, ...] = ()
-    batch_rows: int = BATCH_ROWS
+    batch_rows: int | None = None
 
     def append(self, rows: DataFrame) -> None:
-        writer = rows.write.option("parquet.block.row.count.limit", self.batch_rows)
-        writer.parquet(self.path, mode="append", partitionBy=list(self.partition_by))
+        writer = rows.write.mode("append").partitionBy(*self.partition_by)
+        if self.batch_rows is not None:
+            writer = writer.option("parquet.block.row.count.limit", self.batch_rows)
+        writer.parquet(self.path)
 
     def exists(self, spark: SparkSession) -> bool:
         return filesystem.exists(spark, self.path)

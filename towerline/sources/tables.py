@@ -39,8 +39,10 @@ def stream_table(
     reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a single file only when it is named by a pattern.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    if filesystem.is_file(spark, table_path(folder, name)):
+        # A file stream takes a single file only when it is named by a pattern.
+        name = f"{{{name}}}"
+    return reader.parquet(table_path(folder, name))
 
 
 def partition_folders(column: str, values: Iterable[object] | None) -> list[str] | None:
@@ -71,10 +73,11 @@ def read_parquet(
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: Schema, folders: Folders = None
+    spark: SparkSession, path: str, schema: Schema, folders: Folders = None, header: bool = True
 ) -> DataFrame:
-    """Plain or gzip semicolon CSV files with a header, whose columns are taken by position."""
-    return read_stored(spark, path, schema, folders, format="csv", multiLine=True, **CSV_OPTIONS)
+    """Plain or gzip semicolon CSV files, whose columns are taken by position."""
+    options = {**CSV_OPTIONS, "format": "csv", "multiLine": True, "header": header}
+    return read_stored(spark, path, schema, folders, **options)
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
