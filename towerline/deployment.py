@@ -6,7 +6,8 @@ which keeps passwords out of the file.
 
 import os
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial
 from pathlib import Path
 from typing import Any, Self
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from towerline.days import Days, Hours
 from towerline.schemas import LISTED_COUNTERS
+from towerline.scratch import concurrently, staged
 from towerline.sinks.targets import BATCH_ROWS, JdbcTarget, ParquetTarget, Target
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.daily_files import read_snapshot_files, read_traffic_files
@@ -96,15 +98,20 @@ class Deployment:
         stated = self._required("databases")
         return {int(number): Database(**database) for number, database in stated.items()}
 
+    def _read_once(self, tables: Iterable[DataFrame]) -> list[DataFrame]:
+        """Copies of live tables, so that every step of a job sees the same rows."""
+        return concurrently(self.spark, *(partial(staged, table) for table in tables))
+
     def snapshots(self, table: str, days: Days | None, split_by: str | None) -> list[DataFrame]:
         """A database table as each instance holds it now, dated as the one day of the run."""
         if days is None or days.first != days.last:
             raise ValueError("a database shows only its present state; name that one day")
+        day = F.lit(days.first)
         copies = (
             read_jdbc_snapshot(self.spark, {number: database}, table, split_by)
             for number, database in self._instances().items()
         )
-        return [copy.withColumn("snapshot_date", F.lit(days.first)) for copy in copies]
+        return self._read_once(copy.withColumn("snapshot_date", day) for copy in copies)
 
     def object_sources(self, days: Days | None) -> list[DataFrame]:
         if "object_table" not in self._settings:
@@ -117,10 +124,10 @@ class Deployment:
             return [self.feed("db_counters")]
         if hours is None:
             raise ValueError("name the hours to extract from the databases")
-        return [
+        return self._read_once(
             read_jdbc_slice(self.spark, self._instances(), table, hours.and_next())
             for table in self.counter_tables
-        ]
+        )
 
     def target(self, name: str, *partition_by: str) -> Target:
         stated = dict(self._settings.get("targets", {}).get(name, {}))

@@ -1,8 +1,5 @@
 """The daily and weekly bandwidth reports and the cleaned series behind them."""
 
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from towerline import filesystem
@@ -15,7 +12,7 @@ from towerline.plans.bandwidth import LABELLED_SERIES, attach_catalog, bandwidth
 from towerline.plans.catalog import TIERS, current_catalog
 from towerline.plans.link_series import series_v2, series_v3, untimed_samples
 from towerline.scratch import concurrently
-from towerline.sinks.partitioned import write_parquet, write_summary_extract
+from towerline.sinks.partitioned import Owned, write_parquet, write_summary_extract
 from towerline.sinks.warehouse import Warehouse
 
 CLEANING_RULES = {"v2": series_v2, "v3": series_v3}
@@ -51,7 +48,8 @@ def store_link_series(
     """Clean the days' traffic and store it as ``link_series_<rules>``."""
     wanted = filter_period(traffic, "file_date", days)
     series = CLEANING_RULES[rules](wanted, current_catalog(catalog))
-    return warehouse.store(series, f"link_series_{rules}", "file_date", days)
+    owned = days or distinct_periods(traffic, "file_date")
+    return warehouse.store(series, f"link_series_{rules}", "file_date", owned, bulky=True)
 
 
 def store_labelled_series(
@@ -109,7 +107,7 @@ def report_weekly_bandwidth(
 
 
 def _publish(
-    labelled: DataFrame, warehouse: Warehouse, name: str, period: str, owned: Iterable[date] | None
+    labelled: DataFrame, warehouse: Warehouse, name: str, period: str, owned: Owned
 ) -> DataFrame:
     report = warehouse.store(bandwidth_report(labelled, period), name, period, owned)
     extract = warehouse.extract(name)

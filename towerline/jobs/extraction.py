@@ -3,7 +3,6 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from towerline.plans.database_feed import (
     pending_hours,
     with_hours,
 )
-from towerline.scratch import as_lookup, checkpointed, concurrently, staged
+from towerline.scratch import as_lookup, checkpointed
 from towerline.sinks.partitioned import write_delimited
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.deliveries import read_partitioned_files
@@ -46,19 +45,19 @@ def extract_counter_hours(
 ) -> DataFrame:
     """Keep each closed hour of each counter table, and say what became of every hour.
 
-    ``sources`` are shaped like the ``db_counters`` feed, as ``read_jdbc_slice`` gives them. Open
-    and empty hours, also those of ``expected_tables`` that sent nothing, go to the findings for
-    a later retry.
+    ``sources`` are shaped like the ``db_counters`` feed. They are read twice, so pass a ``staged``
+    copy of what ``read_jdbc_slice`` gives. Open and empty hours, also those of ``expected_tables``
+    that sent nothing, go to the findings for a later retry.
     """
     spark, path = sources[0].sparkSession, warehouse.extract(COUNTER_EXTRACTS)
-    copies = _copy_by_layout(sources, hours)
-    status = hour_status(union_all(rows.select(*TABLE_HOUR, "db_instance") for rows in copies))
+    stacks = [with_hours(hours_and_next(rows, hours)) for rows in _stack_by_layout(sources)]
+    status = hour_status(union_all(rows.select(*TABLE_HOUR, "db_instance") for rows in stacks))
     if hours is not None:
         status = status.where(F.col("hour_start") < time_literal(hours.end))
     status = checkpointed(status.withColumn("hour", format_timestamp("hour_start", STAMP_TO_HOUR)))
 
     closed = as_lookup(status.where("closed").select(*TABLE_HOUR, "hour"))
-    for rows in copies:
+    for rows in stacks:
         extract = rows.join(closed, list(TABLE_HOUR)).drop("period", "hour_start")
         write_delimited(extract, path, ["hour", "source_table"])
     _report_pending(status, warehouse, hours, expected_tables)
@@ -97,16 +96,12 @@ def _stored_rows(spark: SparkSession, path: str, hours: Hours | None) -> DataFra
     )
 
 
-def _copy_by_layout(sources: Sequence[DataFrame], hours: Hours | None) -> list[DataFrame]:
-    """Read each source once, so that hours are judged on the very rows that get written.
-
-    Only sources with the same columns are stacked, so each extract keeps its table's own header.
-    """
+def _stack_by_layout(sources: Sequence[DataFrame]) -> list[DataFrame]:
+    """Only sources with the same columns are stacked, so each extract keeps its table's header."""
     layouts = defaultdict(list)
     for source in sources:
-        layouts[tuple(source.columns)].append(hours_and_next(source, hours))
-    copies = [partial(staged, with_hours(union_all(alike))) for alike in layouts.values()]
-    return concurrently(sources[0].sparkSession, *copies)
+        layouts[tuple(source.columns)].append(source)
+    return [union_all(alike) for alike in layouts.values()]
 
 
 def _report_pending(

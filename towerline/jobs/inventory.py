@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from towerline.days import Days
 from towerline.errors import MissingInputError
-from towerline.operators.combine import union_tagged
+from towerline.operators.combine import union_all
 from towerline.operators.periods import distinct_periods, filter_period
 from towerline.plans import inventory
 from towerline.scratch import concurrently, staged
@@ -23,21 +23,19 @@ OBJECT_EXTRACTS = "network_objects"
 def extract_snapshots(
     sources: Sequence[DataFrame], warehouse: Warehouse, name: str, days: Days | None = None
 ) -> DataFrame:
-    """Stack the instances' copies of a table, reading each once, and keep them as gzip CSV.
+    """Stack the instances' copies of a table and keep them as gzip CSV.
 
     Every source must have rows, and on each requested ``snapshot_date``: a database that is being
     restored answers with an empty table, which must not replace a good extract.
     """
     wanted = [filter_period(source, "snapshot_date", days) for source in sources]
-    stacked = staged(union_tagged(dict(enumerate(wanted, start=1)), "_source"))
-    found = distinct_periods(stacked, F.struct("_source", "snapshot_date"))
-    for number in range(1, len(sources) + 1):
-        delivered = {day for source, day in found if source == number}
+    for number, source in enumerate(wanted, start=1):
+        delivered = set(distinct_periods(source, "snapshot_date"))
         if not delivered or not delivered.issuperset(days or ()):
             raise MissingInputError(f"source {number} gave an empty extract of {name}")
-    rows = stacked.drop("_source")
-    write_delimited(rows, warehouse.extract(name), ["snapshot_date"])
-    return rows
+    stacked = union_all(wanted)
+    write_delimited(stacked, warehouse.extract(name), ["snapshot_date"])
+    return stacked
 
 
 def read_object_extracts(
@@ -47,7 +45,7 @@ def read_object_extracts(
     path, folders = warehouse.extract(OBJECT_EXTRACTS), partition_folders("snapshot_date", days)
     files = read_partitioned_files(spark, path, "snapshot_date date", folders)
     columns = ("co_gid", "db_instance", "co_dn", "co_name")
-    objects = read_extracts(filter_period(files, "snapshot_date", days), columns).drop("path")
+    objects = read_extracts(files, columns).drop("path")
     return objects.withColumns(
         {"co_gid": F.col("co_gid").cast("long"), "db_instance": F.col("db_instance").cast("int")}
     )

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,9 +73,10 @@ def pivot_time(
     df: DataFrame, keys: Sequence[str], time: str, value: str, slots: Sequence[datetime]
 ) -> DataFrame:
     """One row per key and one timestamp-named column per slot, with the maximum on collisions."""
-    names = [slot.isoformat(sep=" ") for slot in slots]
-    labelled = df.withColumn(time, F.col(time).cast("string"))
-    return labelled.groupBy(*keys).pivot(time, names).agg(F.max(value))
+    seconds = [(slot - datetime(1970, 1, 1)) // timedelta(seconds=1) for slot in slots]
+    # Shuffling by the keys first spares the pivot its own two shuffles.
+    grouped = df.withColumn(time, clock_seconds(time)).repartition(*keys).groupBy(*keys)
+    return grouped.pivot(time, seconds).agg(F.max(value)).toDF(*keys, *map(str, slots))
 
 
 def time_columns(matrix: DataFrame) -> list[str]:

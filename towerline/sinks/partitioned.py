@@ -10,9 +10,14 @@ from towerline.operators.cleaning import project_rename
 from towerline.operators.combine import order_report
 from towerline.sources.tables import CSV_OPTIONS, partition_folders, read_parquet
 
+# The partitions that a run answers for, even if it finds no rows for them.
+Owned = Iterable[object] | None
+
+FEW_DAYS = 31
+
 
 def _replace_partitions(
-    df: DataFrame, path: str, by: Sequence[str], owned: Iterable[object] | None, **options: str
+    df: DataFrame, path: str, by: Sequence[str], owned: Owned, **options: str
 ) -> list[str]:
     """Write ``df`` and return the folders of the first partition column that it filled.
 
@@ -37,19 +42,21 @@ def _in_full_files(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def write_parquet(
-    df: DataFrame, path: str, by: str, owned: Iterable[object] | None = None
+    df: DataFrame, path: str, by: str, owned: Owned = None, bulky: bool = False
 ) -> DataFrame:
-    """Store ``df`` by the day in column ``by`` and return those rows as they are stored."""
-    folders = _replace_partitions(_in_full_files(df, [by]), path, [by], owned, format="parquet")
+    """Store ``df`` by the day in column ``by`` and return those rows as they are stored.
+
+    Rows are first regrouped into full files. A ``bulky`` result of a few ``owned`` days skips that
+    shuffle, because each task already holds plenty of rows for each of them.
+    """
+    if not bulky or owned is None or len(list(owned)) > FEW_DAYS:
+        df = _in_full_files(df, [by])
+    folders = _replace_partitions(df, path, [by], owned, format="parquet")
     return read_parquet(df.sparkSession, path, df.schema, folders)
 
 
 def write_delimited(
-    df: DataFrame,
-    path: str,
-    by: Sequence[str],
-    owned: Iterable[object] | None = None,
-    gzip: bool = True,
+    df: DataFrame, path: str, by: Sequence[str], owned: Owned = None, gzip: bool = True
 ) -> None:
     """Store ``df`` as semicolon CSV files with a header."""
     options = {**CSV_OPTIONS, "format": "csv", "compression": "gzip" if gzip else "none"}
@@ -62,7 +69,7 @@ def write_summary_extract(
     by: str,
     order: Sequence[str],
     headings: Mapping[str, str],
-    owned: Iterable[object] | None = None,
+    owned: Owned = None,
 ) -> None:
     """Store a report for people: plain CSV under ``headings``, sorted within and across files."""
     readable = project_rename(order_report(report, by, order), {by: by, **headings})

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from towerline.scratch import new_folder
-from towerline.sinks.partitioned import write_parquet
+from towerline.sinks.partitioned import Owned, write_parquet
 from towerline.sources.tables import Schema, partition_folders, read_parquet
 
 
@@ -39,10 +39,10 @@ class Warehouse:
         return f"{self.root}/checkpoints/{name}"
 
     def store(
-        self, df: DataFrame, name: str, by: str, owned: Iterable[object] | None = None
+        self, df: DataFrame, name: str, by: str, owned: Owned = None, bulky: bool = False
     ) -> DataFrame:
         """Replace a run's own days in the table ``name`` and return the stored rows."""
-        return write_parquet(df, self.table(name), by, owned)
+        return write_parquet(df, self.table(name), by, owned, bulky)
 
     def load(
         self, spark: SparkSession, name: str, schema: Schema, by: str, days: Iterable[date] | None

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from towerline import filesystem
 from towerline.operators.periods import distinct_periods
-from towerline.sinks.partitioned import write_parquet
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.tables import read_parquet
 
@@ -70,9 +69,9 @@ class StreamTable:
         ]
         return Revision(copied, read_parquet(spark, copy, self.schema))
 
-    def replace(self, rows: DataFrame, days: Iterable[date]) -> DataFrame:
-        """Make ``rows`` the whole content of the days, and return them as stored."""
-        return write_parquet(rows, self.warehouse.table(self.name), self.day, days)
+    def replace(self, rows: DataFrame, days: Iterable[date]) -> None:
+        """Make ``rows`` the whole content of the days."""
+        self.warehouse.store(rows, self.name, self.day, days, bulky=True)
 
     def upsert(
         self, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]
