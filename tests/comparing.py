@@ -75,8 +75,15 @@ def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, plain(field.type)) for field in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path | None = None, **tables):
-    """The result has the columns, types and rows that the SQL gives."""
+def assert_matches_sql(
+    result: DataFrame,
+    sql: str,
+    folder: str | Path | None = None,
+    may_be_empty: bool = False,
+    **tables: pa.Table,
+) -> None:
+    """The result has the columns, types and rows that the SQL gives, and those are not none."""
     actual, expected = result.toArrow(), run_sql(sql, folder, **tables)
+    assert may_be_empty or len(expected) > 0
     assert _types(actual) == _types(expected)
     assert_same_rows(actual, expected)

@@ -2,25 +2,64 @@
 
 import gzip
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.comparing import assert_same_rows
 from towerline import cli
+from towerline.commands import COMMANDS
 from towerline.deployment import Deployment
+from towerline.scratch import concurrently
 from towerline.sinks.targets import JdbcTarget, ParquetTarget
 
 
 def test_a_query_is_stored(spark, small, tmp_path):
     output = str(tmp_path / "result")
-    assert cli.main(["query", "link_catalog_clean", "--feeds", small, "--output", output]) == 0
+    arguments = ["query", "link_catalog_clean", "--feeds", small, "--output", output]
+    assert cli.main(arguments, spark) == 0
     assert spark.read.parquet(output).count() > 0
 
 
+# Jobs in the order in which they depend on each other, and a table that each chain fills.
+CHAINS = {
+    "tables/access_report_15min": [
+        "object-inventory --days 2025-04-05",
+        "cell-inventory --from-warehouse",
+        "database-extract --hours 2025-04-05T00..2025-04-05T23",
+        "database-merge --from-warehouse",
+        "database-kpis",
+        "counter-kpis --minutes 15 --days 2025-04-05",
+        "access-report --minutes 15 --from-warehouse",
+    ],
+    "tables/access_report_hourly": ["counter-ledger", "access-from-counters"],
+    "tables/cell_kpi_15min": ["counter-ingest", "counter-feed --minutes 15"],
+    "tables/bandwidth_weekly": ["bandwidth-daily --rules v3", "bandwidth-weekly"],
+    "tables/link_matrix": ["link-series --rules v3", "link-matrices --days 2025-04-05"],
+    "tables/link_samples": ["keyed-catalog", "element-listing", "link-samples"],
+    "tables/interface_changes": ["interface-history", "interface-changes"],
+    "tables/latency_samples": ["live-latency", "latency-load"],
+    "tables/session_rows_all": ["session-rollups", "session-feed --keep-replays"],
+    "tables/live_tier_peaks": ["live-cell-kpis", "live-links"],
+    "tables/subscriber_sessions": ["live-sessions"],
+}
+
+
+def test_every_job_runs(spark, small, tmp_path):
+    def run(number: int, table: str) -> int:
+        warehouse = tmp_path / str(number)
+        for job in CHAINS[table]:
+            assert cli.main(f"{job} --feeds {small} --warehouse {warehouse}".split(), spark) == 0
+        return spark.read.parquet(str(warehouse / table)).count()
+
+    assert {job.split()[0] for jobs in CHAINS.values() for job in jobs} == set(COMMANDS)
+    assert all(concurrently(spark, *(partial(run, *chain) for chain in enumerate(CHAINS))))
+
+
 def test_a_missing_day_asks_for_a_retry(spark, small, warehouse):
     arguments = f"bandwidth-daily --feeds {small} --warehouse {warehouse.root} --days 2020-01-01"
-    assert cli.main(arguments.split()) == cli.EXIT_MISSING_INPUT
+    assert cli.main(arguments.split(), spark) == cli.EXIT_MISSING_INPUT
 
 
 @pytest.mark.parametrize("period", ["--days 2025-02-30", "--days 2025-01-01 --run-time 2025-01-01"])
@@ -42,8 +81,8 @@ def test_scheduled_runs_take_new_files_from_a_landing_folder(spark, tmp_path, wa
         )
         name = f"HOST1_pmresult_{family}_15_202504072345_202504080000.csv.gz"
         (landing / name).write_bytes(gzip.compress(text.encode()))
-        job = "counter-feed --minutes 15 --run-time 2025-04-08T11:00"
-        assert cli.main(f"{job} --config {config} --warehouse {warehouse.root}".split()) == 0
+        job = f"counter-feed --minutes 15 --run-time 2025-04-08T11:00 --config {config}"
+        assert cli.main(f"{job} --warehouse {warehouse.root}".split(), spark) == 0
         kpis = spark.read.parquet(warehouse.table("cell_kpi_15min"))
         return kpis.select("file_date", "vol", "user_thrput")
 

@@ -72,7 +72,7 @@ def test_from_databases_through_extracts_to_kpis(spark, instances, warehouse, tm
         "database-extract --run-time 2025-04-05T18:20",
         "database-kpis --days 2025-04-05 --from-warehouse",
     ):
-        assert main([*job.split(), "--config", str(config)]) == 0
+        assert main([*job.split(), "--config", str(config)], spark) == 0
     kpis = spark.read.parquet(warehouse.table("cell_kpi_db"))
     expected = [(f"13S_10{n}", at("2025-04-05 11:00"), 11.0) for n in (1, 2)]
     assert_same_rows(kpis.select("site", "period_start_time", "vol"), expected)

@@ -104,10 +104,11 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one job, in a session of its own unless given one, and return the exit status."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = spark or build_session()
     site = Deployment.load(spark, args.config, feeds=args.feeds, warehouse=args.warehouse)
     try:
         args.action(site, args)
