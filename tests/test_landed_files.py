@@ -22,7 +22,15 @@ from towerline.jobs.latency import load_latency_archives
 from towerline.jobs.listings import publish_element_listing
 from towerline.operators.periods import filter_period
 from towerline.plans.catalog import current_catalog
-from towerline.queries import catalog, catalog_sql, counters, counters_sql, latency, latency_sql
+from towerline.queries import (
+    catalog,
+    catalog_sql,
+    counters,
+    counters_sql,
+    latency,
+    latency_sql,
+    stages,
+)
 from towerline.queries.sql_phrases import number
 from towerline.sinks.targets import ParquetTarget
 from towerline.sources import packed_csv
@@ -46,8 +54,8 @@ def unpacked_counter_rows(folder: str, taken_only: bool = False) -> pa.Table:
             reader = csv.DictReader(io.StringIO(gzip.decompress(data).decode(), newline=""))
         except (EOFError, OSError, UnicodeDecodeError, zlib.error):
             continue
-        if {"Result Time", "Object Name"} <= set(reader.fieldnames or ()):
-            ids = [heading for heading in reader.fieldnames if re.search("[0-9]", heading)]
+        ids = [heading for heading in reader.fieldnames or () if re.search("[0-9]", heading)]
+        if ids and {"Result Time", "Object Name"} <= set(reader.fieldnames):
             rows += [
                 {
                     "file_name": name,
@@ -71,6 +79,14 @@ def test_counter_file_scan(spark, awkward):
     assert_matches_sql(scan, sql, counter_rows=unpacked_counter_rows(awkward))
 
 
+def test_every_counter_file_has_its_records_or_a_problem(spark, awkward):
+    files = stages.read_counter_files(spark, awkward)
+    sql = f"SELECT file_name, landed_at, records FROM ({counters_sql.DELIVERIES})"
+    filled = files.where("records > 0").drop("problem")
+    assert_matches_sql(filled, sql, counter_rows=unpacked_counter_rows(awkward))
+    assert files.count() == len(run_sql(counters_sql.counter_files("landed_files"), awkward))
+
+
 def test_quarter_hour_feed_uses_each_files_first_delivery(spark, awkward):
     records = unpacked_counter_rows(awkward, taken_only=True)
     kpis = counters.counter_feed_daily(spark, awkward)

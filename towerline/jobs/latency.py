@@ -1,19 +1,21 @@
 """The latency feed: zipped probe exports into an analytical table."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerline.days import Days
-from towerline.functions.numbers import or_zero
 from towerline.operators.periods import distinct_periods
 from towerline.plans.latency import typed_samples
 from towerline.scratch import checkpoint_and_measure, concurrently, staged
 from towerline.sinks.partitioned import write_parquet
 from towerline.sinks.targets import Target
 from towerline.sinks.warehouse import Warehouse
-from towerline.sources.latency_archives import latency_records, read_zipped_csv, with_archive_fields
+from towerline.sources.latency_archives import (
+    irregular_exports,
+    latency_records,
+    read_zipped_csv,
+    with_archive_fields,
+)
 from towerline.sources.packed_csv import skipped_files
 
 
@@ -56,19 +58,3 @@ def _not_yet_loaded(samples: DataFrame, target: Target) -> DataFrame:
     first, last = (F.lit(span[end]).cast("timestamp_ntz") for end in ("first", "last"))
     loaded = target.read(samples.sparkSession, samples.schema)
     return samples.exceptAll(loaded.where(F.col("measured_at").between(first, last)))
-
-
-def irregular_exports(archives: DataFrame, export_days: Sequence[str]) -> DataFrame:
-    """The days on which a task that ever exported has no archive, or several."""
-    per_task = (
-        archives.groupBy("task", "export_day")
-        .agg(F.count_distinct("file_name").alias("archives"))
-        .groupBy("task")
-        .agg(F.map_from_entries(F.collect_list(F.struct("export_day", "archives"))).alias("by_day"))
-    )
-    return (
-        per_task.withColumn("export_day", F.explode(F.lit(list(export_days)).cast("array<string>")))
-        .withColumn("archives", or_zero(F.col("by_day")[F.col("export_day")]))
-        .where(F.col("archives") != 1)
-        .drop("by_day")
-    )

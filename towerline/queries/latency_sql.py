@@ -6,6 +6,20 @@ from towerline.queries.sql_phrases import bucket, number, ratio, valid_time
 _READINGS = ("max_rtt", "min_rtt", "mean_rtt", "rx_packets", "tx_packets")
 _MOMENT = "replace(date_text, ' DST', '') || 'T' || replace(time_text, ' DST', '')"
 
+LATENCY_EXPORT_GAPS = r"""
+WITH named AS (
+    SELECT DISTINCT file_name, split_part(file_name, '_', 3) AS task,
+        left(split_part(file_name, '_', 4), 8) AS export_day
+    FROM landed_files WHERE regexp_full_match(file_name, 'twamp_v01_\d+_\d{14}(DST)?\.zip')
+)
+SELECT task, export_day, count(file_name) AS archives
+FROM (
+    SELECT task, unnest((SELECT list(DISTINCT export_day) FROM named)) AS export_day
+    FROM (SELECT DISTINCT task FROM named)
+) LEFT JOIN named USING (task, export_day)
+GROUP BY task, export_day HAVING archives <> 1
+"""
+
 LATENCY_SAMPLES = f"""
 SELECT {valid_time(_MOMENT, "%Y-%m-%dT%H:%M")} AS measured_at, enodeb_name AS enodeb,
     TRY_CAST(trunc({number("sender_index")}) AS TINYINT) AS twamp_id,

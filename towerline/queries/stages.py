@@ -4,12 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerline.functions.kpi import MEASURES
+from towerline.jobs import link_matrix
+from towerline.jobs.bandwidth import store_labelled_series, store_link_series
 from towerline.operators import ledger, outliers, snapshots, timeseries
 from towerline.operators.groups import GroupedRows
-from towerline.plans import access, cell_traffic, counters, database_feed, interfaces, link_series
+from towerline.plans import (
+    access,
+    bandwidth,
+    cell_traffic,
+    counters,
+    database_feed,
+    interfaces,
+    link_series,
+)
 from towerline.plans.counter_deliveries import LEDGER_HOURS, deliveries_of, feed_hours
 from towerline.plans.inventory import describe_objects, unplaced_counts
 from towerline.plans.link_series import LINK_DAY, RATES, SLOT_MINUTES
+from towerline.sinks.warehouse import Warehouse
+from towerline.sources import counter_files
 from towerline.sources.tables import read_table
 
 
@@ -48,6 +60,22 @@ def resample_max(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.resample_max(samples, LINK_DAY, "slot", SLOT_MINUTES, RATES)
 
 
+def pivot_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned series after its way through the stored matrices, which must not change it."""
+    warehouse = Warehouse.scratch(spark)
+    raw = (read_table(spark, folder, name) for name in ("link_traffic", "link_catalog"))
+    days = link_matrix.export_matrices(store_link_series(*raw, warehouse), warehouse)
+    return link_matrix.read_series(spark, warehouse, days)
+
+
+def coincident_peak(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's daily peak over all its links, a level that the standard report lacks."""
+    raw = (read_table(spark, folder, name) for name in ("link_traffic", "link_catalog"))
+    labelled = store_labelled_series(*raw, Warehouse.scratch(spark))
+    totals = bandwidth.hierarchy_totals(labelled, "file_date", {1: ("empresa",)})
+    return bandwidth.coincident_peak(totals).drop("total")
+
+
 def modal_date(spark: SparkSession, folder: str) -> DataFrame:
     """The date that most poll times of each daily file lie on, which exposes misnamed files."""
     samples = link_series.timed_samples(read_table(spark, folder, "link_traffic"))
@@ -69,6 +97,13 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return changes.select(F.col("later").alias("change_date"), "status", "devif", "ifalias")
 
 
+def read_counter_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed counter file with its number of records, or the problem that skips it."""
+    named = counter_files.with_counter_file_fields(read_table(spark, folder, "landed_files"))
+    files = counter_files.read_counter_files(named).groupBy("file_name", "landed_at", "problem")
+    return files.agg(F.sum(F.when(F.col("problem").isNull(), F.size("records"))).alias("records"))
+
+
 def closed_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Which hours of each counter table are complete, without extracting any."""
     timed = database_feed.with_hours(read_table(spark, folder, "db_counters"))

@@ -1,10 +1,11 @@
 """The single stages as DuckDB SQL."""
 
 from towerline.queries.access_sql import HOURLY_ROWS
+from towerline.queries.catalog_sql import LINK_CATALOG_CLEAN
 from towerline.queries.counters_sql import DELIVERIES, KPI_FAMILIES, PERIOD, RECORDS, resolved
 from towerline.queries.database_sql import DB_COUNTER_EXTRACT, PATHS, TIMED_COUNTERS, site_of
 from towerline.queries.interfaces_sql import DAILY_SPEEDS
-from towerline.queries.links_sql import TIMED_POLLS
+from towerline.queries.links_sql import LINK_SERIES_V2, TIMED_POLLS
 from towerline.queries.sql_phrases import bucket, finite, non_negative
 from towerline.schemas import LISTED_COUNTERS
 
@@ -40,6 +41,21 @@ SELECT file_date, devif, {bucket("polled_at", 5)} AS slot, {_each_rate(f"max({fi
 FROM ({TIMED_POLLS}) GROUP BY ALL
 """
 
+PIVOT_TIME = LINK_SERIES_V2
+
+COINCIDENT_PEAK = f"""
+WITH series AS ({LINK_SERIES_V2}), listed AS ({LINK_CATALOG_CLEAN}), capacities AS (
+    SELECT file_date, direccion, empresa, sum(coalesce(capacidad, 0)) AS capacidad
+    FROM (SELECT DISTINCT file_date, devif, direccion FROM series) JOIN listed USING (devif)
+    GROUP BY ALL
+)
+SELECT file_date, direccion, empresa, capacidad, max(mbps) AS bw_mbps
+FROM capacities JOIN (
+    SELECT file_date, direccion, empresa, slot, sum(mbps) AS mbps
+    FROM series JOIN listed USING (devif) GROUP BY ALL
+) USING (file_date, direccion, empresa) GROUP BY ALL
+"""
+
 MODAL_DATE = f"""
 SELECT file_date, CAST(polled_at AS DATE) AS fecha FROM ({TIMED_POLLS}) GROUP BY file_date, fecha
 QUALIFY row_number() OVER (

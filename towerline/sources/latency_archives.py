@@ -1,8 +1,11 @@
 """Exports of round-trip (TWAMP) probes: one ZIP archive per export task and day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from towerline.functions.numbers import or_zero
 from towerline.operators.combine import top_per_group
 from towerline.sources import packed_csv
 from towerline.sources.deliveries import scan_with_path_fields
@@ -39,3 +42,19 @@ def read_zipped_csv(archives: DataFrame) -> DataFrame:
 def latency_records(chunks: DataFrame) -> DataFrame:
     """One row of nine text fields per record of the readable archives."""
     return packed_csv.select_headings(chunks, LATENCY_HEADINGS)
+
+
+def irregular_exports(archives: DataFrame, export_days: Sequence[str]) -> DataFrame:
+    """The days on which a task that ever exported has no archive, or several."""
+    per_task = (
+        archives.groupBy("task", "export_day")
+        .agg(F.count_distinct("file_name").alias("archives"))
+        .groupBy("task")
+        .agg(F.map_from_entries(F.collect_list(F.struct("export_day", "archives"))).alias("by_day"))
+    )
+    return (
+        per_task.withColumn("export_day", F.explode(F.lit(list(export_days)).cast("array<string>")))
+        .withColumn("archives", or_zero(F.col("by_day")[F.col("export_day")]))
+        .where(F.col("archives") != 1)
+        .drop("by_day")
+    )
