@@ -100,3 +100,10 @@ def test_the_example_deployment_loads_and_hides_its_passwords(spark, monkeypatch
     assert target.database.options["password"] == "not-a-real-one"
     assert "not-a-real-one" not in repr(target)
     assert [endpoint.broker_id for endpoint in site.endpoints()] == ["north"]
+
+
+def test_every_job_and_query_is_documented():
+    docs = Path(__file__).parents[1] / "docs"
+    jobs, queries = ((docs / name).read_text() for name in ("jobs.md", "queries.md"))
+    assert [name for name in COMMANDS if f"`{name}" not in jobs] == []
+    assert [name for name in cli.all_queries() if f"`{name}`" not in queries] == []

@@ -6,7 +6,7 @@ paths are, and cuts its lineage with a reliable checkpoint after every few steps
 
 import operator
 from collections.abc import Callable, Iterator
-from itertools import chain, repeat
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from towerline.scratch import as_lookup, checkpoint_and_measure, staged
 
 STEPS_PER_PASS = 5
 PASSES_BEFORE_SHORTCUTS = 4
+# Walks around a bare ring would double for ever; this many doublings span any real one.
+MAX_DOUBLINGS = 32
 
 Combine = Callable[[Column, Column], Column]
 
@@ -51,9 +53,10 @@ def propagate(labels: DataFrame, edges: DataFrame, extend: Combine, link: Combin
         best.alias("label"),
         (~best.eqNullSafe(F.min(F.when(stays, F.col("label"))))).alias("changed"),
     ]
-    for shortcuts in chain(repeat(None, PASSES_BEFORE_SHORTCUTS), _chain_shortcuts(edges, link)):
-        if shortcuts is not None:
-            routes = union_all([routes, shortcuts])
+    shortcuts = _chain_shortcuts(edges, link)
+    for passes in count():
+        if passes >= PASSES_BEFORE_SHORTCUTS and (longer := next(shortcuts, None)) is not None:
+            routes = union_all([routes, longer])
             send = skew_joiner(routes, "src")
         for _ in range(STEPS_PER_PASS):
             offers = send(labels.withColumnRenamed("node", "src")).where(F.col("changed") | stays)
@@ -76,9 +79,11 @@ def _chain_shortcuts(edges: DataFrame, link: Combine) -> Iterator[DataFrame]:
     walks = chained.selectExpr("src", "dst AS second", "src AS before_last", "dst", "weight")
     continues = (F.col("dst") == F.col("next.src")) & (F.col("before_last") != F.col("next.second"))
     weight = link(F.col("weight"), F.col("next.weight")).alias("weight")
-    while True:
+    for _ in range(MAX_DOUBLINGS):
         doubled = walks.join(walks.select(F.struct("*").alias("next")), continues)
         walks = staged(doubled.select("src", "second", "next.before_last", "next.dst", weight))
+        if walks.isEmpty():
+            return
         yield walks.where(F.col("src") != F.col("dst")).select("src", "dst", "weight")
 
 

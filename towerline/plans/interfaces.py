@@ -28,13 +28,13 @@ from towerline.operators.cleaning import (
     match_any,
     narrow_integers,
 )
-from towerline.operators.combine import keep_first, union_all
+from towerline.operators.combine import keep_first, restrict_to_keys, union_all
 from towerline.operators.costly import compute_once
 from towerline.operators.periods import date_array, on_days
 from towerline.operators.sequences import merge_intervals
 from towerline.operators.snapshots import consecutive_pairs, previous_snapshot, snapshot_diff
-from towerline.plans.link_series import RATES, STATUS_UP
-from towerline.scratch import as_lookup
+from towerline.plans.link_series import LINK_DAY, RATES, STATUS_UP
+from towerline.scratch import as_lookup, checkpointed
 
 # What the lower-cased description of a monitored link looks like.
 MONITORED_ALIASES = (r"^#(ssip|isp|acceso|ntwk|mpls|tv|iptv)", "cache", r"pe\d", r"ink_[a-z]+_\d")
@@ -92,8 +92,10 @@ def daily_speeds(traffic: DataFrame) -> DataFrame:
 
 def attach_capacity(interfaces: DataFrame, traffic: DataFrame) -> DataFrame:
     """Add the port speed that was polled on each row's ``snapshot_date``, if any was."""
-    speeds = daily_speeds(traffic).withColumnRenamed("file_date", "snapshot_date").drop("samples")
-    return interfaces.join(as_lookup(speeds), ["snapshot_date", "devif"], "left")
+    wanted = as_lookup(interfaces.select("snapshot_date", "devif").toDF(*LINK_DAY).distinct())
+    speeds = daily_speeds(restrict_to_keys(traffic, wanted, LINK_DAY)).drop("samples")
+    dated = as_lookup(speeds.withColumnRenamed("file_date", "snapshot_date"))
+    return interfaces.join(dated, ["snapshot_date", "devif"], "left")
 
 
 def description_changes(
@@ -111,7 +113,7 @@ def description_changes(
     tracked = match_any(physical, "ifalias", TRACKED_ALIASES).withColumn(
         "wording", alphanumeric("ifalias")
     )
-    changes = snapshot_diff(tracked, "snapshot_date", pairs, ["devif", "wording"])
+    changes = checkpointed(snapshot_diff(tracked, "snapshot_date", pairs, ["devif", "wording"]))
     polled = on_days(traffic, "file_date", {day for pair in pairs for day in pair})
     return attach_capacity(changes, polled).select(
         F.col("later").alias("change_date"),

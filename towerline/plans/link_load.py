@@ -13,14 +13,21 @@ from pyspark.sql import functions as F
 from towerline.functions.numbers import comparable, or_zero, safe_ratio
 from towerline.functions.times import date_of, minutes, week_start
 from towerline.operators.cleaning import coerce_numeric, drop_incomplete, handle_negatives
-from towerline.operators.combine import top_per_group
+from towerline.operators.combine import restrict_to_keys, top_per_group
 from towerline.operators.quantiles import sorted_quantile
 from towerline.operators.rollup import subtotals
 from towerline.operators.sequences import merge_intervals
 from towerline.operators.timeseries import peak_moment, resample_max
 from towerline.plans.catalog import TIERS, UNKNOWN, link_capacities
-from towerline.plans.link_series import RATES, SERIES, SLOT_MINUTES, by_direction, usable_samples
-from towerline.scratch import as_lookup, staged
+from towerline.plans.link_series import (
+    RATES,
+    SERIES,
+    SLOT_MINUTES,
+    by_direction,
+    series_v2,
+    usable_samples,
+)
+from towerline.scratch import as_lookup, checkpointed, staged
 
 CONGESTED_SHARE = 0.8
 EPISODE_MIN_SLOTS = 3
@@ -166,11 +173,14 @@ def top_contributors(series: DataFrame, links: DataFrame, top: int = TOP_LINKS)
     )
 
 
-def failover_headroom(series: DataFrame, links: DataFrame) -> DataFrame:
-    """Whether parallel links between two devices could carry their peak without the largest."""
+def failover_headroom(traffic: DataFrame, links: DataFrame) -> DataFrame:
+    """Whether parallel links between two devices could carry their peak without the largest.
+
+    Links are cleaned one by one, so only the polls of such parallel links need to be.
+    """
     ends = ["extremo_a", "extremo_b"]
     rated = links.where((F.col("capacidad") > 0) & (F.col("extremo_b") != UNKNOWN))
-    members = link_capacities(drop_incomplete(rated, ["devif"]), *ends)
+    members = checkpointed(link_capacities(drop_incomplete(rated, ["devif"]), *ends))
     bundles = as_lookup(
         members.groupBy(*ends)
         .agg(
@@ -180,8 +190,10 @@ def failover_headroom(series: DataFrame, links: DataFrame) -> DataFrame:
         )
         .where(F.col("links") > 1)
     )
+    bundled = as_lookup(restrict_to_keys(members, bundles, ends))
     peaks = (
-        series.join(as_lookup(members.join(bundles, ends, "left_semi")), "devif")
+        series_v2(traffic, bundled)
+        .join(bundled, "devif")
         .groupBy("file_date", *ends, "direccion", "slot")
         .agg(F.sum("mbps").alias("mbps"))
         .groupBy("file_date", *ends, "direccion")

@@ -89,7 +89,7 @@ def peak_contributors(spark: SparkSession, folder: str) -> DataFrame:
 
 def parallel_link_failover(spark: SparkSession, folder: str) -> DataFrame:
     """Whether parallel links could carry their joint daily peak without the largest one."""
-    return link_load.failover_headroom(*_series_and_links(spark, folder))
+    return link_load.failover_headroom(*_polls_and_links(spark, folder))
 
 
 def link_capacity_trend(spark: SparkSession, folder: str) -> DataFrame:

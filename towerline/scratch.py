@@ -2,16 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
+
+from towerline.functions.columns import quoted
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-ROW_OVERHEAD_BYTES = 48
+ROW_OVERHEAD_BYTES = 32
+FIELD_BYTES = 8
 CONCURRENT_ACTIONS = 8
 
 
@@ -48,6 +53,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for a few passes. Its lineage stays, to redo what they lose."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def checkpoint_and_measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``df`` and take aggregates over all its rows in the same pass."""
     observation = Observation()
@@ -57,7 +71,13 @@ def checkpoint_and_measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame,
 
 def checkpoint_and_weigh(df: DataFrame) -> tuple[DataFrame, bool]:
     """Checkpoint ``df`` and tell whether its measured size is within ``BROADCAST_BYTES``."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
+    variable = [
+        f"coalesce(octet_length(CAST({quoted(field.name)} AS STRING)), 0)"
+        for field in df.schema
+        if not isinstance(field.dataType, BooleanType | DatetimeType | NumericType)
+    ]
+    fixed = ROW_OVERHEAD_BYTES + FIELD_BYTES * len(df.schema)
+    row_bytes = F.expr(" + ".join([str(fixed), *variable]))
     rows, measured = checkpoint_and_measure(df, size=F.sum(row_bytes))
     return rows, (measured["size"] or 0) <= BROADCAST_BYTES
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from towerline.days import Days
 from towerline.operators.combine import keep_first, restrict_to_keys
+from towerline.operators.costly import spread
 from towerline.plans import counters
-from towerline.scratch import as_lookup
+from towerline.scratch import as_lookup, cached
 from towerline.sinks.targets import ParquetTarget, write_ignore_conflicts
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.counter_files import with_counter_file_fields
@@ -66,9 +67,10 @@ def maintain_cell_kpis(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     table = StreamTable(warehouse, name, name, "file_date", LIVE_KPIS)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        screened = counters.feed_records(batch, counters.QUARTER_HOURLY)
-        readings = counters.quarter_hour_readings(screened)
-        table.upsert(readings, batch_id, counters.measure_quarter_hours)
+        with cached(spread(batch)) as arrived:
+            screened = counters.feed_records(arrived, counters.QUARTER_HOURLY)
+            readings = counters.quarter_hour_readings(screened)
+            table.upsert(readings, batch_id, counters.measure_quarter_hours)
 
     used = records.select("file_name", "landed_at", "result_time", "object_name", "readings")
     drain_stream(used, revise, warehouse.checkpoint(name))

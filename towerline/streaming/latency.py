@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from towerline.functions.times import date_of
 from towerline.operators.periods import on_days
 from towerline.plans.latency import sliding_alerts, whole_samples
+from towerline.scratch import cached
 from towerline.sinks.warehouse import Warehouse
 from towerline.streaming.running import StreamTable, drain_stream
 
@@ -31,14 +32,15 @@ def maintain_alerts(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     alerts = StreamTable(warehouse, name, name, "window_date", ALERTS)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        touched = samples.upsert(batch, batch_id, lambda rows: rows.distinct()).days
+        with cached(whole_samples(batch)) as arrived:
+            touched = samples.upsert(arrived, batch_id, lambda rows: rows.distinct()).days
         # A window that starts late in the evening holds samples of the next day.
         window_days = _with_neighbours(touched, -1)
         evidence = samples.read(batch.sparkSession, _with_neighbours(window_days, 1))
         judged = sliding_alerts(evidence).withColumn("window_date", date_of("window_start"))
         alerts.replace(on_days(judged, "window_date", window_days), window_days)
 
-    drain_stream(whole_samples(records), revise, warehouse.checkpoint(name))
+    drain_stream(records, revise, warehouse.checkpoint(name))
     return alerts.read(records.sparkSession).drop("window_date")
 
 

@@ -13,7 +13,7 @@ from towerline.plans.sessions import (
     first_cell_rows,
     validate_sessions,
 )
-from towerline.scratch import checkpointed, concurrently
+from towerline.scratch import cached
 from towerline.sinks.targets import ParquetTarget, Target, write_ignore_conflicts
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.session_decoding import RecordSchema, decode_sessions
@@ -52,13 +52,10 @@ def run_session_feed(
         write_ignore_conflicts(rows, target, key, "session_date")
 
     def handle(batch: DataFrame, _: int) -> None:
-        records = checkpointed(decode_sessions(batch, schema))
-        rejects = rejected_messages(records)
-        concurrently(
-            batch.sparkSession,
-            lambda: store(records),
-            lambda: write_ignore_conflicts(rejects, quarantine, MESSAGE_KEY, "received_date"),
-        )
+        with cached(decode_sessions(batch, schema)) as records:
+            store(records)
+            rejects = rejected_messages(records)
+            write_ignore_conflicts(rejects, quarantine, MESSAGE_KEY, "received_date")
 
     messages = read_session_stream(spark, endpoints, max_messages)
     drain_stream(messages, handle, warehouse.checkpoint(name))
