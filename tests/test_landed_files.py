@@ -99,7 +99,7 @@ def test_hourly_feed_from_files(spark, awkward):
 
 
 def test_a_large_file_counts_whole_or_not_at_all(spark, warehouse):
-    count = packed_csv.FIELDS_PER_CHUNK
+    count = packed_csv.FIELDS_PER_BATCH
     lines = ["Result Time,Object Name,1", *(f"t,o,{n}" for n in range(count))]
     whole = gzip.compress("\n".join(lines).encode())
     # The second and third file are damaged on purpose.

@@ -11,7 +11,7 @@ from towerline.sinks.partitioned import write_parquet
 from towerline.sinks.targets import Target
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.latency_archives import (
-    irregular_exports,
+    exports_per_day,
     latency_records,
     read_zipped_csv,
     with_archive_fields,
@@ -37,6 +37,7 @@ def load_latency_archives(
     samples = typed_samples(latency_records(chunks), "file_name")
     if target.exists(spark):
         samples = _not_yet_loaded(samples, target)
+    irregular = exports_per_day(archives, export_days).where(F.col("archives") != 1)
 
     def report(findings: DataFrame, name: str) -> None:
         write_parquet(findings, warehouse.findings(name), "export_day", export_days)
@@ -45,7 +46,7 @@ def load_latency_archives(
         spark,
         lambda: target.append(samples),
         lambda: report(skipped_files(chunks), "unreadable_archives"),
-        lambda: report(irregular_exports(archives, export_days), "irregular_exports"),
+        lambda: report(irregular, "irregular_exports"),
     )
     return target.read(spark, samples.schema)
 

@@ -15,7 +15,7 @@ from towerline.scratch import as_lookup, checkpoint_and_measure, checkpoint_and_
 MAX_GROUP_ROWS_SETTING = "spark.towerline.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
 
-_GROUP = "_group"
+_GROUP, _KEYS = "_group", "_keys"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -24,13 +24,19 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def _hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys, as one struct, that have too many rows for a task; None if there are none."""
+    """The groups with too many rows for a task, each with a number; None if there are none.
+
+    A group's keys come as one struct, because structs that hold nulls still compare equal.
+    """
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot = sizes.where(F.col("_rows") > max_group_rows(df.sparkSession))
     hot, measured = checkpoint_and_measure(
-        hot.select(F.struct(*keys).alias(_GROUP), "_rows"), groups=F.count("*")
+        hot.select(F.struct(*keys).alias(_KEYS), "_rows"), groups=F.count("*")
     )
-    return as_lookup(hot) if measured["groups"] else None
+    if not measured["groups"]:
+        return None
+    # The lookup is a reliable checkpoint, so the numbers never change once they are drawn.
+    return as_lookup(hot.withColumn(_GROUP, F.monotonically_increasing_id()))
 
 
 @dataclass(frozen=True)
@@ -69,11 +75,11 @@ class GroupedRows:
         hot = _hot_groups(df if sized_by is None else sized_by, keys)
         if hot is None:
             return cls(tuple(keys), df, None)
-        tagged = df.withColumn(_GROUP, F.struct(*keys))
+        tagged = df.withColumn(_KEYS, F.struct(*keys))
         return cls(
             tuple(keys),
-            tagged.join(hot, _GROUP, "left_anti").drop(_GROUP),
-            staged(tagged.join(hot, _GROUP, "left_semi").drop(_GROUP)),
+            tagged.join(hot, _KEYS, "left_anti").drop(_KEYS),
+            staged(tagged.join(hot, _KEYS).drop(_KEYS, "_rows")),
         )
 
     @property
@@ -81,7 +87,7 @@ class GroupedRows:
         return self.ordinary.columns
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> Self:
-        """Run a row-by-row step that leaves the keys alone."""
+        """Run a row-by-row step that leaves the keys, and columns it doesn't know, alone."""
         hot = None if self.hot is None else step(self.hot)
         return replace(self, ordinary=step(self.ordinary), hot=hot)
 
@@ -102,8 +108,7 @@ class GroupedRows:
         if self.hot is None:
             return replace(self, ordinary=ordinary)
         summary = as_lookup(self._summarise_hot(statistics))
-        hot = self.hot.withColumn(_GROUP, F.struct(*self.keys)).join(summary, _GROUP).drop(_GROUP)
-        return replace(self, ordinary=ordinary, hot=hot)
+        return replace(self, ordinary=ordinary, hot=self.hot.join(summary, _GROUP))
 
     def summarise(self, **statistics: Statistic) -> DataFrame:
         """One row per group, with its keys and statistics."""
@@ -112,39 +117,35 @@ class GroupedRows:
         )
         if self.hot is None:
             return summary
-        hot = self._summarise_hot(statistics).select(f"{_GROUP}.*", *statistics)
-        return summary.unionByName(hot)
+        return summary.unionByName(self._summarise_hot(statistics, *self.keys).drop(_GROUP))
 
     def rows(self) -> DataFrame:
-        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+        if self.hot is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.hot.drop(_GROUP))
 
-    def _summarise_hot(self, statistics: dict[str, Statistic]) -> DataFrame:
+    def _summarise_hot(self, statistics: dict[str, Statistic], *labels: str) -> DataFrame:
         quantiles = {name: s for name, s in statistics.items() if isinstance(s, Quantiles)}
         plain = [s.alias(name) for name, s in statistics.items() if name not in quantiles]
-        summary = (
-            self.hot.groupBy(*self.keys)
-            .agg(F.count("*").alias("_rows"), *plain)
-            .withColumn(_GROUP, F.struct(*self.keys))
-        )
+        summary = self.hot.groupBy(_GROUP, *labels).agg(F.count("*"), *plain)
         if quantiles:
             summary = summary.join(self._hot_quantiles(quantiles), _GROUP, "left")
-        return summary.select(_GROUP, *statistics)
+        return summary.select(_GROUP, *labels, *statistics)
 
     def _hot_quantiles(self, wanted: dict[str, Quantiles]) -> DataFrame:
-        """Search for the quantiles of all wanted columns in the same passes."""
+        """Search all wanted columns in the same passes, as so many groups per hot group."""
         readings = F.array(*(F.col(each.column).cast("double") for each in wanted.values()))
-        values = self.hot.select(*self.keys, F.posexplode(readings).alias("_which", "_value"))
-        values = values.select(
-            F.struct(F.struct(*self.keys).alias(_GROUP), "_which").alias("group"),
-            F.col("_value").alias("value"),
+        values = self.hot.select(_GROUP, F.posexplode(readings).alias("column", "value")).select(
+            (F.col(_GROUP) * len(wanted) + F.col("column")).alias("group"), "value"
         )
+        column = (F.col("group") % len(wanted)).cast("int")
         fractions = F.lit([list(each.fractions) for each in wanted.values()])
-        found = exact_quantiles(values, fractions[F.col("group._which")])
         by_name = [
-            F.max(F.when(F.col("_which") == which, F.col("quantiles"))).alias(name)
-            for which, name in enumerate(wanted)
+            F.max(F.when(column == position, F.col("quantiles"))).alias(name)
+            for position, name in enumerate(wanted)
         ]
-        return found.select("group.*", "quantiles").groupBy(_GROUP).agg(*by_name)
+        found = exact_quantiles(values, fractions[column])
+        return found.groupBy(F.expr(f"`group` DIV {len(wanted)}").alias(_GROUP)).agg(*by_name)
 
 
 def skew_joiner(df: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
@@ -159,7 +160,7 @@ def skew_joiner(df: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     if hot is None:
         return partial((F.broadcast(df) if small else df).join, on=key)
     needed = F.ceil(F.col("_rows") / max_group_rows(df.sparkSession))
-    hot = hot.select(f"{_GROUP}.*", needed.alias("_shards"))
+    hot = hot.select(f"{_KEYS}.*", needed.alias("_shards"))
     shards = F.coalesce("_shards", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:

@@ -1,6 +1,7 @@
 """Exact quantiles of groups that are too large for one task."""
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,13 +10,16 @@ from towerline.scratch import as_lookup, staged
 
 BINS = 4096
 
+_RANGE = ("group", "low", "high")
+
 
 def exact_quantiles(values: DataFrame, fractions: Column) -> DataFrame:
     """Linearly interpolated ``quantiles`` of the finite ``value`` column, per ``group``.
 
     ``fractions`` is an array of numbers from 0 to 1 and may depend on ``group``. The results
     equal those of Spark's ``percentile``, but no task ever holds a group's values: each wanted
-    rank is searched for in histograms, and every pass narrows its range to one of ``BINS`` bins.
+    rank is searched for in histograms, and every pass narrows its range to a single bin.
+    Only the first passes read all values; later ones read the few that are still in range.
     """
     values = values.where(F.col("value").isNotNull())
     positions = F.transform(fractions, lambda fraction: fraction * (F.col("size") - 1))
@@ -29,8 +33,16 @@ def exact_quantiles(values: DataFrame, fractions: Column) -> DataFrame:
         .select("*", F.lit(0).cast("long").alias("below"), F.explode(ranks).alias("rank"))
     )
     unsettled = F.col("low") < F.col("high")
-    while not searches.where(unsettled).isEmpty():
-        narrowed = _narrow(values, as_lookup(searches.where(unsettled)))
+    for passes in count():
+        if searches.where(unsettled).isEmpty():
+            break
+        # A group's ranges are equal or disjoint, so no value is matched twice.
+        ranges = as_lookup(searches.where(unsettled).select(*_RANGE).distinct())
+        in_range = F.col("value").between(F.col("low"), F.col("high"))
+        values = values.select("group", "value").join(ranges, "group").where(in_range)
+        if passes > 0:
+            values = staged(values)
+        narrowed = _narrow(searches.where(unsettled), _histograms(values))
         searches = staged(searches.where(~unsettled).unionByName(narrowed))
 
     found = searches.groupBy("group", "size").agg(
@@ -41,20 +53,29 @@ def exact_quantiles(values: DataFrame, fractions: Column) -> DataFrame:
     return found.select("group", quantiles.alias("quantiles"))
 
 
-def _narrow(values: DataFrame, searches: DataFrame) -> DataFrame:
-    """Shrink each search to the bin that holds its rank; ``below`` counts the values under it."""
-    bins = (
-        values.join(searches, "group")
-        .where(F.col("value").between(F.col("low"), F.col("high")))
-        .groupBy("group", "size", "rank", "below", F.width_bucket("value", "low", "high", BINS))
-        .agg(F.count("*").alias("held"), F.min("value").alias("low"), F.max("value").alias("high"))
+def _histograms(values: DataFrame) -> DataFrame:
+    """Each range's filled bins, with the values ``held`` in each and in the bins ``before`` it.
+
+    Bins are cut on a linear and a logarithmic scale at once, so that a few far outliers can't
+    crowd all other values into one of them.
+    """
+    linear = [F.col(name) for name in ("value", "low", "high")]
+    logarithmic = [F.signum(each) * F.log1p(F.abs(each)) for each in linear]
+    cuts = [F.width_bucket(*scale, BINS) for scale in (linear, logarithmic)]
+    bins = values.groupBy(*_RANGE, *cuts).agg(
+        F.count("*").alias("held"), F.min("value").alias("least"), F.max("value").alias("most")
     )
-    ascending = Window.partitionBy("group", "rank").orderBy("low")
-    return (
-        bins.withColumn("below", F.col("below") + F.sum("held").over(ascending) - F.col("held"))
-        .where((F.col("rank") - F.col("below")).between(0, F.col("held") - 1))
-        .select(*searches.columns)
+    through = F.sum("held").over(Window.partitionBy(*_RANGE).orderBy("least"))
+    return bins.withColumn("before", through - F.col("held"))
+
+
+def _narrow(searches: DataFrame, bins: DataFrame) -> DataFrame:
+    """Shrink each search to the bin that holds its rank; ``below`` counts the values under it."""
+    narrowed = searches.join(bins, list(_RANGE)).withColumns(
+        {"below": F.col("below") + F.col("before"), "low": F.col("least"), "high": F.col("most")}
     )
+    holds_rank = (F.col("rank") - F.col("below")).between(0, F.col("held") - 1)
+    return narrowed.where(holds_rank).select(*searches.columns)
 
 
 def sorted_quantile(ascending: Column, fraction: float) -> Column:

@@ -50,7 +50,7 @@ def cell_kpi_db(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cell_kpi_db_from_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """The same KPIs by way of the stored CSV extracts, as a live installation gets them."""
+    """The database feed's KPIs by way of stored CSV extracts, as a live installation gets them."""
     warehouse = Warehouse.scratch(spark)
     objects = read_table(spark, folder, "network_objects")
     inventory_jobs.extract_snapshots([objects], warehouse, inventory_jobs.OBJECT_EXTRACTS)

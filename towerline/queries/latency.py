@@ -7,7 +7,7 @@ from towerline.operators.periods import distinct_periods
 from towerline.plans import latency
 from towerline.sinks.targets import BATCH_ROWS, ParquetTarget
 from towerline.sinks.warehouse import Warehouse
-from towerline.sources.latency_archives import irregular_exports, with_archive_fields
+from towerline.sources.latency_archives import exports_per_day, with_archive_fields
 from towerline.sources.tables import read_table, stream_table
 from towerline.streaming.latency import maintain_alerts
 
@@ -19,10 +19,10 @@ def latency_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_latency_archives(read_table(spark, folder, "landed_files"), target, warehouse)
 
 
-def latency_export_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The days on which an export task delivered no archive, or several."""
+def latency_exports_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Each export task's number of archives per day, which shows missing and doubled exports."""
     archives = with_archive_fields(read_table(spark, folder, "landed_files"))
-    return irregular_exports(archives, distinct_periods(archives, "export_day"))
+    return exports_per_day(archives, distinct_periods(archives, "export_day"))
 
 
 def latency_samples(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from towerline.queries.sql_phrases import bucket, number, ratio, valid_time
 _READINGS = ("max_rtt", "min_rtt", "mean_rtt", "rx_packets", "tx_packets")
 _MOMENT = "replace(date_text, ' DST', '') || 'T' || replace(time_text, ' DST', '')"
 
-LATENCY_EXPORT_GAPS = r"""
+LATENCY_EXPORTS_DAILY = r"""
 WITH named AS (
     SELECT DISTINCT file_name, split_part(file_name, '_', 3) AS task,
         left(split_part(file_name, '_', 4), 8) AS export_day
@@ -17,7 +17,7 @@ FROM (
     SELECT task, unnest((SELECT list(DISTINCT export_day) FROM named)) AS export_day
     FROM (SELECT DISTINCT task FROM named)
 ) LEFT JOIN named USING (task, export_day)
-GROUP BY task, export_day HAVING archives <> 1
+GROUP BY task, export_day
 """
 
 LATENCY_SAMPLES = f"""

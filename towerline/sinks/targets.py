@@ -42,6 +42,8 @@ class ParquetTarget:
 
     def append(self, rows: DataFrame) -> None:
         writer = rows.write.mode("append").partitionBy(*self.partition_by)
+        # A row may be a whole file, so Parquet must not buffer a hundred before it weighs them.
+        writer = writer.option("parquet.page.size.row.check.min", 1)
         if self.batch_rows is not None:
             writer = writer.option("parquet.block.row.count.limit", self.batch_rows)
         writer.parquet(self.path)

@@ -44,8 +44,8 @@ def latency_records(chunks: DataFrame) -> DataFrame:
     return packed_csv.select_headings(chunks, LATENCY_HEADINGS)
 
 
-def irregular_exports(archives: DataFrame, export_days: Sequence[str]) -> DataFrame:
-    """The days on which a task that ever exported has no archive, or several."""
+def exports_per_day(archives: DataFrame, export_days: Sequence[str]) -> DataFrame:
+    """How many ``archives`` each task that ever exported has for each day. One is expected."""
     per_task = (
         archives.groupBy("task", "export_day")
         .agg(F.count_distinct("file_name").alias("archives"))
@@ -55,6 +55,5 @@ def irregular_exports(archives: DataFrame, export_days: Sequence[str]) -> DataFr
     return (
         per_task.withColumn("export_day", F.explode(F.lit(list(export_days)).cast("array<string>")))
         .withColumn("archives", or_zero(F.col("by_day")[F.col("export_day")]))
-        .where(F.col("archives") != 1)
         .drop("by_day")
     )

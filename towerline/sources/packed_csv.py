@@ -31,7 +31,9 @@ from towerline.scratch import staged
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FIELDS_PER_CHUNK = 200_000
+# Chunks are rows to Spark, which reads thousands of rows at a time, so each must stay small.
+FIELDS_PER_CHUNK = 5_000
+FIELDS_PER_BATCH = 200_000
 
 _CHUNK_SCHEMA = pa.schema(
     [
@@ -107,7 +109,7 @@ def _unpack(batches: Iterator[pa.RecordBatch], **layout) -> Iterator[pa.RecordBa
                 rows.append(row)
                 chunks.append(chunk)
                 fields += len(chunk.records) * (len(chunk.header) + 1)
-                if fields >= FIELDS_PER_CHUNK:
+                if fields >= FIELDS_PER_BATCH:
                     yield _with_chunks(labels.take(rows), chunks)
                     rows, chunks, fields = [], [], 0
         if rows:
