@@ -19,6 +19,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={home}",
+        # Lets planning and tasks share compiled code, which matters for many small queries.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.warehouse.dir": str(home),
         # A zone with odd offsets and daylight saving shows any result that depends on it.
