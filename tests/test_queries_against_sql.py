@@ -1,11 +1,12 @@
 """Every query that SQL can state gives exactly what its SQL gives, hostile rows included."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from importlib import import_module
 
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tests.together import run_together
 from towerline.cli import all_queries
 
 QUERIES = all_queries()
@@ -18,18 +19,10 @@ SQL = {
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, awkward) -> dict[str, Future]:
-    """The outcome for each selected query. Small queries leave cores idle, so they run together."""
-    selected = [
-        test.callspec.params["name"]
-        for test in request.session.items
-        if "comparisons" in test.fixturenames
-    ]
-
     def compare(name: str) -> None:
         assert_matches_sql(QUERIES[name](spark, awkward), SQL[name], awkward)
 
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(compare, name) for name in selected}
+    return run_together(request, compare)
 
 
 @pytest.mark.parametrize("name", SQL)

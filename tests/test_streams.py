@@ -2,6 +2,8 @@
 
 import random
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,11 +16,13 @@ from pyspark.sql import DataFrame
 
 from tests.building import arrow_table, at, frame, wire_format
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.together import run_together
 from towerline.plans.catalog import current_catalog
 from towerline.queries import counters_sql, latency_sql, links_sql, sessions_sql
 from towerline.queries.sessions import session_decode, session_feed_append, session_feed_upsert
 from towerline.schemas import TABLES
 from towerline.sinks.targets import ParquetTarget
+from towerline.sinks.warehouse import Warehouse
 from towerline.sources.session_decoding import RecordSchema, decode_sessions
 from towerline.sources.session_messages import FolderEndpoint, KafkaEndpoint
 from towerline.sources.tables import read_table, stream_table, table_path
@@ -52,14 +56,15 @@ def inbox(tmp_path) -> str:
     return str(tmp_path / "inbox")
 
 
+def add_file(inbox: str, name: str, rows: pa.Table) -> None:
+    folder = Path(table_path(inbox, name))
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
 @pytest.fixture
 def deliver(inbox) -> Callable[[str, pa.Table], None]:
-    def add_file(name: str, rows: pa.Table) -> None:
-        folder = Path(table_path(inbox, name))
-        folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
-
-    return add_file
+    return partial(add_file, inbox)
 
 
 def forget_last_commit(warehouse) -> None:
@@ -70,33 +75,53 @@ def forget_last_commit(warehouse) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
-@pytest.fixture
-def run_in_parts(spark, inbox, deliver, warehouse):
+def run_after_each_part(spark, inbox, warehouse, name, parts, job) -> DataFrame:
     """Runs a streaming job after each part, then once more to repeat its last batch."""
+    for part in parts:
+        add_file(inbox, name, part)
+        job(stream_table(spark, inbox, name), warehouse)
+    forget_last_commit(warehouse)
+    return job(stream_table(spark, inbox, name), warehouse)
 
-    def run(name: str, parts: list[pa.Table], job: Callable[..., DataFrame]) -> DataFrame:
-        for part in parts:
-            deliver(name, part)
-            job(stream_table(spark, inbox, name), warehouse)
-        forget_last_commit(warehouse)
-        return job(stream_table(spark, inbox, name), warehouse)
-
-    return run
 
-
-@pytest.mark.parametrize(
-    ("name", "job", "sql"),
-    [
-        ("counter_rows", counters.maintain_cell_kpis, counters_sql.STREAM_CELL_KPI_UPSERT),
-        ("link_traffic", links.maintain_link_peaks, links_sql.STREAM_LINK_PEAKS),
-        ("latency_rows", latency.maintain_alerts, latency_sql.STREAM_LATENCY_ALERTS),
-        ("session_records", sessions.maintain_cell_quarters, sessions_sql.STREAM_CELL_WINDOWS),
-        ("session_records", sessions.maintain_sessions, sessions_sql.STREAM_SUBSCRIBER_SESSIONS),
-    ],
-    ids=["cell_kpis", "link_peaks", "alerts", "cell_quarters", "sessions"],
-)
-def test_shuffled_arrival_and_a_repeated_batch(awkward, run_in_parts, name, job, sql):
-    assert_matches_sql(run_in_parts(name, halves(sample(awkward, name)), job), sql, awkward)
+@pytest.fixture
+def run_in_parts(spark, inbox, warehouse) -> Callable[..., DataFrame]:
+    return partial(run_after_each_part, spark, inbox, warehouse)
+
+
+LIVE_TABLES = {
+    "cell_kpis": ("counter_rows", counters.maintain_cell_kpis, counters_sql.STREAM_CELL_KPI_UPSERT),
+    "link_peaks": ("link_traffic", links.maintain_link_peaks, links_sql.STREAM_LINK_PEAKS),
+    "alerts": ("latency_rows", latency.maintain_alerts, latency_sql.STREAM_LATENCY_ALERTS),
+    "cell_quarters": (
+        "session_records",
+        sessions.maintain_cell_quarters,
+        sessions_sql.STREAM_CELL_WINDOWS,
+    ),
+    "sessions": (
+        "session_records",
+        sessions.maintain_sessions,
+        sessions_sql.STREAM_SUBSCRIBER_SESSIONS,
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def shuffled_runs(request, spark, awkward, tmp_path_factory) -> dict[str, Future]:
+    root = tmp_path_factory.mktemp("shuffled")
+
+    def check(name: str) -> None:
+        feed, job, sql = LIVE_TABLES[name]
+        places = f"{root}/{name}/inbox", Warehouse(f"{root}/{name}")
+        result = run_after_each_part(spark, *places, feed, halves(sample(awkward, feed)), job)
+        assert_matches_sql(result, sql, awkward)
+
+    return run_together(request, check)
+
+
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_shuffled_arrival_and_a_repeated_batch(shuffled_runs, name):
+    shuffled_runs[name].result()
 
 
 def test_tier_peaks_take_in_late_polls(spark, small, run_in_parts):
