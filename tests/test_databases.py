@@ -1,15 +1,22 @@
 """JDBC sources and targets, on in-memory Derby databases inside Spark's own process."""
 
+import re
 import uuid
 from datetime import date
 
 import pytest
 
 from tests.building import at, frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from towerline.cli import hour_range, main
+from towerline.plans.sessions import FLAT_SCHEMA
+from towerline.queries.sessions import session_decode
+from towerline.queries.sessions_sql import FIRST_CELL_ROWS
 from towerline.sinks.targets import JdbcTarget, write_ignore_conflicts
+from towerline.sinks.warehouse import Warehouse
 from towerline.sources.jdbc import Database, read_jdbc_slice, read_jdbc_snapshot
+from towerline.sources.session_messages import FolderEndpoint
+from towerline.streaming.session_feed import run_session_feed
 
 
 @pytest.fixture
@@ -87,3 +94,16 @@ def test_only_missing_keys_are_inserted(spark, database_with):
         write_ignore_conflicts(rows, target, ["id"], "day")
     expected = [(n, day, 1.0 if n < 5 else 2.0) for n in range(7)]
     assert_same_rows(target.read(spark, schema), expected)
+
+
+def test_reading_the_session_stream_again_leaves_a_database_unchanged(
+    spark, small, database_with, tmp_path
+):
+    columns = re.sub(r"(\w+) (\w+)", r'"\1" \2', f"{FLAT_SCHEMA}, session_date date")
+    table = f'CREATE TABLE SESSIONS ({columns}, PRIMARY KEY ("id"))'
+    target = JdbcTarget(database_with(table.replace("string", "VARCHAR(999)")), "SESSIONS")
+    decoded = session_decode(spark, small).toArrow()
+    for fresh_start in ("first", "second"):
+        warehouse = Warehouse(str(tmp_path / fresh_start))
+        stored = run_session_feed(spark, [FolderEndpoint(small)], target, warehouse)
+        assert_matches_sql(stored, FIRST_CELL_ROWS, session_records=decoded)
