@@ -30,3 +30,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = _locate(spark, path)
     system.createNewFile(location)
+
+
+def delete(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this run has made, with all that is in it."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)

@@ -5,13 +5,16 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from contextvars import ContextVar, copy_context
+from dataclasses import dataclass, field
+from typing import Any, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
+from towerline import filesystem
 from towerline.functions.columns import quoted
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -40,11 +43,52 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/towerline-{uuid.uuid4().hex}"
 
 
+@dataclass(frozen=True)
+class StagingScope:
+    """The tables that ``staged`` has written during one piece of work, with their folders."""
+
+    outer: Self | None
+    folders: dict[DataFrame, str] = field(default_factory=dict)
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete staged tables that nothing will read again."""
+        for table in tables:
+            filesystem.delete(table.sparkSession, self.folders.pop(table))
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a staged table outlive this scope. The enclosing one, if any, takes it over."""
+        folder = self.folders.pop(table)
+        if self.outer is not None:
+            self.outer.folders[table] = folder
+        return table
+
+
+_open_scope: ContextVar[StagingScope | None] = ContextVar("staging_scope", default=None)
+
+
+@contextmanager
+def staging_scope() -> Iterator[StagingScope]:
+    """Delete, at the end, the tables that are staged inside. Also works as a decorator."""
+    scope = StagingScope(_open_scope.get())
+    token = _open_scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _open_scope.reset(token)
+        scope.release(*scope.folders)
+
+
 def staged(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a Parquet table, whose readers can prune and know its real size."""
+    """Compute ``df`` once into a Parquet table, whose readers can prune and know its real size.
+
+    The table lasts until the enclosing ``staging_scope`` ends, or for good if there is none.
+    """
     path = new_folder(df.sparkSession)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    if (scope := _open_scope.get()) is not None:
+        scope.folders[table] = path
+    return table
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -72,9 +116,9 @@ def checkpoint_and_measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame,
 def checkpoint_and_weigh(df: DataFrame) -> tuple[DataFrame, bool]:
     """Checkpoint ``df`` and tell whether its measured size is within ``BROADCAST_BYTES``."""
     variable = [
-        f"coalesce(octet_length(CAST({quoted(field.name)} AS STRING)), 0)"
-        for field in df.schema
-        if not isinstance(field.dataType, BooleanType | DatetimeType | NumericType)
+        f"coalesce(octet_length(CAST({quoted(column.name)} AS STRING)), 0)"
+        for column in df.schema
+        if not isinstance(column.dataType, BooleanType | DatetimeType | NumericType)
     ]
     fixed = ROW_OVERHEAD_BYTES + FIELD_BYTES * len(df.schema)
     row_bytes = F.expr(" + ".join([str(fixed), *variable]))
@@ -95,5 +139,8 @@ def as_lookup(df: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]
