@@ -48,7 +48,10 @@ def with_fields(df: DataFrame, result: Column) -> DataFrame:
 
 
 def with_findings(
-    docs: DataFrame, findings: DataFrame, result: Callable[[Column], Column]
+    docs: DataFrame,
+    findings: DataFrame,
+    result: Callable[[Column], Column],
+    key_of: Callable[[], Column] = document_key,
 ) -> DataFrame:
     """Join at most one row of ``findings`` to each document, by its key in the column ``doc``.
 
@@ -58,13 +61,15 @@ def with_findings(
     key, found = unused_name(docs, "key"), unused_name(docs, "found")
     others = [name for name in findings.columns if name != "doc"]
     lookup = as_lookup(findings.select(F.col("doc").alias(key), F.struct(*others).alias(found)))
-    joined = docs.withColumn(key, document_key()).join(lookup, key, "left")
+    joined = docs.withColumn(key, key_of()).join(lookup, key, "left")
     return with_fields(joined, result(F.col(found))).drop(key, found)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if array functions use it per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    # A fold over nothing hands its start to its last step, and unlike ``transform`` copies nothing.
+    nothing = F.array().cast("array<int>")
+    return F.aggregate(nothing, value, lambda start, _: start, lambda bound: body(bound))
 
 
 def split_on_space(text: Column) -> Column:

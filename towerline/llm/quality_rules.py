@@ -15,7 +15,7 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 
 # What stands between the entries of menus and breadcrumb trails.
-SEPARATORS = ("|", ">", "»", "›", "·", "•")
+SEPARATORS = "|>»›·•"
 # Lines that consist of one of these are controls of a web page.
 NAVIGATION_PHRASES = (
     "about us",
@@ -49,6 +49,7 @@ BOILERPLATE_PHRASES = (
     "uses cookies",
 )
 
+_MARKS = (SYMBOLS, SEPARATORS, "!")
 _SENTENCE_MARK = r"[.!?:;…。！？؟।]"
 
 
@@ -58,7 +59,6 @@ class QualityRules:
 
     max_symbol_share: float = 0.1
     max_exclamations_per_word: float = 1.0
-    min_unpunctuated_words: int = 4
     max_separators_per_word: float = 0.2
     max_boilerplate_words: int = 30
 
@@ -74,8 +74,7 @@ def clean_lines(docs: DataFrame, rules: QualityRules | None = None) -> DataFrame
 
     - ``navigation``: it is a menu or trail of separated entries, or a page control.
     - ``boilerplate``: it is short and holds a phrase of legal notices and banners.
-    - ``punctuation``: it is heavy with symbols or exclamation marks, or it is a fragment of a few
-      words without any sentence mark.
+    - ``punctuation``: it is heavy with symbols or exclamation marks, or has no sentence mark.
 
     The added columns are ``clean_text``, ``removed_lines`` (``line`` from 0 and ``reason``) and
     ``removed_share`` of the characters in words; then, measured on the whole input text:
@@ -91,20 +90,17 @@ def clean_lines(docs: DataFrame, rules: QualityRules | None = None) -> DataFrame
     rules = rules or QualityRules()
     text = F.coalesce(F.col("text"), F.lit(""))
 
-    def measure(words: Column) -> Column:
-        return F.struct(
-            F.size(words).alias("n_words"),
-            _repeated_words(words).alias("n_repeat_words"),
-            F.transform(F.split(text, "\n"), lambda s, i: _judge_line(s, i, rules)).alias("lines"),
-        )
+    def measure(lines: Column) -> Column:
+        repeated = let(F.flatten(lines["words"]), _repeated_words)
+        return let(repeated, lambda count: _judge_document(lines, count, rules))
 
-    measured = let(split_on_space(text), measure)
-    return with_fields(docs, let(measured, lambda document: _judge_document(document, rules)))
+    lines = F.transform(F.split(text, "\n"), lambda line, number: _judge_line(line, number, rules))
+    return with_fields(docs, let(lines, measure))
 
 
-def _occurrences(line: Column, marks: str | tuple[str, ...]) -> Column:
-    """How many characters of ``line`` are among ``marks``."""
-    return F.regexp_count(line, F.lit(f"[{re.escape(''.join(marks))}]"))
+def _only(marks: str, text: Column) -> Column:
+    """Those characters of ``text`` that are among ``marks``."""
+    return F.regexp_replace(text, f"[^{re.escape(marks)}]++", "")
 
 
 def _any_phrase(phrases: tuple[str, ...]) -> str:
@@ -112,23 +108,16 @@ def _any_phrase(phrases: tuple[str, ...]) -> str:
 
 
 def _judge_line(line: Column, number: Column, rules: QualityRules) -> Column:
-    def measure(words: Column) -> Column:
-        return F.struct(
-            F.size(words).alias("words"),
-            F.length(F.concat_ws("", words)).alias("chars"),
-            _occurrences(line, SYMBOLS).alias("symbols"),
-            _occurrences(line, SEPARATORS).alias("separators"),
-        )
-
-    def judge(size: Column) -> Column:
-        words, separators = size["words"], size["separators"]
+    def judge(split: Column, marks: Column) -> Column:
+        words, chars = F.size(split), F.length(F.concat_ws("", split))
+        symbols, separators, exclamations = (F.length(_only(kind, marks)) for kind in _MARKS)
         menu = (separators > 1) & (separators > rules.max_separators_per_word * words)
         control = line.rlike(rf"\A\W*+{_any_phrase(NAVIGATION_PHRASES)}\W*+\z")
         notice = line.rlike(rf"\b{_any_phrase(BOILERPLATE_PHRASES)}\b")
         badly_punctuated = (
-            (size["symbols"] > rules.max_symbol_share * size["chars"])
-            | (_occurrences(line, "!") > rules.max_exclamations_per_word * words)
-            | ((words < rules.min_unpunctuated_words) & ~line.rlike(_SENTENCE_MARK))
+            ((symbols > 0) & (symbols > rules.max_symbol_share * chars))
+            | (exclamations > rules.max_exclamations_per_word * words)
+            | ~(line.endswith(".") | line.rlike(_SENTENCE_MARK))
         )
         reason = (
             F.when(words == 0, F.lit(None))
@@ -138,12 +127,14 @@ def _judge_line(line: Column, number: Column, rules: QualityRules) -> Column:
         )
         return F.struct(
             line.alias("text"),
-            size["chars"].alias("chars"),
-            size["symbols"].alias("symbols"),
+            split.alias("words"),
+            chars.alias("chars"),
+            symbols.alias("symbols"),
             F.struct(number.alias("line"), reason.alias("reason")).alias("verdict"),
         )
 
-    return let(let(split_on_space(line), measure), judge)
+    marks = _only("".join(_MARKS), line)
+    return let(split_on_space(line), lambda split: let(marks, lambda found: judge(split, found)))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -167,8 +158,10 @@ def _repeated_words(words: Column) -> Column:
         covered = let(let(F.sort_array(placed), repeated_places), words_covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
+    def window(first: Column, at: Column) -> Column:
+        return F.concat_ws(" ", first, *(words[at + step] for step in range(1, REPEAT_WINDOW)))
+
+    windows = F.transform(F.slice(words, 1, F.size(words) - REPEAT_WINDOW + 1), window)
     return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
 
 
@@ -176,13 +169,13 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
 
 
-def _judge_document(document: Column, rules: QualityRules) -> Column:
-    lines, n_words = document["lines"], document["n_words"].cast("long")
+def _judge_document(lines: Column, n_repeat_words: Column, rules: QualityRules) -> Column:
+    n_words = _total(F.transform(lines["words"], F.size))
     failed = F.filter(lines, lambda line: line["verdict"]["reason"].isNotNull())
     passed = F.filter(lines, lambda line: line["verdict"]["reason"].isNull())
     worded = F.filter(lines, lambda line: line["chars"] > 0)["text"]
     removed_share = _total(failed["chars"]) / F.greatest(_total(lines["chars"]), F.lit(1))
-    repetitive = 100 * document["n_repeat_words"] > rules.max_repeat_percent * n_words
+    repetitive = 100 * n_repeat_words > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | repetitive
     return F.struct(
         F.array_join(passed["text"], "\n").alias("clean_text"),
@@ -192,7 +185,7 @@ def _judge_document(document: Column, rules: QualityRules) -> Column:
         _total(lines["chars"]).alias("word_chars"),
         _total(lines["symbols"]).alias("n_symbols"),
         (F.size(worded) - F.size(F.array_distinct(worded))).cast("long").alias("n_dup_lines"),
-        document["n_repeat_words"].alias("n_repeat_words"),
+        n_repeat_words.alias("n_repeat_words"),
         base_failed.alias("base_failed"),
         (~base_failed & (removed_share <= rules.max_removed_share)).alias("kept"),
     )
