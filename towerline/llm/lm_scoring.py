@@ -5,13 +5,16 @@ one over all background texts. A document's score is its loss per token under th
 under the second, so the lower it is, the more the document resembles the target.
 
 The smoothing is interpolated absolute discounting by one whole count: a bigram that was seen once
-is no likelier than an unseen one, so a text can't vouch for its own wording. A token's
-log-probability is that of backing off, plus a gain if its bigram was seen more often.
+is no likelier than an unseen one, so a text can't vouch for its own wording.
+
+The bigram counts are a stored table in shards, and no task holds more than one. A block of
+documents asks the shards about each of its bigrams once, so a common bigram is no hot key.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -20,92 +23,82 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerline.llm.batches import (
+    bounded_slices,
     lists_of,
     offsets_of,
     struct_of,
-    text_function,
     text_slices,
     value_counts,
 )
 from towerline.llm.corpus import workspace
+from towerline.llm.packets import PACKETS, bucket_of, count_buckets, from_packets, to_packets
 from towerline.llm.words import Words
 from towerline.operators.combine import union_all
 from towerline.scratch import staged
 
 SIDES = ("target", "background")
 
+# Texts start and end with the same token, so each token is a context as often as it occurs.
 _UNKNOWN, _EDGE, _RESERVED = 0, 1, 2
-# Gains are whole millionths of a nat, so their sums don't depend on the order of adding.
-_UNIT = 1_000_000
-_KEYS_PER_FLUSH = 1 << 22
-
-
-@dataclass(frozen=True)
-class Backoff:
-    """What tasks hold of the models, by side and token: backoff weights and unigrams, as logs."""
-
-    vocabulary: pd.Index
-    log_weights: np.ndarray
-    log_unigrams: np.ndarray
+_TOKEN, _BIGRAM, _TOKEN_BITS = np.dtype("u2"), np.dtype("u4"), 16
+_TALLY = np.dtype([("bigram", _BIGRAM), ("side", "u1"), ("count", "u4")])
+_COUNTS = np.dtype([("bigram", _BIGRAM), ("counts", "i8", len(SIDES))])
+_LOSSES = np.dtype([("nats", "f4", len(SIDES))])
+_BLOCK_BYTES = 1 << 23
+_CONTEXT_FIELDS = [f"{side}_{figure}" for figure in ("seen", "followers") for side in SIDES]
 
 
 @dataclass(frozen=True)
 class ContrastModels:
-    """The two models. ``gains`` is a stored table of ``bigram`` and its gain on each side.
+    """The two models: word hashes, figures by side and token, and the stored bigram counts.
 
-    The commonest bigrams would be hot keys in a join, so they and their gains are held apart.
+    ``seen`` is how often a token occurs and ``followers`` how many different ones follow it.
     """
 
-    backoff: Backoff
-    common: pd.Index
-    common_gains: np.ndarray
-    gains: DataFrame
+    vocabulary: pd.Index
+    seen: np.ndarray
+    followers: np.ndarray
+    shards: DataFrame
+    shard_count: int
+    shard_bytes: int
 
 
 def fit_contrast_models(
     target: DataFrame,
     background: DataFrame,
     vocabulary_size: int = 32_768,
-    max_common: int = 1 << 22,
+    shard_bytes: int = 1 << 24,
 ) -> ContrastModels:
     """Count every token of every ``text`` on both sides. Either side may be empty.
 
     Words are runs of letters and digits in any case, and the end of a text is a token too. The
     vocabulary holds the ``vocabulary_size`` commonest words that the target has at least twice;
-    both models count any other word as unknown. A bigram is common if it makes up more than one in
-    ``max_common`` tokens, which bounds their number. That choice doesn't change any score.
+    both models count any other word as unknown. There is a shard for every ``shard_bytes`` of
+    text, which doesn't affect any score.
     """
-    corpora = dict(zip(SIDES, (target, background), strict=True))
+    if vocabulary_size + _RESERVED > 1 << _TOKEN_BITS:
+        raise ValueError(f"vocabulary_size must be below {(1 << _TOKEN_BITS) - 1}")
+    corpora = [corpus.select("text") for corpus in (target, background)]
     with workspace(target.sparkSession) as scope:
-        words = _count(corpora, lambda words: words.hashes().view(np.int64))
-        frequent = words.where(F.col("target") > 1).orderBy(F.desc("target"), "key")
-        vocabulary = pd.Index([row.key for row in frequent.take(vocabulary_size)], np.int64)
-        size = len(vocabulary) + _RESERVED
-
-        bigrams = staged(_count(corpora, lambda words: _bigrams(vocabulary, words)[0]))
-        contexts = bigrams.groupBy(F.expr(f"key DIV {size}").alias("token")).agg(
-            *(F.sum(side) for side in SIDES), *(F.count_if(F.col(side) > 0) for side in SIDES)
-        )
-        tokens, *measured = (column.to_numpy() for column in contexts.toArrow().columns)
-        totals = np.zeros((2 * len(SIDES), size))
-        totals[:, tokens] = measured
-        # Texts start and end with the same token, so each token is a context as often as it occurs.
-        seen, followers = np.split(totals, 2)
-        backoff = Backoff(
-            vocabulary,
-            np.log(np.maximum(followers, 1) / np.maximum(seen, 1)),
-            np.log((seen + 1) / (seen + 1).sum(axis=1, keepdims=True)),
+        words = corpora[0].mapInArrow(_count_words, "word bigint, count bigint").groupBy("word")
+        frequent = words.agg(F.sum("count").alias("count")).where(F.col("count") > 1)
+        commonest = frequent.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
+        vocabulary = pd.Index(np.sort(commonest["word"].to_numpy()))
+
+        count = count_buckets(union_all(corpora), shard_bytes)
+        tallies = union_all(
+            corpus.mapInArrow(partial(_tally, vocabulary, side, count), PACKETS)
+            for side, corpus in enumerate(corpora)
         )
-
-        def gains_of(rows: DataFrame) -> DataFrame:
-            repeated = rows.where(F.greatest(*SIDES) > 1)
-            columns = "bigram bigint, target int, background int"
-            return repeated.mapInArrow(partial(_gains, backoff, seen), columns)
-
-        is_common = F.col("target") + F.col("background") > seen.sum() / max_common
-        common, *common_gains = gains_of(bigrams.where(is_common)).toArrow().columns
-        gains = scope.keep(staged(gains_of(bigrams.where(~is_common))))
-    return ContrastModels(backoff, pd.Index(common.to_numpy()), np.array(common_gains), gains)
+        context = ", ".join(f"{name}: bigint" for name in ("token", *_CONTEXT_FIELDS))
+        columns = f"{PACKETS}, contexts array<struct<{context}>>"
+        shards = scope.keep(staged(tallies.groupBy("bucket").applyInArrow(_add_up, columns)))
+        contexts = shards.select(F.inline("contexts")).groupBy("token").sum(*_CONTEXT_FIELDS)
+        tokens, *figures = (column.to_numpy() for column in contexts.toArrow().columns)
+    by_token = np.zeros((len(_CONTEXT_FIELDS), len(vocabulary) + _RESERVED))
+    by_token[:, tokens] = figures
+    seen, followers = np.split(by_token, 2)
+    return ContrastModels(vocabulary, seen, followers, shards.drop("contexts"), count, shard_bytes)
 
 
 def score_cross_entropy(docs: DataFrame, models: ContrastModels) -> DataFrame:
@@ -114,92 +107,125 @@ def score_cross_entropy(docs: DataFrame, models: ContrastModels) -> DataFrame:
     Losses are nats per token and the score is their difference. A null or empty text has one
     token, its end. Other columns are dropped.
     """
-    local = partial(_score_locally, models.backoff, models.common, models.common_gains)
-    fields = "n_tokens bigint, target double, background double, rare array<bigint>"
-    rows = docs.select("doc_id", text_function(local, fields)("text").alias("local"))
-    # The table is stored, so its row numbers never change once they are drawn.
-    rows = staged(rows.select("doc_id", "local.*", F.monotonically_increasing_id().alias("row")))
-    gained = (
-        rows.select("row", F.explode("rare").alias("bigram"))
-        .join(models.gains, "bigram")
-        .groupBy("row")
-        .agg(*(F.sum(side).alias(f"{side}_gain") for side in SIDES))
-    )
-    target, background = (
-        -(F.col(side) + F.coalesce(f"{side}_gain", F.lit(0)) / _UNIT) / F.col("n_tokens")
-        for side in SIDES
-    )
-    return rows.join(gained, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        target.alias("target_loss"),
-        background.alias("background_loss"),
-        (target - background).alias("score"),
-    )
-
-
-def _count(corpora: dict[str, DataFrame], keys_of: Callable[[Words], np.ndarray]) -> DataFrame:
-    """Each ``key`` with its count on each side. Tasks add up what they can before the shuffle."""
-
-    def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-
-        def flush() -> pa.RecordBatch:
-            keys = np.concatenate(held)
-            held.clear()
-            return pa.record_batch(list(value_counts(keys)), ["key", "count"])
-
+    seen, followers, count = models.seen, models.followers, models.shard_count
+    id_type = dict(docs.dtypes)["doc_id"]
+    columns = f"ids array<{id_type}>, size bigint, records binary"
+    blocks = docs.select("doc_id", "text").mapInArrow(partial(_blocks, models.vocabulary), columns)
+    # The table is stored, so its block numbers never change once they are drawn.
+    blocks = staged(blocks.withColumn("block", F.monotonically_increasing_id()))
+    # If there is more text to score than was counted, the shards answer in several copies.
+    copies = ceil((blocks.agg(F.sum("size")).first()[0] or 1) / (count * models.shard_bytes))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in text_slices(batch["text"]):
-                held.append(keys_of(Words.split(texts)))
-                if sum(map(len, held)) >= _KEYS_PER_FLUSH:
-                    yield flush()
-        if held:
-            yield flush()
-
-    counts = union_all(
-        corpus.select("text").mapInArrow(count_keys, "key bigint, count bigint").toDF("key", side)
-        for side, corpus in corpora.items()
-    )
-    totals = (F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in corpora)
-    return counts.groupBy("key").agg(*totals)
-
-
-def _bigrams(vocabulary: pd.Index, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The bigram that ends in each token, and the tokens: each text's words and then its end."""
-    found = vocabulary.get_indexer(words.hashes().view(np.int64))
-    tokens = np.full(len(found) + len(words.counts), _EDGE)
-    tokens[np.arange(len(found)) + words.text] = np.where(found < 0, _UNKNOWN, found + _RESERVED)
-    return np.roll(tokens, 1) * (len(vocabulary) + _RESERVED) + tokens, tokens
-
-
-def _gains(
-    backoff: Backoff, seen: np.ndarray, batches: Iterator[pa.RecordBatch]
+            for row, block in enumerate(batch["block"]):
+                distinct, _ = value_counts(_bigrams(from_packets(batch[row : row + 1], _TOKEN)))
+                packets = to_packets(distinct, bucket_of(distinct, count))
+                yield packets.append_column("block", pa.repeat(block, len(packets)))
+
+    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+        known = from_packets(shard, _COUNTS)
+        index, counts = pd.Index(known["bigram"]), np.pad(known["counts"].T, ((0, 0), (0, 1)))
+        unigrams = (seen + 1) / (seen + 1).sum(axis=1, keepdims=True)
+        answers = []
+        for question in questions["records"]:
+            bigrams = np.frombuffer(question.as_py(), _BIGRAM)
+            context, token = np.divmod(bigrams.astype(np.intp), 1 << _TOKEN_BITS)
+            kept = np.maximum(counts.take(index.get_indexer(bigrams), axis=1) - 1, 0)
+            freed = np.maximum(followers.take(context, axis=1), 1) * unigrams.take(token, axis=1)
+            nats = np.log(np.maximum(seen.take(context, axis=1), 1) / (kept + freed))
+            answers.append(nats.T.astype(np.float32).tobytes())
+        answers = pa.array(answers, pa.binary())
+        return questions.select(["block", "bucket"]).append_column("records", answers)
+
+    def average(block: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens = from_packets(block, _TOKEN)
+        bigrams = _bigrams(tokens)
+        distinct, _ = value_counts(bigrams)
+        asked = pd.Index(distinct[np.argsort(bucket_of(distinct, count), kind="stable")])
+        nats = from_packets(answers.sort_by("bucket"), _LOSSES)["nats"]
+        lengths = np.diff(np.flatnonzero(tokens == _EDGE), prepend=-1)
+        by_token = nats.take(asked.get_indexer(bigrams), axis=0).T.astype(float, order="C")
+        losses = np.add.reduceat(by_token, offsets_of(lengths)[:-1], axis=1) / lengths
+        names = ["doc_id", "n_tokens", "target_loss", "background_loss"]
+        return pa.table([block["ids"][0].values, lengths, *losses], names)
+
+    questions = blocks.select("block", "records").mapInArrow(ask, f"{PACKETS}, block bigint")
+    questions = questions.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
+    shards = models.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    asked = questions.groupBy("bucket", "copy").cogroup(shards.groupBy("bucket", "copy"))
+    answers = asked.applyInArrow(answer, f"block bigint, {PACKETS}")
+    columns = f"doc_id {id_type}, n_tokens bigint, target_loss double, background_loss double"
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(average, columns)
+    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+
+
+def _words_of(texts: list[bytes]) -> Iterator[Words]:
+    sizes = np.array([len(text) for text in texts])
+    return (Words.split(texts[rows]) for rows in bounded_slices(sizes))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, texts in text_slices(batch["text"], _BLOCK_BYTES):
+            hashes = np.concatenate([words.hashes() for words in _words_of(texts)])
+            yield pa.record_batch(list(value_counts(hashes.view(np.int64))), ["word", "count"])
+
+
+def _tokens(vocabulary: pd.Index, texts: list[bytes]) -> np.ndarray:
+    """Each text's words and then its end."""
+    parts = []
+    for words in _words_of(texts):
+        found = vocabulary.get_indexer(words.hashes().view(np.int64))
+        tokens = np.full(len(found) + len(words.counts), _EDGE, _TOKEN)
+        tokens[np.arange(len(found)) + words.text] = np.where(found < 0, _UNKNOWN, found + _RESERVED)
+        parts.append(tokens)
+    return np.concatenate(parts)
+
+
+def _bigrams(tokens: np.ndarray) -> np.ndarray:
+    """The bigram that ends in each token."""
+    return np.roll(tokens, 1).astype(_BIGRAM) << _TOKEN_BITS | tokens
+
+
+def _tally(
+    vocabulary: pd.Index, side: int, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        context, token = np.divmod(batch["key"].to_numpy(), seen.shape[1])
-        counts = np.array([batch[side].to_numpy() for side in SIDES])
-        kept = np.maximum(counts - 1, 0) / np.maximum(seen[:, context], 1)
-        backed_off = np.exp(backoff.log_weights[:, context] + backoff.log_unigrams[:, token])
-        gains = np.rint(np.log1p(kept / backed_off) * _UNIT).astype(np.int32)
-        yield pa.record_batch([batch["key"], *gains], ["bigram", *SIDES])
-
-
-def _score_locally(
-    backoff: Backoff, common: pd.Index, common_gains: np.ndarray, texts: list[bytes]
-) -> pa.StructArray:
-    """Each text's log-likelihoods without the gains of its ``rare`` bigrams, and those bigrams."""
-    words = Words.split(texts)
-    bigrams, tokens = _bigrams(backoff.vocabulary, words)
-    firsts = offsets_of(words.counts + 1)[:-1]
-    found = common.get_indexer(bigrams)
-    rare, known = found < 0, np.flatnonzero(found >= 0)
-    likelihoods = {}
-    for index, side in enumerate(SIDES):
-        nats = (backoff.log_weights[index] + backoff.log_unigrams[index]).take(tokens)
-        nats[known] += common_gains[index].take(found.take(known)) / _UNIT
-        likelihoods[side] = np.add.reduceat(nats, firsts)
-    rare_counts = np.add.reduceat(rare, firsts, dtype=np.int64)
-    return struct_of(
-        n_tokens=words.counts + 1, **likelihoods, rare=lists_of(bigrams[rare], rare_counts)
-    )
+        for _, texts in text_slices(batch["text"], _BLOCK_BYTES):
+            bigrams, counts = value_counts(_bigrams(_tokens(vocabulary, texts)))
+            tallies = np.empty(len(bigrams), _TALLY)
+            tallies["bigram"], tallies["side"], tallies["count"] = bigrams, side, counts
+            yield to_packets(tallies, bucket_of(bigrams, shards))
+
+
+def _add_up(packets: pa.Table) -> pa.Table:
+    """A shard: the bigrams whose count outlasts the discount, and its share of each context."""
+    tallies = from_packets(packets, _TALLY)
+    which, bigrams = pd.factorize(tallies["bigram"])
+    cells = which * len(SIDES) + tallies["side"]
+    totals = np.empty(len(bigrams), _COUNTS)
+    totals["bigram"] = bigrams
+    totals["counts"].flat = np.bincount(cells, tallies["count"], totals["counts"].size)
+
+    counts, contexts = totals["counts"].T, (bigrams >> _TOKEN_BITS).astype(np.intp)
+    tokens = np.flatnonzero(np.bincount(contexts))
+    sums = (np.bincount(contexts, row)[tokens].astype(np.int64) for row in (*counts, *(counts > 0)))
+    figures = struct_of(token=tokens, **dict(zip(_CONTEXT_FIELDS, sums, strict=True)))
+    columns = {
+        "bucket": packets["bucket"][:1],
+        "records": [totals[np.maximum(*counts) > 1].tobytes()],
+        "contexts": lists_of(figures, [len(tokens)]),
+    }
+    return pa.table(columns)
+
+
+def _blocks(vocabulary: pd.Index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, texts in text_slices(batch["text"], _BLOCK_BYTES):
+            columns = {
+                "ids": lists_of(batch["doc_id"][rows], [len(texts)]),
+                "size": [sum(map(len, texts))],
+                "records": [_tokens(vocabulary, texts).tobytes()],
+            }
+            yield pa.record_batch(columns)
