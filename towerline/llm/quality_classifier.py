@@ -13,7 +13,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from towerline.llm.batches import chain_hashes, lists_of, struct_of, text_function, value_counts
+from towerline.llm.batches import (
+    chain_hashes,
+    lists_of,
+    offsets_of,
+    struct_of,
+    text_function,
+    value_counts,
+)
 from towerline.llm.corpus import with_fields, workspace
 from towerline.llm.training import MAX_EXAMPLE_BYTES, MAX_EXAMPLES, Calibration, labelled_sample
 from towerline.llm.words import SYMBOL, Words, char_table, words_and_symbols
@@ -23,6 +30,8 @@ FEATURES = 1 << FEATURE_BITS
 CALIBRATION_FOLDS = 3
 # Descent ends when no example violates its optimality condition by more than this.
 TOLERANCE = 0.02
+# A long enough text holds every n-gram somewhere, so it is scored in passages up to this long.
+PASSAGE_TOKENS = 1024
 
 _REPEATED_WORD = 1 << 8
 
@@ -84,7 +93,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``margin`` (positive for good texts) and ``score``, its calibrated probability.
 
-    Only the text is read, and nothing is shuffled. A text of white space alone scores 0.
+    Only the text is read, and nothing is shuffled. A long text gets the mean margin of its equal
+    passages. A text of white space alone scores 0.
     """
     score = text_function(partial(_score, model), "margin double, score double")
     return with_fields(docs, score("text"))
@@ -142,12 +152,16 @@ def _letter_case(char: str) -> int:
 
 
 def _indicators(texts: list[bytes]) -> pa.ListArray:
-    """The features of each text: its tokens alone and in pairs, and their shapes in threes.
+    words = Words.split(texts, words_and_symbols)
+    return _features(words, words.text, len(texts))
+
+
+def _features(words: Words, passage: np.ndarray, passages: int) -> pa.ListArray:
+    """The features of each passage: its tokens alone and in pairs, and their shapes in threes.
 
     A word's shape is the case of its ends and whether it repeats the word before; punctuation is
     its own shape. Shapes carry over to words that training never saw.
     """
-    words = Words.split(texts, words_and_symbols)
     tokens = words.hashes()
     before = words.previous(tokens, 0)
     ends = words.codes.take([words.starts, words.ends - 1])
@@ -157,14 +171,17 @@ def _indicators(texts: list[bytes]) -> pa.ListArray:
     shape_pairs = chain_hashes(words.previous(shapes, 0), shapes)
     shape_triples = chain_hashes(words.previous(shape_pairs, 0), shapes)
     grams = np.stack([tokens, chain_hashes(before, tokens), shape_pairs, shape_triples])
-    cells = (words.text << FEATURE_BITS) | (grams & (FEATURES - 1)).view(np.int64)
+    cells = (passage << FEATURE_BITS) | (grams & (FEATURES - 1)).view(np.int64)
     distinct, _ = value_counts(cells.ravel())
-    sizes = np.bincount(distinct >> FEATURE_BITS, minlength=len(texts))
+    sizes = np.bincount(distinct >> FEATURE_BITS, minlength=passages)
     return lists_of((distinct & (FEATURES - 1)).astype(np.int32), sizes)
 
 
 def _score(model: QualityModel, texts: list[bytes]) -> pa.StructArray:
-    features = _indicators(texts)
-    margin = model.separator.margins(features)
-    has_token = features.value_lengths().to_numpy() > 0
-    return struct_of(margin=margin, score=np.where(has_token, model.calibration(margin), 0.0))
+    words = Words.split(texts, words_and_symbols)
+    passages = words.counts // PASSAGE_TOKENS + 1
+    firsts, text = offsets_of(passages), words.text
+    place = np.arange(len(text)) - offsets_of(words.counts)[text]
+    features = _features(words, firsts[text] + place * passages[text] // words.counts[text], firsts[-1])
+    margin = np.add.reduceat(model.separator.margins(features), firsts[:-1]) / passages
+    return struct_of(margin=margin, score=np.where(words.counts, model.calibration(margin), 0.0))

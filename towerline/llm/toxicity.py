@@ -127,7 +127,8 @@ def _log_likelihood(toxic: Column, examples: Column) -> Column:
 def _telling_words(examples: DataFrame, limit: int) -> np.ndarray:
     """Hashes of the words and stems in expressions whose presence depends on the label.
 
-    Each expression gets a likelihood-ratio test, whose bar rises with the number of tests.
+    Each expression gets a likelihood-ratio test, whose bar rises with the number of tests. A pair
+    counts only if neither of its words tells anything alone.
     """
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     expressions = staged(
@@ -142,15 +143,17 @@ def _telling_words(examples: DataFrame, limit: int) -> np.ndarray:
         + _log_likelihood(toxic - F.col("toxic"), total - F.col("examples"))
         - _log_likelihood(F.lit(toxic), F.lit(total))
     )
-    words = (
-        expressions.where(gain >= log(tests + 2))
-        .select(gain.alias("gain"), F.explode(F.array("first", "second")).alias("word"))
-        .where(F.col("word") != _ALONE)
-        .groupBy("word")
-        .agg(F.max("gain").alias("gain"))
-    )
-    best = words.orderBy(F.desc("gain"), "word").take(limit)
-    return np.array([row.word for row in best], np.int64).view(np.uint64)
+    telling = expressions.withColumn("gain", gain).where(F.col("gain") >= log(tests + 2))
+
+    def strongest(rows: DataFrame, count: int) -> list[int]:
+        best = rows.orderBy(F.desc("gain"), "first", "second").take(count)
+        return [word for row in best for word in (row.first, row.second) if word != _ALONE]
+
+    alone = F.col("first") == _ALONE
+    words = strongest(telling.where(alone), limit)
+    pairs = telling.where(~alone & ~F.col("first").isin(words) & ~F.col("second").isin(words))
+    words += strongest(pairs, (limit - len(words)) // 2)
+    return np.array(sorted(set(words)), np.int64).view(np.uint64)
 
 
 def _bigrams(vocabulary: np.ndarray, words: Words) -> np.ndarray:
