@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +15,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Those of the paths, all on one file system, that exist."""
+    if not paths:
+        return []
+    system, _ = _locate(spark, paths[0])
+    location = spark._jvm.org.apache.hadoop.fs.Path
+    return [path for path in paths if system.exists(location(path))]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location) and system.getFileStatus(location).isFile()

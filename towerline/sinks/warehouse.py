@@ -1,8 +1,6 @@
 """The folder in which jobs keep what they produce."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +43,7 @@ class Warehouse:
         return write_parquet(df, self.table(name), by, owned, bulky)
 
     def load(
-        self, spark: SparkSession, name: str, schema: Schema, by: str, days: Iterable[date] | None
+        self, spark: SparkSession, name: str, schema: Schema, by: str, periods: Owned
     ) -> DataFrame:
-        """Some days of the table ``name``, or all of them."""
-        return read_parquet(spark, self.table(name), schema, partition_folders(by, days))
+        """Some days or hours of the table ``name``, or all of them."""
+        return read_parquet(spark, self.table(name), schema, partition_folders(by, periods))

@@ -1,12 +1,13 @@
 """Landed files as rows (``file_name``, ``landed_at``, ``file_bytes``) and what their names say."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerline import filesystem
 from towerline.functions.times import NETWORK_ZONE, wall_clock
+from towerline.scratch import as_lookup
 from towerline.sources.tables import Folders, read_stored
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -60,3 +61,25 @@ def scan_with_path_fields(df: DataFrame, pattern: str, fields: Mapping[str, int]
         for name, position in fields.items()
     }
     return df.where(F.col("file_name").rlike(pattern)).withColumns(parts)
+
+
+def one_delivery_per_name(deliveries: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
+    """Each file's earliest delivery if ``pick`` is ``F.min``, or its latest if it is ``F.max``.
+
+    The choice is made on names and times alone, and then filters the scan of the bytes. Only
+    copies that landed at the very same time have to be shuffled to tell them apart.
+    """
+    chosen = as_lookup(
+        deliveries.groupBy("file_name", "landed_at")
+        .count()
+        .groupBy("file_name")
+        .agg(pick(F.struct("landed_at", "count")).alias("_chosen"), F.sum("count").alias("all"))
+        .where(F.col("all") > 1)
+        .drop("all")
+    )
+    lost = (F.col("_chosen.landed_at") != F.col("landed_at")).eqNullSafe(True)
+    tied = (F.col("_chosen.count") > 1).eqNullSafe(True)
+    winners = deliveries.join(chosen, "file_name", "left").where(~lost)
+    if not chosen.where(tied).isEmpty():
+        winners = winners.where(~tied).union(winners.where(tied).dropDuplicates(["file_name"]))
+    return winners.select(*deliveries.columns)

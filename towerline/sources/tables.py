@@ -59,7 +59,7 @@ def read_stored(
     """
     nothing = empty_table(spark, schema)
     roots = [path] if folders is None else [f"{path}/{folder}" for folder in folders]
-    present = [root for root in roots if filesystem.exists(spark, root)]
+    present = filesystem.existing(spark, roots)
     if not present:
         return nothing
     stored = spark.read.load(present, schema=schema, basePath=path, **options)

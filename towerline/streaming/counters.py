@@ -3,15 +3,17 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from towerline.days import Days
-from towerline.operators.combine import keep_first, restrict_to_keys
+from towerline.operators.combine import restrict_to_keys
 from towerline.operators.costly import spread
 from towerline.plans import counters
 from towerline.scratch import as_lookup, cached
 from towerline.sinks.targets import ParquetTarget, write_ignore_conflicts
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.counter_files import with_counter_file_fields
+from towerline.sources.deliveries import one_delivery_per_name
 from towerline.streaming.running import StreamTable, drain_stream
 
 log = logging.getLogger(__name__)
@@ -39,7 +41,7 @@ def ingest_new_files(landing: DataFrame, dictionary: DataFrame, warehouse: Wareh
     store = ParquetTarget(warehouse.table("counter_files"), ("file_date", "minutes"))
 
     def take(batch: DataFrame, _: int) -> None:
-        earliest = keep_first(batch, ["file_name"], ["landed_at"])
+        earliest = one_delivery_per_name(batch, F.min)
         write_ignore_conflicts(earliest, store, ["file_name"], "file_date")
 
     drain_stream(wanted, take, warehouse.checkpoint("counter_files"))
@@ -64,7 +66,7 @@ def maintain_cell_kpis(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     The table keeps the highest readings beside the measures, so each arrival can revise them.
     """
     name = "live_cell_kpis"
-    table = StreamTable(warehouse, name, name, "file_date", LIVE_KPIS)
+    table = StreamTable(warehouse, name, name, "period_start_time", LIVE_KPIS)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         with cached(spread(batch)) as arrived:

@@ -6,20 +6,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerline.functions.times import localize
 
-
-def dedupe_stream(rows: DataFrame, key: str, time: str, remember: str | None = None) -> DataFrame:
+def dedupe_stream(rows: DataFrame, key: str, remember: str | None = None) -> DataFrame:
     """Let each key through once.
 
     Keys are remembered for ever or, given an interval such as ``"3 days"``, for at least that
-    long by the UTC clock in column ``time``, which keeps the state from growing without end.
-    Rows whose ``time`` lies further than that behind the newest are then dropped as late.
+    long after the stream took them in, which keeps the state from growing without end. No time in
+    the rows plays a part, so forgetting can let a replay through but never loses a new key.
     """
     thinned = _without_nearby_copies(rows, key)
     if remember is None:
         return thinned.dropDuplicates([key])
-    timed = thinned.withColumn("_seen", localize(time, "UTC")).withWatermark("_seen", remember)
+    timed = thinned.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", remember)
     return timed.dropDuplicatesWithinWatermark([key]).drop("_seen")
 
 

@@ -1,11 +1,7 @@
 """The stream of latency probes: alerts on loss and delay."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 
-from towerline.functions.times import date_of
-from towerline.operators.periods import on_days
 from towerline.plans.latency import sliding_alerts, whole_samples
 from towerline.scratch import cached
 from towerline.sinks.warehouse import Warehouse
@@ -16,7 +12,7 @@ SAMPLES = """
     max_rtt int, min_rtt int, mean_rtt int, rx_packets int, tx_packets int
 """
 ALERTS = """
-    window_date date, enodeb string, window_start timestamp_ntz,
+    enodeb string, window_start timestamp_ntz,
     samples bigint, sent bigint, lost bigint, mean_rtt double
 """
 
@@ -28,22 +24,16 @@ def maintain_alerts(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     samples clear is withdrawn.
     """
     name = "latency_alerts"
-    samples = StreamTable(warehouse, name, "latency_alert_samples", "sample_date", SAMPLES)
-    alerts = StreamTable(warehouse, name, name, "window_date", ALERTS)
+    samples = StreamTable(warehouse, name, "latency_alert_samples", "measured_at", SAMPLES)
+    alerts = StreamTable(warehouse, name, name, "window_start", ALERTS)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         with cached(whole_samples(batch)) as arrived:
-            touched = samples.upsert(arrived, batch_id, lambda rows: rows.distinct()).days
-        # A window that starts late in the evening holds samples of the next day.
-        window_days = _with_neighbours(touched, -1)
-        evidence = samples.read(batch.sparkSession, _with_neighbours(window_days, 1))
-        judged = sliding_alerts(evidence).withColumn("window_date", date_of("window_start"))
-        alerts.replace(on_days(judged, "window_date", window_days), window_days)
+            touched = samples.upsert(arrived, batch_id, lambda rows: rows.distinct()).hours
+        # A window reaches from the hour in which it starts into the next.
+        starts = touched | {hour - 1 for hour in touched}
+        evidence = samples.read(batch.sparkSession, starts | {hour + 1 for hour in starts})
+        alerts.replace(sliding_alerts(evidence), starts)
 
     drain_stream(records, revise, warehouse.checkpoint(name))
-    return alerts.read(records.sparkSession).drop("window_date")
-
-
-def _with_neighbours(days: list[date], offset: int) -> list[date]:
-    inner = (day for day in days if day != (date.min if offset < 0 else date.max))
-    return sorted({*days, *(day + timedelta(days=offset) for day in inner)})
+    return alerts.read(records.sparkSession)

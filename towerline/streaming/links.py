@@ -13,7 +13,7 @@ from towerline.scratch import as_lookup, checkpointed
 from towerline.sinks.targets import ParquetTarget, write_ignore_conflicts
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.tables import read_parquet
-from towerline.streaming.running import StreamTable, drain_stream
+from towerline.streaming.running import HOURS_PER_DAY, StreamTable, drain_stream
 
 LINK_PEAKS = """
     devif bigint, slot timestamp_ntz, samples bigint, in_mbps double, out_mbps double,
@@ -27,6 +27,7 @@ STATUS_EVENTS = """
     devif bigint, changed_at timestamp_ntz, new_state string, previous_since timestamp_ntz,
     change_date date
 """
+_TIER_DAY = ("sample_date", "instancia_0", "direccion")
 # The run of equal states that each interface is in, and the time at which it began.
 _CURRENT_RUNS = "devif bigint, slot timestamp_ntz, up boolean"
 
@@ -54,7 +55,7 @@ def _merge_buckets(buckets: DataFrame) -> DataFrame:
 def maintain_link_peaks(polls: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep every interface's five-minute peak rates current."""
     name = "live_link_peaks"
-    table = StreamTable(warehouse, name, name, "sample_date", LINK_PEAKS)
+    table = StreamTable(warehouse, name, name, "slot", LINK_PEAKS)
     drain_stream(
         _bucketed(polls),
         lambda batch, batch_id: table.upsert(batch, batch_id, _merge_buckets),
@@ -64,22 +65,29 @@ def maintain_link_peaks(polls: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def maintain_tier_peaks(polls: DataFrame, links: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Keep each top tier's coincident peak of the day current, for a fixed cleaned catalog."""
+    """Keep each top tier's coincident peak of the day current, for a fixed cleaned catalog.
+
+    A batch sums only the hours that it touches. A day's peak is the highest of its hours' peaks.
+    """
     name = "live_tier_peaks"
-    buckets = StreamTable(warehouse, name, "live_tier_links", "sample_date", LINK_PEAKS)
+    buckets = StreamTable(warehouse, name, "live_tier_links", "slot", LINK_PEAKS)
+    hourly = StreamTable(warehouse, name, "live_tier_hours", "peak_slot", TIER_PEAKS)
     peaks = StreamTable(warehouse, name, name, "sample_date", TIER_PEAKS)
     tiers = as_lookup(links.select("devif", "instancia_0").distinct())
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        days = buckets.upsert(batch, batch_id, _merge_buckets).days
-        peaks.replace(_tier_peaks(buckets.read(batch.sparkSession, days), tiers), days)
+        spark, hours = batch.sparkSession, buckets.upsert(batch, batch_id, _merge_buckets).hours
+        hourly.replace(_hourly_tier_peaks(buckets.read(spark, hours), tiers), hours)
+        midnights = {hour - hour % HOURS_PER_DAY for hour in hours}
+        days = hourly.read(spark, [day + n for day in midnights for n in range(HOURS_PER_DAY)])
+        peaks.replace(peak_moment(days, _TIER_DAY, "peak_slot", "bw_mbps"), midnights)
 
     catalogued = restrict_to_keys(_bucketed(polls), tiers, ["devif"])
     drain_stream(catalogued, revise, warehouse.checkpoint(name))
     return peaks.read(polls.sparkSession)
 
 
-def _tier_peaks(buckets: DataFrame, tiers: DataFrame) -> DataFrame:
+def _hourly_tier_peaks(buckets: DataFrame, tiers: DataFrame) -> DataFrame:
     rates = unpivot_measures(
         buckets.join(tiers, "devif"),
         ["sample_date", "instancia_0", "slot"],
@@ -87,11 +95,11 @@ def _tier_peaks(buckets: DataFrame, tiers: DataFrame) -> DataFrame:
         "direccion",
         "mbps",
     )
-    tier = ["sample_date", "instancia_0", "direccion"]
-    totals = rates.groupBy(*tier, F.col("slot").alias("peak_slot")).agg(
+    totals = rates.groupBy(*_TIER_DAY, F.col("slot").alias("peak_slot")).agg(
         F.sum("mbps").alias("bw_mbps"), F.count("*").alias("links")
     )
-    return peak_moment(totals, tier, "peak_slot", "bw_mbps")
+    by_hour = totals.withColumn("hour", F.hour("peak_slot"))
+    return peak_moment(by_hour, [*_TIER_DAY, "hour"], "peak_slot", "bw_mbps").drop("hour")
 
 
 def emit_status_changes(polls: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -1,17 +1,27 @@
 """Running a stream to its end, and the stored tables that its batches revise."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from towerline import filesystem
-from towerline.operators.periods import distinct_periods
+from towerline.functions.columns import ColumnOrName, as_column
+from towerline.functions.numbers import clamp
+from towerline.functions.times import date_of
+from towerline.scratch import staged, staging_scope
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.tables import read_parquet
 
-_DAY_MARKER = "_day_"
+HOURS_PER_DAY = 24
+# A live table's partition column: whole hours since 1970. Broken clocks report any time at all, so
+# the first and the last hour of this century also hold whatever lies beyond them.
+HOUR = "epoch_hour"
+_CENTURY = [(date(year, 1, 1) - date(1970, 1, 1)).days * HOURS_PER_DAY for year in (2000, 2100)]
+_ROW_NUMBER_BITS = 33
 
 
 def drain_stream(
@@ -19,26 +29,47 @@ def drain_stream(
 ) -> None:
     """Pass everything that is waiting to ``handle``, batch by batch, then return.
 
-    After a stop, the next run repeats the unfinished batch with the same rows and number.
+    After a stop, the next run repeats the unfinished batch with the same rows and number. What a
+    batch stages is deleted when it ends.
     """
-    writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+    writer = stream.writeStream.foreachBatch(staging_scope()(handle)).trigger(availableNow=True)
     writer.start(checkpointLocation=checkpoint).awaitTermination()
 
 
+def in_turns(batch: DataFrame, order: Sequence[str], max_rows: int) -> Iterator[DataFrame]:
+    """A batch in consecutive parts of at most ``max_rows`` rows, by the unique key ``order``.
+
+    A file source can't take less than a whole file, however large that is.
+    """
+    if batch.count() <= max_rows:
+        yield batch
+        return
+    row = F.col("_row")
+    ordered = staged(batch.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()))
+    # The numbers ascend, and leave gaps only between the partitions of the sort.
+    runs = ordered.groupBy(F.shiftright(row, _ROW_NUMBER_BITS)).agg(F.min(row), F.max(row) + 1)
+    starts, passed = [], 0
+    for _, first, end in sorted(runs.collect()):
+        starts += range(first + -passed % max_rows, end, max_rows)
+        passed += end - first
+    for start, stop in pairwise([*starts, end]):
+        yield ordered.where((row >= start) & (row < stop)).drop("_row")
+
+
 @dataclass(frozen=True)
 class Revision:
-    """One batch's change of some ``days`` of a table, which held ``before`` until that batch."""
+    """One batch's change of some ``hours`` of a table, which held ``before`` until that batch."""
 
-    days: list[date]
+    hours: set[int]
     before: DataFrame
 
 
 @dataclass(frozen=True)
 class StreamTable:
-    """A plain Parquet table, partitioned by ``day``, that one stream updates exactly once.
+    """A plain Parquet table, partitioned by the hour of ``time``, that one stream updates once.
 
-    The table is the stream's state. A batch rewrites just the days that it touches, so rows count
-    however late they come and nothing piles up in executor memory. Those days are first copied
+    The table is the stream's state. A batch rewrites just the hours that it touches, so rows count
+    however late they come and nothing piles up in executor memory. Those hours are first copied
     beside the stream's checkpoint; a repeated batch starts from that copy, not from whatever its
     first attempt left behind.
     """
@@ -46,38 +77,46 @@ class StreamTable:
     warehouse: Warehouse
     stream: str
     name: str
-    day: str
+    time: ColumnOrName
     schema: str
 
-    def read(self, spark: SparkSession, days: Iterable[date] | None = None) -> DataFrame:
-        return self.warehouse.load(spark, self.name, self.schema, self.day, days)
+    def read(self, spark: SparkSession, hours: Iterable[int] | None = None) -> DataFrame:
+        schema = f"{self.schema}, {HOUR} int"
+        return self.warehouse.load(spark, self.name, schema, HOUR, hours).drop(HOUR)
+
+    def stored_hours(self, spark: SparkSession) -> set[int]:
+        names = filesystem.list_names(spark, self.warehouse.table(self.name))
+        return {int(name.partition("=")[2]) for name in names if name.startswith(HOUR)}
+
+    def hours_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that rows belong in, of which there are at most a century's."""
+        return {row[HOUR] for row in self._placed(rows).select(HOUR).distinct().collect()}
 
-    def begin(self, spark: SparkSession, batch_id: int, days: Iterable[date]) -> Revision:
-        """Keep a copy of the days as they were before this batch, unless one was kept already."""
+    def begin(self, spark: SparkSession, batch_id: int, hours: Iterable[int]) -> DataFrame:
+        """A copy of the hours as they were before this batch, made unless it was made already."""
         copy = f"{self.warehouse.checkpoint(self.stream)}/before/{self.name}"
         complete = f"{copy}/_batch_{batch_id}"
         if not filesystem.exists(spark, complete):
-            days = list(days)
-            self.read(spark, days).write.parquet(copy, mode="overwrite")
-            for day in days:
-                filesystem.touch(spark, f"{copy}/{_DAY_MARKER}{day}")
+            self.read(spark, hours).write.parquet(copy, mode="overwrite")
             filesystem.touch(spark, complete)
-        copied = [
-            date.fromisoformat(name.removeprefix(_DAY_MARKER))
-            for name in filesystem.list_names(spark, copy)
-            if name.startswith(_DAY_MARKER)
-        ]
-        return Revision(copied, read_parquet(spark, copy, self.schema))
+        return read_parquet(spark, copy, self.schema)
 
-    def replace(self, rows: DataFrame, days: Iterable[date]) -> None:
-        """Make ``rows`` the whole content of the days."""
-        self.warehouse.store(rows, self.name, self.day, days, bulky=True)
+    def replace(self, rows: DataFrame, hours: Iterable[int]) -> None:
+        """Make those of ``rows`` that belong in the hours their whole content."""
+        hours = sorted(hours)
+        wanted = self._placed(rows).where(f"{HOUR} IN ({', '.join(map(str, hours)) or 'null'})")
+        self.warehouse.store(wanted, self.name, HOUR, hours, bulky=True)
 
     def upsert(
         self, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]
     ) -> Revision:
         """Fold ``changes`` into the table. ``merge`` reduces old and new rows to one per key."""
-        revision = self.begin(changes.sparkSession, batch_id, distinct_periods(changes, self.day))
-        pooled = revision.before.select(*changes.columns).unionByName(changes)
-        self.replace(merge(pooled), revision.days)
-        return revision
+        hours = self.hours_of(changes)
+        before = self.begin(changes.sparkSession, batch_id, hours)
+        self.replace(merge(before.select(*changes.columns).unionByName(changes)), hours)
+        return Revision(hours, before)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        time = as_column(self.time).cast("timestamp_ntz")
+        hour = F.unix_date(date_of(time)) * HOURS_PER_DAY + F.hour(time)
+        return rows.withColumn(HOUR, clamp(hour, *_CENTURY))

@@ -1,15 +1,19 @@
 """Streams of decoded session records: replay suppression, live load and whole sessions."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from towerline.functions.times import from_epoch_millis
 from towerline.operators.combine import collapse_max
-from towerline.operators.periods import distinct_periods
 from towerline.plans import session_usage
-from towerline.plans.sessions import FLAT_COLUMNS, SEGMENT, SESSION_GAP_MS, cell_rows
-from towerline.scratch import checkpoint_and_measure
+from towerline.plans.sessions import (
+    FLAT_COLUMNS,
+    SEGMENT,
+    SESSION_GAP_MS,
+    START_RANGE_MS,
+    cell_rows,
+)
+from towerline.scratch import as_lookup, checkpointed
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.tables import read_parquet
 from towerline.streaming.dedupe import dedupe_stream
@@ -32,8 +36,7 @@ def store_unique_rows(
 ) -> DataFrame:
     """Append each flattened session row once, remembering its id in Spark's state store."""
     name = "unique_session_rows"
-    rows = cell_rows(records).select(*FLAT_COLUMNS, "received_at")
-    unique = dedupe_stream(rows, "id", "received_at", remember).drop("received_at")
+    unique = dedupe_stream(cell_rows(records).select(*FLAT_COLUMNS), "id", remember)
     writer = unique.writeStream.format("parquet").trigger(availableNow=True)
     path = warehouse.table(name)
     writer.start(path, checkpointLocation=warehouse.checkpoint(name)).awaitTermination()
@@ -43,48 +46,57 @@ def store_unique_rows(
 def maintain_cell_quarters(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep each 5G cell's load per quarter hour current. A replayed segment counts once."""
     name = "live_cell_quarters"
-    segments = StreamTable(warehouse, name, "live_cell_segments", "session_date", CELL_SEGMENTS)
-    quarters = StreamTable(warehouse, name, name, "session_date", CELL_QUARTERS)
+    start = from_epoch_millis("segment_start_time")
+    segments = StreamTable(warehouse, name, "live_cell_segments", start, CELL_SEGMENTS)
+    quarters = StreamTable(warehouse, name, name, "window_start", CELL_QUARTERS)
     key = ["session_date", "nr_cell_label", *SEGMENT]
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        days = segments.upsert(batch, batch_id, lambda rows: collapse_max(rows, key)).days
-        current = segments.read(batch.sparkSession, days)
-        quarters.replace(session_usage.cell_quarters(current), days)
+        hours = segments.upsert(batch, batch_id, lambda rows: collapse_max(rows, key)).hours
+        current = segments.read(batch.sparkSession, hours)
+        quarters.replace(session_usage.cell_quarters(current), hours)
 
     drain_stream(session_usage.cell_segments(records), revise, warehouse.checkpoint(name))
     return quarters.read(records.sparkSession).drop("session_date")
 
 
 def maintain_sessions(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Keep a table of whole sessions, in which a late segment merges the sessions it bridges."""
+    """Keep a table of whole sessions, in which a late segment merges the sessions it bridges.
+
+    Sessions are stored by the hour of their end, so a batch never opens those that ended before it.
+    """
     name = "subscriber_sessions"
-    seen = StreamTable(warehouse, name, "subscriber_segments", "session_date", SEEN_SEGMENTS)
-    sessions = StreamTable(warehouse, name, name, "session_date", SESSIONS)
+    start = from_epoch_millis("start_ms")
+    end = from_epoch_millis(F.least("end_ms", F.lit(START_RANGE_MS[1])))
+    seen = StreamTable(warehouse, name, "subscriber_segments", start, SEEN_SEGMENTS)
+    sessions = StreamTable(warehouse, name, name, end, SESSIONS)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        spans, extent = checkpoint_and_measure(
-            collapse_max(batch, ["session_date", "imsi", "start_ms"]),
-            first=F.min("start_ms"),
-            last=F.max("end_ms"),
-        )
+        spans = checkpointed(collapse_max(batch, ["session_date", "imsi", "start_ms"]))
         known = seen.upsert(spans.drop("end_ms"), batch_id, lambda rows: rows.distinct())
-        stored = sessions.read(batch.sparkSession)
-        days = {*known.days, *_days_within_reach(stored, extent["first"], extent["last"])}
-        revision = sessions.begin(batch.sparkSession, batch_id, days)
-        pooled = revision.before.unionByName(_count_new(spans, known.before))
-        sessions.replace(session_usage.stitch_sessions(pooled), revision.days)
+        ends = sessions.hours_of(spans)
+        before = sessions.begin(batch.sparkSession, batch_id, ends | _within_reach(sessions, spans))
+        pooled = before.unionByName(_count_new(spans, known.before))
+        sessions.replace(session_usage.stitch_sessions(pooled), ends | sessions.hours_of(before))
 
     drain_stream(session_usage.segment_spans(records), revise, warehouse.checkpoint(name))
     return sessions.read(records.sparkSession).drop("session_date")
 
 
-def _days_within_reach(sessions: DataFrame, first: int | None, last: int | None) -> list[date]:
-    """The days that hold a session which segments between two times might join."""
-    reaches = (F.col("end_ms") >= F.lit(first) - SESSION_GAP_MS) & (
-        F.col("start_ms") - SESSION_GAP_MS <= F.lit(last)
+def _within_reach(sessions: StreamTable, spans: DataFrame) -> set[int]:
+    """The hours that hold a session which one of its subscriber's new spans might join."""
+    stored = sessions.stored_hours(spans.sparkSession)
+    earliest_ends = spans.select((F.col("start_ms") - SESSION_GAP_MS).alias("end_ms"))
+    if not stored or not (reached := sessions.hours_of(earliest_ends)):
+        return set()
+    since = min(reached)
+    extent = F.min("start_ms").alias("from"), F.max("end_ms").alias("to")
+    return sessions.hours_of(
+        sessions.read(spans.sparkSession, [hour for hour in stored if hour >= since])
+        .join(as_lookup(spans.groupBy("imsi").agg(*extent)), "imsi")
+        .where(F.col("end_ms") >= F.col("from") - SESSION_GAP_MS)
+        .where(F.col("start_ms") - SESSION_GAP_MS <= F.col("to"))
     )
-    return distinct_periods(sessions.where(reaches), "session_date")
 
 
 def _count_new(spans: DataFrame, known: DataFrame) -> DataFrame:
