@@ -8,14 +8,21 @@ from towerline.errors import MissingInputError
 from towerline.functions.times import week_start
 from towerline.jobs.catalog import require_catalog
 from towerline.operators.periods import distinct_periods, filter_period
-from towerline.plans.bandwidth import LABELLED_SERIES, attach_catalog, bandwidth_report
+from towerline.plans.bandwidth import (
+    LABELLED_SERIES,
+    STRIP_SLOTS,
+    attach_catalog,
+    bandwidth_report,
+)
 from towerline.plans.catalog import TIERS, current_catalog
 from towerline.plans.link_series import series_v2, series_v3, untimed_samples
-from towerline.scratch import concurrently
+from towerline.scratch import concurrently, staging_scope
 from towerline.sinks.partitioned import Owned, write_parquet, write_summary_extract
 from towerline.sinks.warehouse import Warehouse
 
 CLEANING_RULES = {"v2": series_v2, "v3": series_v3}
+# Only the first rules put polls on a grid.
+STRIP_WIDTHS = {"v2": STRIP_SLOTS, "v3": 1}
 
 EXTRACT_ORDER = ("empresa", *TIERS, "localidad_a", "extremo_a", "total")
 # The report's columns and the headings under which its readers know them.
@@ -38,6 +45,7 @@ EXTRACT_HEADINGS = {
 }
 
 
+@staging_scope()
 def store_link_series(
     traffic: DataFrame,
     catalog: DataFrame,
@@ -52,6 +60,7 @@ def store_link_series(
     return warehouse.store(series, f"link_series_{rules}", "file_date", owned, bulky=True)
 
 
+@staging_scope()
 def store_labelled_series(
     traffic: DataFrame,
     catalog: DataFrame,
@@ -70,8 +79,10 @@ def store_labelled_series(
         raise MissingInputError(f"no link traffic for {', '.join(map(str, absent))}")
 
     def store() -> DataFrame:
-        labelled = attach_catalog(CLEANING_RULES[rules](wanted, links), links, present)
-        return warehouse.store(labelled, f"labelled_series_{rules}", "file_date", present)
+        series = CLEANING_RULES[rules](wanted, links)
+        labelled = attach_catalog(series, links, present, STRIP_WIDTHS[rules])
+        name = f"labelled_series_{rules}"
+        return warehouse.store(labelled, name, "file_date", present, bulky=True)
 
     def quarantine() -> None:
         path = warehouse.quarantine(f"untimed_samples_{rules}")
@@ -89,7 +100,8 @@ def report_daily_bandwidth(
 ) -> DataFrame:
     """Store the days' labelled series, and their report as ``bandwidth_daily_<rules>``."""
     labelled = store_labelled_series(traffic, catalog, warehouse, rules, days)
-    return _publish(labelled, warehouse, f"bandwidth_daily_{rules}", "file_date", days)
+    report = bandwidth_report(labelled, width=STRIP_WIDTHS[rules])
+    return _publish(report, warehouse, f"bandwidth_daily_{rules}", "file_date", days)
 
 
 def report_weekly_bandwidth(
@@ -103,13 +115,14 @@ def report_weekly_bandwidth(
     daily = warehouse.load(spark, name, LABELLED_SERIES, "file_date", weeks)
     labelled = daily.withColumn("week_start", week_start("file_date"))
     mondays = None if weeks is None else weeks.mondays()
-    return _publish(labelled, warehouse, "bandwidth_weekly", "week_start", mondays)
+    report = bandwidth_report(labelled, "week_start", width=STRIP_WIDTHS["v3"])
+    return _publish(report, warehouse, "bandwidth_weekly", "week_start", mondays)
 
 
 def _publish(
-    labelled: DataFrame, warehouse: Warehouse, name: str, period: str, owned: Owned
+    report: DataFrame, warehouse: Warehouse, name: str, period: str, owned: Owned
 ) -> DataFrame:
-    report = warehouse.store(bandwidth_report(labelled, period), name, period, owned)
+    report = warehouse.store(report, name, period, owned)
     extract = warehouse.extract(name)
     write_summary_extract(report, extract, period, EXTRACT_ORDER, EXTRACT_HEADINGS, owned)
     return report

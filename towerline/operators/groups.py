@@ -93,7 +93,9 @@ class GroupedRows:
 
     def restrict(self, wanted: DataFrame, on: Sequence[str]) -> Self:
         """Keep the groups whose key columns ``on`` occur in ``wanted``."""
-        ordinary = restrict_to_keys(self.ordinary, wanted, on)
+        wanted = as_lookup(wanted.select(*on).distinct())
+        # Left as a shuffle join deals them, all groups that share ``on`` would stay in one task.
+        ordinary = restrict_to_keys(self.ordinary, wanted, on).repartition(*self.keys)
         if self.hot is None:
             return replace(self, ordinary=ordinary)
         kept = as_lookup(restrict_to_keys(self.hot.select(*on).distinct(), wanted, on))

@@ -107,13 +107,15 @@ def unpivot_time(matrix: DataFrame, time: str, value: str) -> DataFrame:
 def pack_strips(
     df: DataFrame, keys: Sequence[str], time: str, value: str, step_minutes: int, width: int
 ) -> DataFrame:
-    """Pack a series into strips: arrays of ``width`` values, ``step_minutes`` apart.
+    """Pack a series of distinct times into strips of ``width`` values, ``step_minutes`` apart.
 
     ``time`` becomes the time of a strip's first place and ``value`` the array, null where the
     series has nothing. Every time maps to one place of one strip, off-grid times included, so
     strips of different series add up place by place. Joining or grouping strips handles each
     label once per ``width`` samples.
     """
+    if width == 1:
+        return df.select(*keys, time, F.array(value).alias(value))
     step = step_minutes * 60
     place = F.expr(f"pmod(_second, {step * width}) DIV {step}")
     places = ", ".join(f"max(if(_place = {n}, {quoted(value)}, null))" for n in range(width))

@@ -1,15 +1,20 @@
 """The bandwidth report: coincident peaks and capacity per link and up the link hierarchy.
 
 A group's peak is the highest sum of its links at one moment, which is less than the sum of their
-separate peaks. So the series themselves are summed, for all levels in one grouping-sets pass.
-They travel as strips of ``STRIP_SLOTS`` values, so that pass handles far fewer rows than samples.
+separate peaks. So the series themselves are summed, in a cascade: the links into the finest
+levels, and each coarser level from the sums of a finer one. On the way a group is just a number,
+its ``node``, and a finished group just its peak. Labels and capacities never meet the samples.
+
+Series on the five-minute grid travel as strips of ``width`` values, which makes for far fewer rows.
+Series at their exact poll times would leave strips mostly empty, and have a width of 1.
 """
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerline.functions.numbers import or_zero
@@ -20,8 +25,10 @@ from towerline.operators.rollup import subtotals
 from towerline.operators.timeseries import modal_date, pack_strips, unpack_strips
 from towerline.plans.catalog import DESCRIPTIVE, REPORT_LABELS, TIERS, UNKNOWN
 from towerline.plans.link_series import LINK_DAY, SERIES, SLOT_MINUTES
+from towerline.scratch import as_lookup, checkpointed
 
-Levels = Mapping[int, tuple[str, ...]]
+Labels = tuple[str, ...]
+Levels = Mapping[int, Labels]
 
 LINK_LEVEL = 0
 # The report's level codes and the labels that each groups by, besides the direction.
@@ -46,7 +53,7 @@ SUBTOTAL_LEVELS: Levels = {
 }
 
 STRIP_SLOTS = 24
-_PLACES = [f"mbps_{place}" for place in range(STRIP_SLOTS)]
+CASCADE_STEPS = 3
 
 LABELLED_SERIES = f"""
     file_date date, devif bigint, {", ".join(f"{label} string" for label in REPORT_LABELS)},
@@ -55,7 +62,9 @@ LABELLED_SERIES = f"""
 """
 
 
-def attach_catalog(series: DataFrame, links: DataFrame, days: Sequence[date]) -> DataFrame:
+def attach_catalog(
+    series: DataFrame, links: DataFrame, days: Sequence[date], width: int = STRIP_SLOTS
+) -> DataFrame:
     """The series as strips under their catalog labels: all that the reports need to read.
 
     ``listings`` counts identical catalog rows. A catalog row without traffic on one of ``days``
@@ -63,7 +72,7 @@ def attach_catalog(series: DataFrame, links: DataFrame, days: Sequence[date]) ->
     """
     listed = links.groupBy("devif", *DESCRIPTIVE).agg(F.count("*").alias("listings"))
     daily = listed.withColumn("file_date", F.explode(date_array(days)))
-    strips = pack_strips(series, SERIES, "slot", "mbps", SLOT_MINUTES, STRIP_SLOTS)
+    strips = pack_strips(series, SERIES, "slot", "mbps", SLOT_MINUTES, width)
     peaked = strips.withColumn("peak_mbps", F.array_max("mbps"))
     return daily.join(peaked, list(LINK_DAY), "left")
 
@@ -74,59 +83,118 @@ def link_peaks(labelled: DataFrame, period: str) -> DataFrame:
     return labelled.groupBy(*keys).agg(F.max("peak_mbps").alias("bw_mbps"))
 
 
-def hierarchy_totals(labelled: DataFrame, period: str, levels: Levels) -> DataFrame:
-    """Each group's summed traffic, strip by strip, and its summed capacity in a row of its own.
+def _node(labels: Labels) -> Column:
+    """A 64-bit name for a row's group by the given labels."""
+    return F.xxhash64(F.lit(",".join(labels)), *labels)
 
-    Capacity belongs to a link's day, not to its samples; summing it per slot would lose the
-    links that missed a poll.
-    """
-    active = labelled.where(F.col("direccion").isNotNull())
-    keys = [period, "direccion", *REPORT_LABELS]
-    weighted = [f"mbps[{place}] * listings AS {name}" for place, name in enumerate(_PLACES)]
-    traffic = active.selectExpr(*keys, "slot", *weighted)
-    capacity = link_peaks(active, period).select(
-        *keys, (or_zero("capacidad") * F.col("listings")).alias("capacidad")
-    )
-    sums = [F.expr(f"sum({name}) AS {name}") for name in ("capacidad", *_PLACES)]
-    shared = [period, "direccion", "slot"]
-    return subtotals(union_all([traffic, capacity]), shared, levels, "total", sums)
 
+def _cascade(levels: Sequence[Labels]) -> list[list[Labels]]:
+    """The levels in steps, such that each has a finer one in the step before its own."""
+    steps = []
+    while levels and len(steps) < CASCADE_STEPS - 1:
+        steps.append([one for one in levels if not any(set(one) < set(other) for other in levels)])
+        levels = [level for level in levels if level not in steps[-1]]
+    return [*steps, levels] if levels else steps
 
-def known_far_ends(totals: DataFrame) -> DataFrame:
-    """Leave out the groups that are keyed by a far device or place that nobody recorded."""
-    far_end = [name for name in ("extremo_b", "localidad_b") if name in totals.columns]
-    return drop_sentinel(totals, far_end, UNKNOWN)
+
+def _summed_into(links: DataFrame, steps: list[list[Labels]]) -> DataFrame:
+    """Each ``node`` with the ``coarser`` ones of the next step that its series adds to."""
+    pairs = [
+        F.struct(
+            _node(min((one for one in finer if set(level) < set(one)), key=len)).alias("node"),
+            _node(level).alias("coarser"),
+        )
+        for finer, step in pairwise(steps)
+        for level in step
+    ]
+    edges = links.select(F.inline(F.array(*pairs)))
+    return edges.groupBy("node").agg(F.collect_set("coarser").alias("coarser"))
 
 
-def coincident_peak(totals: DataFrame) -> DataFrame:
-    """Each group's capacity and the highest value of its summed series."""
-    keys = [name for name in totals.columns if name not in ("slot", "capacidad", *_PLACES)]
-    return totals.groupBy(*keys).agg(
-        F.max("capacidad").alias("capacidad"), F.max(F.greatest(*_PLACES)).alias("bw_mbps")
+def hierarchy_totals(
+    labelled: DataFrame, links: DataFrame, period: str, levels: Sequence[Labels], width: int
+) -> DataFrame:
+    """The summed series of every group, by ``node``, for the labels that occur in ``links``.
+
+    The coarsest groups have a row of ``mbps`` for each strip. The others have one row without a
+    ``slot``. In both, ``bw_mbps`` is the highest sum.
+    """
+    steps, places = _cascade(levels), [f"mbps_{place}" for place in range(width)]
+    shared, highest = [period, "direccion"], f"greatest(bw_mbps, {', '.join(places)})"
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = (F.expr(f"sum({name}) AS {name}") for name in places)
+        return rows.groupBy(*shared, "node", "slot").agg(*sums, F.max("bw_mbps").alias("bw_mbps"))
+
+    weighted = [f"mbps[{place}] * listings AS {name}" for place, name in enumerate(places)]
+    totals = add_up(
+        labelled.where(F.col("direccion").isNotNull())
+        .withColumn("node", F.explode(F.array(*map(_node, steps[0]))))
+        .selectExpr(*shared, "node", "slot", *weighted, "double(null) AS bw_mbps")
     )
+    edges = as_lookup(_summed_into(links, steps)) if steps[1:] else None
+    for _ in steps[1:]:
+        # Each row goes once to its own group's peak and, if it is a strip, to the coarser groups.
+        targets = F.when(F.col("slot").isNotNull(), F.array_append("coarser", F.lit(None)))
+        passed_on = [f"if(target IS NULL, null, {name}) AS {name}" for name in ("slot", *places)]
+        peak = f"if(target IS NULL, {highest}, null) AS bw_mbps"
+        totals = add_up(
+            totals.join(edges, "node", "left")
+            .withColumn("target", F.explode_outer(targets))
+            .selectExpr(*shared, "coalesce(target, node) AS node", *passed_on, peak)
+        )
+    strip = f"array({', '.join(places)}) AS mbps"
+    return totals.selectExpr(*shared, "node", "slot", strip, f"{highest} AS bw_mbps")
+
+
+def known_far_ends(groups: DataFrame) -> DataFrame:
+    """Leave out the groups that are keyed by a far device or place that nobody recorded."""
+    far_end = [name for name in ("extremo_b", "localidad_b") if name in groups.columns]
+    return drop_sentinel(groups, far_end, UNKNOWN)
 
 
-def _group_peaks(labelled: DataFrame, period: str, levels: Levels) -> DataFrame:
-    """All subtotal rows. Levels with the same labels are computed once and then repeated."""
-    alike = defaultdict(list)
-    for code, labels in levels.items():
-        alike[labels].append(code)
-    totals = hierarchy_totals(labelled, period, dict(enumerate(alike)))
-    codes = F.lit(list(alike.values()))[F.col("total")]
-    return coincident_peak(known_far_ends(totals)).withColumn("total", F.explode(codes))
+def coincident_peak(totals: DataFrame, period: str) -> DataFrame:
+    """The highest value of each group's summed series."""
+    return totals.groupBy(period, "direccion", "node").agg(F.max("bw_mbps").alias("bw_mbps"))
+
+
+def _group_capacities(links: DataFrame, period: str, codes: dict[Labels, list[int]]) -> DataFrame:
+    """Every group's labels, ``node`` and capacity, once for each level code of those labels.
+
+    Capacity belongs to a link's day, not to its samples; summing it per slot would lose the
+    links that missed a poll.
+    """
+    capacity = F.sum(or_zero("capacidad") * F.col("listings")).alias("capacidad")
+    active = links.where(F.col("direccion").isNotNull())
+    groups = subtotals(active, [period, "direccion"], dict(enumerate(codes)), "level", [capacity])
+    return (
+        known_far_ends(groups)
+        .withColumn("node", F.array(*map(_node, codes))[F.col("level")])
+        .withColumn("total", F.explode(F.lit(list(codes.values()))[F.col("level")]))
+    )
 
 
 def bandwidth_report(
-    labelled: DataFrame, period: str = "file_date", levels: Levels = SUBTOTAL_LEVELS
+    labelled: DataFrame,
+    period: str = "file_date",
+    levels: Levels = SUBTOTAL_LEVELS,
+    width: int = STRIP_SLOTS,
 ) -> DataFrame:
     """The report for each value of the date column ``period``, from ``attach_catalog`` rows."""
-    details = repeat_rows(link_peaks(labelled, period), "listings")
-    report = union_all(
-        [details.withColumn("total", F.lit(LINK_LEVEL)), _group_peaks(labelled, period, levels)]
-    )
-    slots = unpack_strips(labelled.select(period, "slot", "mbps"), "slot", "mbps", SLOT_MINUTES)
+    codes = defaultdict(list)
+    for code, labels in levels.items():
+        codes[labels].append(code)
+    links = checkpointed(link_peaks(labelled, period))
+    totals = checkpointed(hierarchy_totals(labelled, links, period, list(codes), width))
+    peaks = coincident_peak(totals, period)
+    groups = _group_capacities(links, period, codes).join(peaks, [period, "direccion", "node"])
+    details = repeat_rows(links, "listings").withColumn("total", F.lit(LINK_LEVEL))
+
+    slots = unpack_strips(totals.select(period, "slot", "mbps"), "slot", "mbps", SLOT_MINUTES)
     # One row per day or week, so the calendar bounds this broadcast.
     dates = F.broadcast(modal_date(slots, [period], "slot", "fecha"))
-    return report.join(dates, period, "left").select(
-        period, "total", *REPORT_LABELS, "direccion", "fecha", "capacidad", "bw_mbps"
+    return (
+        union_all([details, groups])
+        .join(dates, period, "left")
+        .select(period, "total", *REPORT_LABELS, "direccion", "fecha", "capacidad", "bw_mbps")
     )

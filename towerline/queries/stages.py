@@ -72,8 +72,8 @@ def coincident_peak(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's daily peak over all its links, a level that the standard report lacks."""
     raw = (read_table(spark, folder, name) for name in ("link_traffic", "link_catalog"))
     labelled = store_labelled_series(*raw, Warehouse.scratch(spark))
-    totals = bandwidth.hierarchy_totals(labelled, "file_date", {1: ("empresa",)})
-    return bandwidth.coincident_peak(totals).drop("total")
+    companies = bandwidth.bandwidth_report(labelled, levels={1: ("empresa",)}).where("total = 1")
+    return companies.select("file_date", "direccion", "empresa", "capacidad", "bw_mbps")
 
 
 def modal_date(spark: SparkSession, folder: str) -> DataFrame:
