@@ -9,7 +9,7 @@ from towerline.operators.periods import distinct_periods
 from towerline.plans import counters
 from towerline.plans.counter_deliveries import deliveries_of, ledger_decisions
 from towerline.plans.counters import HOURLY, LAG_HOURS, QUARTER_HOURLY
-from towerline.scratch import checkpointed, concurrently, staged
+from towerline.scratch import cached, checkpointed, concurrently, staged, staging_scope
 from towerline.sinks.partitioned import write_parquet
 from towerline.sinks.targets import ParquetTarget, write_ignore_conflicts
 from towerline.sinks.warehouse import Warehouse
@@ -90,6 +90,7 @@ def _unpack(named: DataFrame, warehouse: Warehouse, name: str, days: Days | None
     return counter_records(chunks)
 
 
+@staging_scope()
 def _store_from_named_files(
     named: DataFrame, warehouse: Warehouse, period_minutes: int, days: Days | None
 ) -> DataFrame:
@@ -102,11 +103,13 @@ def _store_from_named_files(
 def _store_screened(
     screened: DataFrame, warehouse: Warehouse, period_minutes: int, days: Days | None
 ) -> DataFrame:
+    """The records are read and screened once, for both the KPIs and the quarantine."""
     name, plan = KPI_TABLES[period_minutes], _KPI_PLANS[period_minutes]
-    rejected = counters.rejected_records(screened)
-    stored, _ = concurrently(
-        screened.sparkSession,
-        lambda: warehouse.store(plan(screened), name, "file_date", days),
-        lambda: write_parquet(rejected, warehouse.quarantine(name), "file_date", days),
-    )
+    with cached(screened) as records:
+        rejected = counters.rejected_records(records)
+        stored, _ = concurrently(
+            records.sparkSession,
+            lambda: warehouse.store(plan(records), name, "file_date", days),
+            lambda: write_parquet(rejected, warehouse.quarantine(name), "file_date", days),
+        )
     return stored

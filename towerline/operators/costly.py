@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerline.functions.columns import quoted
-from towerline.scratch import checkpoint_and_weigh
+from towerline.scratch import as_lookup
 
 
 def compute_once(df: DataFrame, *columns: str) -> DataFrame:
@@ -24,14 +24,11 @@ def per_distinct_value(
 ) -> DataFrame:
     """``step(df)``, for a step that adds columns or drops rows by looking at one column alone.
 
-    File and cell names recur in thousands of records. The step runs on the distinct values and
-    its results are broadcast; if they are too many for that, it runs on the rows after all.
-    Either way ``df`` is not shuffled.
+    File and cell names recur in thousands of records. The step runs once per distinct value, and
+    its results are joined back as a lookup.
     """
-    results, small = checkpoint_and_weigh(step(compute_once(df.select(column).distinct(), column)))
-    if not small:
-        return step(df)
-    results = F.broadcast(results.withColumnRenamed(column, "_value"))
+    results = step(compute_once(df.select(column).distinct(), column))
+    results = as_lookup(results.withColumnRenamed(column, "_value"))
     return df.join(results, F.col(column).eqNullSafe(F.col("_value"))).drop("_value")
 
 

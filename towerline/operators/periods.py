@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from towerline.days import Days
 
 MAX_PERIODS = 100_000
+# Up to so many days are worth naming one by one in a plan.
+FEW_DAYS = 31
 
 
 def distinct_periods(df: DataFrame, column: str | Column) -> list[Any]:
@@ -31,6 +35,19 @@ def filter_period(df: DataFrame, column: str, days: Days | None) -> DataFrame:
     return df.where(F.col(column).cast("date").between(days.first, days.last))
 
 
+def naming_days(df: DataFrame, column: str, prefix: str, days: Days | None) -> DataFrame:
+    """At least the rows whose text holds ``prefix`` and then one of the days as ``yyyyMMdd``.
+
+    Unlike a pattern, this filter reaches Parquet row groups, file listings and databases.
+    """
+    if days is None:
+        return df.where(F.col(column).contains(prefix))
+    stamps = {day.isoformat().replace("-", "") for day in days}
+    while len(stamps) > FEW_DAYS:
+        stamps = {stamp[:-1] for stamp in stamps}
+    return df.where(reduce(or_, (F.col(column).contains(prefix + s) for s in sorted(stamps))))
+
+
 def _literals(days: Iterable[date]) -> str:
     """Dates as SQL text. ``F.lit`` can't carry the ancient ones that broken clocks report."""
     return ", ".join(f"DATE '{day.isoformat()}'" for day in days)

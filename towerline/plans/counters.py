@@ -13,7 +13,7 @@ from towerline.functions.times import TO_MINUTE, parse_timestamp
 from towerline.operators.cleaning import drop_incomplete, first_failure
 from towerline.operators.combine import collapse_max
 from towerline.operators.costly import compute_once, per_distinct_value
-from towerline.operators.periods import filter_period
+from towerline.operators.periods import filter_period, naming_days
 from towerline.scratch import as_lookup, checkpointed
 from towerline.sources.counter_files import with_counter_file_fields
 
@@ -93,13 +93,18 @@ def kpi_files(named: DataFrame, period_minutes: int, days: Days | None = None) -
 
 
 def feed_records(records: DataFrame, period_minutes: int, days: Days | None = None) -> DataFrame:
-    """The screened records of one feed."""
+    """The screened records of one feed.
+
+    The days are picked at the scan: by file name, and by partition if there is a ``file_date``.
+    """
 
     def of_feed(rows: DataFrame) -> DataFrame:
         wanted = kpi_files(with_counter_file_fields(rows), period_minutes, days)
         return wanted.select(*rows.columns, "family", "file_date")
 
-    likely = records.where(F.col("file_name").contains(f"_{period_minutes}_"))
+    if "file_date" in records.columns:
+        records = filter_period(records, "file_date", days).drop("file_date")
+    likely = naming_days(records, "file_name", f"_{period_minutes}_", days)
     wanted = per_distinct_value(likely, "file_name", of_feed)
     return screen_records(wanted, hourly_rules=period_minutes == HOURLY)
 

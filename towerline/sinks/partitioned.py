@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from towerline import filesystem
+from towerline.days import Days
 from towerline.operators.cleaning import project_rename
 from towerline.operators.combine import order_report
+from towerline.operators.periods import FEW_DAYS
 from towerline.sources.tables import CSV_OPTIONS, partition_folders, read_parquet
 
 # The partitions that a run answers for, even if it finds no rows for them.
 Owned = Iterable[object] | None
 
-FEW_DAYS = 31
-
 
 def _replace_partitions(
     df: DataFrame, path: str, by: Sequence[str], owned: Owned, **options: str
@@ -55,6 +55,13 @@ def write_parquet(
     return read_parquet(df.sparkSession, path, df.schema, folders)
 
 
+def write_for_range(df: DataFrame, path: str, days: Days | None) -> DataFrame:
+    """Store a result that spans its days in a folder of that range, and return it as stored."""
+    folder = f"{path}/run={'all' if days is None else f'{days.first}..{days.last}'}"
+    df.write.parquet(folder, mode="overwrite")
+    return read_parquet(df.sparkSession, folder, df.schema)
+
+
 def write_delimited(
     df: DataFrame, path: str, by: Sequence[str], owned: Owned = None, gzip: bool = True
 ) -> None:

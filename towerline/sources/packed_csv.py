@@ -13,7 +13,7 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import batched
 from typing import BinaryIO, Literal, NamedTuple
@@ -35,6 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FIELDS_PER_CHUNK = 5_000
 FIELDS_PER_BATCH = 200_000
 
+_TRIAL_CHARS = 1 << 20
 _CHUNK_SCHEMA = pa.schema(
     [
         ("problem", pa.string()),
@@ -47,7 +48,6 @@ _DAMAGE = (
     OSError,
     RuntimeError,
     ValueError,
-    csv.Error,
     lzma.LZMAError,
     struct.error,
     zipfile.BadZipFile,
@@ -76,9 +76,23 @@ def _open_zip(data: bytes) -> BinaryIO:
 _OPENERS = {"plain": io.BytesIO, "gzip": _open_gzip, "zip": _open_zip}
 
 
+def _read_text(data: bytes, container: str) -> io.TextIOWrapper:
+    return io.TextIOWrapper(_OPENERS[container](data), encoding="utf-8-sig", newline="")
+
+
 def _tokenise(data: bytes, container: str, delimiter: str, skip_lines: int) -> Iterator[_Chunk]:
-    """A file's non-blank records in chunks of bounded size; one empty chunk if it has none."""
-    with io.TextIOWrapper(_OPENERS[container](data), encoding="utf-8-sig", newline="") as text:
+    """A file's non-blank records in chunks of bounded size; one empty chunk if it has none.
+
+    The file is first unpacked and decoded to its end, so that a damaged one releases no record.
+    """
+    try:
+        with _read_text(data, container) as text:
+            while text.read(_TRIAL_CHARS):
+                pass
+    except _DAMAGE as error:
+        yield _Chunk(f"damaged: {error}", [], ())
+        return
+    with _read_text(data, container) as text:
         for _ in range(skip_lines):
             text.readline()
         lines = csv.reader(text, delimiter=delimiter)
@@ -88,24 +102,13 @@ def _tokenise(data: bytes, container: str, delimiter: str, skip_lines: int) -> I
         yield from (_Chunk(None, header, records) for records in groups)
 
 
-def _whole_or_nothing(read: Callable[[], Iterator[_Chunk]]) -> Iterable[_Chunk]:
-    """Read to the end before releasing anything. A large file is read twice, never held."""
-    try:
-        trial = read()
-        first = next(trial)
-        further = sum(1 for _ in trial)
-    except _DAMAGE as error:
-        return [_Chunk(f"damaged: {error}", [], ())]
-    return read() if further else [first]
-
-
 def _unpack(batches: Iterator[pa.RecordBatch], **layout) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(sys.maxsize)
     for batch in batches:
         labels = batch.drop_columns("file_bytes")
         rows, chunks, fields = [], [], 0
         for row, content in enumerate(batch.column("file_bytes")):
-            for chunk in _whole_or_nothing(partial(_tokenise, content.as_py(), **layout)):
+            for chunk in _tokenise(content.as_py(), **layout):
                 rows.append(row)
                 chunks.append(chunk)
                 fields += len(chunk.records) * (len(chunk.header) + 1)
