@@ -10,7 +10,7 @@ from towerline.errors import MissingInputError
 from towerline.operators.combine import union_all
 from towerline.operators.periods import distinct_periods, filter_period
 from towerline.plans import inventory
-from towerline.scratch import concurrently, staged
+from towerline.scratch import concurrently, staged, staging_scope
 from towerline.sinks.partitioned import write_delimited, write_parquet
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.deliveries import read_partitioned_files
@@ -51,6 +51,7 @@ def read_object_extracts(
     )
 
 
+@staging_scope()
 def publish_object_inventory(
     sources: Sequence[DataFrame], warehouse: Warehouse, days: Days | None = None
 ) -> DataFrame:

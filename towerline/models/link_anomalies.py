@@ -67,6 +67,8 @@ def _with_own_normal(traffic: DataFrame, links: DataFrame) -> DataFrame:
     """Each slot with the median and spread of its link, direction, hour of day and kind of day.
 
     Such a group has twelve slots a day, so the calendar bounds the list that is collected.
+    Impossible rates have no say in either. A group with few others takes the medians of its link's
+    groups instead, with a spread that also covers the differences between those.
     """
     polls = timed_samples(traffic)
     peaks = resample_max(polls, ["devif"], "slot", SLOT_MINUTES, [*RATES, "ifspeed"])
@@ -76,12 +78,19 @@ def _with_own_normal(traffic: DataFrame, links: DataFrame) -> DataFrame:
     reading = F.struct("slot", "mbps", impossible.alias("impossible"))
     lower, median, upper = (sorted_quantile(F.col("ascending"), q) for q in (0.25, 0.5, 0.75))
     floor = F.greatest(MIN_RELATIVE_SPREAD * median, F.lit(MIN_SPREAD_MBPS))
+    possible = F.filter("peers", lambda peer: ~peer["impossible"])["mbps"]
+    link = Window.partitionBy("devif", "direccion")
+    medians = F.percentile("usual", [0.25, 0.5, 0.75]).over(link)
+    link_spread = F.greatest(F.median("spread").over(link), (medians[2] - medians[0]) / NORMAL_IQR)
+    few = F.size("ascending") < MIN_PEERS
+    fallback = {"usual": medians[1], "spread": link_spread}
     return (
-        rates.groupBy("devif", "direccion", F.hour("slot"), is_weekend("slot"))
+        rates.repartition("devif", "direccion")
+        .groupBy("devif", "direccion", F.hour("slot"), is_weekend("slot"))
         .agg(F.collect_list(reading).alias("peers"))
-        .where(F.size("peers") >= MIN_PEERS)
-        .withColumn("ascending", F.sort_array("peers.mbps"))
+        .withColumn("ascending", F.sort_array(possible))
         .withColumns({"usual": median, "spread": F.greatest((upper - lower) / NORMAL_IQR, floor)})
+        .withColumns({n: F.when(few, wide).otherwise(F.col(n)) for n, wide in fallback.items()})
         .select("devif", "direccion", "usual", "spread", F.inline("peers"))
     )
 
@@ -99,7 +108,7 @@ def _deviations(rated: DataFrame) -> DataFrame:
         .withColumn("expected_mbps", F.col("usual") * F.coalesce("load", F.lit(1.0)))
         .withColumn("change_mbps", F.col("mbps") - F.col("expected_mbps"))
         .withColumn("score", F.col("change_mbps") / F.col("spread"))
-        .where(F.abs("score") > ANOMALY_SPREADS)
+        .where(F.col("impossible") | (F.abs("score") > ANOMALY_SPREADS))
     )
     alike = Window.partitionBy("devif", "direccion", "impossible", F.signum("score"))
     before, after = (F.lag("slot", shift).over(alike.orderBy("slot")) for shift in (1, -1))

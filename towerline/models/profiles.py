@@ -12,7 +12,7 @@ from towerline.scratch import checkpoint_and_measure, checkpointed, concurrently
 
 CLUSTERS = 4
 RESTARTS = 4
-MAX_ITERATIONS = 200
+FIRST_ITERATIONS = 200
 
 
 def daily_profiles(history: DataFrame) -> DataFrame:
@@ -53,13 +53,20 @@ def cluster_cells(history: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
         predictionCol="cluster_id",
         k=min(clusters, measured["distinct"]),
         initMode="random",
-        maxIter=MAX_ITERATIONS,
         tol=1e-6,
     )
-    fits = [partial(estimator(seed=seed).fit, points) for seed in range(RESTARTS)]
+    fits = [partial(_fit_until_stable, estimator(seed=seed), points) for seed in range(RESTARTS)]
     best = min(concurrently(history.sparkSession, *fits), key=_shortcomings)
     return best.transform(profiles).drop("profile")
 
 
+def _fit_until_stable(estimator: KMeans, points: DataFrame) -> KMeansModel:
+    """A fit that used up all its rounds may not have converged, so it is run again with more."""
+    rounds = FIRST_ITERATIONS
+    while (model := estimator.setMaxIter(rounds).fit(points)).summary.numIter >= rounds:
+        rounds *= 4
+    return model
+
+
 def _shortcomings(model: KMeansModel) -> tuple[int, float]:
     return model.summary.clusterSizes.count(0), model.summary.trainingCost

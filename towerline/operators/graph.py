@@ -156,10 +156,11 @@ def subtree_totals(tree: DataFrame, **totals: Callable[[str], Column]) -> DataFr
     combined = [total(name).alias(name) for name, total in totals.items()]
     while not (state := staged(state)).where(F.col("ancestor").isNotNull()).isEmpty():
         further = state.select(F.col("node").alias("ancestor"), F.col("ancestor").alias("further"))
-        own = state.join(further, "ancestor", "left").drop("ancestor")
-        sent_up = state.select(F.col("ancestor").alias("node"), *totals).dropna(subset=["node"])
+        climbing = state.dropna(subset=["ancestor"])
+        jumps = climbing.join(further, "ancestor").select("node", "further")
+        sent_up = climbing.select(F.col("ancestor").alias("node"), *totals)
         state = (
-            union_all([own, sent_up])
+            union_all([state.drop("ancestor"), jumps, sent_up])
             .groupBy("node")
             .agg(F.max("further").alias("ancestor"), *combined)
         )

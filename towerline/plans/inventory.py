@@ -20,7 +20,7 @@ from towerline.operators.snapshots import change_status, consecutive_pairs, pool
 
 # Sites whose cells are kept out of the KPI reports.
 UNREPORTED_SITES = "^730"
-MAX_PATH_COLUMNS = 1000
+MAX_TABLE_WIDTH = 20_000
 
 INVENTORY_COLUMNS = ("inventory_date", "co_gid", "co_dn", "co_name", "components", "tech", "site")
 
@@ -59,13 +59,11 @@ def object_inventory(described: DataFrame) -> DataFrame:
 
 
 def path_keys(inventory: DataFrame) -> list[str]:
-    """The path keys that get a column: all, or the commonest ``MAX_PATH_COLUMNS``.
-
-    Rarer ones beyond that can still be read from ``components``.
-    """
-    keys = inventory.select(F.explode(F.map_keys("path")).alias("key")).groupBy("key").count()
-    commonest = keys.orderBy(F.desc("count"), "key").limit(MAX_PATH_COLUMNS)
-    return sorted(row.key for row in commonest.collect())
+    """Every key that occurs in a path. More than a table can have as columns is an error."""
+    keys = inventory.select(F.explode(F.map_keys("path"))).distinct().take(MAX_TABLE_WIDTH + 1)
+    if len(keys) > MAX_TABLE_WIDTH:
+        raise ValueError(f"the paths have more than {MAX_TABLE_WIDTH} keys; the extract is garbled")
+    return sorted(key for (key,) in keys)
 
 
 def path_column_name(key: str) -> str:
