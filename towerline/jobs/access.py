@@ -23,7 +23,7 @@ from towerline.plans.access import (
 )
 from towerline.plans.counters import HOURLY, QUARTER_HOURLY
 from towerline.schemas import TABLES
-from towerline.scratch import concurrently, staged
+from towerline.scratch import concurrently, staged, staging_scope
 from towerline.sinks.partitioned import write_parquet, write_summary_extract
 from towerline.sinks.warehouse import Warehouse
 
@@ -65,6 +65,7 @@ def stored_feeds(
     return files, database
 
 
+@staging_scope()
 def publish_access_report(
     file_kpis: DataFrame,
     database_kpis: DataFrame,
@@ -129,9 +130,12 @@ def report_from_counters(
 
     Every step replaces its own days, so a run that was stopped can simply be repeated.
     """
+
+    def from_database() -> DataFrame:
+        merged = merge_closed_hours(counters, days, warehouse=warehouse)
+        return store_database_kpis(merged, objects, warehouse, days)
+
     file_kpis, database_kpis = concurrently(
-        records.sparkSession,
-        lambda: store_kpis(records, warehouse, HOURLY, days),
-        lambda: store_database_kpis(merge_closed_hours(counters, days), objects, warehouse, days),
+        records.sparkSession, lambda: store_kpis(records, warehouse, HOURLY, days), from_database
     )
     return publish_access_report(file_kpis, database_kpis, warehouse, HOURLY, days)

@@ -1,31 +1,50 @@
 """The database feed's daily jobs: from counter tables or their extracts to stored cell KPIs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from towerline.days import Days, Hours
 from towerline.functions.times import date_of
 from towerline.jobs.extraction import read_counter_extracts
-from towerline.operators.periods import filter_period
+from towerline.operators.periods import distinct_periods, filter_period
 from towerline.plans.database_feed import (
     CELL_ID_COLUMNS,
+    capacity_review,
     database_kpis,
+    filled_tables,
     hours_and_next,
     merge_counter_tables,
 )
 from towerline.plans.inventory import cell_lookup
 from towerline.schemas import LISTED_COUNTERS
+from towerline.sinks.targets import ParquetTarget
 from towerline.sinks.warehouse import Warehouse
 
 DATABASE_KPI_TABLE = "cell_kpi_db"
 
+_FILLED_TABLES = "source_table string, listed string"
+
 
 def merge_closed_hours(
-    counters: DataFrame, days: Days | None = None, listed: Sequence[str] = LISTED_COUNTERS
+    counters: DataFrame,
+    days: Days | None = None,
+    listed: Sequence[str] = LISTED_COUNTERS,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """The days' closed hours of the counter tables, as one wide row per cell and period."""
-    return merge_counter_tables(hours_and_next(counters, days and Hours.of_days(days)), listed)
+    """The days' closed hours of the counter tables, as one wide row per cell and period.
+
+    Tables that never filled a listed counter, on any day, are ignored. A ``warehouse`` remembers
+    those that did, which spares later runs the search.
+    """
+    rows = hours_and_next(counters, days and Hours.of_days(days))
+
+    def history(tables: list[str]) -> DataFrame:
+        return counters.where(F.col("source_table").isin(tables))
+
+    tables = _ever_filled(rows, days and history, listed, warehouse)
+    return merge_counter_tables(rows, tables, listed)
 
 
 def merge_extracts(
@@ -36,8 +55,38 @@ def merge_extracts(
 ) -> DataFrame:
     """The same rows from the warehouse's CSV extracts, which hold only closed hours."""
     columns = ("period_start_time", *CELL_ID_COLUMNS, *listed)
-    extracts = read_counter_extracts(spark, warehouse, columns, days and Hours.of_days(days))
-    return merge_counter_tables(extracts, listed, already_closed=True)
+    rows = read_counter_extracts(spark, warehouse, columns, days and Hours.of_days(days))
+
+    def history(tables: list[str]) -> DataFrame:
+        return read_counter_extracts(spark, warehouse, listed, tables=tables)
+
+    tables = _ever_filled(rows, days and history, listed, warehouse)
+    return merge_counter_tables(rows, tables, listed, already_closed=True)
+
+
+def _ever_filled(
+    rows: DataFrame,
+    history: Callable[[list[str]], DataFrame] | None,
+    listed: Sequence[str],
+    warehouse: Warehouse | None,
+) -> list[str]:
+    """The tables that have filled a listed counter. Only for doubtful ones is history searched."""
+    spark, counter_list = rows.sparkSession, ",".join(sorted(listed))
+    memory = warehouse and ParquetTarget(warehouse.table("filled_counter_tables"))
+
+    def names(tables: DataFrame) -> set[str]:
+        return set(distinct_periods(tables, "source_table"))
+
+    known = set()
+    if memory and memory.exists(spark):
+        known = names(memory.read(spark, _FILLED_TABLES).where(F.col("listed") == counter_list))
+    filled = known | names(filled_tables(rows, listed))
+    if history and (doubtful := names(rows) - filled):
+        filled |= names(filled_tables(history(sorted(doubtful)), listed))
+    if memory and (new := sorted(filled - known)):
+        entries = F.explode(F.lit(new)).alias("source_table"), F.lit(counter_list).alias("listed")
+        memory.append(spark.range(1).select(*entries))
+    return sorted(filled)
 
 
 def store_merged_counters(
@@ -54,3 +103,12 @@ def store_database_kpis(
     """Store the 3G and 4G cell KPIs of the days' merged rows, named from the object table."""
     cells = cell_lookup(filter_period(objects, "snapshot_date", days))
     return warehouse.store(database_kpis(merged, cells), DATABASE_KPI_TABLE, "file_date", days)
+
+
+def store_capacity_review(
+    merged: DataFrame, objects: DataFrame, warehouse: Warehouse, days: Days | None = None
+) -> DataFrame:
+    """Store which 4G cells were congested on the days, and whether their site can relieve them."""
+    cells = cell_lookup(filter_period(objects, "snapshot_date", days))
+    review = capacity_review(merged, cells)
+    return warehouse.store(review, "cell_capacity_review", "file_date", days)

@@ -47,7 +47,8 @@ def extract_counter_hours(
 
     ``sources`` are shaped like the ``db_counters`` feed. They are read twice, so pass a ``staged``
     copy of what ``read_jdbc_slice`` gives. Open and empty hours, also those of ``expected_tables``
-    that sent nothing, go to the findings for a later retry.
+    that sent nothing, go to the findings for a later retry. An hour that has an extract stays
+    closed and keeps it, even if the source has since lost the hour after.
     """
     spark, path = sources[0].sparkSession, warehouse.extract(COUNTER_EXTRACTS)
     stacks = [with_hours(hours_and_next(rows, hours)) for rows in _stack_by_layout(sources)]
@@ -60,22 +61,31 @@ def extract_counter_hours(
     for rows in stacks:
         extract = rows.join(closed, list(TABLE_HOUR)).drop("period", "hour_start")
         write_delimited(extract, path, ["hour", "source_table"])
-    _report_pending(status, warehouse, hours, expected_tables)
 
-    return (
+    status = checkpointed(
         status.join(_stored_rows(spark, path, hours), ["source_table", "hour"], "left")
         .fillna({"extracted_rows": 0})
+        .withColumn("closed", F.col("closed") | (F.col("extracted_rows") > 0))
         .drop("hour")
     )
+    _report_pending(status, warehouse, hours, expected_tables)
+    return status
 
 
 def read_counter_extracts(
-    spark: SparkSession, warehouse: Warehouse, columns: Sequence[str], hours: Hours | None = None
+    spark: SparkSession,
+    warehouse: Warehouse,
+    columns: Sequence[str],
+    hours: Hours | None = None,
+    tables: Sequence[str] | None = None,
 ) -> DataFrame:
     """Some columns of the stored extracts as one table of text, each file by its own header."""
     path = warehouse.extract(COUNTER_EXTRACTS)
     files = read_partitioned_files(spark, path, _PARTITIONS, _folders(hours))
-    return read_extracts(files.fillna(_UNNAMED_TABLE), columns).select("source_table", *columns)
+    files = files.fillna(_UNNAMED_TABLE)
+    if tables is not None:
+        files = files.where(F.col("source_table").isin(tables))
+    return read_extracts(files, columns).select("source_table", *columns)
 
 
 def _folders(hours: Hours | None) -> Folders:

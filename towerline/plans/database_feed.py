@@ -11,17 +11,19 @@ from towerline.functions.naming import ancestor_paths
 from towerline.functions.numbers import or_zero
 from towerline.functions.times import TO_SECOND, date_of, floor_time, hours, parse_timestamp
 from towerline.operators.cleaning import coerce_numeric, drop_incomplete
-from towerline.operators.combine import collapse_max, restrict_to_keys, union_all
+from towerline.operators.combine import collapse_max, restrict_to_keys, top_per_group, union_all
 from towerline.operators.costly import compute_once
 from towerline.operators.rollup import subtotals
 from towerline.plans.counters import CELL_HOUR
 from towerline.schemas import LISTED_COUNTERS
-from towerline.scratch import as_lookup
+from towerline.scratch import as_lookup, checkpointed
 
 # A counter table holds its cell's id in one of these columns: 5G, 4G or 3G.
 CELL_ID_COLUMNS = ("nrcel_gid", "lncel_id", "wcel_id")
 
 TABLE_HOUR = ("source_table", "hour_start")
+# The percentage of its radio resources in use at which a 4G cell counts as congested.
+CONGESTED_LOAD = 80
 
 
 def hours_and_next(counters: DataFrame, wanted: Hours | None) -> DataFrame:
@@ -95,22 +97,26 @@ def select_known_counters(
     )
 
 
+def filled_tables(counters: DataFrame, listed: Sequence[str] = LISTED_COUNTERS) -> DataFrame:
+    """The ``source_table`` of each row in which a listed counter has a value."""
+    present = [name for name in listed if name in counters.columns]
+    filled = coerce_numeric(counters, present).where(F.coalesce(*present, F.lit(None)).isNotNull())
+    return filled.select("source_table")
+
+
 def merge_counter_tables(
-    counters: DataFrame, listed: Sequence[str] = LISTED_COUNTERS, already_closed: bool = False
+    counters: DataFrame,
+    tables: Sequence[str],
+    listed: Sequence[str] = LISTED_COUNTERS,
+    already_closed: bool = False,
 ) -> DataFrame:
-    """One wide row per cell and period of the closed hours, with each counter's maximum.
+    """One wide row per cell and period of the closed hours of ``tables``, with each maximum.
 
-    Tables that never fill a listed counter are ignored. Stored extracts are ``already_closed``.
+    Stored extracts are ``already_closed``.
     """
-    known = select_known_counters(counters, listed)
-    table_hours = known.groupBy(*TABLE_HOUR).agg(
-        F.bool_or(F.coalesce(*listed).isNotNull()).alias("filled")
-    )
-    usable = (
-        closed_periods(table_hours)
-        .withColumn("filled", F.bool_or("filled").over(Window.partitionBy("source_table")))
-        .where(F.col("filled") & (F.col("closed") | already_closed))
-    )
+    known = select_known_counters(counters.where(F.col("source_table").isin(tables)), listed)
+    usable = closed_periods(known.select(*TABLE_HOUR).distinct())
+    usable = usable.where(F.col("closed") | already_closed)
     rows = restrict_to_keys(known, as_lookup(usable), TABLE_HOUR).drop(*TABLE_HOUR)
     return collapse_max(rows, ["co_gid", "period_start_time"])
 
@@ -136,6 +142,47 @@ def database_kpis(merged: DataFrame, cells: DataFrame) -> DataFrame:
     return _measured_cells(merged, cells).select(*CELL_HOUR, *MEASURES)
 
 
+def capacity_review(
+    merged: DataFrame, cells: DataFrame, congested_load: float = CONGESTED_LOAD
+) -> DataFrame:
+    """Each 4G cell's daily peak of radio load, and what to do about it.
+
+    A congested cell can ``rebalance`` if sharing its load with the site's idlest other cell of
+    that period would leave neither congested. Otherwise it has to ``expand``.
+    """
+    measured = _measured_cells(merged, cells.where(F.col("tech") == "4G")).withColumnsRenamed(
+        {"dl_prb_util_tti_mean": "load", "period_start_time": "busy_period"}
+    )
+    cell, moment = ["file_date", "enodeid", "site", "cell"], ["file_date", "site", "busy_period"]
+    loaded = drop_incomplete(measured, ["load"])
+    loads = checkpointed(loaded.select(*cell, "busy_period", "load", "user_thrput"))
+    busiest = F.struct((-F.col("load")).alias("depth"), "busy_period", "user_thrput")
+    days = loads.groupBy(*cell).agg(
+        F.count("*").alias("periods"),
+        F.count_if(F.col("load") >= congested_load).alias("congested_periods"),
+        F.max("load").alias("peak_load"),
+        *(F.min(busiest)[name].alias(name) for name in ("busy_period", "user_thrput")),
+    )
+    # One of a site's two idlest cells is always another one, so cells are never paired.
+    idlest = (
+        top_per_group(loads, moment, ["load", "enodeid"], 2, "place")
+        .groupBy(*moment)
+        .agg(F.sort_array(F.collect_list(F.struct("load", "enodeid"))).alias("idlest"))
+    )
+    relief = F.get(F.filter("idlest", lambda other: other["enodeid"] != F.col("enodeid")), 0)
+    action = (
+        F.when(F.col("peak_load") < congested_load, "none")
+        .when((F.col("peak_load") + relief["load"]) / 2 < congested_load, "rebalance")
+        .otherwise("expand")
+    )
+    return days.join(idlest, moment).select(
+        *days.columns,
+        relief["enodeid"].alias("relief_enodeid"),
+        relief["load"].alias("relief_load"),
+        action.alias("action"),
+    )
+
+
 def unmatched_cells(merged: DataFrame, cells: DataFrame, objects: DataFrame) -> DataFrame:
     """On days with counters: ids that report without an inventory entry, and silent cells."""
     day = F.col("snapshot_date").alias("file_date")

@@ -60,6 +60,12 @@ def cell_kpi_db_from_extracts(spark: SparkSession, folder: str) -> DataFrame:
     return database_jobs.store_database_kpis(merged, extracted, warehouse)
 
 
+def cell_capacity_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Each 4G cell's daily radio load, and whether to rebalance its site or expand it."""
+    merged, objects = _merged(spark, folder), read_table(spark, folder, "network_objects")
+    return database_jobs.store_capacity_review(merged, objects, Warehouse.scratch(spark))
+
+
 def db_unmatched_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Cells whose counters are lost for want of an inventory entry, and cells that send none."""
     merged = _merged(spark, folder)

@@ -120,6 +120,27 @@ WHERE tech IN ('3G', '4G')
 CELL_KPI_DB = f"SELECT * EXCLUDE (co_dn) FROM ({_MEASURED})"
 CELL_KPI_DB_FROM_EXTRACTS = CELL_KPI_DB
 
+CELL_CAPACITY_REVIEW = f"""
+WITH loads AS (
+    SELECT k.*, dl_prb_util_tti_mean AS used
+    FROM ({CELL_KPI_DB}) k JOIN ({DB_COUNTER_MERGE}) m
+        ON co_gid = enodeid AND m.period_start_time = k.period_start_time
+    WHERE tech = '4G' AND used IS NOT NULL
+), peaks AS (
+    SELECT file_date, enodeid, site, cell, count(*) AS periods,
+        count(*) FILTER (used >= 80) AS congested_periods, max(used) AS peak_load,
+        first(period_start_time ORDER BY used DESC, period_start_time) AS busy_period,
+        first(user_thrput ORDER BY used DESC, period_start_time) AS user_thrput
+    FROM loads GROUP BY ALL
+)
+SELECT p.*, o.enodeid AS relief_enodeid, o.used AS relief_load,
+    CASE WHEN peak_load < 80 THEN 'none' WHEN (peak_load + o.used) / 2 < 80 THEN 'rebalance'
+        ELSE 'expand' END AS action
+FROM peaks p LEFT JOIN loads o
+    ON o.site = p.site AND o.period_start_time = busy_period AND o.enodeid <> p.enodeid
+QUALIFY row_number() OVER (PARTITION BY p.file_date, p.enodeid ORDER BY o.used, o.enodeid) = 1
+"""
+
 DB_UNMATCHED_CELLS = f"""
 WITH reported AS (
     SELECT CAST(period_start_time AS DATE) AS file_date, co_gid, count(*) AS periods

@@ -1,9 +1,10 @@
 """Tables of the network management databases, of which several instances run side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
@@ -26,14 +27,18 @@ class Database:
 
     def read(self, spark: SparkSession, table: str, **split: object) -> DataFrame:
         """A table with lower-case column names, whole-number ids and double counters."""
-        rows = spark.read.load(
-            format="jdbc",
-            url=self.url,
-            dbtable=table,
-            **{"fetchsize": FETCH_ROWS, "preferTimestampNTZ": True, **self.options, **split},
-        )
+        rows = self._reader(spark).load(format="jdbc", url=self.url, dbtable=table, **split)
         return rows.select(*map(_plain_column, rows.schema.fields))
 
+    def read_parts(self, spark: SparkSession, table: str, predicates: Sequence[str]) -> DataFrame:
+        """The same by one query per predicate, over no more connections than are allowed."""
+        rows = self._reader(spark).jdbc(self.url, table, predicates=list(predicates))
+        return rows.select(*map(_plain_column, rows.schema.fields)).coalesce(self.connections)
+
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        defaults = {"fetchsize": FETCH_ROWS, "preferTimestampNTZ": True}
+        return spark.read.options(**{**defaults, **self.options})
+
 
 def _plain_column(source: StructField) -> Column:
     name, column = source.name.lower(), F.col(quoted(source.name))
@@ -67,16 +72,26 @@ def read_jdbc_snapshot(
     return union_tagged({number: read(each) for number, each in instances.items()}, "db_instance")
 
 
+def hour_predicates(hours: Hours) -> list[str]:
+    """One condition per hour, with times in JDBC's own escape syntax, which suits any database."""
+    return [
+        f"period_start_time >= {{ts '{start}'}} AND period_start_time < {{ts '{end}'}}"
+        for start, end in pairwise(hours.and_next())
+    ]
+
+
 def read_jdbc_slice(
     spark: SparkSession, instances: Mapping[int, Database], table: str, hours: Hours
 ) -> DataFrame:
     """Some hours of a counter table from every instance, shaped like the ``db_counters`` feed.
 
-    The databases apply the time filter themselves.
+    Each hour is a query of its own, so a backfill is read in parallel.
     """
     period = F.col("period_start_time")
     start, end = time_literal(hours.first), time_literal(hours.end)
-    rows = read_jdbc_snapshot(spark, instances, table).where((period >= start) & (period < end))
+    parts = hour_predicates(hours)
+    tables = {number: each.read_parts(spark, table, parts) for number, each in instances.items()}
+    rows = union_tagged(tables, "db_instance").where((period >= start) & (period < end))
     return rows.withColumns(
         {"source_table": F.lit(table), "period_start_time": format_timestamp(period, TO_SECOND)}
     )
