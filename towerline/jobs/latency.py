@@ -1,16 +1,22 @@
-"""The latency feed: zipped probe exports into an analytical table."""
+"""The latency feed: zipped probe exports into an analytical table, and alarms on missing ones."""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerline.days import Days
-from towerline.operators.periods import distinct_periods
-from towerline.plans.latency import typed_samples
-from towerline.scratch import checkpoint_and_measure, concurrently, staged
-from towerline.sinks.partitioned import write_parquet
+from towerline.errors import MissingInputError
+from towerline.operators.combine import restrict_to_keys
+from towerline.operators.periods import distinct_periods, naming_days
+from towerline.plans.latency import export_alarms, typed_samples
+from towerline.scratch import as_lookup, concurrently, staged, staging_scope
+from towerline.sinks.partitioned import write_for_range, write_parquet
 from towerline.sinks.targets import Target
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.latency_archives import (
+    exported_on,
     exports_per_day,
     latency_records,
     read_zipped_csv,
@@ -19,43 +25,61 @@ from towerline.sources.latency_archives import (
 from towerline.sources.packed_csv import skipped_files
 
 
+@staging_scope()
 def load_latency_archives(
-    deliveries: DataFrame, target: Target, warehouse: Warehouse, days: Days | None = None
+    deliveries: DataFrame,
+    target: Target,
+    warehouse: Warehouse,
+    days: Days | None = None,
+    expected_tasks: Sequence[str] = (),
 ) -> DataFrame:
     """Append the samples exported on ``days`` to ``target``, and return what it then holds.
 
-    Samples that the target already has from the same archive are not added again. Unreadable
-    archives, and tasks without exactly one archive for a day, go to the findings.
+    Samples that the target already has from the same archive are not added again. Nothing is ever
+    deleted from a target, so the samples that a corrected archive no longer holds go to the
+    findings as superseded. So do unreadable archives, and tasks without exactly one for a day.
     """
     spark = deliveries.sparkSession
     archives = with_archive_fields(deliveries)
-    if days is None:
-        export_days = distinct_periods(archives, "export_day")
-    else:
-        export_days = [f"{day:%Y%m%d}" for day in days]
-    chunks = staged(read_zipped_csv(archives.where(F.col("export_day").isin(export_days))))
+    chunks = staged(read_zipped_csv(exported_on(archives, days)))
     samples = typed_samples(latency_records(chunks), "file_name")
+    exports = exports_per_day(archives, days, expected_tasks)
+    findings = {
+        "unreadable_archives": skipped_files(chunks),
+        "irregular_exports": exports.where(F.col("archives") != 1),
+    }
     if target.exists(spark):
-        samples = _not_yet_loaded(samples, target)
-    irregular = exports_per_day(archives, export_days).where(F.col("archives") != 1)
-
-    def report(findings: DataFrame, name: str) -> None:
-        write_parquet(findings, warehouse.findings(name), "export_day", export_days)
+        samples = staged(samples)
+        readable = as_lookup(chunks.where(F.col("problem").isNull()).select("file_name").distinct())
+        likely = naming_days(target.read(spark, samples.schema), "file_name", "_", days)
+        loaded = staged(restrict_to_keys(likely, readable, ["file_name"]))
+        findings["superseded_samples"] = with_archive_fields(loaded.exceptAll(samples))
+        samples = samples.exceptAll(loaded)
 
-    concurrently(
-        spark,
-        lambda: target.append(samples),
-        lambda: report(skipped_files(chunks), "unreadable_archives"),
-        lambda: report(irregular, "irregular_exports"),
+    # A day's findings can only vanish by way of an archive of that day.
+    owned = distinct_periods(chunks, "export_day")
+    reports = (
+        partial(write_parquet, rows, warehouse.findings(name), "export_day", owned)
+        for name, rows in findings.items()
     )
+    concurrently(spark, partial(target.append, samples), *reports)
     return target.read(spark, samples.schema)
 
 
-def _not_yet_loaded(samples: DataFrame, target: Target) -> DataFrame:
-    """The samples less those that the target holds, which is searched only around their times."""
-    samples, span = checkpoint_and_measure(
-        samples, first=F.min("measured_at").cast("string"), last=F.max("measured_at").cast("string")
-    )
-    first, last = (F.lit(span[end]).cast("timestamp_ntz") for end in ("first", "last"))
-    loaded = target.read(samples.sparkSession, samples.schema)
-    return samples.exceptAll(loaded.where(F.col("measured_at").between(first, last)))
+def watch_exports(
+    deliveries: DataFrame,
+    tasks: DataFrame,
+    warehouse: Warehouse,
+    days: Days | None = None,
+    fail_on_alarm: bool = False,
+) -> DataFrame:
+    """Store the stretches of ``days`` on which a ``task`` had no single readable export.
+
+    Without ``days``, all from the first landed file to the last are watched. Each range of days
+    has its own findings, which a rerun of that range replaces.
+    """
+    path = warehouse.findings("export_alarms")
+    stored = write_for_range(export_alarms(deliveries, tasks, days), path, days)
+    if fail_on_alarm and not stored.isEmpty():
+        raise MissingInputError(f"latency exports are missing, doubled or unreadable; see {path}")
+    return stored

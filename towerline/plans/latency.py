@@ -1,17 +1,26 @@
 """Backhaul quality from round-trip probes: delay in milliseconds and packet loss."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from towerline.days import Days
 from towerline.functions.naming import leading_site
 from towerline.functions.numbers import comparable, safe_ratio
 from towerline.functions.times import combine_date_time, date_of, floor_time
 from towerline.operators.cleaning import coerce_numeric, drop_incomplete, narrow_integers
+from towerline.operators.combine import restrict_to_keys, union_all
 from towerline.operators.costly import compute_once, spread
 from towerline.operators.groups import GroupedRows, Quantiles
+from towerline.operators.sequences import merge_intervals
 from towerline.plans.cell_traffic import site_hours
 from towerline.scratch import checkpointed
-from towerline.sources.latency_archives import LATENCY_HEADINGS
+from towerline.sources.latency_archives import (
+    LATENCY_HEADINGS,
+    export_date,
+    exported_on,
+    read_zipped_csv,
+    with_archive_fields,
+)
 
 READINGS = ("max_rtt", "min_rtt", "mean_rtt", "rx_packets", "tx_packets")
 SAMPLE_COLUMNS = ("measured_at", "enodeb", "twamp_id", *READINGS)
@@ -106,3 +115,41 @@ def load_correlation(records: DataFrame, history: DataFrame) -> DataFrame:
             F.when(defined, pearson).alias("correlation"),
         )
     )
+
+
+def export_alarms(deliveries: DataFrame, tasks: DataFrame, days: Days | None = None) -> DataFrame:
+    """Each ``task``'s runs of days whose export is ``missing``, ``several`` or ``unreadable``.
+
+    Missing days are the gaps between the others, so a task that never delivered has one long run.
+    """
+    if days is None:
+        landed = F.unix_date(date_of("landed_at"))
+        first, last = map(F.lit, deliveries.agg(F.min(landed), F.max(landed)).first())
+    else:
+        first, last = (F.unix_date(F.lit(day)) for day in (days.first, days.last))
+    tasks = tasks.select("task").distinct()
+    problem = F.when(F.count_distinct("file_name") > 1, "several").when(
+        F.count("problem") > 0, "unreadable"
+    )
+    exports = checkpointed(
+        read_zipped_csv(exported_on(with_archive_fields(deliveries), days))
+        .groupBy("task", F.unix_date(export_date()).alias("first"))
+        .agg(problem.alias("problem"))
+        .where(F.col("first").between(first, last))
+        .transform(restrict_to_keys, tasks, ["task"])
+    )
+    fences = tasks.withColumn("first", F.explode(F.array(first - 1, last + 1).cast("array<int>")))
+    following = F.lead("first").over(Window.partitionBy("task").orderBy("first"))
+    missing = union_all([exports, fences]).withColumns(
+        {"first": F.col("first") + 1, "last": following - 1, "problem": F.lit("missing")}
+    )
+    faulty = drop_incomplete(exports, ["problem"]).withColumn("last", F.col("first"))
+    lasting = merge_intervals(faulty, ["task", "problem"], "first", "last", gap=1)
+    runs = union_all([missing, lasting])
+    return runs.where(F.col("first") <= F.col("last")).select(
+        "task",
+        F.date_from_unix_date("first").alias("first_day"),
+        F.date_from_unix_date("last").alias("last_day"),
+        (F.col("last") - F.col("first") + 1).alias("days"),
+        "problem",
+    )

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from towerline.jobs.latency import load_latency_archives
-from towerline.operators.periods import distinct_periods
+from towerline.jobs.latency import load_latency_archives, watch_exports
 from towerline.plans import latency
 from towerline.sinks.targets import BATCH_ROWS, ParquetTarget
 from towerline.sinks.warehouse import Warehouse
@@ -22,7 +21,14 @@ def latency_archive_load(spark: SparkSession, folder: str) -> DataFrame:
 def latency_exports_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Each export task's number of archives per day, which shows missing and doubled exports."""
     archives = with_archive_fields(read_table(spark, folder, "landed_files"))
-    return exports_per_day(archives, distinct_periods(archives, "export_day"))
+    return exports_per_day(archives)
+
+
+def latency_export_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of days on which a known task's export was absent, doubled or unreadable."""
+    landed, unpacked = (read_table(spark, folder, n) for n in ("landed_files", "latency_rows"))
+    names = landed.select("file_name").union(unpacked.select("file_name")).distinct()
+    return watch_exports(landed, with_archive_fields(names), Warehouse.scratch(spark))
 
 
 def latency_samples(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The latency queries as DuckDB SQL. The one that opens ZIP archives has none."""
+"""The latency queries as DuckDB SQL. Those that open ZIP archives have none."""
 
 from towerline.queries.access_sql import HOURLY_ROWS
 from towerline.queries.sql_phrases import bucket, number, ratio, valid_time
@@ -6,15 +6,20 @@ from towerline.queries.sql_phrases import bucket, number, ratio, valid_time
 _READINGS = ("max_rtt", "min_rtt", "mean_rtt", "rx_packets", "tx_packets")
 _MOMENT = "replace(date_text, ' DST', '') || 'T' || replace(time_text, ' DST', '')"
 
-LATENCY_EXPORTS_DAILY = r"""
+LATENCY_EXPORTS_DAILY = rf"""
 WITH named AS (
     SELECT DISTINCT file_name, split_part(file_name, '_', 3) AS task,
         left(split_part(file_name, '_', 4), 8) AS export_day
-    FROM landed_files WHERE regexp_full_match(file_name, 'twamp_v01_\d+_\d{14}(DST)?\.zip')
+    FROM landed_files WHERE regexp_full_match(file_name, 'twamp_v01_\d+_\d{{14}}(DST)?\.zip')
+), calendar AS (
+    SELECT export_day FROM named
+    UNION
+    SELECT strftime(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)), '%Y%m%d')
+    FROM (SELECT {valid_time("export_day", "%Y%m%d")} AS day FROM named)
 )
 SELECT task, export_day, count(file_name) AS archives
 FROM (
-    SELECT task, unnest((SELECT list(DISTINCT export_day) FROM named)) AS export_day
+    SELECT task, unnest((SELECT list(export_day) FROM calendar)) AS export_day
     FROM (SELECT DISTINCT task FROM named)
 ) LEFT JOIN named USING (task, export_day)
 GROUP BY task, export_day

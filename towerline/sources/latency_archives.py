@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from towerline.days import Days
 from towerline.functions.numbers import or_zero
-from towerline.operators.combine import top_per_group
+from towerline.functions.times import STAMP_TO_DAY, date_of, parse_timestamp
+from towerline.operators.periods import filter_period, naming_days
 from towerline.sources import packed_csv
-from towerline.sources.deliveries import scan_with_path_fields
+from towerline.sources.deliveries import one_delivery_per_name, scan_with_path_fields
 
 ARCHIVE_NAME = r"^twamp_v01_\d+_\d{14}(?:DST)?\.zip\z"
 PREAMBLE_LINES = 5
@@ -32,10 +34,38 @@ def with_archive_fields(deliveries: DataFrame) -> DataFrame:
     return named.withColumn("export_day", F.substring("export_day", 1, 8))
 
 
+def export_date() -> Column:
+    """The ``export_day`` as a date; null if its digits name none."""
+    return date_of(parse_timestamp("export_day", STAMP_TO_DAY))
+
+
+def exported_on(archives: DataFrame, days: Days | None) -> DataFrame:
+    """The archives of some days, picked by name so that no others are opened."""
+    dated = naming_days(archives, "file_name", "_", days).withColumn("_day", export_date())
+    return filter_period(dated, "_day", days).drop("_day")
+
+
+def export_days(archives: DataFrame, days: Days | None) -> DataFrame:
+    """The ``export_day`` of each of ``days``, or of all from the first archive's to the last's."""
+    if days is None:
+        span = archives.agg(F.min(export_date()).alias("first"), F.max(export_date()).alias("last"))
+    else:
+        ends = {"first": F.lit(days.first), "last": F.lit(days.last)}
+        span = archives.sparkSession.range(1).withColumns(ends)
+    numbers = span.select(F.explode(F.sequence(F.unix_date("first"), F.unix_date("last"))))
+    stamp = F.replace(F.date_from_unix_date("col").cast("string"), F.lit("-"))
+    calendar = numbers.select(stamp.alias("export_day"))
+    return calendar.union(exported_on(archives, days).select("export_day")).distinct()
+
+
+def listed_tasks(spark: SparkSession, tasks: Sequence[str]) -> DataFrame:
+    return spark.range(1).select(F.explode(F.lit(list(tasks)).cast("array<string>")).alias("task"))
+
+
 def read_zipped_csv(archives: DataFrame) -> DataFrame:
     """Open each archive's latest delivery into chunks, marking those that can't be read."""
-    latest = top_per_group(archives, ["file_name"], [F.desc("landed_at")], 1, "_place")
-    chunks = packed_csv.read_packed_csv(latest.drop("_place"), "zip", skip_lines=PREAMBLE_LINES)
+    latest = one_delivery_per_name(archives, F.max)
+    chunks = packed_csv.read_packed_csv(latest, "zip", skip_lines=PREAMBLE_LINES)
     return packed_csv.require_headings(chunks, LATENCY_HEADINGS)
 
 
@@ -44,16 +74,20 @@ def latency_records(chunks: DataFrame) -> DataFrame:
     return packed_csv.select_headings(chunks, LATENCY_HEADINGS)
 
 
-def exports_per_day(archives: DataFrame, export_days: Sequence[str]) -> DataFrame:
-    """How many ``archives`` each task that ever exported has for each day. One is expected."""
-    per_task = (
-        archives.groupBy("task", "export_day")
-        .agg(F.count_distinct("file_name").alias("archives"))
-        .groupBy("task")
-        .agg(F.map_from_entries(F.collect_list(F.struct("export_day", "archives"))).alias("by_day"))
-    )
+def exports_per_day(
+    archives: DataFrame, days: Days | None = None, expected_tasks: Sequence[str] = ()
+) -> DataFrame:
+    """How many ``archives`` each task has for each of the ``export_days``. One is expected.
+
+    The tasks are the expected ones and all that ever exported, so an outage shows as zeros.
+    """
+    tasks = archives.select("task").union(listed_tasks(archives.sparkSession, expected_tasks))
+    every_day = export_days(archives, days).agg(F.collect_list("export_day")).scalar()
+    counts = archives.groupBy("task", "export_day").agg(F.count_distinct("file_name").alias("n"))
     return (
-        per_task.withColumn("export_day", F.explode(F.lit(list(export_days)).cast("array<string>")))
-        .withColumn("archives", or_zero(F.col("by_day")[F.col("export_day")]))
-        .drop("by_day")
+        tasks.distinct()
+        .withColumn("export_day", every_day)
+        .withColumn("export_day", F.explode("export_day"))
+        .join(counts, ["task", "export_day"], "left")
+        .select("task", "export_day", or_zero("n").alias("archives"))
     )
