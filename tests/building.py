@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from towerline.schemas import TABLES
 from towerline.sources.latency_archives import LATENCY_HEADINGS
+from towerline.sources.session_decoding import decode_sessions
+from towerline.sources.tables import read_table
 
 LATENCY_HEADER = ",".join(LATENCY_HEADINGS)
 
@@ -64,3 +66,12 @@ def wire_format(record: dict | None) -> bytes:
             for part in [value.encode()] if isinstance(value, str) else map(wire_format, value):
                 encoded += _varint(number << 3 | 2) + _varint(len(part)) + part
     return encoded
+
+
+def decoded_messages(spark: SparkSession, folder: str) -> pa.Table:
+    """A folder's encoded session messages as records."""
+    return decode_sessions(read_table(spark, folder, "session_messages")).drop("payload").toArrow()
+
+
+def plan_of(df: DataFrame) -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")

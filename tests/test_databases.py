@@ -6,11 +6,10 @@ from datetime import date
 
 import pytest
 
-from tests.building import at, frame
+from tests.building import at, decoded_messages, frame
 from tests.comparing import assert_matches_sql, assert_same_rows
 from towerline.cli import hour_range, main
 from towerline.plans.sessions import FLAT_SCHEMA
-from towerline.queries.sessions import session_decode
 from towerline.queries.sessions_sql import FIRST_CELL_ROWS
 from towerline.sinks.targets import JdbcTarget, write_ignore_conflicts
 from towerline.sinks.warehouse import Warehouse
@@ -102,7 +101,7 @@ def test_reading_the_session_stream_again_leaves_a_database_unchanged(
     columns = re.sub(r"(\w+) (\w+)", r'"\1" \2', f"{FLAT_SCHEMA}, session_date date")
     table = f'CREATE TABLE SESSIONS ({columns}, PRIMARY KEY ("id"))'
     target = JdbcTarget(database_with(table.replace("string", "VARCHAR(999)")), "SESSIONS")
-    decoded = session_decode(spark, small).toArrow()
+    decoded = decoded_messages(spark, small)
     for fresh_start in ("first", "second"):
         warehouse = Warehouse(str(tmp_path / fresh_start))
         stored = run_session_feed(spark, [FolderEndpoint(small)], target, warehouse)

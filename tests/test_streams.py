@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the batches, the order of arrival and the stops."""
 
 import random
+import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from functools import partial
@@ -14,21 +15,22 @@ from google.protobuf import descriptor_pb2
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tests.building import arrow_table, at, frame, wire_format
+from tests.building import arrow_table, at, decoded_messages, frame, wire_format
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.together import run_together
 from towerline.plans.catalog import current_catalog
 from towerline.queries import counters_sql, latency_sql, links_sql, sessions_sql
-from towerline.queries.sessions import session_decode, session_feed_append, session_feed_upsert
+from towerline.queries.sessions import session_feed_append, session_feed_upsert
 from towerline.schemas import TABLES
-from towerline.sinks.targets import ParquetTarget
+from towerline.sinks.targets import Limits, ParquetTarget
 from towerline.sinks.warehouse import Warehouse
+from towerline.sources.latency_archives import LATENCY_HEADINGS
 from towerline.sources.session_decoding import RecordSchema, decode_sessions
 from towerline.sources.session_messages import FolderEndpoint, KafkaEndpoint
 from towerline.sources.tables import read_table, stream_table, table_path
 from towerline.streaming import counters, latency, links, sessions
-from towerline.streaming.running import StreamTable
-from towerline.streaming.session_feed import run_session_feed
+from towerline.streaming.running import StreamTable, in_turns
+from towerline.streaming.session_feed import account_for_messages, run_session_feed
 
 ENVELOPE = ("broker_id", "msg_offset", "received_at")
 
@@ -142,14 +144,14 @@ def test_link_states_are_remembered_across_daily_files(awkward, run_in_parts):
     assert_matches_sql(events, links_sql.STREAM_LINK_STATUS_CHANGES, awkward)
 
 
-def test_a_batch_that_wrecks_its_days_is_repaired(spark, small, inbox, deliver, warehouse):
+def test_a_batch_that_wrecks_its_hours_is_repaired(spark, small, inbox, deliver, warehouse):
     def run() -> DataFrame:
         return links.maintain_link_peaks(stream_table(spark, inbox, "link_traffic"), warehouse)
 
     replace = StreamTable.replace
 
-    def lose_rows_and_fail(table, rows, days):
-        replace(table, rows.limit(5), days)
+    def lose_rows_and_fail(table, rows, hours):
+        replace(table, rows.limit(5), hours)
         raise OSError("made-up failure")
 
     first, second = halves(sample(small, "link_traffic"))
@@ -163,7 +165,7 @@ def test_a_batch_that_wrecks_its_days_is_repaired(spark, small, inbox, deliver,
 
 
 def segment(offset: int, start: str, end: str, received: str = "2025-04-09") -> dict:
-    start_ms, end_ms = (int(at(f"{time}+00:00").timestamp()) * 1000 for time in (start, end))
+    start_ms, end_ms = (int(at(f"{text}+00:00").timestamp()) * 1000 for text in (start, end))
     return dict(zip(ENVELOPE, ("b", offset, at(received)), strict=True)) | {
         "segment_start_time": start_ms,
         "segment_end_time": end_ms,
@@ -193,15 +195,141 @@ def test_each_session_row_is_emitted_once(awkward, run_in_parts):
     assert sorted(row[0] for row in emitted) == sorted({row[0] for row in flat})
 
 
-def test_ids_can_be_forgotten(spark, inbox, deliver, warehouse):
-    arrivals = [("10:00", "04-05"), ("10:00", "04-05"), ("11:00", "04-20"), ("10:00", "04-21")]
-    counts = []
-    for offset, (start, received) in enumerate(arrivals):
-        message = segment(offset, f"2025-04-05 {start}", "2025-04-05 12:00", f"2025-{received}")
-        deliver("session_records", arrow_table("session_records", [message]))
-        records = stream_table(spark, inbox, "session_records")
-        counts.append(sessions.store_unique_rows(records, warehouse, "1 day").count())
-    assert counts == [1, 1, 2, 3]
+def count_unique_rows(spark, inbox, warehouse, remember: str, *arrivals: tuple[str, str]) -> int:
+    for start, received in arrivals:
+        message = segment(0, f"2025-04-05 {start}", "2025-04-05 12:00", f"2025-{received}")
+        add_file(inbox, "session_records", arrow_table("session_records", [message]))
+    records = stream_table(spark, inbox, "session_records", files_per_batch=1)
+    return sessions.store_unique_rows(records, warehouse, remember).count()
+
+
+def test_a_limited_memory_never_loses_a_late_new_id(spark, inbox, warehouse):
+    arrivals = [("10:00", "04-20"), ("10:00", "04-21"), ("10:30", "04-22"), ("11:00", "04-05")]
+    assert count_unique_rows(spark, inbox, warehouse, "1 day", *arrivals) == 3
+
+
+def test_ids_can_be_forgotten(spark, inbox, warehouse):
+    count = partial(count_unique_rows, spark, inbox, warehouse, "1 second")
+    assert count(("10:00", "04-05")) == 1
+    time.sleep(2)
+    assert [count(("11:00", "04-05")), count(("10:00", "04-05"))] == [2, 3]
+
+
+def one_day_of(feed: str) -> list[dict]:
+    """Three rows of a feed for every hour of a day."""
+
+    def row(n: int, moment: str) -> dict:
+        if feed == "link_traffic":
+            return {"devif": n, "sample_time": f"{moment}:00", "input_bps": 1e6}
+        if feed == "session_records":
+            return segment(n, moment, moment) | {"imsi": str(n)}
+        if feed == "latency_rows":
+            texts = (*moment.split(), str(n), "1", "90", "60", "70", "5", "9")
+            return dict(zip(LATENCY_HEADINGS.values(), texts, strict=True))
+        return {
+            "file_name": "HOST1_pmresult_1526726664_15_202504050000_202504050015.csv.gz",
+            "result_time": moment,
+            "object_name": f"Cell Name=13_101_4G_A-{n}, eNodeB ID=1",
+            "readings": [{"counter_id": "1526728261", "reading": "5"}],
+        }
+
+    return [row(n, f"2025-04-05 {hour:02}:15") for n in range(3) for hour in range(24)]
+
+
+def rows_by_file(warehouse: Warehouse) -> dict[Path, int]:
+    files = Path(warehouse.root).rglob("part-*.parquet")
+    return {file: pq.read_metadata(file).num_rows for file in files}
+
+
+@pytest.fixture(scope="module")
+def small_changes(request, spark, tmp_path_factory) -> dict[str, Future]:
+    root = tmp_path_factory.mktemp("small_changes")
+    catalog = frame(spark, "devif bigint, instancia_0 string", [(n, "CORE") for n in range(3)])
+    tiers = ("link_traffic", lambda polls, store: links.maintain_tier_peaks(polls, catalog, store))
+
+    def check(name: str) -> None:
+        feed, job, *_ = LIVE_TABLES.get(name, tiers)
+        inbox, warehouse = f"{root}/{name}/inbox", Warehouse(f"{root}/{name}/warehouse")
+        *day, last = one_day_of(feed)
+        files = []
+        for rows in (day, [last]):
+            add_file(inbox, feed, arrow_table(feed, rows))
+            job(stream_table(spark, inbox, feed), warehouse)
+            files.append(rows_by_file(warehouse))
+        written = sum(rows for file, rows in files[1].items() if file not in files[0])
+        assert 0 < written < sum(files[0].values()) / 8
+
+    return run_together(request, check)
+
+
+@pytest.mark.parametrize("name", [*LIVE_TABLES, "tier_peaks"])
+def test_one_more_row_rewrites_little_of_its_day(small_changes, name):
+    small_changes[name].result()
+
+
+def test_broken_clocks_share_two_partitions(spark, inbox, deliver, warehouse):
+    years = [*range(1, 2000), *range(2101, 10_000)]
+    polls = [{"devif": 1, "sample_time": f"{year:04}-06-01 10:00:00"} for year in years]
+    deliver("link_traffic", arrow_table("link_traffic", polls))
+    peaks = links.maintain_link_peaks(stream_table(spark, inbox, "link_traffic"), warehouse)
+    assert peaks.count() == len(years)
+    assert len(list(Path(warehouse.table("live_link_peaks")).glob("epoch_hour=*"))) == 2
+
+
+def test_a_large_batch_is_taken_in_order_and_in_turns(spark):
+    shuffled = spark.range(1043).repartition(5)
+    turns = [sorted(rows_of(turn)) for turn in in_turns(shuffled, ["id"], 100)]
+    assert turns == [[(n,) for n in range(1043)[at : at + 100]] for at in range(0, 1043, 100)]
+
+
+def test_the_limit_on_messages_also_holds_within_one_file(spark, medium, warehouse):
+    sizes = []
+    stored = run_session_feed(
+        spark,
+        [FolderEndpoint(medium)],
+        ParquetTarget(warehouse.table("rows"), ("session_date",)),
+        warehouse,
+        max_messages=400,
+        before_insert=lambda messages, _: sizes.append(messages.count()),
+    )
+    decoded = decoded_messages(spark, medium)
+    assert (max(sizes), sum(sizes)) == (400, len(decoded))
+    assert_matches_sql(stored, sessions_sql.FIRST_CELL_ROWS, session_records=decoded)
+
+
+def test_refused_messages_are_quarantined_and_the_feed_goes_on(
+    spark, inbox, run_in_parts, warehouse
+):
+    def message(offset: int, *labels: str, volume: int = 2**31 - 1) -> dict:
+        return segment(offset, "2025-04-05 10:00", "2025-04-05 10:01") | {
+            "nr_cells": [{"nr_cell_label": label} for label in labels],
+            "nr_erab": [{"nr_uplink_volume_bytes": volume}],
+        }
+
+    first = [message(1, "a", "b", volume=2**31), message(2, "a"), message(3)]
+    second = [message(4, "a", "b", "c"), message(5, "c"), message(6, "d", "x" * 250)]
+    parts = [encoded(arrow_table("session_records", part)) for part in (first, second)]
+    parts.insert(0, arrow_table("session_messages", [("b", 0, at("2025-04-09"), None)]))
+    limits = Limits({"nrerab_nruplinkvolumebytes": "int"}, max_text=255)
+    target = ParquetTarget(warehouse.table("rows"), limits=limits)
+    outcomes = run_in_parts(
+        "session_messages",
+        parts,
+        lambda _, store: account_for_messages(spark, [FolderEndpoint(inbox)], target, store),
+    )
+    verdicts = "undecodable refused stored rejected stored duplicate refused".split()
+    expected = zip(range(7), verdicts, [0, 0, 1, 0, 2, 0, 0], strict=True)
+    assert_same_rows(outcomes.select("msg_offset", "outcome", "inserted_rows"), expected)
+    assert_same_rows(target.read(spark, "nrcells_nrcelllabel string"), zip("abc"))
+    quarantined = spark.read.parquet(warehouse.quarantine("session_feed_upsert"))
+    assert dict(rows_of(quarantined.select("msg_offset", "reason"))) == {
+        0: "undecodable",
+        1: "does_not_fit_nrerab_nruplinkvolumebytes",
+        3: "no_5g_cells",
+        6: "does_not_fit_id",
+    }
+    runs = spark.read.parquet(warehouse.findings("session_feed_runs")).orderBy("finished_at")
+    assert [run.refused for run in runs.collect()] == [0, 1, 1, 1]
 
 
 def test_counter_files_are_taken_once_and_unchanged(spark, awkward, run_in_parts, warehouse):
@@ -247,20 +375,20 @@ def test_session_feed(spark, awkward, inbox, run_in_parts, warehouse, keep_repla
 
 
 def test_feeds_of_the_sample_messages_follow_from_their_decoded_records(spark, medium):
-    decoded = session_decode(spark, medium).toArrow()
+    decoded = decoded_messages(spark, medium)
     assert 0 < decoded["decoded"].to_pylist().count(False) < len(decoded) / 20
     upserted, appended = session_feed_upsert(spark, medium), session_feed_append(spark, medium)
     assert_matches_sql(upserted, sessions_sql.FIRST_CELL_ROWS, session_records=decoded)
     assert_matches_sql(appended, sessions_sql.SESSION_CELL_ROWS, session_records=decoded)
 
 
-def test_batches_can_be_limited_and_bad_payloads_are_quarantined(spark, inbox, deliver, warehouse):
+def test_bad_payloads_are_quarantined_batch_by_batch(spark, inbox, deliver, warehouse):
     # Payloads damaged on purpose: cut off, not UTF-8, absent and empty.
     for offset, payload in enumerate([b"\x1a\x05ab", b"\x1a\x01\xff", None, b""]):
         message = ("b", offset, at("2025-04-07"), payload)
         deliver("session_messages", arrow_table("session_messages", [message]))
     target = ParquetTarget(warehouse.table("rows"))
-    stored = run_session_feed(spark, [FolderEndpoint(inbox)], target, warehouse, max_messages=2)
+    stored = run_session_feed(spark, [FolderEndpoint(inbox, 2)], target, warehouse)
     assert stored.isEmpty()
     assert len(list(Path(warehouse.checkpoint("")).glob("*/commits/[0-9]"))) == 2
     reasons = spark.read.parquet(warehouse.quarantine("session_feed_upsert")).select("reason")

@@ -18,7 +18,6 @@ from towerline.functions.times import (
     wall_clock,
 )
 from towerline.operators.cleaning import drop_incomplete
-from towerline.operators.groups import GroupedRows, Quantiles
 from towerline.operators.rollup import subtotals
 from towerline.operators.sequences import merge_intervals, peak_overlap
 from towerline.plans.sessions import (
@@ -30,7 +29,7 @@ from towerline.plans.sessions import (
     first_cell_rows,
     first_segments,
 )
-from towerline.scratch import checkpoint_and_measure, checkpointed
+from towerline.scratch import checkpoint_and_measure
 
 TILES_PER_DEGREE = 100
 TILE = ("tile_x", "tile_y")
@@ -54,15 +53,15 @@ def first_bearer(field: str) -> Column:
     return F.get(f"nr_erab.{field}", 0)
 
 
-def tile_of_position() -> Column:
+def tile_of_position(per_degree: int = TILES_PER_DEGREE) -> Column:
     """A struct of the map tile that holds a segment; null without a plausible position."""
     x, y = F.col("longitude"), F.col("latitude")
     plausible = x.between(-180, 180) & y.between(-90, 90) & ((x != 0) | (y != 0))
-    tile_x, tile_y = (F.floor(degrees * TILES_PER_DEGREE).try_cast("int") for degrees in (x, y))
+    tile_x, tile_y = (F.floor(degrees * per_degree).try_cast("int") for degrees in (x, y))
     return F.when(plausible, F.struct(tile_x.alias("tile_x"), tile_y.alias("tile_y")))
 
 
-def _heaviest(label: str, weight: str) -> Column:
+def heaviest(label: str, weight: str) -> Column:
     """The non-null label with the highest whole-number weight, the smallest on ties."""
     ranked = F.struct(F.bitwise_not(weight).alias("lightness"), label)
     return F.min(F.when(F.col(label).isNotNull(), ranked))[label]
@@ -114,7 +113,7 @@ def subscriber_days(records: DataFrame) -> DataFrame:
         .agg(
             *(_total_of_totals(name).alias(name) for name in per_segment),
             F.count("label").alias("cells"),
-            _heaviest("label", "duration_ms").alias("main_cell"),
+            heaviest("label", "duration_ms").alias("main_cell"),
         )
     )
 
@@ -129,39 +128,11 @@ def anchor_concurrency(records: DataFrame) -> DataFrame:
         .agg(
             F.sum("starts").alias("segments"),
             F.max("peak").alias("peak_open"),
-            _heaviest("peak_at", "peak").alias("peak_time_ms"),
+            heaviest("peak_at", "peak").alias("peak_time_ms"),
         )
     )
 
 
-def coverage_tiles(records: DataFrame) -> DataFrame:
-    """Median signal and the dominant cell per map tile, from each located segment's first cell."""
-    located = checkpointed(
-        first_segments(records)
-        .withColumn("tile", tile_of_position())
-        .where(F.col("tile").isNotNull())
-        .select(
-            "tile.*",
-            "imsi",
-            first_cell("nr_cell_label").alias("label"),
-            finite(first_cell("median_average_rsrp")).alias("rsrp"),
-        )
-    )
-    signal = GroupedRows.split(located, TILE).summarise(
-        segments=F.count("*"), median=Quantiles("rsrp", (0.5,))
-    )
-    # One pass counts both the tile's subscribers and the segments of each of its cells.
-    counts = subtotals(
-        located, TILE, {False: ["imsi"], True: ["label"]}, "per_cell", [F.count("*").alias("seen")]
-    )
-    use = counts.groupBy(*TILE).agg(
-        F.count("imsi").alias("subscribers"), _heaviest("label", "seen").alias("main_cell")
-    )
-    return signal.join(use, list(TILE)).select(
-        *TILE, "segments", "subscribers", F.col("median")[0].alias("median_rsrp"), "main_cell"
-    )
-
-
 def reconcile_with_counters(
     records: DataFrame, kpis: DataFrame, zone: str = NETWORK_ZONE
 ) -> DataFrame:

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from towerline.jobs import sessions as jobs
 from towerline.models.throughput import predict_throughput
-from towerline.plans import counters, mobility, session_usage
+from towerline.plans import counters, coverage, mobility, session_usage
 from towerline.plans.sessions import FLAT_COLUMNS, cell_rows
-from towerline.sinks.targets import ParquetTarget
+from towerline.sinks.targets import Limits, ParquetTarget
 from towerline.sinks.warehouse import Warehouse
-from towerline.sources.session_decoding import decode_sessions
 from towerline.sources.session_messages import FolderEndpoint
 from towerline.sources.tables import read_table, stream_table
 from towerline.streaming import sessions as streams
-from towerline.streaming.session_feed import run_session_feed
+from towerline.streaming.session_feed import account_for_messages, run_session_feed
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,9 +35,14 @@ def session_feed_append(spark: SparkSession, folder: str) -> DataFrame:
     return _feed(spark, folder, keep_replays=True)
 
 
-def session_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Each encoded message as a record, and whether it could be decoded at all."""
-    return decode_sessions(read_table(spark, folder, "session_messages")).drop("payload")
+def session_feed_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each message on its way into a table of 32-bit counts and short texts."""
+    warehouse = Warehouse.scratch(spark)
+    counts = ("nrcells_durationms", "nrerab_nruplinkvolumebytes", "nrerab_nrdownlinkvolumebytes")
+    limits = Limits(dict.fromkeys(counts, "int"), max_text=255)
+    target = ParquetTarget(warehouse.table("session_rows"), ("session_date",), limits=limits)
+    outcomes = account_for_messages(spark, [FolderEndpoint(folder)], target, warehouse)
+    return outcomes.drop("msg_partition")
 
 
 def session_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +72,17 @@ def cell_peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_grid(spark: SparkSession, folder: str) -> DataFrame:
     """5G signal strength and the dominant cell on a geographic grid."""
-    return session_usage.coverage_tiles(_records(spark, folder))
+    return coverage.coverage_tiles(_records(spark, folder))
+
+
+def coverage_holes(spark: SparkSession, folder: str) -> DataFrame:
+    """Contiguous areas of weak 5G signal, and how many subscribers each one affects."""
+    return coverage.coverage_holes(_records(spark, folder))
+
+
+def cell_overshoot(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each 5G cell reaches, and how often it serves places nearer to another site."""
+    return coverage.cell_overshoot(_records(spark, folder))
 
 
 def session_counter_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

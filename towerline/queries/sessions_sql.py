@@ -117,15 +117,64 @@ FROM (
 ) GROUP BY ALL
 """
 
-COVERAGE_GRID = f"""
-WITH located AS (
-    SELECT CAST(floor(longitude * 100) AS INTEGER) AS tile_x,
-        CAST(floor(latitude * 100) AS INTEGER) AS tile_y, imsi,
+
+def _located(per_degree: int) -> str:
+    return f"""
+    SELECT CAST(floor(longitude * {per_degree}) AS INTEGER) AS tile_x,
+        CAST(floor(latitude * {per_degree}) AS INTEGER) AS tile_y, longitude, latitude, imsi,
         nr_cells[1].nr_cell_label AS label, {finite("nr_cells[1].median_average_rsrp")} AS rsrp
     FROM ({FIRST_SEGMENTS})
     WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90
         AND NOT (longitude = 0 AND latitude = 0)
+    """
+
+
+COVERAGE_HOLES = f"""
+WITH RECURSIVE measured AS (
+    SELECT * FROM ({_located(500)}) WHERE rsrp IS NOT NULL
+), weak AS (
+    SELECT tile_x AS x, tile_y AS y FROM measured GROUP BY ALL HAVING median(rsrp) < -100
+), reached AS (
+    SELECT x, y, [x, y] AS origin FROM weak
+    UNION
+    SELECT w.x, w.y, origin FROM reached r JOIN weak w ON abs(w.x - r.x) < 2 AND abs(w.y - r.y) < 2
+), inside AS (
+    SELECT *, count(*) OVER (PARTITION BY hole, label) AS seen
+    FROM measured JOIN (SELECT x, y, min(origin) AS hole FROM reached GROUP BY ALL)
+        ON x = tile_x AND y = tile_y
+)
+SELECT hole[1] AS tile_x, hole[2] AS tile_y, count(DISTINCT (x, y)) AS tiles, count(*) AS segments,
+    count(DISTINCT imsi) AS subscribers, median(rsrp) AS median_rsrp,
+    first(label ORDER BY seen DESC, label) FILTER (label IS NOT NULL) AS main_cell
+FROM inside GROUP BY hole
+"""
+
+CELL_OVERSHOOT = rf"""
+WITH segments AS MATERIALIZED (
+    SELECT *, regexp_extract(label, '^\d{{2}}_\d{{3}}') AS site, row_number() OVER () AS number
+    FROM ({_located(1)}) WHERE site <> ''
+), sites AS (
+    SELECT site AS name, median(longitude) AS x, median(latitude) AS y FROM segments GROUP BY ALL
+), distances AS (
+    SELECT number, label, site, name, 2 * 6371000 * asin(sqrt(least(1,
+        sin(radians(y - latitude) / 2) ** 2
+        + cos(radians(y)) * cos(radians(latitude)) * sin(radians(x - longitude) / 2) ** 2))) AS m
+    FROM segments, sites
+), judged AS (
+    SELECT label, site, max(m) FILTER (name = site) AS own_m,
+        CASE WHEN own_m - min(m) > 100 THEN first(name ORDER BY m, name) END AS invaded
+    FROM distances GROUP BY number, label, site
 )
+SELECT label AS nr_cell_label, site, x AS site_longitude, y AS site_latitude, count(*) AS segments,
+    quantile_cont(own_m, 0.95) AS reach_m, count(invaded) AS overshooting,
+    first(invaded ORDER BY seen DESC, invaded) FILTER (invaded IS NOT NULL) AS invaded_site
+FROM (SELECT *, count(*) OVER (PARTITION BY label, invaded) AS seen FROM judged)
+JOIN sites ON name = site
+GROUP BY ALL
+"""
+
+COVERAGE_GRID = f"""
+WITH located AS ({_located(100)})
 SELECT tile_x, tile_y, count(*) AS segments, count(DISTINCT imsi) AS subscribers,
     median(rsrp) AS median_rsrp,
     first(label ORDER BY seen DESC, label) FILTER (label IS NOT NULL) AS main_cell

@@ -1,22 +1,50 @@
 """Tables that loads only ever add to, in Parquet or in a database."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerline import filesystem
-from towerline.operators.periods import distinct_periods, on_days
+from towerline.operators.combine import union_all
+from towerline.operators.periods import FEW_DAYS, on_days
+from towerline.scratch import as_lookup
 from towerline.sources.jdbc import Database
 from towerline.sources.tables import Schema, empty_table, partition_folders, read_parquet
 
 BATCH_ROWS = 10_000
+# Rows of more days than this, as broken clocks can send, are joined with the whole target.
+MAX_SEARCHED_DAYS = 1_000
+
+
+@dataclass(frozen=True)
+class Limits:
+    """What a target can hold: narrower whole-number types by column, and a length of text."""
+
+    integers: Mapping[str, str] = field(default_factory=dict)
+    max_text: int | None = None
+
+    def __bool__(self) -> bool:
+        return bool(self.integers) or self.max_text is not None
+
+    def misfit(self, columns: Sequence[tuple[str, str]]) -> Column:
+        """The first of the typed columns whose value doesn't fit; null for a row that fits."""
+        misfits = [F.lit(None).cast("string")]
+        for name, kind in columns:
+            if name in self.integers:
+                narrowed = F.col(name).try_cast(self.integers[name])
+                misfits.append(F.when(narrowed.isNull() & F.col(name).isNotNull(), name))
+            elif kind == "string" and self.max_text is not None:
+                misfits.append(F.when(F.length(name) > self.max_text, name))
+        return F.coalesce(*misfits)
 
 
 class Target(Protocol):
+    limits: Limits
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, in the target's batches, however few there are."""
 
@@ -39,6 +67,7 @@ class ParquetTarget:
     path: str
     partition_by: tuple[str, ...] = ()
     batch_rows: int | None = None
+    limits: Limits = Limits()
 
     def append(self, rows: DataFrame) -> None:
         writer = rows.write.mode("append").partitionBy(*self.partition_by)
@@ -68,6 +97,7 @@ class JdbcTarget:
     database: Database
     table: str
     batch_rows: int = BATCH_ROWS
+    limits: Limits = Limits()
 
     def append(self, rows: DataFrame) -> None:
         write_jdbc_batched(rows, self.database, self.table, self.batch_rows)
@@ -99,13 +129,37 @@ def write_jdbc_batched(
     )
 
 
-def write_ignore_conflicts(rows: DataFrame, target: Target, keys: Sequence[str], day: str) -> None:
-    """Add the rows whose key the target lacks, so that writing them again changes nothing.
+def missing_rows(
+    rows: DataFrame, target: Target, keys: Sequence[str], day: str, near: str | None = None
+) -> DataFrame:
+    """The rows whose key the target lacks.
+
+    A key must decide its ``day``, for only those days of the target are searched. If it also
+    decides the column ``near``, each day is searched only within the rows' range of that.
+    """
+    spark = rows.sparkSession
+    if not target.exists(spark):
+        return rows
+    schema = rows.select(*dict.fromkeys([*keys, day, near or day])).schema
+    extents = rows.groupBy(day).agg(F.min(near or day), F.max(near or day))
+    days = {each: extent for each, *extent in extents.dropna().take(MAX_SEARCHED_DAYS + 1)}
+    if len(days) > MAX_SEARCHED_DAYS:
+        held = target.read(spark, schema)
+    elif near is None or not 0 < len(days) <= FEW_DAYS:
+        held = target.read_days(spark, schema, day, list(days))
+    else:
+        held = union_all(
+            target.read_days(spark, schema, day, [each]).where(F.col(near).between(*extent))
+            for each, extent in days.items()
+        )
+    return rows.join(as_lookup(held.select(*keys)), list(keys), "left_anti").select(*rows.columns)
+
+
+def write_ignore_conflicts(
+    rows: DataFrame, target: Target, keys: Sequence[str], day: str, near: str | None = None
+) -> None:
+    """Add the ``missing_rows``, so that writing them again changes nothing.
 
-    ``rows`` must hold each key once, and a key must decide its ``day``: only those days of the
-    target are searched. One writer per target is assumed.
+    ``rows`` must hold each key once. One writer per target is assumed.
     """
-    if target.exists(rows.sparkSession):
-        held = target.read_days(rows.sparkSession, rows.schema, day, distinct_periods(rows, day))
-        rows = rows.join(held.select(*keys), list(keys), "left_anti").select(*rows.columns)
-    target.append(rows)
+    target.append(missing_rows(rows, target, keys, day, near))

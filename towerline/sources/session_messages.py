@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from towerline.functions.times import wall_clock
 from towerline.operators.combine import union_all
-from towerline.sources.tables import read_table, stream_table
+from towerline.sources.tables import stream_table
 
 MESSAGE_KEY = ("broker_id", "msg_partition", "msg_offset")
 
@@ -60,20 +60,16 @@ class FolderEndpoint:
     """Messages archived in a folder's ``session_messages`` table, already tagged by broker."""
 
     folder: str
+    files_per_batch: int | None = None
 
     def open(self, spark: SparkSession, max_messages: int | None) -> DataFrame:
-        """Batches hold whole files: as many as surely fit ``max_messages``, and at least one."""
-        files_per_batch = None
-        if max_messages is not None:
-            archive = read_table(spark, self.folder, "session_messages")
-            sizes = archive.groupBy("_metadata.file_path").count()
-            files_per_batch = max(1, max_messages // (sizes.agg(F.max("count")).first()[0] or 1))
-        messages = stream_table(spark, self.folder, "session_messages", files_per_batch)
+        """Batches hold whole files, so it is for the reader to split those that are too large."""
+        messages = stream_table(spark, self.folder, "session_messages", self.files_per_batch)
         return messages.withColumn("msg_partition", F.lit(0))
 
 
 def read_session_stream(
     spark: SparkSession, endpoints: Sequence[Endpoint], max_messages: int | None = None
 ) -> DataFrame:
-    """The messages of all endpoints, at most ``max_messages`` per endpoint and batch."""
+    """The messages of all endpoints, each asked for at most ``max_messages`` per batch."""
     return union_all(endpoint.open(spark, max_messages) for endpoint in endpoints)

@@ -1,6 +1,8 @@
 """The 5G session feed: encoded messages in, one stored row per segment and cell out."""
 
-from collections.abc import Sequence
+import logging
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +15,31 @@ from towerline.plans.sessions import (
     first_cell_rows,
     validate_sessions,
 )
-from towerline.scratch import cached
-from towerline.sinks.targets import ParquetTarget, Target, write_ignore_conflicts
+from towerline.scratch import as_lookup, cached, checkpoint_and_measure, checkpointed
+from towerline.sinks.targets import (
+    Limits,
+    ParquetTarget,
+    Target,
+    missing_rows,
+    write_ignore_conflicts,
+)
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.session_decoding import RecordSchema, decode_sessions
 from towerline.sources.session_messages import MESSAGE_KEY, Endpoint, read_session_stream
-from towerline.streaming.running import drain_stream
+from towerline.streaming.running import drain_stream, in_turns
+
+log = logging.getLogger(__name__)
 
+MAX_MESSAGES = 1_000_000
 UPSERT_COLUMNS = (*FLAT_COLUMNS, "session_date")
 # An appended row also says where it came from, which is how a repeated batch is recognised.
 APPEND_COLUMNS = (*UPSERT_COLUMNS, "msg_partition", "msg_offset", "cell_position")
 
+OUTCOMES = ("undecodable", "rejected", "refused", "duplicate", "stored")
+OUTCOME_SCHEMA = """
+    broker_id string, msg_partition int, msg_offset bigint, outcome string, inserted_rows int
+"""
+
 
 def run_session_feed(
     spark: SparkSession,
@@ -33,41 +49,108 @@ def run_session_feed(
     *,
     keep_replays: bool = False,
     schema: RecordSchema | None = None,
-    max_messages: int | None = None,
+    max_messages: int = MAX_MESSAGES,
+    before_insert: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> DataFrame:
     """Store all waiting messages in ``target``, and return what it then holds.
 
     By default only ids that the target lacks are inserted (``UPSERT_COLUMNS``). With
     ``keep_replays`` every accepted message is appended, exactly once (``APPEND_COLUMNS``).
-    Undecodable and rejected messages are quarantined with their payload and the reason.
+    Messages are taken in order of arrival, at most ``max_messages`` at a time. Those that are
+    undecodable, rejected, or beyond the target's limits are quarantined with their payload and
+    the reason. ``before_insert`` gets each batch's judged messages and its new rows.
     """
     name = "session_feed_append" if keep_replays else "session_feed_upsert"
     quarantine = ParquetTarget(warehouse.quarantine(name), ("received_date",))
 
-    def store(records: DataFrame) -> None:
+    def new_rows(messages: DataFrame) -> DataFrame:
+        rows = cell_rows(messages.where(F.col("outcome").isNull()))
         if keep_replays:
-            rows, key = cell_rows(records).select(*APPEND_COLUMNS), [*MESSAGE_KEY, "cell_position"]
-        else:
-            rows, key = first_cell_rows(cell_rows(records)).select(*UPSERT_COLUMNS), ["id"]
-        write_ignore_conflicts(rows, target, key, "session_date")
+            key = [*MESSAGE_KEY, "cell_position"]
+            return missing_rows(rows, target, key, "session_date", near="msg_offset")
+        firsts = first_cell_rows(rows)
+        return missing_rows(firsts, target, ["id"], "session_date", near="date_starttime")
+
+    def store(records: DataFrame) -> None:
+        messages = judge_messages(records, target.limits)
+        rows = new_rows(messages.drop("payload"))
+        if before_insert is not None:
+            rows = checkpointed(rows.select(*APPEND_COLUMNS))
+            before_insert(messages, rows)
+        target.append(rows.select(*(APPEND_COLUMNS if keep_replays else UPSERT_COLUMNS)))
+        failed = messages.where(F.col("outcome").isNotNull()).select(
+            *MESSAGE_KEY, "received_at", "payload", "reason", "received_date"
+        )
+        write_ignore_conflicts(failed, quarantine, MESSAGE_KEY, "received_date", "msg_offset")
 
     def handle(batch: DataFrame, _: int) -> None:
-        with cached(decode_sessions(batch, schema)) as records:
-            store(records)
-            rejects = rejected_messages(records)
-            write_ignore_conflicts(rejects, quarantine, MESSAGE_KEY, "received_date")
+        for turn in in_turns(batch, ["received_at", *MESSAGE_KEY], max_messages):
+            with cached(decode_sessions(turn, schema)) as records:
+                store(records)
 
-    messages = read_session_stream(spark, endpoints, max_messages)
-    drain_stream(messages, handle, warehouse.checkpoint(name))
+    stream = read_session_stream(spark, endpoints, max_messages)
+    drain_stream(stream, handle, warehouse.checkpoint(name))
     return target.read(spark, FLAT_SCHEMA)
 
 
-def rejected_messages(records: DataFrame) -> DataFrame:
-    """The decoded messages that give no rows, as they arrived, with the ``reason``."""
-    reason = F.when(F.col("decoded"), F.col("reject_reason")).otherwise("undecodable")
-    return (
-        validate_sessions(records)
-        .select(*MESSAGE_KEY, "received_at", "payload", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .withColumn("received_date", date_of("received_at"))
+def judge_messages(records: DataFrame, limits: Limits) -> DataFrame:
+    """Add ``received_date`` and, for a message that can give no rows, ``outcome`` and ``reason``.
+
+    One row that the target would refuse keeps out all rows of its message.
+    """
+    judged = validate_sessions(records)
+    if limits:
+        rows = cell_rows(records)
+        misfit = limits.misfit(rows.select(*FLAT_COLUMNS).dtypes)
+        refused = rows.where(misfit.isNotNull()).groupBy(*MESSAGE_KEY)
+        refused = as_lookup(refused.agg(F.min(misfit).alias("misfit")))
+        judged = judged.join(refused, list(MESSAGE_KEY), "left")
+    reasons = {
+        "undecodable": F.when(~F.col("decoded"), "undecodable"),
+        "rejected": F.col("reject_reason"),
+        "refused": F.concat(F.lit("does_not_fit_"), F.col("misfit") if limits else F.lit(None)),
+    }
+    return judged.select(
+        *records.columns,
+        F.coalesce(*(F.when(r.isNotNull(), name) for name, r in reasons.items())).alias("outcome"),
+        F.coalesce(*reasons.values()).alias("reason"),
+        date_of("received_at").alias("received_date"),
     )
+
+
+def account_for_messages(
+    spark: SparkSession,
+    endpoints: Sequence[Endpoint],
+    target: Target,
+    warehouse: Warehouse,
+    *,
+    schema: RecordSchema | None = None,
+    max_messages: int = MAX_MESSAGES,
+) -> DataFrame:
+    """Run the feed of new ids, and keep each message's ``outcome`` and ``inserted_rows``.
+
+    Outcomes are stored before the rows, so that a repeated batch doesn't take its own rows for
+    duplicates. The run's number of messages per outcome is logged and added to the findings.
+    """
+    ledger = ParquetTarget(warehouse.table("session_outcomes"), ("received_date",))
+    totals = Counter(dict.fromkeys(OUTCOMES, 0))
+
+    def record(messages: DataFrame, rows: DataFrame) -> None:
+        inserted = F.coalesce("count", F.lit(0)).cast("int")
+        outcome = F.coalesce("outcome", F.when(inserted > 0, "stored").otherwise("duplicate"))
+        outcomes, counts = checkpoint_and_measure(
+            messages.join(rows.groupBy(*MESSAGE_KEY).count(), list(MESSAGE_KEY), "left")
+            .withColumns({"outcome": outcome, "inserted_rows": inserted})
+            .select(*MESSAGE_KEY, "outcome", "inserted_rows", "received_date"),
+            **{name: F.count_if(F.col("outcome") == name) for name in OUTCOMES},
+        )
+        write_ignore_conflicts(outcomes, ledger, MESSAGE_KEY, "received_date", "msg_offset")
+        totals.update(counts)
+
+    options = {"schema": schema, "max_messages": max_messages, "before_insert": record}
+    run_session_feed(spark, endpoints, target, warehouse, **options)
+    log.info("session messages by outcome: %s", dict(totals))
+    figures = (F.lit(count).cast("long").alias(name) for name, count in totals.items())
+    run = spark.range(1).select(F.current_timestamp().alias("finished_at"), *figures)
+    ParquetTarget(warehouse.findings("session_feed_runs")).append(run)
+    return ledger.read(spark, OUTCOME_SCHEMA)
