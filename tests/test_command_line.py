@@ -33,16 +33,20 @@ CHAINS = {
         "counter-kpis --minutes 15 --days 2025-04-05",
         "access-report --minutes 15 --from-warehouse",
     ],
-    "tables/access_report_hourly": ["counter-ledger", "access-from-counters"],
+    "tables/access_report_hourly": ["counter-ledger", "capacity-review", "access-from-counters"],
     "tables/cell_kpi_15min": ["counter-ingest", "counter-feed --minutes 15"],
     "tables/bandwidth_weekly": ["bandwidth-daily --rules v3", "bandwidth-weekly"],
-    "tables/link_matrix": ["link-series --rules v3", "link-matrices --days 2025-04-05"],
+    "tables/link_matrix": [
+        "link-series --rules v3",
+        "link-matrices --days 2025-04-05",
+        "link-analysis --analysis parallel_link_failover --days 2025-04-05",
+    ],
     "tables/link_samples": ["keyed-catalog", "element-listing", "link-samples"],
     "tables/interface_changes": ["interface-history", "interface-changes"],
-    "tables/latency_samples": ["live-latency", "latency-load"],
+    "tables/latency_samples": ["live-latency", "latency-load", "latency-alarms"],
     "tables/session_rows_all": ["session-rollups", "session-feed --keep-replays"],
     "tables/live_tier_peaks": ["live-cell-kpis", "live-links"],
-    "tables/subscriber_sessions": ["live-sessions"],
+    "tables/subscriber_sessions": ["live-sessions", "session-outcomes"],
 }
 
 

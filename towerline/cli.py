@@ -14,6 +14,7 @@ from towerline.days import Days, Hours
 from towerline.deployment import Deployment
 from towerline.errors import MissingInputError
 from towerline.jobs.bandwidth import CLEANING_RULES
+from towerline.jobs.link_analyses import ANALYSES
 from towerline.plans.counters import HOURLY, QUARTER_HOURLY
 from towerline.queries import (
     access,
@@ -26,7 +27,9 @@ from towerline.queries import (
     sessions,
     stages,
 )
+from towerline.scratch import staging_scope
 from towerline.session import build_session
+from towerline.streaming.session_feed import MAX_MESSAGES
 
 log = logging.getLogger(__name__)
 
@@ -54,8 +57,10 @@ _OTHER_OPTIONS = {
     "--rules": {"choices": tuple(CLEANING_RULES), "default": "v2", "help": "the cleaning rules"},
     "--from-warehouse": {"action": "store_true", "help": "read what earlier jobs stored"},
     "--keep-replays": {"action": "store_true", "help": "append instead of inserting new ids"},
-    "--max-messages": {"type": int, "help": "the most messages per endpoint and batch"},
-    "--remember": {"help": "how long to remember ids, such as '3 days'; default: for ever"},
+    "--max-messages": {"type": int, "default": MAX_MESSAGES, "help": "the most messages per batch"},
+    "--analysis": {"choices": tuple(ANALYSES), "required": True},
+    "--fail-on-alarm": {"action": "store_true", "help": "exit with an error if there is an alarm"},
+    "--remember": {"help": "suppress replays only this long, such as '3 days'; default: for ever"},
 }
 
 
@@ -111,7 +116,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     spark = spark or build_session()
     site = Deployment.load(spark, args.config, feeds=args.feeds, warehouse=args.warehouse)
     try:
-        args.action(site, args)
+        with staging_scope():
+            args.action(site, args)
     except MissingInputError as error:
         log.error("%s", error)
         return EXIT_MISSING_INPUT

@@ -18,15 +18,17 @@ from towerline.jobs import (
     interfaces,
     inventory,
     latency,
+    link_analyses,
     link_matrix,
     listings,
     sessions,
 )
+from towerline.sources.latency_archives import listed_tasks, with_archive_fields
 from towerline.streaming import counters as counter_streams
 from towerline.streaming import latency as latency_streams
 from towerline.streaming import links as link_streams
 from towerline.streaming import sessions as session_streams
-from towerline.streaming.session_feed import run_session_feed
+from towerline.streaming.session_feed import account_for_messages, run_session_feed
 
 Action = Callable[[Deployment, Namespace], None]
 
@@ -122,10 +124,18 @@ def database_kpis(site: Deployment, args: Namespace) -> None:
     database.store_database_kpis(merged, objects, site.warehouse, args.days)
 
 
+@command("--days", "--from-warehouse")
+def capacity_review(site: Deployment, args: Namespace) -> None:
+    """Store which 4G cells were congested, and whether to rebalance or expand them."""
+    merged, objects = _merged_counters(site, args), _objects(site, args)
+    database.store_capacity_review(merged, objects, site.warehouse, args.days)
+
+
 def _merged_counters(site: Deployment, args: Namespace) -> DataFrame:
     if args.from_warehouse:
         return database.merge_extracts(site.spark, site.warehouse, args.days, site.listed_counters)
-    return database.merge_closed_hours(site.feed("db_counters"), args.days, site.listed_counters)
+    rows = site.feed("db_counters")
+    return database.merge_closed_hours(rows, args.days, site.listed_counters, site.warehouse)
 
 
 @command("--days", "--minutes", "--from-warehouse")
@@ -157,7 +167,14 @@ def link_matrices(site: Deployment, args: Namespace) -> None:
     """Store each day's five-minute series as a link-by-time matrix."""
     raw = map(site.feed, ("link_traffic", "link_catalog"))
     series = bandwidth.store_link_series(*raw, site.warehouse, "v2", args.days)
-    link_matrix.export_matrices(series, site.warehouse)
+    link_matrix.export_matrices(series, site.warehouse, args.days)
+
+
+@command("--days", "--analysis")
+def link_analysis(site: Deployment, args: Namespace) -> None:
+    """Store a capacity analysis of the series that link-series has stored for the days."""
+    links = site.feed("link_catalog")
+    link_analyses.analyse_stored_series(args.analysis, links, site.warehouse, args.days)
 
 
 @command("--days", "--rules")
@@ -208,8 +225,17 @@ def element_listing(site: Deployment, args: Namespace) -> None:
 @command("--days")
 def latency_load(site: Deployment, args: Namespace) -> None:
     """Append the probe archives' samples to the target latency_samples."""
-    target = site.target("latency_samples")
-    latency.load_latency_archives(site.feed("landed_files"), target, site.warehouse, args.days)
+    landed, target = site.feed("landed_files"), site.target("latency_samples")
+    latency.load_latency_archives(landed, target, site.warehouse, args.days, site.latency_tasks)
+
+
+@command("--days", "--fail-on-alarm")
+def latency_alarms(site: Deployment, args: Namespace) -> None:
+    """Report the days on which one of the latency_tasks had no single readable export."""
+    landed, tasks = site.feed("landed_files"), listed_tasks(site.spark, site.latency_tasks)
+    if not site.latency_tasks:
+        tasks = with_archive_fields(landed)
+    latency.watch_exports(landed, tasks, site.warehouse, args.days, args.fail_on_alarm)
 
 
 @command("--keep-replays", "--max-messages")
@@ -227,6 +253,19 @@ def session_feed(site: Deployment, args: Namespace) -> None:
     )
 
 
+@command("--max-messages")
+def session_outcomes(site: Deployment, args: Namespace) -> None:
+    """Fill the target session_rows as session-feed does, and record each message's outcome."""
+    account_for_messages(
+        site.spark,
+        site.endpoints(),
+        site.target("session_rows", "session_date"),
+        site.warehouse,
+        schema=site.record_schema(),
+        max_messages=args.max_messages,
+    )
+
+
 @command("--days")
 def session_rollups(site: Deployment, args: Namespace) -> None:
     """Quarantine bad session records; store the daily cell rollup and subscriber summaries."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from towerline.days import Days, Hours
 from towerline.schemas import LISTED_COUNTERS
 from towerline.scratch import concurrently, staged
-from towerline.sinks.targets import BATCH_ROWS, JdbcTarget, ParquetTarget, Target
+from towerline.sinks.targets import BATCH_ROWS, JdbcTarget, Limits, ParquetTarget, Target
 from towerline.sinks.warehouse import Warehouse
 from towerline.sources.daily_files import read_snapshot_files, read_traffic_files
 from towerline.sources.deliveries import read_landing_folder, stream_landing_folder
@@ -78,6 +78,10 @@ class Deployment:
     def static_tables(self) -> list[str]:
         return self._settings.get("static_tables", [])
 
+    @property
+    def latency_tasks(self) -> list[str]:
+        return list(map(str, self._settings.get("latency_tasks", [])))
+
     @property
     def listed_counters(self) -> list[str]:
         extra = [name.lower() for name in self._settings.get("extra_counters", [])]
@@ -133,12 +137,12 @@ class Deployment:
         stated = dict(self._settings.get("targets", {}).get(name, {}))
         if not stated:
             return ParquetTarget(self.warehouse.table(name), partition_by, BATCH_ROWS)
-        table = stated.pop("table")
-        return JdbcTarget(Database(**stated), table)
+        table, limits = stated.pop("table"), Limits(**stated.pop("limits", {}))
+        return JdbcTarget(Database(**stated), table, limits=limits)
 
     def endpoints(self) -> list[Endpoint]:
         clusters = [KafkaEndpoint(**cluster) for cluster in self._settings.get("kafka", [])]
-        return clusters or [FolderEndpoint(self.feeds)]
+        return clusters or [FolderEndpoint(self.feeds, self._settings.get("files_per_batch"))]
 
     def record_schema(self) -> RecordSchema | None:
         stated = self._settings.get("record_schema")

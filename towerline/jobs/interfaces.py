@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from towerline.days import Days
 from towerline.operators.periods import date_array, distinct_periods, filter_period, on_days
 from towerline.plans import interfaces
-from towerline.scratch import concurrently, staged
+from towerline.scratch import concurrently, staged, staging_scope
 from towerline.sinks.partitioned import write_parquet
 from towerline.sinks.targets import Target
 from towerline.sinks.warehouse import Warehouse
@@ -67,6 +67,7 @@ class InterfaceHistory:
         still_open = read_parquet(self._spark, self._open_folder(days), _HISTORY)
         return on_days(closed, "valid_to", days).unionByName(still_open)
 
+    @staging_scope()
     def merge(self, snapshots: DataFrame) -> None:
         """Take in the snapshots of days not merged yet. They must follow all merged ones."""
         merged = self._merged_days()

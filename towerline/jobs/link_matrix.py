@@ -7,6 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from towerline import filesystem
+from towerline.days import Days
 from towerline.operators.combine import union_all
 from towerline.operators.periods import distinct_periods, on_days
 from towerline.operators.timeseries import (
@@ -32,8 +34,14 @@ def _folder(warehouse: Warehouse, day: date) -> str:
     return f"{warehouse.table('link_matrix')}/file_date={day}"
 
 
-def export_matrices(series: DataFrame, warehouse: Warehouse) -> list[date]:
-    """Write one matrix per day of a stored series, with a column per slot. Returns the days."""
+def export_matrices(
+    series: DataFrame, warehouse: Warehouse, days: Days | None = None
+) -> list[date]:
+    """Write one matrix per day of a stored series, with a column per slot. Returns the days.
+
+    Each of ``days`` gets one, which is empty if the day has no rows. Without ``days``, the series
+    is the whole history and replaces every matrix.
+    """
 
     def export(day: date) -> None:
         rows = on_days(series, "file_date", [day])
@@ -41,9 +49,15 @@ def export_matrices(series: DataFrame, warehouse: Warehouse) -> list[date]:
         matrix = pivot_time(rows, ["devif", "direccion"], "slot", "mbps", slots)
         matrix.write.parquet(_folder(warehouse, day), mode="overwrite")
 
-    days = distinct_periods(series, "file_date")
-    concurrently(series.sparkSession, *(partial(export, day) for day in days))
-    return days
+    spark = series.sparkSession
+    owned = days or {*distinct_periods(series, "file_date"), *_stored_days(spark, warehouse)}
+    concurrently(spark, *(partial(export, day) for day in owned))
+    return sorted(owned)
+
+
+def _stored_days(spark: SparkSession, warehouse: Warehouse) -> list[date]:
+    names = filesystem.list_names(spark, warehouse.table("link_matrix"))
+    return [date.fromisoformat(name.partition("=")[2]) for name in names if "=" in name]
 
 
 def _read_matrices(

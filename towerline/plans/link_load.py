@@ -19,14 +19,7 @@ from towerline.operators.rollup import subtotals
 from towerline.operators.sequences import merge_intervals
 from towerline.operators.timeseries import peak_moment, resample_max
 from towerline.plans.catalog import TIERS, UNKNOWN, link_capacities
-from towerline.plans.link_series import (
-    RATES,
-    SERIES,
-    SLOT_MINUTES,
-    by_direction,
-    series_v2,
-    usable_samples,
-)
+from towerline.plans.link_series import RATES, SERIES, SLOT_MINUTES, by_direction, usable_samples
 from towerline.scratch import as_lookup, checkpointed, staged
 
 CONGESTED_SHARE = 0.8
@@ -36,6 +29,8 @@ TREND_MIN_DAYS = 3
 # An estimated percentile is off by at most one part in this many of the ranks.
 PERCENTILE_ACCURACY = 1000
 
+_ENDS = ("extremo_a", "extremo_b")
+
 
 def daily_utilization(series: DataFrame, links: DataFrame) -> DataFrame:
     """Each link's daily peak and mean load, also as shares of its capacity."""
@@ -173,16 +168,12 @@ def top_contributors(series: DataFrame, links: DataFrame, top: int = TOP_LINKS)
     )
 
 
-def failover_headroom(traffic: DataFrame, links: DataFrame) -> DataFrame:
-    """Whether parallel links between two devices could carry their peak without the largest.
-
-    Links are cleaned one by one, so only the polls of such parallel links need to be.
-    """
-    ends = ["extremo_a", "extremo_b"]
+def _bundles(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs of devices with several links between them, and those links."""
     rated = links.where((F.col("capacidad") > 0) & (F.col("extremo_b") != UNKNOWN))
-    members = checkpointed(link_capacities(drop_incomplete(rated, ["devif"]), *ends))
-    bundles = as_lookup(
-        members.groupBy(*ends)
+    members = link_capacities(drop_incomplete(rated, ["devif"]), *_ENDS)
+    bundles = (
+        members.groupBy(*_ENDS)
         .agg(
             F.count("*").alias("links"),
             F.sum("capacidad").alias("capacidad"),
@@ -190,10 +181,20 @@ def failover_headroom(traffic: DataFrame, links: DataFrame) -> DataFrame:
         )
         .where(F.col("links") > 1)
     )
-    bundled = as_lookup(restrict_to_keys(members, bundles, ends))
+    return bundles, restrict_to_keys(members, bundles, _ENDS)
+
+
+def parallel_links(links: DataFrame) -> DataFrame:
+    """The only links whose series ``failover_headroom`` needs."""
+    return _bundles(links)[1]
+
+
+def failover_headroom(series: DataFrame, links: DataFrame) -> DataFrame:
+    """Whether parallel links between two devices could carry their peak without the largest."""
+    ends = list(_ENDS)
+    bundles, bundled = map(as_lookup, _bundles(checkpointed(links)))
     peaks = (
-        series_v2(traffic, bundled)
-        .join(bundled, "devif")
+        series.join(bundled, "devif")
         .groupBy("file_date", *ends, "direccion", "slot")
         .agg(F.sum("mbps").alias("mbps"))
         .groupBy("file_date", *ends, "direccion")

@@ -89,7 +89,8 @@ def peak_contributors(spark: SparkSession, folder: str) -> DataFrame:
 
 def parallel_link_failover(spark: SparkSession, folder: str) -> DataFrame:
     """Whether parallel links could carry their joint daily peak without the largest one."""
-    return link_load.failover_headroom(*_polls_and_links(spark, folder))
+    traffic, links = _polls_and_links(spark, folder)
+    return link_load.failover_headroom(series_v2(traffic, link_load.parallel_links(links)), links)
 
 
 def link_capacity_trend(spark: SparkSession, folder: str) -> DataFrame:
