@@ -6,17 +6,28 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.building import plan_of
 from towerline import scratch
 from towerline.cli import all_queries, day_range
+from towerline.jobs.bandwidth import store_labelled_series
 from towerline.operators.periods import filter_period
+from towerline.plans import bandwidth, counters
 from towerline.plans.catalog import current_catalog
 from towerline.plans.link_series import series_v2
 from towerline.plans.sessions import first_segments
+from towerline.sources.latency_archives import read_zipped_csv, with_archive_fields
 from towerline.sources.tables import read_table
 
 
-def plan_of(df: DataFrame) -> str:
-    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def shuffled_columns(df: DataFrame) -> list[str]:
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(df))
 
 
 @pytest.mark.parametrize(
@@ -48,6 +59,40 @@ def test_link_cleaning_prunes_its_scan_and_shuffles_the_polls_once(spark, small)
     assert plan.count("RLIKE(sample_time") == 1
 
 
+def test_link_windows_are_dealt_by_link_and_day_under_a_large_catalog(
+    spark, small, no_broadcasts, no_automatic_broadcasts
+):
+    links = current_catalog(read_table(spark, small, "link_catalog"))
+    series = series_v2(read_table(spark, small, "link_traffic"), links)
+    tree = series._jdf.queryExecution().executedPlan().toString()
+    below_windows = re.search(r"Exchange hashpartitioning\((.*?)\)", tree.rpartition("Window")[2])
+    assert re.findall("[a-z_]+", below_windows[1]) == ["devif", "file_date"]
+
+
+def test_subtotals_scan_the_series_once_and_shuffle_no_labels(spark, small, warehouse):
+    feeds = (read_table(spark, small, name) for name in ("link_traffic", "link_catalog"))
+    labelled = store_labelled_series(*feeds, warehouse, "v3", day_range("2025-04-05"))
+    assert labelled.where("size(mbps) > 1 OR exists(mbps, place -> place IS NULL)").isEmpty()
+    levels = list(dict.fromkeys(bandwidth.SUBTOTAL_LEVELS.values()))
+    totals = bandwidth.hierarchy_totals(labelled, labelled, "file_date", levels, width=1)
+    assert plan_of(totals).count("Location:") == 1 and "Expand" not in plan_of(totals)
+    assert ["instancia" in columns for columns in shuffled_columns(totals)] == [False] * 3
+
+
+def test_a_days_counters_are_picked_at_the_scan(spark, small, tmp_path):
+    records, day = read_table(spark, small, "counter_rows"), day_range("2025-04-05")
+    plan = plan_of(counters.feed_records(records, 15, day))
+    assert "StringContains(file_name,_15_20250405)" in plan
+    records.write.parquet(f"{tmp_path}/counter_rows.parquet/file_date=2025-04-05")
+    dated = counters.feed_records(read_table(spark, str(tmp_path), "counter_rows"), 15, day)
+    assert re.search(r"PartitionFilters: .*file_date#\d+ >= 2025-04-05", plan_of(dated))
+
+
+def test_choosing_among_deliveries_shuffles_no_bytes(spark, small):
+    chunks = read_zipped_csv(with_archive_fields(read_table(spark, small, "landed_files")))
+    assert not any("file_bytes" in columns for columns in shuffled_columns(chunks))
+
+
 def test_replays_are_dropped_before_the_shuffle(spark, small):
     segments = first_segments(read_table(spark, small, "session_records")).select("longitude")
     plan = plan_of(segments)
