@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +32,14 @@ ODD_ROWS = [
 
 
 def words(seed: object, count: int, language: str = "aa") -> list[str]:
-    chance = random.Random(str(seed))
-    return ["".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(count)]
+    chance, syllables = random.Random(str(seed)), SYLLABLES[language]
+    return ["".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(count)]
 
 
 def prose(seed: object, count: int, language: str = "aa") -> str:
     """Sentences of ten words, three to a line."""
-    ends = ["\n" if n % 30 == 0 else " " for n in range(1, count + 1)]
-    marks = ["." if n % 10 == 0 or n == count else "" for n in range(1, count + 1)]
-    return "".join(map("".join, zip(words(seed, count, language), marks, ends, strict=True))).strip()
+    sentences = (f"{' '.join(each)}." for each in batched(words(seed, count, language), 10))
+    return "\n".join(map(" ".join, batched(sentences, 3)))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -29,7 +29,9 @@ def hard_texts() -> list[str]:
 @pytest.mark.parametrize("chunk_chars", [bpe.OVERLAP_CHARS, bpe.CHUNK_CHARS])
 def test_ids_equal_tiktokens_and_decode_to_the_text(spark, vocabulary, chunk_chars):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    plain = tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    plain = tiktoken.Encoding(
+        "plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     rows = [*enumerate(hard_texts()), *ODD_ROWS, *[(None, prose("twice", 50))] * 2]
     encoded = bpe.encode(documents(spark, rows), vocabulary, chunk_chars)
     expected = [(n, (text or "").encode(), plain.encode_ordinary(text or "")) for n, text in rows]

@@ -52,7 +52,7 @@ def test_sharded_models_score_as_plain_ones_do(spark):
     vocabulary = {word for word, count in counts.items() if count > 1}
     plain = [PlainModel([text for _, text in rows], vocabulary) for rows in (target, background)]
     assert sum(plain[0].probability("ka", w) for w in [*vocabulary, "", "?"]) == pytest.approx(1)
-    losses = [(n, len(split(text)) + 1, *(model.loss(text) for model in plain)) for n, text in scored]
+    losses = [(n, len(split(text)) + 1, *(m.loss(text) for m in plain)) for n, text in scored]
     expected = rows_of((*row, row[2] - row[3]) for row in losses)
     assert found == [pytest.approx(row, abs=1e-5) for row in expected] and models.shard_count > 1
     scores = {row[0]: row[-1] for row in found}

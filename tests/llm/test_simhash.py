@@ -61,8 +61,9 @@ def test_groups_and_their_one_survivor(spark):
     prints = [plain_fingerprint(text) for _, text in rows]
     groups = components(prints, near_pairs(set(prints)))
     ids = [doc_id for doc_id, _ in rows]
+    named = [(n, groups[p]) for n, p in zip(ids, prints, strict=True) if n is not None]
     smallest = {
-        group: min((n for n, p in zip(ids, prints, strict=True) if p in group and n is not None), default=None)
+        group: min((n for n, own in named if own == group), default=None)
         for group in groups.values()
     }
     docs = documents(spark, rows)

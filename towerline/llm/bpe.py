@@ -161,7 +161,8 @@ def _stitch(chunks: DataFrame, chunk_chars: int) -> DataFrame:
 
     def sure_starts(overlap: int) -> Column:
         low, high = overlap + _UNSURE_CHARS, overlap + OVERLAP_CHARS - _UNSURE_CHARS
-        return F.transform(F.filter("starts", lambda at: at.between(low, high)), lambda at: at - overlap)
+        inside = F.filter("starts", lambda at: at.between(low, high))
+        return F.transform(inside, lambda at: at - overlap)
 
     in_turn = Window.partitionBy("doc").orderBy("chunk")
     in_stretch = Window.partitionBy("doc", "stretch").orderBy("chunk")

@@ -62,8 +62,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> D
     )
     texts = docs.select(document_key().alias("owner"), "text")
     sieve = partial(_seeds, rule, _bitmap(item_seeds))
-    hits = texts.mapInArrow(sieve, f"owner {texts.dtypes[0][1]}, {columns}").join(item_seeds, "seed")
-    return hits.select(
+    seeds = texts.mapInArrow(sieve, f"owner {texts.dtypes[0][1]}, {columns}")
+    return seeds.join(item_seeds, "seed").select(
         F.col("owner").alias("doc"),
         F.col("item.owner").alias("item_id"),
         F.explode(_matching_windows(rule)).alias("words"),
@@ -148,7 +148,7 @@ def _matching_windows(rule: OverlapRule) -> Column:
     """The stretch of the document that the matching windows around a hit cover; none or one."""
     reach, item = rule.window - 1, F.col("item")
     agreement = sum(
-        F.when(F.col("context")[at] == item["context"][at], F.lit(1 << at).cast("long")).otherwise(0)
+        F.shiftleft((F.col("context")[at] == item["context"][at]).cast("long"), at)
         for at in range(2 * reach + 1)
     )
     width = F.least(item["length"], F.lit(rule.window))
@@ -163,8 +163,9 @@ def _matching_windows(rule: OverlapRule) -> Column:
         return back.between(least_back, most_back) & (F.bit_count(same) >= needed)
 
     def covered(backs: Column) -> Column:
-        words = span(F.col("place") - F.array_max(backs), F.col("place") - F.array_min(backs) + width)
-        return F.when(F.size(backs) > 0, F.array(words))
+        first, last = (F.col("place") - back(backs) for back in (F.array_max, F.array_min))
+        return F.when(F.size(backs) > 0, F.array(span(first, last + width)))
 
     every_back = F.lit(list(range(rule.window)))
-    return let(let(agreement, lambda bits: F.filter(every_back, lambda b: matches(bits, b))), covered)
+    matching = let(agreement, lambda bits: F.filter(every_back, lambda back: matches(bits, back)))
+    return let(matching, covered)

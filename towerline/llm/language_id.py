@@ -167,7 +167,7 @@ def _word_scores(model: LanguageModel, words: Words) -> tuple[np.ndarray, np.nda
     candidates = model.scripts[:, _word_scripts(words, distinct)]
     known = candidates.any(axis=0)
     owners, buckets = _word_features(words, distinct)
-    sums = [np.bincount(owners, row.take(buckets), len(distinct)) for row in model.log_probabilities]
+    sums = [np.bincount(owners, row.take(buckets)) for row in model.log_probabilities]
     # The n-grams of each length describe the same letters once more.
     nats = np.where(candidates, np.array(sums) / len(_GRAM_LENGTHS), np.finfo(np.float32).min)
     behind = np.maximum(nats - nats.max(axis=0), -_MAX_WORD_NATS)

@@ -156,7 +156,8 @@ def score_cross_entropy(docs: DataFrame, models: ContrastModels) -> DataFrame:
     asked = questions.groupBy("bucket", "copy").cogroup(shards.groupBy("bucket", "copy"))
     answers = asked.applyInArrow(answer, f"block bigint, {PACKETS}")
     columns = f"doc_id {id_type}, n_tokens bigint, target_loss double, background_loss double"
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(average, columns)
+    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    scored = answered.applyInArrow(average, columns)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
@@ -178,7 +179,8 @@ def _tokens(vocabulary: pd.Index, texts: list[bytes]) -> np.ndarray:
     for words in _words_of(texts):
         found = vocabulary.get_indexer(words.hashes().view(np.int64))
         tokens = np.full(len(found) + len(words.counts), _EDGE, _TOKEN)
-        tokens[np.arange(len(found)) + words.text] = np.where(found < 0, _UNKNOWN, found + _RESERVED)
+        places = np.arange(len(found)) + words.text
+        tokens[places] = np.where(found < 0, _UNKNOWN, found + _RESERVED)
         parts.append(tokens)
     return np.concatenate(parts)
 

@@ -182,6 +182,7 @@ def _score(model: QualityModel, texts: list[bytes]) -> pa.StructArray:
     passages = words.counts // PASSAGE_TOKENS + 1
     firsts, text = offsets_of(passages), words.text
     place = np.arange(len(text)) - offsets_of(words.counts)[text]
-    features = _features(words, firsts[text] + place * passages[text] // words.counts[text], firsts[-1])
+    passage = firsts[text] + place * passages[text] // words.counts[text]
+    features = _features(words, passage, firsts[-1])
     margin = np.add.reduceat(model.separator.margins(features), firsts[:-1]) / passages
     return struct_of(margin=margin, score=np.where(words.counts, model.calibration(margin), 0.0))

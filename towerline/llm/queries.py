@@ -44,8 +44,8 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's language and language spans, learnt from the documents that aren't held out."""
     docs = read_corpus(spark, folder).withColumn("held_out", held_out())
-    model = fit_language_model(docs.where(~F.col("held_out")))
-    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score", "spans")
+    identified = identify_language(docs, fit_language_model(docs.where(~F.col("held_out"))))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "spans")
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +64,8 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each text holds a passage of ``benchmark``, of which items, and where."""
-    flagged = flag_contamination(read_corpus(spark, folder), read_corpus(spark, folder, "benchmark"))
+    benchmark = read_corpus(spark, folder, "benchmark")
+    flagged = flag_contamination(read_corpus(spark, folder), benchmark)
     words = _covered("overlaps").alias("n_overlap_words")
     return flagged.select("doc_id", "contaminated", words, "item_ids", "overlaps")
 
@@ -118,7 +119,8 @@ def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's fingerprint and its group of near duplicates, linked at up to three bits."""
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
-    return group_near_duplicates(read_corpus(spark, folder)).select("doc_id", digits, "component_id")
+    groups = group_near_duplicates(read_corpus(spark, folder))
+    return groups.select("doc_id", digits, "component_id")
 
 
 def _training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
@@ -133,4 +135,5 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
 
 def _covered(spans: str) -> Column:
     """The total length of disjoint spans."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    none = F.lit(0).cast("long")
+    return F.aggregate(spans, none, lambda total, span: total + span["end"] - span["start"])

@@ -162,7 +162,9 @@ def _roots(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return nodes
 
 
-def _connect_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _connect_tiles(
+    max_distance: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Range-join the points of each tile, and link each to the smallest that it reaches there."""
     shifts = np.arange(0, 64, SEGMENT_BITS, dtype=np.uint64)
     for batch in batches:

@@ -77,7 +77,9 @@ class SuffixSorter:
 
         rank = partial(self._rank, count=text.suffixes, result=result, names=("ranks", "tied"))
         if depth <= _DIRECT_DEPTH:
-            return rank(text.blocks, lambda b: _prefixes(read(b), depth), _by_columns, text.alphabet)
+            return rank(
+                text.blocks, lambda block: _prefixes(read(block), depth), _by_columns, text.alphabet
+            )
 
         reduced = self._name_triples(text)
         sample_ranks, bound = self.sort(reduced, (depth - 2) // 3)
@@ -268,7 +270,7 @@ def _dense(values: np.ndarray) -> np.ndarray:
 
 
 def _by_columns(keys: np.ndarray) -> np.ndarray:
-    """Dense lexicographic ranks of ``keys[column, key]``, sorting as many columns at once as fit."""
+    """Dense lexicographic ranks of ``keys[column, key]``, by as many columns at once as fit."""
     packed, used = np.zeros(keys.shape[1], np.int64), 0
     for column in keys:
         bits = int(column.max(initial=0)).bit_length()
@@ -293,8 +295,8 @@ def _by_cover(keys: np.ndarray) -> np.ndarray:
         # A suffix's nearer sample is at shift 1 if its residue is 0, and otherwise at shift 0.
         shifted = [ranks[int(shift > (residue == 0))].take(members[residue]) for residue in pair]
         both = np.concatenate([first, second])
-        columns = [heads[:shift].take(both, 1), np.concatenate(shifted), tails[shift:].take(both, 1)]
-        places = _by_columns(np.vstack(columns))
+        before, after = heads[:shift].take(both, axis=1), tails[shift:].take(both, axis=1)
+        places = _by_columns(np.vstack([before, np.concatenate(shifted), after]))
         of_first, of_second = np.split(places, [len(first)])
         smaller[first] += offsets_of(np.bincount(places)).take(of_first)
         smaller[second] += offsets_of(np.bincount(of_first, minlength=len(both))).take(of_second)
