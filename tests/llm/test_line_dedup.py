@@ -60,7 +60,7 @@ def staged_tables(monkeypatch) -> list[tuple]:
 @pytest.mark.parametrize(("threshold", "all_crowded"), [("0.8", False), ("0.6", True)])
 def test_exactly_the_later_matches_go(spark, monkeypatch, threshold, all_crowded):
     if all_crowded:
-        monkeypatch.setattr(line_dedup, "_CROWDED_CODE", 0)
+        monkeypatch.setattr(line_dedup, "_CROWD", 0)
     long = [f"w{n}" for n in range(20_000)]
     edges = [(500, "a b c d\na b c d e\n\nb c d e f"), (501, " ".join(long))]
     edges += [(502, " ".join(long[4000:])), (503, " ".join(long[:11_999]))]
@@ -72,8 +72,9 @@ def test_exactly_the_later_matches_go(spark, monkeypatch, threshold, all_crowded
 
 
 def test_a_large_group_of_near_copies_is_not_paired_and_no_python_runs(spark, staged_tables):
-    base = [f"w{n}" for n in range(40)]
-    rows = [(n, " ".join([*base[: n % 40], f"x{n}", *base[n % 40 + 1 :]])) for n in range(3000)]
+    chance, base = random.Random(0), [f"w{n}" for n in range(45)]
+    edits = {n: [f"x{n}-{edit}" for edit in range(n % 5)] for n in range(3000)}
+    rows = [(n, " ".join(chance.sample(base, 45 - len(new)) + new)) for n, new in edits.items()]
     cleaned = line_dedup.dedup_lines(documents(spark, rows), rarity_bits=12)
     assert rows_of(cleaned.where("clean_text != ''").select("doc_id")) == [(0,)]
     assert max(rows for _, rows, _ in staged_tables) < 10 * 3000

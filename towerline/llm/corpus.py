@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,12 +74,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(nothing, value, lambda start, _: start, lambda bound: body(bound))
 
 
-def split_on_space(text: Column) -> Column:
-    """The runs of characters other than ASCII white space."""
-    # Splitting at a plain character takes a fraction of the time that a pattern takes.
-    for space in "\t\n\v\f\r":
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+def split_on_space(line: Column) -> Column:
+    """The runs of characters other than ASCII white space, in a text without line feeds."""
+    # Most lines have only single spaces, and splitting at those is much faster than at a pattern.
+    gaps = (line.contains(gap) for gap in ("  ", *"\t\v\f\r"))
+    irregular = reduce(or_, gaps, (line == "") | line.startswith(" ") | line.endswith(" "))
+    words = F.regexp_extract_all(line, F.lit(f"[^{ASCII_SPACE}]++"), 0)
+    return F.when(irregular, words).otherwise(F.split(line, " "))
 
 
 def merge_spans(spans: Column) -> Column:

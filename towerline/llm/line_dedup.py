@@ -5,17 +5,19 @@ share a word among their first few (Xiao et al., 2008). Lines are joined on thos
 positional filters and a parity bitmap discard pairs that can't be similar, and the Jaccard
 similarity of the rest is verified on the words themselves. No filter loses a match.
 
-Large groups never meet pair by pair. Equal lines collapse first. Each line is then compared with
-the earliest one that shares a few particular words with it, which settles most near copies at
-once, and two settled lines need not be compared. Everything is built-in DataFrame operations.
+Large groups never meet pair by pair. Equal lines collapse first. Each line is then tried against a
+few early lines of its kind, which settles nearly all near copies at once, and a settled line needs
+no further match. Everything is built-in DataFrame operations.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from towerline.functions.numbers import or_zero
 from towerline.llm.corpus import (
     ASCII_SPACE,
     document_key,
@@ -25,15 +27,18 @@ from towerline.llm.corpus import (
     workspace,
 )
 from towerline.operators.combine import keep_first
+from towerline.operators.costly import compute_once
 from towerline.scratch import as_lookup, staged
 
-# A word's code is its rarity level followed by bits of its hash. Words that share a code only add
-# candidates. A level is four times the binary logarithm of a count.
-_HASH_BITS = 40
+# A word's code is its level followed by its hash, and the filters take equal codes for equal words.
+# The level rises with the count of the word's bucket.
+_HASH_BITS = 44
 _LEVELS_PER_DOUBLING = 4
-_CROWDED_CODE = (10 * _LEVELS_PER_DOUBLING) << _HASH_BITS
-_BITMAPS = ("even", "odd")
-_KIN_WORDS = 3
+# Long lines would fill 64 bits, so they have a second bitmap for those words of an odd kind.
+_BITMAPS = ("parity", "odd_parity")
+_LONG_LINE_WORDS = 56
+_MIN_KIN = 8
+_CROWD = 64
 
 
 @dataclass(frozen=True)
@@ -52,7 +57,7 @@ class _Jaccard:
         return (size - _divide_up(size.cast("long") * self.top, self.bottom) + 1).cast("int")
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 20) -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 16) -> DataFrame:
     """Add ``clean_text``, ``n_lines`` and ``removed_lines``, the numbers of those lines from 0.
 
     Lines end at line feeds, and words lie between ASCII white space; case and punctuation count.
@@ -61,8 +66,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 20)
     Lines without a word stay and are not counted. A null text stays null. Rows with the same id
     and text are one document and get the same result.
 
-    Words are counted over the whole corpus in ``2 ** rarity_bits`` hash buckets. The counts only
-    order the words, so this affects speed and never the result.
+    The words of all lines are counted in ``2 ** rarity_bits`` hash buckets. The counts only order
+    the words, so this affects speed and never the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -71,8 +76,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 20)
     with workspace(docs.sparkSession):
         lines = _distinct_lines(texts, jaccard, rarity_bits)
         settled = staged(_later_matches(_kin_pairs(lines, jaccard), lines, texts, jaccard))
-        marked = lines.join(as_lookup(settled.withColumn("settled", F.lit(True))), "id", "left")
-        others = _later_matches(_prefix_pairs(marked, jaccard), lines, texts, jaccard)
+        others = _later_matches(_prefix_pairs(lines, settled, jaccard), lines, texts, jaccard)
         survivors = lines.join(as_lookup(settled.union(others)), "id", "left_anti")
         kept = survivors.groupBy("doc").agg(F.collect_list("line").alias("lines"))
         return with_findings(docs, kept, _rebuild)
@@ -83,125 +87,164 @@ def _divide_up(number: Column, divisor: int) -> Column:
 
 
 def _has_word(line: Column) -> Column:
-    return line.rlike(f"[^{ASCII_SPACE}]")
-
-
-def _word_hash(word: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+    return (F.ascii(line) > ord(" ")) | line.rlike(f"[^{ASCII_SPACE}]")
 
 
 def _bucket(word_hash: Column, rarity_bits: int) -> Column:
-    return F.shiftright(word_hash, _HASH_BITS - rarity_bits)
+    return word_hash.bitwiseAND((1 << rarity_bits) - 1)
 
 
 def _rarity_levels(texts: DataFrame, rarity_bits: int) -> Column:
-    """One array, of fixed size, that holds the level of every bucket."""
-    words = texts.select(F.explode(split_on_space(F.col("text"))).alias("word"))
-    buckets = words.select(_bucket(_word_hash(F.col("word")), rarity_bits).alias("id"))
-    counts = buckets.union(texts.sparkSession.range(1 << rarity_bits)).groupBy("id").count()
+    """One array, of fixed size, with the level of every bucket in the leading bits of a code."""
+    words = texts.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")))
+    every_bucket = texts.sparkSession.range(1 << rarity_bits, numPartitions=1)
+    buckets = every_bucket.union(words.select(_bucket(F.xxhash64("col"), rarity_bits)))
     entry = F.shiftleft("id", 8) + F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
-    entries = F.sort_array(F.collect_list(entry))
-    return staged(counts.agg(F.transform(entries, lambda e: (e % 256).cast("short")))).scalar()
+    table = staged(buckets.groupBy("id").count().agg(F.collect_list(entry).alias("entries")))
+    # Codes that are known to be without nulls are sorted as plain numbers.
+    levels = F.transform(
+        F.sort_array("entries"), lambda each: F.shiftleft(or_zero(each % 256), _HASH_BITS)
+    )
+    return F.coalesce(table.select(levels).scalar(), F.array())
 
 
-def _parity(codes: Column, half: int) -> Column:
+def _parity(flips: Callable[[Column], Column]) -> Column:
     """64 bits, each flipped by the words that hash to it. A differing word changes one bit."""
 
     def flip(bits: Column, code: Column) -> Column:
-        own = F.getbit(code, F.lit(6)) == half
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
-        return F.when(own, bits.bitwiseXOR(bit)).otherwise(bits)
+        place = code.bitwiseAND(63).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", flips(code), place))
 
-    return F.aggregate(codes, F.lit(0).cast("long"), flip)
+    return F.aggregate("codes", F.lit(0).cast("long"), flip)
 
 
 def _distinct_lines(texts: DataFrame, jaccard: _Jaccard, rarity_bits: int) -> DataFrame:
     """The first occurrence of every line, with an ``id`` and all that the filters need of it."""
+    text, size = F.col("text"), F.size("codes")
 
-    def ordered_codes(levels: Column) -> Column:
+    def codes(levels: Column) -> Column:
         def code(word_hash: Column) -> Column:
-            level = levels[_bucket(word_hash, rarity_bits)].cast("long")
-            return F.shiftleft(level, _HASH_BITS).bitwiseOR(word_hash)
-
-        return F.sort_array(F.transform(F.transform("words", _word_hash), code))
-
-    def sketch(codes: Column) -> Column:
-        prefix = jaccard.prefix(F.size(codes))
-        return F.struct(
-            F.size(codes).alias("size"),
-            F.slice(codes, 1, prefix).alias("prefix"),
-            F.xxhash64(F.slice(codes, prefix, _KIN_WORDS)).alias("kin"),
-            *(_parity(codes, half).alias(name) for half, name in enumerate(_BITMAPS)),
-        )
+            kept_bits = F.shiftrightunsigned(word_hash, 64 - _HASH_BITS)
+            return levels[_bucket(word_hash, rarity_bits)].bitwiseOR(kept_bits)
 
-    text = F.col("text")
+        return F.transform("hashes", code)
+
+    hashes = F.array_distinct(F.transform(split_on_space(text), lambda word: F.xxhash64(word)))
+    odd_parity = _parity(lambda code: F.shiftright(code, 6).bitwiseAND(1))
     lines = (
         texts.select("doc", F.posexplode(F.split(text, "\n")).alias("line", "text"))
         .where(_has_word(text))
-        .withColumn("words", F.array_distinct(split_on_space(text)))
-        .withColumn("levels", _rarity_levels(texts, rarity_bits))
+        .select("doc", "line", F.xxhash64(text).alias("digest"), hashes.alias("hashes"))
+        .transform(compute_once, "hashes")
+        .withColumn("levels", F.array(_rarity_levels(texts, rarity_bits)))
+        .withColumn("codes", F.sort_array(F.transform("levels", codes)[0]))
         .select(
             "doc",
             "line",
-            F.struct(F.xxhash64(text), F.xxhash64(F.lit(1), text)).alias("digest"),
-            let(let(F.col("levels"), ordered_codes), sketch).alias("sketch"),
+            "digest",
+            size.alias("size"),
+            F.slice("codes", 1, jaccard.prefix(size)).alias("prefix"),
+            _parity(lambda _: F.lit(1).cast("long")).alias("parity"),
+            F.when(size >= _LONG_LINE_WORDS, odd_parity).alias("odd_parity"),
         )
     )
-    firsts = keep_first(lines, ["digest"], ["doc", "line"])
+    firsts = keep_first(lines, ["digest", "parity"], ["doc", "line"]).drop("digest")
     # The table is stored, so its ids never change once they are drawn.
-    return staged(firsts.select(F.monotonically_increasing_id().alias("id"), "doc", "line", "sketch.*"))
+    return staged(firsts.withColumn("id", F.monotonically_increasing_id()))
+
 
+def _slack(jaccard: _Jaccard, size: Column, other: Column) -> Column:
+    """How many more words of lines ``a`` and ``b`` may differ than their bitmaps show to.
 
-def _may_match(jaccard: _Jaccard) -> Column:
-    """The length and bitmap filters for two lines named ``a`` and ``b``."""
-    size, other = F.col("a.size"), F.col("b.size")
-    needed = jaccard.overlap(size, other)
-    differing = sum(F.bit_count(F.col(f"a.{n}").bitwiseXOR(F.col(f"b.{n}"))) for n in _BITMAPS)
-    return (F.least(size, other) >= needed) & (differing <= size + other - 2 * needed)
+    If that is below 0, they can't match.
+    """
+    changed, odd = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _BITMAPS)
+    by_kind = F.bit_count(changed.bitwiseXOR(odd)) + F.bit_count(odd)
+    allowed = size + other - 2 * jaccard.overlap(size, other)
+    return allowed - F.coalesce(by_kind, F.bit_count(changed))
 
 
 def _kin_pairs(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Each line with the earliest one that has the same words just after its rarest ones."""
-    lines = lines.drop("prefix")
-    shared = lines.groupBy("kin").count().where(F.col("count") > 1).select("kin")
-    related = lines.join(as_lookup(shared), "kin", "left_semi")
-    earliest = as_lookup(keep_first(related, ["kin"], ["doc", "line"]).drop("doc", "line"))
-    pairs = related.alias("a").join(earliest.alias("b"), "kin")
-    return pairs.where((F.col("a.id") != F.col("b.id")) & _may_match(jaccard)).select("a.id", "b.id")
+    """Each line with at most one earlier leader: the one that is likeliest to match it.
 
+    Lines of one size whose prefixes end in the same word are kin, and their earliest leads them.
+    A line tries every leader that has this word of it anywhere in its prefix.
+    """
+    members = lines.withColumn("code", F.element_at("prefix", -1))
+    kin = members.groupBy("code", "size").count().where(F.col("count") >= _MIN_KIN).drop("count")
+    related = members.join(as_lookup(kin), kin.columns, "left_semi")
+    leaders = keep_first(related, kin.columns, ["doc", "line"])
+    leaders = as_lookup(leaders.withColumn("code", F.explode("prefix")).drop("prefix"))
+    sizes = F.col("a.size"), F.col("b.size")
+    slack = _slack(jaccard, *sizes)
+    return (
+        members.alias("a")
+        .join(leaders.alias("b"), "code")
+        .where((F.least(*sizes) >= jaccard.overlap(*sizes)) & (slack >= 0))
+        .where(F.struct("b.doc", "b.line") < F.struct("a.doc", "a.line"))
+        .groupBy("a.id")
+        .agg(F.max(F.struct(slack, "b.id"))["id"])
+    )
 
-def _prefix_pairs(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """All pairs that pass the filters, unless both lines are settled.
 
-    The shorter line of a pair needs only a shorter prefix. Under a crowded word, the settled ones
-    among them wait in a second lane that only unsettled lines visit.
+def _prefix_pairs(lines: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """All pairs that pass the filters, except that those of a settled later line may be missing.
+
+    The shorter line of a pair needs only a shorter prefix. Where many settled ones share a word,
+    they wait in a second lane that only unsettled lines visit.
     """
-    postings = lines.select(
+    size, code, is_settled = F.col("size"), F.col("code"), F.col("settled")
+    marked = lines.join(as_lookup(settled.withColumn("settled", F.lit(True))), "id", "left")
+    postings = marked.select(
         "id",
+        "doc.doc_id",
         "size",
         *_BITMAPS,
-        F.col("settled").isNotNull().alias("settled"),
+        is_settled.isNotNull().alias("settled"),
         F.posexplode("prefix").alias("place", "code"),
     )
-    size, settled, crowded = F.col("size"), F.col("settled"), F.col("code") >= _CROWDED_CODE
-    shorter = postings.where(F.col("place") <= size - jaccard.overlap(size, size))
-    shorter = shorter.withColumn("key", 2 * F.col("code") + (crowded & settled).cast("long"))
-    lanes = F.sequence(2 * F.col("code"), 2 * F.col("code") + (crowded & ~settled).cast("long"))
-    longer = postings.withColumn("key", F.explode(lanes))
-
-    remaining = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    in_order = (F.col("a.size") < F.col("b.size")) | (
-        (F.col("a.size") == F.col("b.size")) & (F.col("a.id") < F.col("b.id"))
+    in_short_prefix = F.col("place") <= size - jaccard.overlap(size, size)
+    crowds = postings.where(is_settled & in_short_prefix).groupBy(code).count()
+    postings = postings.join(as_lookup(crowds.where(F.col("count") > _CROWD)), "code", "left")
+
+    def lane(second: Column) -> Column:
+        return 2 * code + (F.col("count").isNotNull() & second).cast("long")
+
+    # There are many postings, so their small numbers share a column on the way.
+    figures = F.shiftleft(size.cast("long"), 32) + 2 * F.col("place") + is_settled.cast("int")
+    posting = ("id", "doc_id", *_BITMAPS, figures.alias("figures"))
+    lanes = F.explode(F.sequence(2 * code, lane(~is_settled)))
+    shorter = postings.where(in_short_prefix).select(lane(is_settled).alias("key"), *posting)
+    longer = postings.select(lanes.alias("key"), *posting)
+
+    a, b = map(_posting_fields, "ab")
+    sizes = a["size"], b["size"]
+    remaining = F.least(a["size"] - a["place"], b["size"] - b["place"])
+    needless = (
+        F.when(a["doc_id"] > b["doc_id"], a["settled"])
+        .when(a["doc_id"] < b["doc_id"], b["settled"])
+        .otherwise(a["settled"] & b["settled"])
     )
     return (
         shorter.alias("a")
         .join(longer.alias("b"), "key")
-        .where(in_order & ~(F.col("a.settled") & F.col("b.settled")))
-        .where((remaining >= jaccard.overlap(F.col("a.size"), F.col("b.size"))) & _may_match(jaccard))
+        .where((a["size"] < b["size"]) | ((a["size"] == b["size"]) & (a["id"] < b["id"])))
+        .where((remaining >= jaccard.overlap(*sizes)) & (_slack(jaccard, *sizes) >= 0) & ~needless)
         .select("a.id", "b.id")
     )
 
 
+def _posting_fields(side: str) -> dict[str, Column]:
+    figures = F.col(f"{side}.figures")
+    return {
+        "id": F.col(f"{side}.id"),
+        "doc_id": F.col(f"{side}.doc_id"),
+        "size": F.shiftright(figures, 32),
+        "place": F.shiftright(figures.bitwiseAND((1 << 32) - 1), 1),
+        "settled": figures.bitwiseAND(1) == 1,
+    }
+
+
 def _later_matches(
     pairs: DataFrame, lines: DataFrame, texts: DataFrame, jaccard: _Jaccard
 ) -> DataFrame:
@@ -220,18 +263,14 @@ def _later_matches(
     fetched = texts.join(as_lookup(wanted), "doc").select(
         "doc", F.inline(let(F.split("text", "\n"), with_text))
     )
-    fetched = staged(keep_first(fetched, ["id"], ["line"]))
-    sets = fetched.select("id", F.struct("doc", "line", "id").alias("place"), "text")
-    one, other = (F.array_distinct(split_on_space(F.col(f"{side}.text"))) for side in "ab")
-
-    def similar(both: Column) -> Column:
-        needed = jaccard.overlap(F.size(both[0]), F.size(both[1]))
-        return F.size(F.array_intersect(both[0], both[1])) >= needed
-
+    words = F.array_distinct(split_on_space(F.col("text"))).alias("words")
+    place = F.struct("doc", "line", "id").alias("place")
+    sets = staged(keep_first(fetched, ["id"], ["line"]).select("id", place, words))
+    needed = jaccard.overlap(F.size("a.words"), F.size("b.words"))
     return (
         pairs.join(sets.alias("a"), F.col("one") == F.col("a.id"))
         .join(sets.alias("b"), F.col("other") == F.col("b.id"))
-        .where(let(F.array(one, other), similar))
+        .where(F.size(F.array_intersect("a.words", "b.words")) >= needed)
         .select(F.greatest("a.place", "b.place")["id"].alias("id"))
         .distinct()
     )
