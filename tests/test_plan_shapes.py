@@ -69,14 +69,14 @@ def test_link_windows_are_dealt_by_link_and_day_under_a_large_catalog(
     assert re.findall("[a-z_]+", below_windows[1]) == ["devif", "file_date"]
 
 
-def test_subtotals_scan_the_series_once_and_shuffle_no_labels(spark, small, warehouse):
+def test_subtotals_scan_and_shuffle_the_series_once_without_labels(spark, small, warehouse):
     feeds = (read_table(spark, small, name) for name in ("link_traffic", "link_catalog"))
     labelled = store_labelled_series(*feeds, warehouse, "v3", day_range("2025-04-05"))
     assert labelled.where("size(mbps) > 1 OR exists(mbps, place -> place IS NULL)").isEmpty()
     levels = list(dict.fromkeys(bandwidth.SUBTOTAL_LEVELS.values()))
     totals = bandwidth.hierarchy_totals(labelled, labelled, "file_date", levels, width=1)
     assert plan_of(totals).count("Location:") == 1 and "Expand" not in plan_of(totals)
-    assert ["instancia" in columns for columns in shuffled_columns(totals)] == [False] * 3
+    assert ["instancia" in columns for columns in shuffled_columns(totals)] == [False] * 2
 
 
 def test_a_days_counters_are_picked_at_the_scan(spark, small, tmp_path):

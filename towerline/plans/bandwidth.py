@@ -1,9 +1,9 @@
 """The bandwidth report: coincident peaks and capacity per link and up the link hierarchy.
 
 A group's peak is the highest sum of its links at one moment, which is less than the sum of their
-separate peaks. So the series themselves are summed, in a cascade: the links into the finest
-levels, and each coarser level from the sums of a finer one. On the way a group is just a number,
-its ``node``, and a finished group just its peak. Labels and capacities never meet the samples.
+separate peaks. So the series themselves are summed. They are shuffled once, by moment and tiers,
+and summed to the finest labels. Every level within a tier then adds up inside its task, and the
+levels above are rolled up from those sums. On the way a group is just a number, its ``node``.
 
 Series on the five-minute grid travel as strips of ``width`` values, which makes for far fewer rows.
 Series at their exact poll times would leave strips mostly empty, and have a width of 1.
@@ -12,7 +12,7 @@ Series at their exact poll times would leave strips mostly empty, and have a wid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date
-from itertools import pairwise
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +53,6 @@ SUBTOTAL_LEVELS: Levels = {
 }
 
 STRIP_SLOTS = 24
-CASCADE_STEPS = 3
 
 LABELLED_SERIES = f"""
     file_date date, devif bigint, {", ".join(f"{label} string" for label in REPORT_LABELS)},
@@ -72,6 +71,8 @@ def attach_catalog(
     """
     listed = links.groupBy("devif", *DESCRIPTIVE).agg(F.count("*").alias("listings"))
     daily = listed.withColumn("file_date", F.explode(date_array(days)))
+    # Should the series be the smaller side, the catalog's one partition would write every day.
+    daily = daily.repartition(links.sparkSession.sparkContext.defaultParallelism, "file_date")
     strips = pack_strips(series, SERIES, "slot", "mbps", SLOT_MINUTES, width)
     peaked = strips.withColumn("peak_mbps", F.array_max("mbps"))
     return daily.join(peaked, list(LINK_DAY), "left")
@@ -88,63 +89,59 @@ def _node(labels: Labels) -> Column:
     return F.xxhash64(F.lit(",".join(labels)), *labels)
 
 
-def _cascade(levels: Sequence[Labels]) -> list[list[Labels]]:
-    """The levels in steps, such that each has a finer one in the step before its own."""
-    steps = []
-    while levels and len(steps) < CASCADE_STEPS - 1:
-        steps.append([one for one in levels if not any(set(one) < set(other) for other in levels)])
-        levels = [level for level in levels if level not in steps[-1]]
-    return [*steps, levels] if levels else steps
-
-
-def _summed_into(links: DataFrame, steps: list[list[Labels]]) -> DataFrame:
-    """Each ``node`` with the ``coarser`` ones of the next step that its series adds to."""
-    pairs = [
-        F.struct(
-            _node(min((one for one in finer if set(level) < set(one)), key=len)).alias("node"),
-            _node(level).alias("coarser"),
-        )
-        for finer, step in pairwise(steps)
-        for level in step
-    ]
-    edges = links.select(F.inline(F.array(*pairs)))
-    return edges.groupBy("node").agg(F.collect_set("coarser").alias("coarser"))
+def _summed_into(links: DataFrame, sources: dict[Labels, Column]) -> DataFrame:
+    """Each ``node`` with the ``coarser`` ones that it adds to, given each level's source."""
+    edges = (
+        F.struct(source.alias("node"), _node(level).alias("coarser"))
+        for level, source in sources.items()
+    )
+    by_node = links.select(F.inline(F.array(*edges))).groupBy("node")
+    return by_node.agg(F.collect_set("coarser").alias("coarser"))
 
 
 def hierarchy_totals(
     labelled: DataFrame, links: DataFrame, period: str, levels: Sequence[Labels], width: int
 ) -> DataFrame:
-    """The summed series of every group, by ``node``, for the labels that occur in ``links``.
+    """Each group's ``node`` with its highest sum ``bw_mbps``, for the labels found in ``links``.
 
-    The coarsest groups have a row of ``mbps`` for each strip. The others have one row without a
-    ``slot``. In both, ``bw_mbps`` is the highest sum.
+    Groups above the tiers have a row for each ``slot`` instead, with that strip's sums in ``mbps``.
+    The whole network is always one of them.
     """
-    steps, places = _cascade(levels), [f"mbps_{place}" for place in range(width)]
-    shared, highest = [period, "direccion"], f"greatest(bw_mbps, {', '.join(places)})"
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        sums = (F.expr(f"sum({name}) AS {name}") for name in places)
-        return rows.groupBy(*shared, "node", "slot").agg(*sums, F.max("bw_mbps").alias("bw_mbps"))
-
+    within = [level for level in levels if set(TIERS) <= set(level)]
+    direct = [one for one in levels if one in within or not any(set(one) < set(w) for w in within)]
+    link = F.xxhash64(_node(tuple(dict.fromkeys(chain(*direct)))))
+    sources = dict.fromkeys(direct, link)
+    for level in sorted({*levels, ()} - set(direct)):
+        sources[level] = _node(min((one for one in direct if set(level) < set(one)), key=len))
+    edges = as_lookup(_summed_into(links, sources))
+    branch = _node(tuple(label for label in TIERS if all(label in one for one in direct)))
+
+    moment, places = [period, "direccion", "slot"], [f"mbps_{place}" for place in range(width)]
     weighted = [f"mbps[{place}] * listings AS {name}" for place, name in enumerate(places)]
-    totals = add_up(
+    sums = [F.expr(f"sum({name}) AS {name}") for name in places]
+    highest = f"greatest(null, {', '.join(places)})"
+    passed_on = [f"if(target IS NULL, null, {name}) AS {name}" for name in ("slot", *places)]
+    return (
         labelled.where(F.col("direccion").isNotNull())
-        .withColumn("node", F.explode(F.array(*map(_node, steps[0]))))
-        .selectExpr(*shared, "node", "slot", *weighted, "double(null) AS bw_mbps")
+        .withColumns({"branch": branch, "node": link})
+        .selectExpr(*moment, "branch", "node", *weighted)
+        .repartition(*moment, "branch")
+        .groupBy(*moment, "branch", "node")
+        .agg(*sums)
+        .join(edges, "node")
+        .withColumn("node", F.explode("coarser"))
+        .groupBy(*moment, "branch", "node")
+        .agg(*sums)
+        # Each sum now goes once to its own group's peak, and once to each group above.
+        .join(edges, "node", "left")
+        .withColumn("target", F.explode_outer(F.array_append("coarser", F.lit(None))))
+        .withColumn("bw_mbps", F.expr(f"if(target IS NULL, {highest}, null)"))
+        .selectExpr(period, "direccion", "coalesce(target, node) AS node", "bw_mbps", *passed_on)
+        .groupBy(*moment, "node")
+        .agg(F.max("bw_mbps").alias("bw_mbps"), *sums)
+        .withColumn("bw_mbps", F.expr(f"coalesce(bw_mbps, {highest})"))
+        .selectExpr(*moment, "node", f"array({', '.join(places)}) AS mbps", "bw_mbps")
     )
-    edges = as_lookup(_summed_into(links, steps)) if steps[1:] else None
-    for _ in steps[1:]:
-        # Each row goes once to its own group's peak and, if it is a strip, to the coarser groups.
-        targets = F.when(F.col("slot").isNotNull(), F.array_append("coarser", F.lit(None)))
-        passed_on = [f"if(target IS NULL, null, {name}) AS {name}" for name in ("slot", *places)]
-        peak = f"if(target IS NULL, {highest}, null) AS bw_mbps"
-        totals = add_up(
-            totals.join(edges, "node", "left")
-            .withColumn("target", F.explode_outer(targets))
-            .selectExpr(*shared, "coalesce(target, node) AS node", *passed_on, peak)
-        )
-    strip = f"array({', '.join(places)}) AS mbps"
-    return totals.selectExpr(*shared, "node", "slot", strip, f"{highest} AS bw_mbps")
 
 
 def known_far_ends(groups: DataFrame) -> DataFrame:
