@@ -52,8 +52,8 @@ def test_toxicity_from_words_stems_and_pairs(spark):
     model = fit_on(spark, fit_toxicity_model, texts, [int(n < 60) for n in range(200)])
     unseen = [f"{prose('x', 40)} {end}" for end in ("BLORF!", "zyxxqq", "sod off", "off ka sod")]
     long = f"{prose('long', 100_000)} {'ka blorf ' * 5000}"
-    scores = scores_of(spark, score_toxicity, model, [*unseen, long])
-    assert [score > 0.3 for score in scores] == [True, True, True, False, True]
+    scores = scores_of(spark, score_toxicity, model, [*unseen, long, "blorf " * 300])
+    assert [score > 0.3 for score in scores] == [True, True, True, False, True, True]
 
 
 def test_descent_closes_in_on_the_least_hinge_loss():

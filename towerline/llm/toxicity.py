@@ -65,7 +65,9 @@ def fit_toxicity_model(
         totals = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
         counts = np.zeros((2, size, size), np.float32)
         counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-        ordinary, toxic = np.log(kneser_ney(counts))
+        # To a class that never saw a word, it is a context like any other word.
+        nats, seen = np.log(kneser_ney(counts)), counts.any(axis=2, keepdims=True)
+        ordinary, toxic = np.where(seen, nats, nats[:, [_OTHER]])
         model = ToxicityModel(vocabulary, toxic - ordinary, Calibration(1.0, 0.0))
         scored = score_toxicity(examples, model).select("doc_id", "margin", "label").toArrow()
     margins, classes = (column.to_numpy() for column in scored.sort_by("doc_id").columns[1:])
