@@ -385,3 +385,29 @@ def test_a_cell_overshoots_beyond_the_midpoint_and_its_margin(run):
             ("13_102_a", "13_102", 0.05, 0.0, 1, 0.0, 0, None),
         ],
     )
+
+
+def test_both_passes_of_a_repeated_hour_are_reconciled_together(run):
+    def start(utc: str) -> int:
+        return int(at(f"2025-04-06 {utc}+00:00").timestamp()) * 1000
+
+    def counter(time: str, kbit: int) -> dict:
+        return {
+            "file_name": "HOST1_pmresult_1911816247_15_202504052300_202504052315.csv.gz",
+            "result_time": time,
+            "object_name": "gNodeB Function Name=13_101_5G",
+            "readings": [{"counter_id": "1911816643", "reading": str(kbit)}],
+        }
+
+    volumes = {"02:30": 1_000_000, "03:30": 500_000, "04:30": None}
+    records = [segment(1, "13_101_a", start=start(utc), volume=n) for utc, n in volumes.items()]
+    readings = {"05 23:00": 40_000, "05 23:45": 8_000, "05 22:00": 1_000, "06 00:00": 99}
+    counters = [counter(f"2025-04-{time}", kbit) for time, kbit in readings.items()]
+    assert_same_rows(
+        run("session_counter_reconciliation", session_records=records, counter_rows=counters),
+        [
+            ("13_101", at("2025-04-05 22:00"), None, 1.0, None),
+            ("13_101", at("2025-04-05 23:00"), 12.0, 48.0, 0.25),
+            ("13_101", at("2025-04-06 00:00"), 0.0, None, None),
+        ],
+    )

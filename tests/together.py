@@ -14,4 +14,4 @@ def run_together(request: pytest.FixtureRequest, check: Callable[[str], None]) -
         if request.fixturename in test.fixturenames
     ]
     with ThreadPoolExecutor(5) as pool:
-        return {name: pool.submit(check, name) for name in selected}
+        return {name: pool.submit(check, name) for name in dict.fromkeys(selected)}
