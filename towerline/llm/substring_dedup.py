@@ -28,12 +28,13 @@ from towerline.llm.batches import (
     run_starts,
     scramble,
     struct_of,
-    text_function,
+    text_slices,
 )
-from towerline.llm.corpus import document_key, let, merge_spans, span, with_findings, workspace
+from towerline.llm.corpus import let, merge_spans, span, with_findings, workspace
+from towerline.llm.packets import PACKETS, bucket_of, count_buckets, from_packets, to_packets
 from towerline.llm.suffix_sort import SuffixSorter, Text, pack, unpack
 from towerline.operators.combine import union_all
-from towerline.scratch import StagingScope, as_lookup, staged
+from towerline.scratch import as_lookup, staged
 
 # One sort has at most about so many key ranges, which bounds its sample and its splitters. More
 # text is sorted in several rounds, each for a share of the anchors.
@@ -42,6 +43,24 @@ MAX_RANGES = 1 << 14
 _WORD_BYTES = 8
 _OFFSET_BITS = 8
 _CACHED_BYTES = 1 << 15
+_SLICE_BYTES = 1 << 23
+
+_KEY = ("id_hash", "text_hash")
+_KEY_TYPE = "struct<id_hash: bigint, text_hash: bigint>"
+_PIECE = np.dtype(
+    {
+        "names": [*_KEY, "anchor", "digest", "start", "end", "copied", "leads"],
+        "formats": ["i8", "i8", "i8", "i8", "i4", "i4", "?", "?"],
+    }
+)
+_SIFTED = f"""
+    doc {_KEY_TYPE}, copied array<struct<start: int, end: int>>,
+    disputed array<struct<start: int, end: int, anchor: bigint>>
+"""
+_BLOCKS = f"""
+    symbols binary, wanted binary, size bigint, windows bigint,
+    regions array<struct<doc: {_KEY_TYPE}, place: bigint, start: bigint>>
+"""
 
 
 def remove_repeats(
@@ -58,51 +77,120 @@ def remove_repeats(
     """
     if min_bytes < _WORD_BYTES:
         raise ValueError(f"min_bytes must be at least {_WORD_BYTES}")
-    texts = docs.select(document_key().alias("doc"), "text")
+    texts = docs.select(_key().alias("doc"), "text")
     with workspace(docs.sparkSession) as scope:
-        pieces = _pieces_with_shared_anchors(texts, min_bytes, scope)
-        variants = staged(
-            pieces.groupBy("anchor", "digest").agg(
-                F.count("*").alias("copies"), F.min(F.struct("doc", "start", "end")).alias("first")
-            )
-        )
-        copied = as_lookup(variants.where(F.col("copies") > 1).select("anchor", "digest"))
-        found = [pieces.join(copied, ["anchor", "digest"], "left_semi")]
-
-        disputed = variants.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-        differing = variants.join(as_lookup(disputed), "anchor").select("anchor", "first.*")
-        size = differing.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+        sifted = staged(_sift_pieces(texts, min_bytes, count_buckets(docs, 64 * block_bytes)))
+        found = [sifted.select("doc", F.inline("copied"))]
+
+        disputed = sifted.select(F.inline("disputed"))
+        size = disputed.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
         rounds = ceil(size / (MAX_RANGES * range_keys))
         sorter = SuffixSorter(scope, range_keys)
         for share in range(rounds):
-            chosen = differing.where(F.pmod("anchor", F.lit(rounds)) == share)
+            due = F.expr(f"filter(disputed, piece -> piece.anchor % {rounds} = {share})")
+            pieces = F.transform(due, lambda piece: piece.dropFields("anchor"))
+            chosen = sifted.select("doc", pieces.alias("pieces")).where(F.size("pieces") > 0)
             found.append(_repeated_windows(texts, chosen, min_bytes, block_bytes, sorter))
 
         spans = F.collect_set(span(F.col("start"), F.col("end"))).alias("spans")
         removed = union_all(found).groupBy("doc").agg(spans)
-        return with_findings(docs, removed.withColumn("spans", merge_spans(F.col("spans"))), _cut)
-
-
-def _pieces_with_shared_anchors(texts: DataFrame, min_bytes: int, scope: StagingScope) -> DataFrame:
-    """``doc``, ``anchor``, ``digest``, and the ``start`` and ``end`` of the piece's bytes."""
-    fields = "array<struct<anchor: bigint, digest: bigint, start: int, end: int>>"
-    cut = text_function(partial(_cut_into_pieces, min_bytes), fields)
-    by_text = staged(texts.select("doc", cut("text").alias("pieces")))
-    anchors = by_text.select(F.explode("pieces.anchor").alias("anchor"))
-    shared = anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    pieces = by_text.select("doc", F.inline("pieces"))
-    pieces = staged(pieces.join(as_lookup(shared), "anchor", "left_semi"))
-    scope.release(by_text)
-    return pieces
+        merged = removed.withColumn("spans", merge_spans(F.col("spans")))
+        return with_findings(docs, merged, _cut, _key)
+
+
+def _key() -> Column:
+    """A document key of fixed width, whatever the type of the id."""
+    return F.struct(F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash"))
+
+
+def _sift_pieces(texts: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
+    """Per ``doc``: the spans of its ``copied`` pieces, and its ``disputed`` pieces for the sort."""
+
+    def by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, part in text_slices(batch["text"], _SLICE_BYTES):
+                pieces = _cut_into_pieces(min_bytes, part, batch["doc"][rows])
+                pieces = _collapse_copies(pieces)
+                # Further copies have no business at their anchor, which may be a hot one.
+                route = np.where(pieces["leads"], pieces["anchor"], np.arange(len(pieces)))
+                yield to_packets(pieces, bucket_of(route, buckets))
+
+    def by_document(packets: pa.Table) -> pa.Table:
+        pieces = from_packets(packets, _PIECE)
+        compared = _collapse_copies(pieces[pieces["leads"]])
+        leaders = np.flatnonzero(compared["leads"])
+        compared["leads"][leaders] = _recurs(compared["anchor"][leaders])
+        shared = compared[compared["leads"] | compared["copied"]]
+        shared = np.concatenate([shared, pieces[~pieces["leads"]]])
+        return pa.table(to_packets(shared, bucket_of(_owners(shared), buckets)))
+
+    return (
+        texts.mapInArrow(by_anchor, PACKETS)
+        .groupBy("bucket")
+        .applyInArrow(by_document, PACKETS)
+        .groupBy("bucket")
+        .applyInArrow(_list_by_document, _SIFTED)
+    )
+
 
+def _owners(pieces: np.ndarray) -> np.ndarray:
+    return chain_hashes(*(pieces[name].view(np.uint64) for name in _KEY))
 
-def _cut_into_pieces(min_bytes: int, texts: list[bytes]) -> pa.Array:
+
+def _recurs(values: np.ndarray) -> np.ndarray:
+    which = pa.array(values).dictionary_encode().indices.to_numpy()
+    return np.bincount(which)[which] > 1
+
+
+def _collapse_copies(pieces: np.ndarray) -> np.ndarray:
+    """Mark equal pieces as ``copied``, and let only one of them be the one that ``leads``.
+
+    It is always that of the same document, so that leading pieces tend to lie side by side.
+    """
+    repeated = _recurs(pieces["digest"])
+    copies = pieces[repeated]
+    places = _owners(copies) + copies["start"].astype(np.uint64)
+    order = np.lexsort((places, copies["digest"]))
+    copies = copies[order[run_starts(places[order])]]
+    copies["copied"], copies["leads"] = True, False
+    copies["leads"][run_starts(copies["digest"])] = True
+    return np.concatenate([pieces[~repeated], copies])
+
+
+def _list_by_document(packets: pa.Table) -> pa.Table:
+    pieces = from_packets(packets, _PIECE)
+    pieces = pieces[np.lexsort((pieces["start"], _owners(pieces)))]
+    firsts = run_starts(_owners(pieces))
+
+    def lists(chosen: np.ndarray, **fields: np.ndarray) -> pa.Array:
+        sizes = np.diff(np.searchsorted(chosen, firsts), append=len(chosen))
+        return lists_of(struct_of(start=pieces["start"][chosen], **fields), sizes)
+
+    leaders, copies = np.flatnonzero(pieces["leads"]), np.flatnonzero(pieces["copied"])
+    apart = pieces["start"][copies] > np.roll(pieces["end"][copies], 1)
+    apart[run_starts(_owners(pieces[copies]))] = True
+    columns = {
+        "doc": struct_of(**{name: pieces[name][firsts] for name in _KEY}),
+        "copied": lists(copies[apart], end=pieces["end"][copies[np.roll(apart, -1)]]),
+        "disputed": lists(leaders, end=pieces["end"][leaders], anchor=pieces["anchor"][leaders]),
+    }
+    return pa.table(columns)
+
+
+def _cut_into_pieces(min_bytes: int, texts: list[bytes], keys: pa.StructArray) -> np.ndarray:
     # The many passes over the hashes are several times faster while those fit the CPU's cache.
     parts = bounded_slices(np.array([len(text) for text in texts]), _CACHED_BYTES)
-    return pa.concat_arrays([_pieces(min_bytes, texts[rows]) for rows in parts])
+    columns = zip(*(_pieces(min_bytes, texts[rows]) for rows in parts), strict=True)
+    counts, *fields = map(np.concatenate, columns)
+    owners = (np.repeat(keys.field(name).to_numpy(), counts) for name in _KEY)
+    pieces = np.empty(counts.sum(), _PIECE)
+    for name, values in zip(_PIECE.names, [*owners, *fields, False, True], strict=True):
+        pieces[name] = values
+    return pieces
 
 
-def _pieces(min_bytes: int, texts: list[bytes]) -> pa.ListArray:
+def _pieces(min_bytes: int, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """The number of pieces of each text; then every piece's anchor, digest, start and end."""
     anchor_bytes = max(_WORD_BYTES, min_bytes * 3 // 5, min_bytes - (1 << _OFFSET_BITS) + 1)
     origins = offsets_of([len(text) for text in texts])
     data = b"".join([*texts, bytes(min_bytes)])
@@ -130,30 +218,22 @@ def _pieces(min_bytes: int, texts: list[bytes]) -> pa.ListArray:
     digests = (ends - starts).view(np.uint64)
     for places in (starts, (starts + last) // 2, last):
         digests = chain_hashes(digests, hashes[places])
-    pieces = struct_of(
-        anchor=(least[starts] >> _OFFSET_BITS).view(np.int64),
-        digest=digests.view(np.int64),
-        start=(starts - origins[text]).astype(np.int32),
-        end=(ends - origins[text]).astype(np.int32),
-    )
-    return lists_of(pieces, np.bincount(text, minlength=len(texts)))
+    counts, anchors = np.bincount(text, minlength=len(texts)), least[starts] >> _OFFSET_BITS
+    return counts, anchors, digests.view(np.int64), starts - origins[text], ends - origins[text]
 
 
 def _repeated_windows(
     texts: DataFrame, pieces: DataFrame, min_bytes: int, block_bytes: int, sorter: SuffixSorter
 ) -> DataFrame:
     """``doc``, ``start`` and ``end`` of the runs of windows that recur among ``pieces``."""
-    spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("pieces")
-    sources = texts.join(as_lookup(pieces.groupBy("doc").agg(spans)), "doc")
-    region = f"doc: {dict(texts.dtypes)['doc']}, place: bigint, start: bigint"
-    columns = f"symbols binary, wanted binary, size long, windows long, regions array<struct<{region}>>"
+    sources = texts.join(as_lookup(pieces), "doc")
     # A repeated row brings its pieces along again, which only confirms that they are copies.
-    blocks = sources.mapInArrow(partial(_gather_blocks, min_bytes, block_bytes), columns)
+    blocks = sources.mapInArrow(partial(_gather_blocks, min_bytes, block_bytes), _BLOCKS)
     blocks = staged(blocks.withColumn("block", F.monotonically_increasing_id()))
     sizes = blocks.agg(F.sum("size"), F.sum("windows")).first()
     order, _ = sorter.sort(Text(blocks.select("block", "symbols", "wanted"), *sizes), min_bytes)
     compared = blocks.join(order, "block").select("regions", "wanted", "tied")
-    columns = f"doc {dict(texts.dtypes)['doc']}, start int, end int"
+    columns = f"doc {_KEY_TYPE}, start int, end int"
     return compared.mapInArrow(partial(_tied_runs, min_bytes), columns)
 
 
@@ -172,10 +252,11 @@ def _gather_blocks(
     min_bytes: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        texts, pieces = batch["text"].cast(pa.large_binary()), batch["pieces"]
         found = [
             (row, *region)
-            for row, text in enumerate(batch["text"].cast(pa.large_binary()))
-            for region in _regions(text.as_py(), batch["pieces"][row].values, min_bytes, block_bytes)
+            for row, text in enumerate(texts)
+            for region in _regions(text.as_py(), pieces[row].values, min_bytes, block_bytes)
         ]
         sizes = np.array([len(data) for _, _, data, _ in found])
         for part in bounded_slices(sizes, block_bytes):
