@@ -1,9 +1,9 @@
 """Removal of lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its words. With all words in one order, rarest first, two similar sets must
-share a word among their first few (Xiao et al., 2008). Lines are joined on those words, length and
-positional filters and a parity bitmap discard pairs that can't be similar, and the Jaccard
-similarity of the rest is verified on the words themselves. No filter loses a match.
+A line is the set of its words, each taken as a 64-bit hash. With all words in one order, rarest
+first, two similar sets must share a word among their first few (Xiao et al., 2008). Lines are
+joined on those words, length and positional filters and a parity bitmap discard pairs that can't be
+similar, and the Jaccard similarity of the rest is verified. No filter loses a match.
 
 Large groups never meet pair by pair. Equal lines collapse first. Each line is then tried against a
 few early lines of its kind, which settles nearly all near copies at once, and a settled line needs
@@ -26,18 +26,19 @@ from towerline.llm.corpus import (
     with_findings,
     workspace,
 )
-from towerline.operators.combine import keep_first
-from towerline.operators.costly import compute_once
-from towerline.scratch import as_lookup, staged
+from towerline.operators.combine import keep_first, top_per_group
+from towerline.scratch import as_lookup, cached, staged
 
-# A word's code is its level followed by its hash, and the filters take equal codes for equal words.
-# The level rises with the count of the word's bucket.
+# A word's code is its level followed by its hash. The level rises with the count of the word's
+# bucket. Words that share a code only add candidates.
 _HASH_BITS = 44
 _LEVELS_PER_DOUBLING = 4
 # Long lines would fill 64 bits, so they have a second bitmap for those words of an odd kind.
 _BITMAPS = ("parity", "odd_parity")
 _LONG_LINE_WORDS = 56
+_DIGEST = ["digest_high", "digest_low"]
 _MIN_KIN = 8
+_LEADERS_TRIED = 4
 _CROWD = 64
 
 
@@ -72,11 +73,10 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 16)
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
-    texts = docs.select(document_key().alias("doc"), "text")
-    with workspace(docs.sparkSession):
-        lines = _distinct_lines(texts, jaccard, rarity_bits)
-        settled = staged(_later_matches(_kin_pairs(lines, jaccard), lines, texts, jaccard))
-        others = _later_matches(_prefix_pairs(lines, settled, jaccard), lines, texts, jaccard)
+    with workspace(docs.sparkSession), cached(_word_sets(docs)) as sets:
+        lines = _distinct_lines(sets, jaccard, rarity_bits)
+        settled = staged(_later_matches(_kin_pairs(lines, jaccard), lines, sets, jaccard))
+        others = _later_matches(_prefix_pairs(lines, settled, jaccard), lines, sets, jaccard)
         survivors = lines.join(as_lookup(settled.union(others)), "id", "left_anti")
         kept = survivors.groupBy("doc").agg(F.collect_list("line").alias("lines"))
         return with_findings(docs, kept, _rebuild)
@@ -94,11 +94,24 @@ def _bucket(word_hash: Column, rarity_bits: int) -> Column:
     return word_hash.bitwiseAND((1 << rarity_bits) - 1)
 
 
-def _rarity_levels(texts: DataFrame, rarity_bits: int) -> Column:
+def _word_sets(docs: DataFrame) -> DataFrame:
+    """Every line with a word: its place, the ``hashes`` of its distinct words, and their digest."""
+    text = F.col("text")
+    hashes = F.array_distinct(F.transform(split_on_space(text), lambda word: F.xxhash64(word)))
+    return (
+        docs.select(document_key().alias("doc"), "text")
+        .select("doc", F.posexplode(F.split(text, "\n")).alias("line", "text"))
+        .where(_has_word(text))
+        .select("doc", "line", hashes.alias("hashes"))
+        .withColumns({name: F.xxhash64(F.lit(name), "hashes") for name in _DIGEST})
+    )
+
+
+def _rarity_levels(sets: DataFrame, rarity_bits: int) -> Column:
     """One array, of fixed size, with the level of every bucket in the leading bits of a code."""
-    words = texts.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")))
-    every_bucket = texts.sparkSession.range(1 << rarity_bits, numPartitions=1)
-    buckets = every_bucket.union(words.select(_bucket(F.xxhash64("col"), rarity_bits)))
+    words = sets.select(F.explode("hashes").alias("word"))
+    every_bucket = sets.sparkSession.range(1 << rarity_bits, numPartitions=1)
+    buckets = every_bucket.union(words.select(_bucket(F.col("word"), rarity_bits)))
     entry = F.shiftleft("id", 8) + F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
     table = staged(buckets.groupBy("id").count().agg(F.collect_list(entry).alias("entries")))
     # Codes that are known to be without nulls are sorted as plain numbers.
@@ -118,9 +131,10 @@ def _parity(flips: Callable[[Column], Column]) -> Column:
     return F.aggregate("codes", F.lit(0).cast("long"), flip)
 
 
-def _distinct_lines(texts: DataFrame, jaccard: _Jaccard, rarity_bits: int) -> DataFrame:
+def _distinct_lines(sets: DataFrame, jaccard: _Jaccard, rarity_bits: int) -> DataFrame:
     """The first occurrence of every line, with an ``id`` and all that the filters need of it."""
-    text, size = F.col("text"), F.size("codes")
+    repeated = as_lookup(sets.groupBy(_DIGEST).count().where(F.col("count") > 1).drop("count"))
+    firsts = keep_first(sets.join(repeated, _DIGEST, "left_semi"), _DIGEST, ["doc", "line"])
 
     def codes(levels: Column) -> Column:
         def code(word_hash: Column) -> Column:
@@ -129,28 +143,24 @@ def _distinct_lines(texts: DataFrame, jaccard: _Jaccard, rarity_bits: int) -> Da
 
         return F.transform("hashes", code)
 
-    hashes = F.array_distinct(F.transform(split_on_space(text), lambda word: F.xxhash64(word)))
+    size = F.size("codes")
     odd_parity = _parity(lambda code: F.shiftright(code, 6).bitwiseAND(1))
-    lines = (
-        texts.select("doc", F.posexplode(F.split(text, "\n")).alias("line", "text"))
-        .where(_has_word(text))
-        .select("doc", "line", F.xxhash64(text).alias("digest"), hashes.alias("hashes"))
-        .transform(compute_once, "hashes")
-        .withColumn("levels", F.array(_rarity_levels(texts, rarity_bits)))
+    return staged(
+        sets.join(repeated, _DIGEST, "left_anti")
+        .unionByName(firsts)
+        .withColumn("levels", F.array(_rarity_levels(sets, rarity_bits)))
         .withColumn("codes", F.sort_array(F.transform("levels", codes)[0]))
         .select(
             "doc",
             "line",
-            "digest",
             size.alias("size"),
             F.slice("codes", 1, jaccard.prefix(size)).alias("prefix"),
             _parity(lambda _: F.lit(1).cast("long")).alias("parity"),
             F.when(size >= _LONG_LINE_WORDS, odd_parity).alias("odd_parity"),
         )
+        # The table is stored, so its ids never change once they are drawn.
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    firsts = keep_first(lines, ["digest", "parity"], ["doc", "line"]).drop("digest")
-    # The table is stored, so its ids never change once they are drawn.
-    return staged(firsts.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _slack(jaccard: _Jaccard, size: Column, other: Column) -> Column:
@@ -165,7 +175,7 @@ def _slack(jaccard: _Jaccard, size: Column, other: Column) -> Column:
 
 
 def _kin_pairs(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Each line with at most one earlier leader: the one that is likeliest to match it.
+    """Each line with the few earlier leaders that are likeliest to match it.
 
     Lines of one size whose prefixes end in the same word are kin, and their earliest leads them.
     A line tries every leader that has this word of it anywhere in its prefix.
@@ -177,14 +187,15 @@ def _kin_pairs(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     leaders = as_lookup(leaders.withColumn("code", F.explode("prefix")).drop("prefix"))
     sizes = F.col("a.size"), F.col("b.size")
     slack = _slack(jaccard, *sizes)
-    return (
+    hopeful = (
         members.alias("a")
         .join(leaders.alias("b"), "code")
         .where((F.least(*sizes) >= jaccard.overlap(*sizes)) & (slack >= 0))
         .where(F.struct("b.doc", "b.line") < F.struct("a.doc", "a.line"))
-        .groupBy("a.id")
-        .agg(F.max(F.struct(slack, "b.id"))["id"])
+        .select("a.id", F.col("b.id").alias("leader"), slack.alias("slack"))
     )
+    best = top_per_group(hopeful, ["id"], [F.desc("slack"), "leader"], _LEADERS_TRIED, "place")
+    return best.select("id", "leader")
 
 
 def _prefix_pairs(lines: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> DataFrame:
@@ -206,13 +217,15 @@ def _prefix_pairs(lines: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> Da
     in_short_prefix = F.col("place") <= size - jaccard.overlap(size, size)
     crowds = postings.where(is_settled & in_short_prefix).groupBy(code).count()
     postings = postings.join(as_lookup(crowds.where(F.col("count") > _CROWD)), "code", "left")
+    crowded = F.col("count").isNotNull()
 
     def lane(second: Column) -> Column:
-        return 2 * code + (F.col("count").isNotNull() & second).cast("long")
+        return 2 * code + (crowded & second).cast("long")
 
     # There are many postings, so their small numbers share a column on the way.
     figures = F.shiftleft(size.cast("long"), 32) + 2 * F.col("place") + is_settled.cast("int")
-    posting = ("id", "doc_id", *_BITMAPS, figures.alias("figures"))
+    doc_id = F.when(crowded, F.col("doc_id")).alias("doc_id")
+    posting = ("id", doc_id, *_BITMAPS, figures.alias("figures"))
     lanes = F.explode(F.sequence(2 * code, lane(~is_settled)))
     shorter = postings.where(in_short_prefix).select(lane(is_settled).alias("key"), *posting)
     longer = postings.select(lanes.alias("key"), *posting)
@@ -246,31 +259,19 @@ def _posting_fields(side: str) -> dict[str, Column]:
 
 
 def _later_matches(
-    pairs: DataFrame, lines: DataFrame, texts: DataFrame, jaccard: _Jaccard
+    pairs: DataFrame, lines: DataFrame, sets: DataFrame, jaccard: _Jaccard
 ) -> DataFrame:
-    """The ``id`` of the later line of each pair whose words really are similar enough."""
+    """The ``id`` of the later line of each pair whose whole sets really are similar enough."""
     pairs = staged(pairs.toDF("one", "other").distinct())
     involved = pairs.select(F.explode(F.array("one", "other")).alias("id")).distinct()
-    wanted = (
-        lines.join(as_lookup(involved), "id", "left_semi")
-        .groupBy("doc")
-        .agg(F.collect_list(F.struct("id", "line")).alias("wanted"))
-    )
-
-    def with_text(split: Column) -> Column:
-        return F.transform("wanted", lambda line: line.withField("text", split[line["line"]]))
-
-    fetched = texts.join(as_lookup(wanted), "doc").select(
-        "doc", F.inline(let(F.split("text", "\n"), with_text))
-    )
-    words = F.array_distinct(split_on_space(F.col("text"))).alias("words")
-    place = F.struct("doc", "line", "id").alias("place")
-    sets = staged(keep_first(fetched, ["id"], ["line"]).select("id", place, words))
-    needed = jaccard.overlap(F.size("a.words"), F.size("b.words"))
+    places = lines.join(as_lookup(involved), "id", "left_semi").select("id", "doc", "line")
+    fetched = keep_first(sets.join(as_lookup(places), ["doc", "line"]), ["id"], ["line"])
+    fetched = fetched.select("id", F.struct("doc", "line", "id").alias("place"), "hashes")
+    needed = jaccard.overlap(F.size("a.hashes"), F.size("b.hashes"))
     return (
-        pairs.join(sets.alias("a"), F.col("one") == F.col("a.id"))
-        .join(sets.alias("b"), F.col("other") == F.col("b.id"))
-        .where(F.size(F.array_intersect("a.words", "b.words")) >= needed)
+        pairs.join(fetched.alias("a"), F.col("one") == F.col("a.id"))
+        .join(fetched.alias("b"), F.col("other") == F.col("b.id"))
+        .where(F.size(F.array_intersect("a.hashes", "b.hashes")) >= needed)
         .select(F.greatest("a.place", "b.place")["id"].alias("id"))
         .distinct()
     )
