@@ -109,6 +109,13 @@ def test_a_lookup_is_broadcast_only_within_its_measured_limit(spark, monkeypatch
     assert ["broadcast" in plan for plan in plans] == [True, False]
 
 
+@pytest.mark.parametrize(("length", "fits"), [("null", True), (1000, True), (2000, False)])
+def test_a_list_of_small_numbers_weighs_its_full_width(spark, monkeypatch, length, fits):
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 10_000)
+    row = spark.range(1).selectExpr(f"array_repeat(id, {length}) AS zeros")
+    assert scratch.checkpoint_and_weigh(row)[1] == fits
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

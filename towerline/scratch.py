@@ -12,13 +12,14 @@ from typing import Any, Self
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DatetimeType, NumericType
+from pyspark.sql.types import ArrayType, BooleanType, DatetimeType, NumericType, StructField
 
 from towerline import filesystem
 from towerline.functions.columns import quoted
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 32
+ARRAY_OVERHEAD_BYTES = 16
 FIELD_BYTES = 8
 CONCURRENT_ACTIONS = 8
 
@@ -113,15 +114,21 @@ def checkpoint_and_measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return checkpointed(df.observe(observation, *named)), observation.get
 
 
+def _bytes_beyond_field(column: StructField) -> str:
+    """SQL for the room that a value takes besides its field in the row."""
+    kind, name = column.dataType, quoted(column.name)
+    fixed_width = BooleanType | DatetimeType | NumericType
+    if isinstance(kind, fixed_width):
+        return "0"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, fixed_width):
+        return f"coalesce({ARRAY_OVERHEAD_BYTES} + {FIELD_BYTES}L * array_size({name}), 0)"
+    return f"coalesce(octet_length(CAST({name} AS STRING)), 0)"
+
+
 def checkpoint_and_weigh(df: DataFrame) -> tuple[DataFrame, bool]:
     """Checkpoint ``df`` and tell whether its measured size is within ``BROADCAST_BYTES``."""
-    variable = [
-        f"coalesce(octet_length(CAST({quoted(column.name)} AS STRING)), 0)"
-        for column in df.schema
-        if not isinstance(column.dataType, BooleanType | DatetimeType | NumericType)
-    ]
     fixed = ROW_OVERHEAD_BYTES + FIELD_BYTES * len(df.schema)
-    row_bytes = F.expr(" + ".join([str(fixed), *variable]))
+    row_bytes = F.expr(" + ".join([str(fixed), *map(_bytes_beyond_field, df.schema)]))
     rows, measured = checkpoint_and_measure(df, size=F.sum(row_bytes))
     return rows, (measured["size"] or 0) <= BROADCAST_BYTES
 
