@@ -266,7 +266,9 @@ def _later_matches(
     involved = pairs.select(F.explode(F.array("one", "other")).alias("id")).distinct()
     places = lines.join(as_lookup(involved), "id", "left_semi").select("id", "doc", "line")
     fetched = keep_first(sets.join(as_lookup(places), ["doc", "line"]), ["id"], ["line"])
-    fetched = fetched.select("id", F.struct("doc", "line", "id").alias("place"), "hashes")
+    place = F.struct("doc", "line", "id").alias("place")
+    # One leader may be in a large share of all pairs, which must not meet in one task.
+    fetched = as_lookup(fetched.select("id", place, "hashes"))
     needed = jaccard.overlap(F.size("a.hashes"), F.size("b.hashes"))
     return (
         pairs.join(fetched.alias("a"), F.col("one") == F.col("a.id"))
