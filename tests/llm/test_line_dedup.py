@@ -64,6 +64,7 @@ def test_exactly_the_later_matches_go(spark, monkeypatch, threshold, all_crowded
     long = [f"w{n}" for n in range(20_000)]
     edges = [(500, "a b c d\na b c d e\n\nb c d e f"), (501, " ".join(long))]
     edges += [(502, " ".join(long[4000:])), (503, " ".join(long[:11_999]))]
+    edges += [(504, "p q\n  p  q \np\vq\r\n\fq\tp\np\u00a0q"), (505, "x y"), (None, "z\nx y\nx y")]
     docs = documents(spark, [*mutated_lines(), *edges, *ODD_ROWS])
     cleaned = line_dedup.dedup_lines(docs, float(threshold), rarity_bits=8)
     assert set(cleaned.columns) >= set(docs.columns)

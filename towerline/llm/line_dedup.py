@@ -10,22 +10,16 @@ few early lines of its kind, which settles nearly all near copies at once, and a
 no further match. Everything is built-in DataFrame operations.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerline.functions.numbers import or_zero
-from towerline.llm.corpus import (
-    ASCII_SPACE,
-    document_key,
-    let,
-    split_on_space,
-    with_findings,
-    workspace,
-)
+from towerline.llm.corpus import ASCII_SPACE, document_key, let, with_findings, workspace
 from towerline.operators.combine import keep_first, top_per_group
 from towerline.scratch import as_lookup, cached, staged
 
@@ -36,6 +30,7 @@ _LEVELS_PER_DOUBLING = 4
 # Long lines would fill 64 bits, so they have a second bitmap for those words of an odd kind.
 _BITMAPS = ("parity", "odd_parity")
 _LONG_LINE_WORDS = 56
+_RARE_GAPS = "\t\v\f\r"
 _DIGEST = ["digest_high", "digest_low"]
 _MIN_KIN = 8
 _LEADERS_TRIED = 4
@@ -53,6 +48,10 @@ class _Jaccard:
         """The fewest shared words with which sets of these sizes are similar."""
         return _divide_up((size + other).cast("long") * self.top, self.top + self.bottom)
 
+    def allows(self, differing: Column, size: Column, other: Column) -> Column:
+        """Whether sets of these sizes can be similar with so many words in only one of them."""
+        return differing * (self.top + self.bottom) <= (size + other) * (self.bottom - self.top)
+
     def prefix(self, size: Column) -> Column:
         """Among so many first words, a set shares one with every similar set."""
         return (size - _divide_up(size.cast("long") * self.top, self.bottom) + 1).cast("int")
@@ -78,7 +77,10 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 16)
         settled = staged(_later_matches(_kin_pairs(lines, jaccard), lines, sets, jaccard))
         others = _later_matches(_prefix_pairs(lines, settled, jaccard), lines, sets, jaccard)
         survivors = lines.join(as_lookup(settled.union(others)), "id", "left_anti")
-        kept = survivors.groupBy("doc").agg(F.collect_list("line").alias("lines"))
+        # Spark sorts plain numbers much faster than the struct that holds them.
+        by_document = survivors.select("doc.*", "line").groupBy("doc_id", "text_hash")
+        kept = by_document.agg(F.collect_list("line").alias("lines"))
+        kept = kept.select(F.struct("doc_id", "text_hash").alias("doc"), "lines")
         return with_findings(docs, kept, _rebuild)
 
 
@@ -94,15 +96,23 @@ def _bucket(word_hash: Column, rarity_bits: int) -> Column:
     return word_hash.bitwiseAND((1 << rarity_bits) - 1)
 
 
+def _word_hashes(line: Column) -> Column:
+    """The hashes of a line's distinct words."""
+    # Splitting at single spaces is much faster than at a pattern, but leaves empty words to drop.
+    irregular = reduce(or_, map(line.contains, _RARE_GAPS))
+    spaced = F.when(irregular, F.translate(line, _RARE_GAPS, " " * len(_RARE_GAPS))).otherwise(line)
+    hashes = F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+
+
 def _word_sets(docs: DataFrame) -> DataFrame:
     """Every line with a word: its place, the ``hashes`` of its distinct words, and their digest."""
     text = F.col("text")
-    hashes = F.array_distinct(F.transform(split_on_space(text), lambda word: F.xxhash64(word)))
     return (
         docs.select(document_key().alias("doc"), "text")
         .select("doc", F.posexplode(F.split(text, "\n")).alias("line", "text"))
         .where(_has_word(text))
-        .select("doc", "line", hashes.alias("hashes"))
+        .select("doc", "line", _word_hashes(text).alias("hashes"))
         .withColumns({name: F.xxhash64(F.lit(name), "hashes") for name in _DIGEST})
     )
 
@@ -110,10 +120,11 @@ def _word_sets(docs: DataFrame) -> DataFrame:
 def _rarity_levels(sets: DataFrame, rarity_bits: int) -> Column:
     """One array, of fixed size, with the level of every bucket in the leading bits of a code."""
     words = sets.select(F.explode("hashes").alias("word"))
-    every_bucket = sets.sparkSession.range(1 << rarity_bits, numPartitions=1)
-    buckets = every_bucket.union(words.select(_bucket(F.col("word"), rarity_bits)))
+    counted = words.groupBy(_bucket(F.col("word"), rarity_bits).alias("id")).count()
+    every_bucket = sets.sparkSession.range(1 << rarity_bits, numPartitions=1).select("id", F.lit(1))
+    buckets = counted.union(every_bucket).groupBy("id").agg(F.sum("count").alias("count"))
     entry = F.shiftleft("id", 8) + F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
-    table = staged(buckets.groupBy("id").count().agg(F.collect_list(entry).alias("entries")))
+    table = staged(buckets.agg(F.collect_list(entry).alias("entries")))
     # Codes that are known to be without nulls are sorted as plain numbers.
     levels = F.transform(
         F.sort_array("entries"), lambda each: F.shiftleft(or_zero(each % 256), _HASH_BITS)
@@ -121,20 +132,32 @@ def _rarity_levels(sets: DataFrame, rarity_bits: int) -> Column:
     return F.coalesce(table.select(levels).scalar(), F.array())
 
 
-def _parity(flips: Callable[[Column], Column]) -> Column:
-    """64 bits, each flipped by the words that hash to it. A differing word changes one bit."""
+def _parity(places: int) -> Column:
+    """64 bits, each flipped by the words that hash to it. A differing word changes one at most.
+
+    Words hash to one of ``places``, a power of two, of which only the last 64 have a bit.
+    """
+    masks = ["0L"] * (places - 64) + [f"shiftleft(1L, {bit})" for bit in range(64)]
+    mask_at = F.expr(f"array({', '.join(masks)})")
 
     def flip(bits: Column, code: Column) -> Column:
-        place = code.bitwiseAND(63).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", flips(code), place))
+        return bits.bitwiseXOR(mask_at[code.bitwiseAND(places - 1)])
 
     return F.aggregate("codes", F.lit(0).cast("long"), flip)
 
 
+def _first_occurrences(sets: DataFrame) -> DataFrame:
+    """Each line once. Of a repeated one, only the copies under its smallest id are shuffled."""
+    own_id, first_id = F.col("doc.doc_id"), F.col("first_id")
+    copies = sets.groupBy(_DIGEST).agg(F.count("*").alias("count"), F.min(own_id).alias("first_id"))
+    repeated = as_lookup(copies.where(F.col("count") > 1).drop("count"))
+    early = sets.join(repeated, _DIGEST).where(own_id.isNull() | (own_id == first_id))
+    firsts = keep_first(early.drop("first_id"), _DIGEST, ["doc", "line"])
+    return sets.join(repeated, _DIGEST, "left_anti").unionByName(firsts)
+
+
 def _distinct_lines(sets: DataFrame, jaccard: _Jaccard, rarity_bits: int) -> DataFrame:
     """The first occurrence of every line, with an ``id`` and all that the filters need of it."""
-    repeated = as_lookup(sets.groupBy(_DIGEST).count().where(F.col("count") > 1).drop("count"))
-    firsts = keep_first(sets.join(repeated, _DIGEST, "left_semi"), _DIGEST, ["doc", "line"])
 
     def codes(levels: Column) -> Column:
         def code(word_hash: Column) -> Column:
@@ -144,10 +167,8 @@ def _distinct_lines(sets: DataFrame, jaccard: _Jaccard, rarity_bits: int) -> Dat
         return F.transform("hashes", code)
 
     size = F.size("codes")
-    odd_parity = _parity(lambda code: F.shiftright(code, 6).bitwiseAND(1))
     return staged(
-        sets.join(repeated, _DIGEST, "left_anti")
-        .unionByName(firsts)
+        _first_occurrences(sets)
         .withColumn("levels", F.array(_rarity_levels(sets, rarity_bits)))
         .withColumn("codes", F.sort_array(F.transform("levels", codes)[0]))
         .select(
@@ -155,9 +176,10 @@ def _distinct_lines(sets: DataFrame, jaccard: _Jaccard, rarity_bits: int) -> Dat
             "line",
             size.alias("size"),
             F.slice("codes", 1, jaccard.prefix(size)).alias("prefix"),
-            _parity(lambda _: F.lit(1).cast("long")).alias("parity"),
-            F.when(size >= _LONG_LINE_WORDS, odd_parity).alias("odd_parity"),
+            _parity(64).alias("parity"),
+            F.when(size >= _LONG_LINE_WORDS, _parity(128)).alias("odd_parity"),
         )
+        .withColumn("prefix_end", F.element_at("prefix", -1))
         # The table is stored, so its ids never change once they are drawn.
         .withColumn("id", F.monotonically_increasing_id())
     )
@@ -180,7 +202,7 @@ def _kin_pairs(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     Lines of one size whose prefixes end in the same word are kin, and their earliest leads them.
     A line tries every leader that has this word of it anywhere in its prefix.
     """
-    members = lines.withColumn("code", F.element_at("prefix", -1))
+    members = lines.withColumnRenamed("prefix_end", "code")
     kin = members.groupBy("code", "size").count().where(F.col("count") >= _MIN_KIN).drop("count")
     related = members.join(as_lookup(kin), kin.columns, "left_semi")
     leaders = keep_first(related, kin.columns, ["doc", "line"])
@@ -233,6 +255,7 @@ def _prefix_pairs(lines: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> Da
     a, b = map(_posting_fields, "ab")
     sizes = a["size"], b["size"]
     remaining = F.least(a["size"] - a["place"], b["size"] - b["place"])
+    differing = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
     needless = (
         F.when(a["doc_id"] > b["doc_id"], a["settled"])
         .when(a["doc_id"] < b["doc_id"], b["settled"])
@@ -241,6 +264,8 @@ def _prefix_pairs(lines: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> Da
     return (
         shorter.alias("a")
         .join(longer.alias("b"), "key")
+        # The later tests imply this one, but it is the cheapest and nearly all pairs fail it.
+        .where(jaccard.allows(differing, *sizes))
         .where((a["size"] < b["size"]) | ((a["size"] == b["size"]) & (a["id"] < b["id"])))
         .where((remaining >= jaccard.overlap(*sizes)) & (_slack(jaccard, *sizes) >= 0) & ~needless)
         .select("a.id", "b.id")
