@@ -10,9 +10,10 @@ few early lines of its kind, which settles nearly all near copies at once, and a
 no further match. Everything is built-in DataFrame operations.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from towerline.functions.numbers import or_zero
 from towerline.llm.corpus import ASCII_SPACE, document_key, let, with_findings, workspace
 from towerline.operators.combine import keep_first, top_per_group
-from towerline.scratch import as_lookup, cached, staged
+from towerline.scratch import as_lookup, cached, checkpointed, staged
 
 # A word's code is its level followed by its hash. The level rises with the count of the word's
 # bucket. Words that share a code only add candidates.
@@ -74,8 +75,10 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 16)
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
     with workspace(docs.sparkSession), cached(_word_sets(docs)) as sets:
         lines = _distinct_lines(sets, jaccard, rarity_bits)
-        settled = staged(_later_matches(_kin_pairs(lines, jaccard), lines, sets, jaccard))
-        others = _later_matches(_prefix_pairs(lines, settled, jaccard), lines, sets, jaccard)
+        verify = partial(_later_matches, lines, sets, jaccard)
+        # One leader may be in a large share of all kin pairs, which must not meet in one task.
+        settled = staged(verify(_kin_pairs(lines, jaccard), hold=as_lookup))
+        others = verify(_prefix_pairs(lines, settled, jaccard), hold=checkpointed)
         survivors = lines.join(as_lookup(settled.union(others)), "id", "left_anti")
         # Spark sorts plain numbers much faster than the struct that holds them.
         by_document = survivors.select("doc.*", "line").groupBy("doc_id", "text_hash")
@@ -284,16 +287,22 @@ def _posting_fields(side: str) -> dict[str, Column]:
 
 
 def _later_matches(
-    pairs: DataFrame, lines: DataFrame, sets: DataFrame, jaccard: _Jaccard
+    lines: DataFrame,
+    sets: DataFrame,
+    jaccard: _Jaccard,
+    pairs: DataFrame,
+    hold: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """The ``id`` of the later line of each pair whose whole sets really are similar enough."""
+    """The ``id`` of the later line of each pair whose whole sets really are similar enough.
+
+    The sets are fetched once, and ``hold`` keeps them for the joins to both ends of the pairs.
+    """
     pairs = staged(pairs.toDF("one", "other").distinct())
     involved = pairs.select(F.explode(F.array("one", "other")).alias("id")).distinct()
     places = lines.join(as_lookup(involved), "id", "left_semi").select("id", "doc", "line")
     fetched = keep_first(sets.join(as_lookup(places), ["doc", "line"]), ["id"], ["line"])
     place = F.struct("doc", "line", "id").alias("place")
-    # One leader may be in a large share of all pairs, which must not meet in one task.
-    fetched = as_lookup(fetched.select("id", place, "hashes"))
+    fetched = hold(fetched.select("id", place, "hashes"))
     needed = jaccard.overlap(F.size("a.hashes"), F.size("b.hashes"))
     return (
         pairs.join(fetched.alias("a"), F.col("one") == F.col("a.id"))
