@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import batched, pairwise
 from math import log
 
 import pytest
@@ -59,6 +59,31 @@ def test_sharded_models_score_as_plain_ones_do(spark):
     assert scores[50] < 0 < scores[51]
 
 
+def test_every_recurring_word_of_a_large_vocabulary_is_its_own_token(spark):
+    # The words are made up for the test: more of them than 16 bits can number.
+    vocabulary = [f"w{n}" for n in range(70_000)]
+    texts = [" ".join(words) for words in batched(vocabulary, 500)]
+    backwards = [" ".join(words) for words in batched(reversed(vocabulary), 700)]
+    target = list(enumerate([*texts, *texts, *texts[::3], "once"]))
+    background = list(enumerate([*texts[::2], *backwards, *backwards[::2], "once w1 never"]))
+    docs = documents(spark, background)
+    models = fit_contrast_models(documents(spark, target), docs, shard_bytes=400_000)
+    found = rows_of(score_cross_entropy(docs, models))
+
+    sides = ([text for _, text in rows] for rows in (target, background))
+    plain = [PlainModel(side, set(vocabulary)) for side in sides]
+    losses = [(n, len(split(text)) + 1, *(m.loss(text) for m in plain)) for n, text in background]
+    expected = rows_of((*row, row[2] - row[3]) for row in losses)
+    assert found == [pytest.approx(row, abs=1e-5) for row in expected] and models.shard_count > 1
+
+
+def test_texts_without_words_are_scored_by_their_ends(spark):
+    docs = documents(spark, [(1, None), (2, "...")])
+    scored = score_cross_entropy(docs, fit_contrast_models(docs, docs))
+    loss = PlainModel([None, "..."], set()).loss(None)
+    assert rows_of(scored) == [pytest.approx((n, 1, loss, loss, 0), abs=1e-5) for n in (1, 2)]
+
+
 def test_models_of_nothing_prefer_nothing(spark):
     docs = documents(spark, [(1, "some words")])
     scored = score_cross_entropy(docs, fit_contrast_models(docs.limit(0), docs.limit(0)))

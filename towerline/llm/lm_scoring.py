@@ -7,11 +7,12 @@ under the second, so the lower it is, the more the document resembles the target
 The smoothing is interpolated absolute discounting by one whole count: a bigram that was seen once
 is no likelier than an unseen one, so a text can't vouch for its own wording.
 
-The bigram counts are a stored table in shards, and no task holds more than one. A block of
-documents asks the shards about each of its bigrams once, so a common bigram is no hot key.
+The vocabulary, the figures of each token and the bigram counts are stored tables in shards, and no
+task holds more than one. A block of documents asks the shards about each of its words, tokens and
+bigrams once, so a common one is no hot key.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -19,19 +20,14 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerline.llm.batches import (
-    bounded_slices,
-    lists_of,
-    offsets_of,
-    struct_of,
-    text_slices,
-    value_counts,
-)
+from towerline.llm.batches import bounded_slices, lists_of, offsets_of, text_slices, value_counts
 from towerline.llm.corpus import workspace
-from towerline.llm.packets import PACKETS, bucket_of, count_buckets, from_packets, to_packets
+from towerline.llm.packets import PACKETS, count_buckets
+from towerline.llm.shards import Sharding, pack, sum_by_key, unpack
 from towerline.llm.words import Words
 from towerline.operators.combine import union_all
 from towerline.scratch import staged
@@ -39,66 +35,70 @@ from towerline.scratch import staged
 SIDES = ("target", "background")
 
 # Texts start and end with the same token, so each token is a context as often as it occurs.
-_UNKNOWN, _EDGE, _RESERVED = 0, 1, 2
-_TOKEN, _BIGRAM, _TOKEN_BITS = np.dtype("u2"), np.dtype("u4"), 16
-_TALLY = np.dtype([("bigram", _BIGRAM), ("side", "u1"), ("count", "u4")])
-_COUNTS = np.dtype([("bigram", _BIGRAM), ("counts", "i8", len(SIDES))])
-_LOSSES = np.dtype([("nats", "f4", len(SIDES))])
+# The unknown token is 0, which is what the shards answer for a word that they don't have.
+_EDGE, _RESERVED = 1, 2
 _BLOCK_BYTES = 1 << 23
-_CONTEXT_FIELDS = [f"{side}_{figure}" for figure in ("seen", "followers") for side in SIDES]
+
+_by_word = partial(Sharding, 1, 1)
+_by_token = partial(Sharding, 1, 2 * len(SIDES))
+_by_bigram = partial(Sharding, 2, len(SIDES))
 
 
 @dataclass(frozen=True)
 class ContrastModels:
-    """The two models: word hashes, figures by side and token, and the stored bigram counts.
+    """The two models, as three stored tables of ``shard_count`` shards each.
 
-    ``seen`` is how often a token occurs and ``followers`` how many different ones follow it.
+    ``vocabulary`` has the token of each word's hash. ``contexts`` has how often a token is seen on
+    each side, and then how many different ones follow it. ``bigrams`` has their counts by side.
+    ``totals`` is each side's number of tokens, plus one for every token that there can be.
     """
 
-    vocabulary: pd.Index
-    seen: np.ndarray
-    followers: np.ndarray
-    shards: DataFrame
+    vocabulary: DataFrame
+    contexts: DataFrame
+    bigrams: DataFrame
+    totals: np.ndarray
     shard_count: int
     shard_bytes: int
 
 
 def fit_contrast_models(
-    target: DataFrame,
-    background: DataFrame,
-    vocabulary_size: int = 32_768,
-    shard_bytes: int = 1 << 24,
+    target: DataFrame, background: DataFrame, shard_bytes: int = 1 << 24
 ) -> ContrastModels:
     """Count every token of every ``text`` on both sides. Either side may be empty.
 
     Words are runs of letters and digits in any case, and the end of a text is a token too. The
-    vocabulary holds the ``vocabulary_size`` commonest words that the target has at least twice;
-    both models count any other word as unknown. There is a shard for every ``shard_bytes`` of
-    text, which doesn't affect any score.
+    vocabulary holds every word that the target has at least twice; both models count any other
+    word as unknown. There is a shard for every ``shard_bytes`` of text, which doesn't affect any
+    score.
     """
-    if vocabulary_size + _RESERVED > 1 << _TOKEN_BITS:
-        raise ValueError(f"vocabulary_size must be below {(1 << _TOKEN_BITS) - 1}")
-    corpora = [corpus.select("text") for corpus in (target, background)]
+    corpora = [corpus.select(F.lit(0).alias("doc_id"), "text") for corpus in (target, background)]
     with workspace(target.sparkSession) as scope:
-        words = corpora[0].mapInArrow(_count_words, "word bigint, count bigint").groupBy("word")
-        frequent = words.agg(F.sum("count").alias("count")).where(F.col("count") > 1)
-        commonest = frequent.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
-        vocabulary = pd.Index(np.sort(commonest["word"].to_numpy()))
-
         count = count_buckets(union_all(corpora), shard_bytes)
+
+        def store(packets: DataFrame, build: Callable, *others: str) -> DataFrame:
+            def shard(bucket: pa.Table) -> pa.Table:
+                return build(count, bucket)
+
+            shards = packets.groupBy("bucket").applyInArrow(shard, ", ".join([PACKETS, *others]))
+            return scope.keep(staged(shards))
+
+        words = corpora[0].mapInArrow(partial(_count_words, count), PACKETS)
+        numbered = store(words, _number_words, "words bigint")
+        vocabulary = numbered.drop("words")
+
+        encoded = [_encode(corpus, vocabulary, count, shard_bytes) for corpus in corpora]
         tallies = union_all(
-            corpus.mapInArrow(partial(_tally, vocabulary, side, count), PACKETS)
-            for side, corpus in enumerate(corpora)
+            blocks.select("records").mapInArrow(partial(_tally, side, count), PACKETS)
+            for side, blocks in enumerate(encoded)
         )
-        context = ", ".join(f"{name}: bigint" for name in ("token", *_CONTEXT_FIELDS))
-        columns = f"{PACKETS}, contexts array<struct<{context}>>"
-        shards = scope.keep(staged(tallies.groupBy("bucket").applyInArrow(_add_up, columns)))
-        contexts = shards.select(F.inline("contexts")).groupBy("token").sum(*_CONTEXT_FIELDS)
-        tokens, *figures = (column.to_numpy() for column in contexts.toArrow().columns)
-    by_token = np.zeros((len(_CONTEXT_FIELDS), len(vocabulary) + _RESERVED))
-    by_token[:, tokens] = figures
-    seen, followers = np.split(by_token, 2)
-    return ContrastModels(vocabulary, seen, followers, shards.drop("contexts"), count, shard_bytes)
+        bigrams = store(tallies, _add_bigrams, "contexts binary")
+
+        shares = bigrams.select("contexts").mapInArrow(partial(_deal_contexts, count), PACKETS)
+        contexts = store(shares, _add_contexts, *(f"{side} bigint" for side in SIDES))
+        totals = _sums(contexts, *SIDES) + _sums(numbered, "words") + _RESERVED
+    return ContrastModels(
+        vocabulary, contexts.drop(*SIDES), bigrams.drop("contexts"), totals, count, shard_bytes
+    )
 
 
 def score_cross_entropy(docs: DataFrame, models: ContrastModels) -> DataFrame:
@@ -107,127 +107,158 @@ def score_cross_entropy(docs: DataFrame, models: ContrastModels) -> DataFrame:
     Losses are nats per token and the score is their difference. A null or empty text has one
     token, its end. Other columns are dropped.
     """
-    seen, followers, count = models.seen, models.followers, models.shard_count
-    id_type = dict(docs.dtypes)["doc_id"]
-    columns = f"ids array<{id_type}>, size bigint, records binary"
-    blocks = docs.select("doc_id", "text").mapInArrow(partial(_blocks, models.vocabulary), columns)
-    # The table is stored, so its block numbers never change once they are drawn.
-    blocks = staged(blocks.withColumn("block", F.monotonically_increasing_id()))
-    # If there is more text to score than was counted, the shards answer in several copies.
-    copies = ceil((blocks.agg(F.sum("size")).first()[0] or 1) / (count * models.shard_bytes))
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, block in enumerate(batch["block"]):
-                distinct, _ = value_counts(_bigrams(from_packets(batch[row : row + 1], _TOKEN)))
-                packets = to_packets(distinct, bucket_of(distinct, count))
-                yield packets.append_column("block", pa.repeat(block, len(packets)))
-
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        known = from_packets(shard, _COUNTS)
-        index, counts = pd.Index(known["bigram"]), np.pad(known["counts"].T, ((0, 0), (0, 1)))
-        unigrams = (seen + 1) / (seen + 1).sum(axis=1, keepdims=True)
-        answers = []
-        for question in questions["records"]:
-            bigrams = np.frombuffer(question.as_py(), _BIGRAM)
-            context, token = np.divmod(bigrams.astype(np.intp), 1 << _TOKEN_BITS)
-            kept = np.maximum(counts.take(index.get_indexer(bigrams), axis=1) - 1, 0)
-            freed = np.maximum(followers.take(context, axis=1), 1) * unigrams.take(token, axis=1)
-            nats = np.log(np.maximum(seen.take(context, axis=1), 1) / (kept + freed))
-            answers.append(nats.T.astype(np.float32).tobytes())
-        answers = pa.array(answers, pa.binary())
-        return questions.select(["block", "bucket"]).append_column("records", answers)
+    totals, count = models.totals, models.shard_count
+    by_token, by_bigram = _by_token(count), _by_bigram(count)
+    blocks = _encode(docs, models.vocabulary, count, models.shard_bytes)
+    copies = _copies(blocks, count, models.shard_bytes)
+
+    def tokens_of(records: np.ndarray) -> np.ndarray:
+        return value_counts(records[0])[0][None]
+
+    def bigrams_of(records: np.ndarray) -> np.ndarray:
+        return _count_bigrams(records[0])[0]
 
     def average(block: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens = from_packets(block, _TOKEN)
-        bigrams = _bigrams(tokens)
-        distinct, _ = value_counts(bigrams)
-        asked = pd.Index(distinct[np.argsort(bucket_of(distinct, count), kind="stable")])
-        nats = from_packets(answers.sort_by("bucket"), _LOSSES)["nats"]
+        (tokens,) = unpack(block["records"][0])
+        distinct, pairs = _pairs(tokens)
+        pairs, which = np.unique(pairs, return_inverse=True)
+        context, token = places = np.stack(np.divmod(pairs, len(distinct)))
+        of_tokens = answers["of_tokens"]
+        figures = by_token.values_of(distinct[None], answers.filter(of_tokens))
+        counts = by_bigram.values_of(distinct.take(places), answers.filter(pc.invert(of_tokens)))
         lengths = np.diff(np.flatnonzero(tokens == _EDGE), prepend=-1)
-        by_token = nats.take(asked.get_indexer(bigrams), axis=0).T.astype(float, order="C")
-        losses = np.add.reduceat(by_token, offsets_of(lengths)[:-1], axis=1) / lengths
+        losses = []
+        for side, total in enumerate(totals):
+            seen, followers = figures[side :: len(SIDES)]
+            kept = np.maximum(counts[side] - 1, 0)
+            freed = np.maximum(followers, 1).take(context) * ((seen + 1) / total).take(token)
+            nats = np.log(np.maximum(seen, 1).take(context) / (kept + freed))
+            losses.append(np.add.reduceat(nats.take(which), offsets_of(lengths)[:-1]) / lengths)
         names = ["doc_id", "n_tokens", "target_loss", "background_loss"]
         return pa.table([block["ids"][0].values, lengths, *losses], names)
 
-    questions = blocks.select("block", "records").mapInArrow(ask, f"{PACKETS}, block bigint")
-    questions = questions.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
-    shards = models.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    asked = questions.groupBy("bucket", "copy").cogroup(shards.groupBy("bucket", "copy"))
-    answers = asked.applyInArrow(answer, f"block bigint, {PACKETS}")
+    figures = by_token.look_up(models.contexts, blocks, tokens_of, copies)
+    counts = by_bigram.look_up(models.bigrams, blocks, bigrams_of, copies)
+    answers = union_all(
+        each.withColumn("of_tokens", F.lit(each is figures)) for each in (figures, counts)
+    )
+    id_type = dict(docs.dtypes)["doc_id"]
     columns = f"doc_id {id_type}, n_tokens bigint, target_loss double, background_loss double"
     answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     scored = answered.applyInArrow(average, columns)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _words_of(texts: list[bytes]) -> Iterator[Words]:
+def _encode(docs: DataFrame, vocabulary: DataFrame, shards: int, shard_bytes: int) -> DataFrame:
+    """A stored table of blocks of documents, whose ``records`` are each text's tokens and end."""
+    by_word = _by_word(shards)
+
+    def translate(block: pa.Table, answers: pa.Table) -> pa.Table:
+        found = by_word.values_of(unpack(block["records"][0]), answers)
+        tokens = np.append(_EDGE, found).take(unpack(block["places"][0]))
+        return block.select(["block", "ids", "size"]).append_column("records", [[pack(tokens)]])
+
+    columns = f"ids array<{dict(docs.dtypes)['doc_id']}>, size bigint, records binary"
+    with workspace(docs.sparkSession) as scope:
+        blocks = docs.select("doc_id", "text").mapInArrow(_blocks, f"{columns}, places binary")
+        # The table is stored, so its block numbers never change once they are drawn.
+        blocks = staged(blocks.withColumn("block", F.monotonically_increasing_id()))
+        copies = _copies(blocks, shards, shard_bytes)
+        answers = by_word.look_up(vocabulary, blocks, lambda words: words, copies)
+        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        return scope.keep(staged(answered.applyInArrow(translate, f"block bigint, {columns}")))
+
+
+def _copies(blocks: DataFrame, shards: int, shard_bytes: int) -> int:
+    """If there is more text to score than was counted, the shards answer in several copies."""
+    return ceil((_sums(blocks, "size")[0] or 1) / (shards * shard_bytes))
+
+
+def _sums(table: DataFrame, *columns: str) -> np.ndarray:
+    return np.array([total or 0 for total in table.agg(*map(F.sum, columns)).first()])
+
+
+def _words_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in reading order, and how many words each text has."""
     sizes = np.array([len(text) for text in texts])
-    return (Words.split(texts[rows]) for rows in bounded_slices(sizes))
+    parts = (Words.split(texts[rows]) for rows in bounded_slices(sizes))
+    hashes, counts = zip(*((words.hashes(), words.counts) for words in parts), strict=True)
+    return np.concatenate(hashes).view(np.int64), np.concatenate(counts)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, texts in text_slices(batch["text"], _BLOCK_BYTES):
-            hashes = np.concatenate([words.hashes() for words in _words_of(texts)])
-            yield pa.record_batch(list(value_counts(hashes.view(np.int64))), ["word", "count"])
+            hashes, _ = _words_of(texts)
+            yield _by_word(shards).deal(np.stack(value_counts(hashes)))
+
 
+def _number_words(shards: int, packets: pa.Table) -> pa.Table:
+    """A shard of the vocabulary. The shards take turns at the tokens, so none is given twice."""
+    (words,), (counts,) = _by_word(shards).add_up(packets)
+    words = words[counts > 1]
+    tokens = _RESERVED + packets["bucket"][0].as_py() + shards * np.arange(len(words))
+    return _shard(packets, np.stack([words, tokens]), words=len(words))
 
-def _tokens(vocabulary: pd.Index, texts: list[bytes]) -> np.ndarray:
-    """Each text's words and then its end."""
-    parts = []
-    for words in _words_of(texts):
-        found = vocabulary.get_indexer(words.hashes().view(np.int64))
-        tokens = np.full(len(found) + len(words.counts), _EDGE, _TOKEN)
-        places = np.arange(len(found)) + words.text
-        tokens[places] = np.where(found < 0, _UNKNOWN, found + _RESERVED)
-        parts.append(tokens)
-    return np.concatenate(parts)
 
+def _pairs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens in order, and the bigram that ends in each token by their places."""
+    places, distinct = pd.factorize(tokens, sort=True)
+    return distinct, np.roll(places, 1) * len(distinct) + places
 
-def _bigrams(tokens: np.ndarray) -> np.ndarray:
-    """The bigram that ends in each token."""
-    return np.roll(tokens, 1).astype(_BIGRAM) << _TOKEN_BITS | tokens
 
+def _count_bigrams(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts and tokens of the distinct bigrams in order, and how often each occurs."""
+    distinct, pairs = _pairs(tokens)
+    pairs, counts = value_counts(pairs)
+    return distinct.take(np.divmod(pairs, len(distinct))), counts
 
-def _tally(
-    vocabulary: pd.Index, side: int, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+
+def _tally(side: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, texts in text_slices(batch["text"], _BLOCK_BYTES):
-            bigrams, counts = value_counts(_bigrams(_tokens(vocabulary, texts)))
-            tallies = np.empty(len(bigrams), _TALLY)
-            tallies["bigram"], tallies["side"], tallies["count"] = bigrams, side, counts
-            yield to_packets(tallies, bucket_of(bigrams, shards))
+        for records in batch["records"]:
+            bigrams, counts = _count_bigrams(unpack(records)[0])
+            tallies = np.pad(bigrams, ((0, len(SIDES)), (0, 0)))
+            tallies[len(bigrams) + side] = counts
+            yield _by_bigram(shards).deal(tallies)
 
 
-def _add_up(packets: pa.Table) -> pa.Table:
+def _add_bigrams(shards: int, packets: pa.Table) -> pa.Table:
     """A shard: the bigrams whose count outlasts the discount, and its share of each context."""
-    tallies = from_packets(packets, _TALLY)
-    which, bigrams = pd.factorize(tallies["bigram"])
-    cells = which * len(SIDES) + tallies["side"]
-    totals = np.empty(len(bigrams), _COUNTS)
-    totals["bigram"] = bigrams
-    totals["counts"].flat = np.bincount(cells, tallies["count"], totals["counts"].size)
-
-    counts, contexts = totals["counts"].T, (bigrams >> _TOKEN_BITS).astype(np.intp)
-    tokens = np.flatnonzero(np.bincount(contexts))
-    sums = (np.bincount(contexts, row)[tokens].astype(np.int64) for row in (*counts, *(counts > 0)))
-    figures = struct_of(token=tokens, **dict(zip(_CONTEXT_FIELDS, sums, strict=True)))
-    columns = {
-        "bucket": packets["bucket"][:1],
-        "records": [totals[np.maximum(*counts) > 1].tobytes()],
-        "contexts": lists_of(figures, [len(tokens)]),
-    }
-    return pa.table(columns)
-
-
-def _blocks(vocabulary: pd.Index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    bigrams, counts = _by_bigram(shards).add_up(packets)
+    contexts = pack(np.vstack(sum_by_key(bigrams[:1], np.vstack([counts, counts > 0]))))
+    lasting = counts.max(axis=0) > 1
+    return _shard(packets, np.vstack([bigrams[:, lasting], counts[:, lasting]]), contexts=contexts)
+
+
+def _deal_contexts(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for contexts in batch["contexts"]:
+            yield _by_token(shards).deal(unpack(contexts))
+
+
+def _add_contexts(shards: int, packets: pa.Table) -> pa.Table:
+    """A shard: the figures of its tokens, and how often each side has them all together."""
+    tokens, figures = _by_token(shards).add_up(packets)
+    seen = dict(zip(SIDES, figures[: len(SIDES)].sum(axis=1), strict=True))
+    return _shard(packets, np.vstack([tokens, figures]), **seen)
+
+
+def _shard(packets: pa.Table, records: np.ndarray, **others: int | bytes) -> pa.Table:
+    columns = {name: [value] for name, value in others.items()}
+    return pa.table({"bucket": packets["bucket"][:1], "records": [pack(records)], **columns})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block's distinct words, and its texts as places among them from 1 on, each ended by 0."""
     for batch in batches:
         for rows, texts in text_slices(batch["text"], _BLOCK_BYTES):
+            hashes, counts = _words_of(texts)
+            places, words = pd.factorize(hashes, sort=True)
             columns = {
                 "ids": lists_of(batch["doc_id"][rows], [len(texts)]),
                 "size": [sum(map(len, texts))],
-                "records": [_tokens(vocabulary, texts).tobytes()],
+                "records": [pack(words[None])],
+                "places": [pack(np.insert(places + 1, np.cumsum(counts), 0)[None])],
             }
             yield pa.record_batch(columns)
