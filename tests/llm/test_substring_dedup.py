@@ -47,6 +47,36 @@ def test_suffixes_of_many_blocks_are_sorted_across_key_ranges(spark):
     assert tied.tolist() == [prefixes.count(prefix) > 1 for prefix in prefixes]
 
 
+def test_ranks_of_hundreds_of_key_ranges_stay_32_bits_wide(spark):
+    symbols, depth = np.random.default_rng(0).integers(256, size=20_000, dtype=np.uint8), 2
+    wanted = np.arange(len(symbols)) <= len(symbols) - depth
+    rows = [(0, pack(symbols), pack(wanted))]
+    text = Text(frame(spark, "block bigint, symbols binary, wanted binary", rows), 20_000, 19_999)
+    with staging_scope() as scope:
+        order = SuffixSorter(scope, range_keys=64).sort(text, depth)[0].toArrow()
+    ranks, pairs = unpack(order["ranks"][0]), symbols[:-1].astype(int) * 256 + symbols[1:]
+    assert ranks.itemsize <= 4
+    assert np.array_equal(*(np.unique(each, return_inverse=True)[1] for each in (ranks, pairs)))
+
+
+def test_pairs_of_block_and_key_range_grow_no_faster_than_the_text(spark, monkeypatch):
+    pairs = []
+
+    def count_pairs(texts, pieces, min_bytes, block_bytes, sorter):
+        spans = pieces.selectExpr("doc", "inline(pieces)")
+        size = spans.selectExpr("sum(end - start)").first()[0]
+        pairs.append((size, size / block_bytes * size / sorter.range_keys))
+        return spans
+
+    monkeypatch.setattr(substring_dedup, "_repeated_windows", count_pairs)
+    chance = random.Random(2)
+    for count in (20, 80):
+        rows = [(n, "".join(chance.choices("ab", k=1000))) for n in range(count)]
+        substring_dedup.remove_repeats(documents(spark, rows), 20, block_bytes=256, range_keys=32)
+    (small, few), (large, many) = pairs
+    assert large > 3 * small and many / few <= 1.1 * large / small
+
+
 def test_repeats_of_200_bytes_go_to_the_byte(spark):
     passage, other = prose("shared", 200, "bb"), prose("other", 200)
     texts = [f"{prose(n, 30)}{passage[n * 7 : -1 - n * 11]}{prose(-n, 30)}" for n in range(12)]

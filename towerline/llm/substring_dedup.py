@@ -12,7 +12,7 @@ repeated throughout. Wherever different pieces share an anchor, one of each goes
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,9 @@ from towerline.scratch import as_lookup, staged
 # One sort has at most about so many key ranges, which bounds its sample and its splitters. More
 # text is sorted in several rounds, each for a share of the anchors.
 MAX_RANGES = 1 << 14
+# Every block sends a row to every range. Beyond so many ranges, blocks and ranges both grow with
+# the root of the text, so that those rows grow in proportion to it and not with its square.
+FEW_RANGES = 1 << 10
 
 _WORD_BYTES = 8
 _OFFSET_BITS = 8
@@ -73,7 +76,8 @@ def remove_repeats(
     repeated row counts as another text. Matches never cross texts. The cuts are exact to the byte
     and may split a character. A null text is empty.
 
-    ``block_bytes`` and ``range_keys`` size the work of a task and don't affect the result.
+    ``block_bytes`` and ``range_keys`` size the work of a task and don't affect the result. A
+    large sort takes up to four times as much of each.
     """
     if min_bytes < _WORD_BYTES:
         raise ValueError(f"min_bytes must be at least {_WORD_BYTES}")
@@ -85,7 +89,9 @@ def remove_repeats(
         disputed = sifted.select(F.inline("disputed"))
         size = disputed.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
         rounds = ceil(size / (MAX_RANGES * range_keys))
-        sorter = SuffixSorter(scope, range_keys)
+        growth = sqrt(max(1, size / max(rounds, 1) / (FEW_RANGES * range_keys)))
+        block_bytes = ceil(block_bytes * growth)
+        sorter = SuffixSorter(scope, ceil(range_keys * growth))
         for share in range(rounds):
             due = F.expr(f"filter(disputed, piece -> piece.anchor % {rounds} = {share})")
             pieces = F.transform(due, lambda piece: piece.dropFields("anchor"))

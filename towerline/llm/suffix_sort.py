@@ -10,21 +10,21 @@ key range and one back to the blocks. Keys travel as packed arrays, a block's eq
 """
 
 import io
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from towerline.llm.batches import binaries_of, offsets_of, run_starts
 from towerline.scratch import StagingScope, staged
 
-# A rank is the number of its key range, followed by its place in that range.
-_PLACE_BITS = 24
+# Each key range owns a stretch of ranks so many times its expected size. The chance that the sample
+# leaves a range too large for that is below 1e-40, and the ranks of a billion keys fit 32 bits.
+_RANK_ROOM = 4
 _SAMPLES_PER_RANGE = 64
 # Up to this depth, a suffix's symbols make a smaller key than the merge would need.
 _DIRECT_DEPTH = 7
@@ -72,13 +72,14 @@ class SuffixSorter:
         """
         read = text.read
 
-        def result(_: Block, ranks: np.ndarray, tied: np.ndarray) -> Block:
+        def result(ranks: np.ndarray, tied: np.ndarray, _: np.ndarray) -> Block:
             return {"ranks": ranks, "tied": tied}
 
         rank = partial(self._rank, count=text.suffixes, result=result, names=("ranks", "tied"))
         if depth <= _DIRECT_DEPTH:
+            alphabets = [text.alphabet] * depth
             return rank(
-                text.blocks, lambda block: _prefixes(read(block), depth), _by_columns, text.alphabet
+                text.blocks, lambda block: _prefixes(read(block), depth), _by_columns, alphabets
             )
 
         reduced = self._name_triples(text)
@@ -90,7 +91,7 @@ class SuffixSorter:
             blocks,
             lambda block: _merge_keys(read(block), block["ranks"], depth),
             _by_cover,
-            max(text.alphabet, bound),
+            [3, bound, bound, *(text.alphabet for _ in _outer_steps(depth))],
         )
         self.scope.release(sample_ranks)
         return merged
@@ -100,12 +101,13 @@ class SuffixSorter:
         read, alphabet = text.read, text.alphabet
         sizes = ceil(text.symbols * 2 / 3), ceil(text.suffixes * 2 / 3)
 
-        def reduced(block: Block, names: np.ndarray, *_: np.ndarray) -> Block:
-            return {"symbols": names, "wanted": _needed_samples(read(block)["wanted"])}
+        def needed(block: Block) -> np.ndarray:
+            return _needed_samples(read(block)["wanted"])
 
         def spelled_out(block: Block) -> Block:
             first, second, third = _triples(read(block)).astype(np.uint32)
-            return reduced(block, (first * alphabet + second) * alphabet + third)
+            names = (first * alphabet + second) * alphabet + third
+            return {"symbols": names, "wanted": needed(block)}
 
         if alphabet**3 <= 1 << 32:
             # Triples this small are their own names.
@@ -114,10 +116,11 @@ class SuffixSorter:
             text.blocks,
             lambda block: _triples(read(block)),
             _by_columns,
-            alphabet,
+            [alphabet] * 3,
             count=sizes[0],
-            result=reduced,
+            result=lambda names, _, wanted: {"symbols": names, "wanted": wanted},
             names=("symbols", "wanted"),
+            note_of=needed,
         )
         return Text(blocks, *sizes, bound)
 
@@ -126,34 +129,43 @@ class SuffixSorter:
         blocks: DataFrame,
         keys_of: Callable[[Block], np.ndarray],
         order: Order,
-        alphabet: int,
+        alphabets: Sequence[int],
         count: int,
-        result: Callable[[Block, np.ndarray, np.ndarray], Block],
+        result: Callable[[np.ndarray, np.ndarray, np.ndarray], Block],
         names: tuple[str, ...],
+        note_of: Callable[[Block], np.ndarray] = lambda _: np.zeros(0, bool),
     ) -> tuple[DataFrame, int]:
-        """Sample-sort about ``count`` keys and store ``result(block, ranks, tied)`` per block."""
-        unit = np.min_scalar_type(alphabet - 1)
+        """Sample-sort about ``count`` keys and store ``result(ranks, tied, note)`` per block.
+
+        ``alphabets`` bounds the values of each key column.
+        """
+        record = np.dtype([("", np.min_scalar_type(size - 1)) for size in alphabets])
         splitters = _splitters(blocks, keys_of, order, count, self.range_keys)
-        bound = (splitters.shape[1] + 1) << _PLACE_BITS
+        room = _RANK_ROOM * max(self.range_keys, _SAMPLES_PER_RANGE) if splitters.size else 1 << 31
+        bound = (splitters.shape[1] + 1) * room
 
-        def receive(rows: pa.Table, replies: pa.Table) -> pa.Table:
-            number, block = next(_blocks_in(rows))
+        def receive(replies: pa.Table) -> pa.Table:
             replies = replies.sort_by("range")
-            places = np.frombuffer(b"".join(replies["places"].to_pylist()), np.uint32)
+            memo, *answers = replies["places"].to_pylist()
+            stream = io.BytesIO(memo)
+            local, note = np.load(stream).astype(np.int64), np.load(stream)
+            places = np.frombuffer(b"".join(answers), np.uint32)
             ranges = np.repeat(replies["range"].to_numpy(), replies["count"].to_numpy())
-            ranks = (ranges << _PLACE_BITS | places >> 1).astype(np.min_scalar_type(bound - 1))
-            local = order(keys_of(block))
+            ranks = (ranges * room + (places >> 1)).astype(np.min_scalar_type(bound - 1))
             tied = (places & 1 == 1) | (np.bincount(local) > 1)
-            arrays = result(block, ranks[local], tied[local])
-            return pa.table({"block": [number], **{name: [pack(arrays[name])] for name in names}})
+            arrays = result(ranks.take(local), tied.take(local), note)
+            columns = {name: [pack(arrays[name])] for name in names}
+            return pa.table({"block": replies["block"][:1], **columns})
+
+        def reply(requests: pa.Table) -> pa.Table:
+            return _reply(order, record, room, requests)
 
         head = "block bigint, range bigint, count bigint"
-        send = partial(_send, keys_of, order, splitters, unit)
+        send = partial(_send, keys_of, note_of, order, splitters, record)
         requests = blocks.mapInArrow(send, f"{head}, keys binary").groupBy("range")
-        replies = requests.applyInArrow(lambda t: _reply(order, unit, t), f"{head}, places binary")
+        replies = requests.applyInArrow(reply, f"{head}, places binary").groupBy("block")
         columns = ", ".join(["block bigint", *(f"{name} binary" for name in names)])
-        answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
-        return staged(answered.applyInArrow(receive, columns)), bound
+        return staged(replies.applyInArrow(receive, columns)), bound
 
 
 def _blocks_in(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, Block]]:
@@ -191,12 +203,17 @@ def _splitters(
 
 def _send(
     keys_of: Callable[[Block], np.ndarray],
+    note_of: Callable[[Block], np.ndarray],
     order: Order,
     splitters: np.ndarray,
-    unit: np.dtype,
+    record: np.dtype,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct keys in ascending order, as one row for each range that they meet."""
+    """Each block's distinct keys in ascending order, as one row for each range that they meet.
+
+    One more row is the block's memo to itself, in a negative range of its own: which distinct key
+    each position has, and its note. With that the replies need neither the block nor another sort.
+    """
     for batch in batches:
         for number, block in _blocks_in(batch):
             keys = keys_of(block)
@@ -207,23 +224,31 @@ def _send(
             present = np.flatnonzero(holders >= 0)
             ranges = np.searchsorted(ranks[count:], present)
             cuts = np.append(run_starts(ranges), len(ranges))
-            records = np.ascontiguousarray(keys.take(holders[present], axis=1).T, unit)
+            distinct, holders = np.cumsum(holders >= 0) - 1, holders.take(present)
+            records = np.empty(len(present), record)
+            for name, column in zip(record.names, keys, strict=True):
+                records[name] = column.take(holders)
             columns = {
                 "block": np.full(len(cuts) - 1, number),
                 "range": ranges[cuts[:-1]],
                 "count": np.diff(cuts),
-                "keys": binaries_of(records, cuts * len(keys) * unit.itemsize),
+                "keys": binaries_of(records.view(np.uint8), cuts * record.itemsize),
             }
             yield pa.record_batch(columns)
+            local = distinct.astype(np.min_scalar_type(count)).take(ranks[:count])
+            memo = pack(local) + pack(note_of(block))
+            yield pa.record_batch([[number], [-1 - number], [0], [memo]], list(columns))
 
 
-def _reply(order: Order, unit: np.dtype, requests: pa.Table) -> pa.Table:
+def _reply(order: Order, record: np.dtype, room: int, requests: pa.Table) -> pa.Table:
     """Sort one range. Each key gets its place, and a last bit that is set if a neighbour ties."""
-    records = np.frombuffer(b"".join(requests["keys"].to_pylist()), unit)
-    places = order(records.reshape(pc.sum(requests["count"]).as_py(), -1).T.copy())
-    if places.max() >> _PLACE_BITS:
-        raise ValueError("a key range is too large; lower range_keys")
-    replies = (places << 1 | (np.bincount(places) > 1)[places]).astype(np.uint32)
+    if requests["range"][0].as_py() < 0:
+        return requests.rename_columns({"keys": "places"})
+    records = np.frombuffer(b"".join(requests["keys"].to_pylist()), record)
+    places = order(np.stack([records[name] for name in record.names]))
+    if places.max() >= room:
+        raise ValueError("a key range has outgrown its ranks")
+    replies = (places << 1 | (np.bincount(places) > 1).take(places)).astype(np.uint32)
     cuts = offsets_of(requests["count"].to_numpy()) * replies.itemsize
     return requests.drop_columns("keys").append_column("places", binaries_of(replies, cuts))
 
@@ -233,15 +258,19 @@ def _sampled(length: int) -> np.ndarray:
     return np.concatenate([np.arange(1, length, 3), np.arange(2, length, 3)])
 
 
+def _at_samples(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([values[1::3], values[2::3]])
+
+
 def _triples(block: Block) -> np.ndarray:
-    symbols, places = np.pad(block["symbols"], (0, 2)), _sampled(len(block["symbols"]))
-    return np.stack([symbols[step:].take(places) for step in range(3)])
+    symbols, length = np.pad(block["symbols"], (0, 2)), len(block["symbols"])
+    return np.stack([_at_samples(symbols[step : step + length]) for step in range(3)])
 
 
 def _needed_samples(wanted: np.ndarray) -> np.ndarray:
     """Which sampled suffixes start at most two positions after a wanted one."""
     near = np.pad(wanted, (2, 0))
-    return (near[2:] | near[1:-1] | near[:-2]).take(_sampled(len(wanted)))
+    return _at_samples(near[2:] | near[1:-1] | near[:-2])
 
 
 def _prefixes(block: Block, depth: int) -> np.ndarray:
@@ -249,6 +278,11 @@ def _prefixes(block: Block, depth: int) -> np.ndarray:
     return np.stack([block["symbols"][step:].take(places) for step in range(depth)])
 
 
+def _outer_steps(depth: int) -> tuple[int, ...]:
+    """Where in a suffix the symbols lie that the rank of a sampled suffix may leave out."""
+    return 0, 1, *range((depth - 2) // 3 * 3, depth)
+
+
 def _merge_keys(block: Block, sample_ranks: np.ndarray, depth: int) -> np.ndarray:
     """Each suffix's residue, the ranks of its first two sampled suffixes, and its outer symbols."""
     symbols, places = block["symbols"], np.flatnonzero(block["wanted"])
@@ -256,28 +290,47 @@ def _merge_keys(block: Block, sample_ranks: np.ndarray, depth: int) -> np.ndarra
     ranks[_sampled(len(symbols))[_needed_samples(block["wanted"])]] = sample_ranks
     residues = (places % 3).astype(np.uint8)
     nearer, farther = places + (residues == 0), places + 1 + (residues != 1)
-    outer = (symbols[step:].take(places) for step in (0, 1, *range((depth - 2) // 3 * 3, depth)))
+    outer = (symbols[step:].take(places) for step in _outer_steps(depth))
     return np.stack([residues, ranks.take(nearer), ranks.take(farther), *outer])
 
 
-def _dense(values: np.ndarray) -> np.ndarray:
-    """Each value's number among the distinct values, in ascending order."""
-    order = np.argsort(values)
-    ordered = values.take(order)
-    ranks = np.zeros(len(values), np.int64)
-    ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
-    return ranks
+def _digits(keys: np.ndarray, width: int) -> list[np.ndarray]:
+    """The bits of each key's columns, end to end, in digits of ``width`` bits from the last."""
+    digits, used = [np.zeros(keys.shape[1], np.uint64)], 0
+    for column in keys[::-1]:
+        column = (column - column.min()).astype(np.uint64)
+        bits = int(column.max()).bit_length()
+        while bits > (free := width - used):
+            digits[-1] |= (column & (1 << free) - 1) << used
+            digits.append(np.zeros_like(column))
+            column, bits, used = column >> free, bits - free, 0
+        digits[-1] |= column << used
+        used += bits
+    return digits
 
 
 def _by_columns(keys: np.ndarray) -> np.ndarray:
-    """Dense lexicographic ranks of ``keys[column, key]``, by as many columns at once as fit."""
-    packed, used = np.zeros(keys.shape[1], np.int64), 0
-    for column in keys:
-        bits = int(column.max(initial=0)).bit_length()
-        if used + bits > 63:
-            packed, used = _dense(packed), len(packed).bit_length()
-        packed, used = packed << bits | column.astype(np.int64), used + bits
-    return _dense(packed)
+    """Dense lexicographic ranks of ``keys[column, key]``, by a radix sort with wide digits.
+
+    A digit is sorted with its place in its last bits, which is stable and beats ``argsort``.
+    """
+    count = keys.shape[1]
+    ranks, place_bits = np.zeros(count, np.int64), count.bit_length()
+    if not count:
+        return ranks
+    digits, places, order = _digits(keys, 64 - place_bits), np.arange(count, dtype=np.uint64), None
+    for digit in digits:
+        tagged = (digit if order is None else digit.take(order)) << place_bits
+        tagged |= places
+        tagged.sort()
+        tagged &= (1 << place_bits) - 1
+        order = tagged.view(np.int64) if order is None else order.take(tagged.view(np.int64))
+    differs = np.zeros(count, bool)
+    for digit in digits:
+        ordered = digit.take(order)
+        differs[1:] |= ordered[1:] != ordered[:-1]
+    ranks[order] = np.cumsum(differs)
+    return ranks
 
 
 def _by_cover(keys: np.ndarray) -> np.ndarray:
