@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from towerline.operators.combine import restrict_to_keys
+from towerline.operators.partitions import spread
 from towerline.operators.quantiles import exact_quantiles
 from towerline.scratch import as_lookup, checkpoint_and_measure, checkpoint_and_weigh, staged
 
@@ -63,23 +64,30 @@ class GroupedRows:
     Ordinary groups are known to fit a task, so any number of statistics costs them one shuffle.
     Rows of hot groups are never shuffled by key: their statistics come from partial aggregates
     and histograms and are joined back. Both ways give the same results.
+
+    ``size`` counts all rows and decides the number of tasks. ``gathered`` says whether the
+    ordinary rows have had their shuffle.
     """
 
     keys: tuple[str, ...]
     ordinary: DataFrame
     hot: DataFrame | None
+    size: int
+    gathered: bool = False
 
     @classmethod
     def split(cls, df: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None) -> Self:
         """Count the rows per key, in ``sized_by`` if that is a superset cheaper to scan."""
-        hot = _hot_groups(df if sized_by is None else sized_by, keys)
+        counted = df if sized_by is None else sized_by
+        hot, size = _hot_groups(counted, keys), counted.count()
         if hot is None:
-            return cls(tuple(keys), df, None)
+            return cls(tuple(keys), df, None, size)
         tagged = df.withColumn(_KEYS, F.struct(*keys))
         return cls(
             tuple(keys),
             tagged.join(hot, _KEYS, "left_anti").drop(_KEYS),
             staged(tagged.join(hot, _KEYS).drop(_KEYS, "_rows")),
+            size,
         )
 
     @property
@@ -95,22 +103,35 @@ class GroupedRows:
         """Keep the groups whose key columns ``on`` occur in ``wanted``."""
         wanted = as_lookup(wanted.select(*on).distinct())
         # Left as a shuffle join deals them, all groups that share ``on`` would stay in one task.
-        ordinary = restrict_to_keys(self.ordinary, wanted, on).repartition(*self.keys)
+        ordinary = restrict_to_keys(self.ordinary, wanted, on)
+        groups = replace(self, ordinary=spread(ordinary, self.keys, self.size), gathered=True)
         if self.hot is None:
-            return replace(self, ordinary=ordinary)
+            return groups
         kept = as_lookup(restrict_to_keys(self.hot.select(*on).distinct(), wanted, on))
-        return replace(self, ordinary=ordinary, hot=restrict_to_keys(self.hot, kept, on))
+        return replace(groups, hot=restrict_to_keys(self.hot, kept, on))
 
     def attach(self, **statistics: Statistic) -> Self:
         """Add statistics of each row's group as new columns."""
         group = Window.partitionBy(*self.keys)
-        ordinary = self.ordinary.withColumns(
+        rows = self.ordinary if self.gathered else spread(self.ordinary, self.keys, self.size)
+        ordinary = rows.withColumns(
             {name: _in_one_task(statistic).over(group) for name, statistic in statistics.items()}
         )
+        groups = replace(self, ordinary=ordinary, gathered=True)
         if self.hot is None:
-            return replace(self, ordinary=ordinary)
+            return groups
         summary = as_lookup(self._summarise_hot(statistics))
-        return replace(self, ordinary=ordinary, hot=self.hot.join(summary, _GROUP))
+        return replace(groups, hot=self.hot.join(summary, _GROUP))
+
+    def condense(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Run an aggregation within the groups that leaves even a hot one fit for a task.
+
+        The result is partitioned by the keys, so later steps on whole groups need no shuffle.
+        """
+        if self.hot is None:
+            return step(self.ordinary)
+        rows = step(self.ordinary).unionByName(step(self.hot.drop(_GROUP)))
+        return spread(rows, self.keys, self.size)
 
     def summarise(self, **statistics: Statistic) -> DataFrame:
         """One row per group, with its keys and statistics."""

@@ -1,7 +1,7 @@
 """The bandwidth report: coincident peaks and capacity per link and up the link hierarchy.
 
 A group's peak is the highest sum of its links at one moment, which is less than the sum of their
-separate peaks. So the series themselves are summed. They are shuffled once, by moment and tiers,
+separate peaks. So the series themselves are summed. They are shuffled once, by hour and tiers,
 and summed to the finest labels. Every level within a tier then adds up inside its task, and the
 levels above are rolled up from those sums. On the way a group is just a number, its ``node``.
 
@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerline.functions.numbers import or_zero
+from towerline.functions.times import clock_seconds
 from towerline.operators.cleaning import drop_sentinel
 from towerline.operators.combine import repeat_rows, union_all
+from towerline.operators.partitions import spread
 from towerline.operators.periods import date_array
 from towerline.operators.rollup import subtotals
 from towerline.operators.timeseries import modal_date, pack_strips, unpack_strips
@@ -121,16 +123,20 @@ def hierarchy_totals(
     sums = [F.expr(f"sum({name}) AS {name}") for name in places]
     highest = f"greatest(null, {', '.join(places)})"
     passed_on = [f"if(target IS NULL, null, {name}) AS {name}" for name in ("slot", *places)]
-    return (
+    # A task that holds whole hours passes on one peak per group and hour instead of one per slot.
+    hour = F.floor(clock_seconds("slot") / 3600)
+    series = (
         labelled.where(F.col("direccion").isNotNull())
-        .withColumns({"branch": branch, "node": link})
-        .selectExpr(*moment, "branch", "node", *weighted)
-        .repartition(*moment, "branch")
-        .groupBy(*moment, "branch", "node")
+        .withColumns({"hour": hour, "branch": branch, "node": link})
+        .selectExpr(*moment, "hour", "branch", "node", *weighted)
+    )
+    return (
+        spread(series, [period, "direccion", "hour", "branch"], labelled.count() * width)
+        .groupBy(*moment, "hour", "branch", "node")
         .agg(*sums)
         .join(edges, "node")
         .withColumn("node", F.explode("coarser"))
-        .groupBy(*moment, "branch", "node")
+        .groupBy(*moment, "hour", "branch", "node")
         .agg(*sums)
         # Each sum now goes once to its own group's peak, and once to each group above.
         .join(edges, "node", "left")

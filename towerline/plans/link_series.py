@@ -77,8 +77,8 @@ def series_v2(traffic: DataFrame, links: DataFrame) -> DataFrame:
     """Five-minute peaks of active catalogued links, with bad readings and spikes replaced."""
     groups = link_days(usable_samples(traffic), traffic).restrict(links, ["devif"])
     groups = active_links(impute_group_mean(groups, RATES))
-    cleaned = replace_iqr_outliers(groups, RATES).rows()
-    peaks = resample_max(cleaned, LINK_DAY, "slot", SLOT_MINUTES, RATES)
+    cleaned = replace_iqr_outliers(groups, RATES)
+    peaks = cleaned.condense(lambda rows: resample_max(rows, LINK_DAY, "slot", SLOT_MINUTES, RATES))
     return by_direction(peaks, *LINK_DAY, "slot").select(*SERIES, "slot", "mbps")
 
 
@@ -87,8 +87,8 @@ def series_v3(traffic: DataFrame, links: DataFrame) -> DataFrame:
     enabled = filter_equals(traffic, ifadmin=STATUS_UP)
     named = drop_sentinel(enabled, ["devname", "ifname", "ifalias"], MISSING)
     groups = active_links(link_days(timed_samples(named), traffic).restrict(links, ["devif"]))
-    cleaned = replace_iqr_outliers(groups, RATES, whole_units=MEGA).rows()
-    peaks = collapse_max(cleaned, [*LINK_DAY, "slot"])
+    cleaned = replace_iqr_outliers(groups, RATES, whole_units=MEGA)
+    peaks = cleaned.condense(lambda rows: collapse_max(rows, [*LINK_DAY, "slot"]))
     return by_direction(peaks, *LINK_DAY, "slot").select(*SERIES, "slot", "mbps")
 
 
