@@ -56,3 +56,17 @@ def test_daily_series_are_labelled_and_summed_in_small_tasks(feeds, warehouse):
     totals = bandwidth.hierarchy_totals(labelled, labelled, "file_date", levels, width=1)
     assert most_tasks(totals) >= 2 * LINKS * POLLS / TASK_ROWS
     assert totals.agg(F.max("bw_mbps")).first()[0] == 10 * LINKS
+
+
+def test_a_week_of_stored_series_is_summed_in_small_tasks(spark, feeds, warehouse, monkeypatch):
+    jobs.store_labelled_series(*feeds, warehouse, "v3")
+    tasks, checkpointed = [], bandwidth.checkpointed
+
+    def watched(df: DataFrame) -> DataFrame:
+        tasks.append(most_tasks(df))
+        return checkpointed(df)
+
+    monkeypatch.setattr(bandwidth, "checkpointed", watched)
+    tiers = jobs.report_weekly_bandwidth(spark, warehouse).where("total = 7")
+    assert max(tasks) >= 2 * LINKS * POLLS / TASK_ROWS
+    assert [(row.capacidad, row.bw_mbps) for row in tiers.collect()] == [(3000, 300)] * 40
