@@ -11,7 +11,7 @@ from tests.building import frame, plan_of
 from towerline import scratch
 from towerline.jobs import bandwidth as jobs
 from towerline.operators.partitions import TASK_ROWS_SETTING
-from towerline.plans import bandwidth, link_series
+from towerline.plans import bandwidth, link_load, link_series
 from towerline.plans.catalog import current_catalog
 
 LINKS, POLLS, TASK_ROWS = 600, 8, 120
@@ -70,3 +70,13 @@ def test_a_week_of_stored_series_is_summed_in_small_tasks(spark, feeds, warehous
     tiers = jobs.report_weekly_bandwidth(spark, warehouse).where("total = 7")
     assert max(tasks) >= 2 * LINKS * POLLS / TASK_ROWS
     assert [(row.capacidad, row.bw_mbps) for row in tiers.collect()] == [(3000, 300)] * 40
+
+
+def test_weekly_tiers_merge_their_days_in_small_tasks(feeds):
+    links = current_catalog(feeds[1])
+    series = link_series.series_v2(feeds[0], links)
+    late = series.withColumns({"file_date": F.date_add("file_date", 1), "mbps": F.lit(20.0)})
+    weeks = link_load.weekly_tier_utilization(series.unionByName(late), links)
+    assert most_tasks(weeks) >= 4 * LINKS * POLLS / TASK_ROWS
+    found = weeks.select("links", "capacidad", "bw_mbps", "sum_of_peaks").collect()
+    assert list(map(tuple, found)) == [(30, 3000, 600, 600)] * 40

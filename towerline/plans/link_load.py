@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerline.functions.numbers import comparable, or_zero, safe_ratio
-from towerline.functions.times import date_of, minutes, week_start
+from towerline.functions.times import clock_seconds, date_of, minutes, week_start
 from towerline.operators.cleaning import coerce_numeric, drop_incomplete, handle_negatives
 from towerline.operators.combine import restrict_to_keys, top_per_group
+from towerline.operators.partitions import spread
 from towerline.operators.quantiles import sorted_quantile
 from towerline.operators.rollup import subtotals
 from towerline.operators.sequences import merge_intervals
@@ -29,6 +30,7 @@ TREND_MIN_DAYS = 3
 # An estimated percentile is off by at most one part in this many of the ranks.
 PERCENTILE_ACCURACY = 1000
 
+_TILE_LINKS = 1000
 _ENDS = ("extremo_a", "extremo_b")
 
 
@@ -51,10 +53,15 @@ def daily_utilization(series: DataFrame, links: DataFrame) -> DataFrame:
 
 def weekly_tier_utilization(series: DataFrame, links: DataFrame) -> DataFrame:
     """Each tier's weekly coincident peak against its capacity, counting every link once."""
+    series, capacities = staged(series), as_lookup(link_capacities(links, *TIERS))
+    # A tile is one hour of a share of the links, so a task can add up both over time and over them.
+    share = F.pmod(F.xxhash64("devif"), F.lit(capacities.count() // _TILE_LINKS + 1))
+    tile = F.xxhash64(F.floor(clock_seconds("slot") / 3600), share)
     members = (
-        series.groupBy(week_start("file_date").alias("week_start"), "devif", "direccion", "slot")
+        spread(series.withColumn("tile", tile), ["tile", "direccion"], series.count())
+        .groupBy("tile", week_start("file_date").alias("week_start"), "devif", "direccion", "slot")
         .agg(F.max("mbps").alias("mbps"))
-        .join(link_capacities(links, *TIERS), "devif")
+        .join(capacities, "devif")
     )
     tier = ["week_start", *TIERS, "direccion"]
     # One pass gives both the tier's sum per slot and each link's own peak.
