@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.building import frame, plan_of
 from towerline import scratch
 from towerline.jobs import bandwidth as jobs
+from towerline.jobs import link_matrix
 from towerline.operators.partitions import TASK_ROWS_SETTING
 from towerline.plans import bandwidth, link_load, link_series
 from towerline.plans.catalog import current_catalog
@@ -80,3 +81,10 @@ def test_weekly_tiers_merge_their_days_in_small_tasks(feeds):
     assert most_tasks(weeks) >= 4 * LINKS * POLLS / TASK_ROWS
     found = weeks.select("links", "capacidad", "bw_mbps", "sum_of_peaks").collect()
     assert list(map(tuple, found)) == [(30, 3000, 600, 600)] * 40
+
+
+def test_a_days_matrix_is_written_by_small_tasks(spark, feeds, warehouse):
+    days = link_matrix.export_matrices(jobs.store_link_series(*feeds, warehouse), warehouse)
+    vectors = link_matrix.read_day_vectors(spark, warehouse, days)
+    assert len(vectors.inputFiles()) >= 2 * LINKS * POLLS / MOST_ROWS
+    assert [row.filled_slots for row in vectors.collect()] == [POLLS] * 2 * LINKS

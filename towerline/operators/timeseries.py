@@ -11,6 +11,7 @@ from towerline.functions.columns import quoted
 from towerline.functions.numbers import comparable
 from towerline.functions.times import clock_seconds, date_of, from_epoch_millis, midnight, minutes
 from towerline.operators.combine import top_per_group
+from towerline.operators.partitions import spread
 
 MINUTES_PER_DAY = 24 * 60
 TIME_COLUMN_NAME = re.compile(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d")
@@ -75,7 +76,7 @@ def pivot_time(
     """One row per key and one timestamp-named column per slot, with the maximum on collisions."""
     seconds = [(slot - datetime(1970, 1, 1)) // timedelta(seconds=1) for slot in slots]
     # Shuffling by the keys first spares the pivot its own two shuffles.
-    grouped = df.withColumn(time, clock_seconds(time)).repartition(*keys).groupBy(*keys)
+    grouped = spread(df.withColumn(time, clock_seconds(time)), keys, df.count()).groupBy(*keys)
     return grouped.pivot(time, seconds).agg(F.max(value)).toDF(*keys, *map(str, slots))
 
 
