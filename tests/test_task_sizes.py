@@ -88,3 +88,9 @@ def test_a_days_matrix_is_written_by_small_tasks(spark, feeds, warehouse):
     vectors = link_matrix.read_day_vectors(spark, warehouse, days)
     assert len(vectors.inputFiles()) >= 2 * LINKS * POLLS / MOST_ROWS
     assert [row.filled_slots for row in vectors.collect()] == [POLLS] * 2 * LINKS
+
+
+def test_five_minute_series_are_cleaned_in_small_tasks(feeds, warehouse):
+    series = jobs.store_link_series(*feeds, warehouse, "v2")
+    assert series.count() == 2 * LINKS * POLLS
+    assert fullest(series, F.input_file_name()) <= MOST_ROWS
