@@ -94,3 +94,12 @@ def test_five_minute_series_are_cleaned_in_small_tasks(feeds, warehouse):
     series = jobs.store_link_series(*feeds, warehouse, "v2")
     assert series.count() == 2 * LINKS * POLLS
     assert fullest(series, F.input_file_name()) <= MOST_ROWS
+
+
+def test_series_stay_in_small_tasks_beside_a_hot_link(feeds, warehouse, hot_above):
+    traffic, catalog = feeds
+    hot_above(POLLS)
+    repeated = traffic.unionByName(traffic.where("devif = 0"))
+    series = jobs.store_link_series(repeated, catalog, warehouse, "v3")
+    assert series.count() == 2 * LINKS * POLLS
+    assert fullest(series, F.input_file_name()) <= MOST_ROWS
