@@ -11,6 +11,7 @@ from tests.building import frame, plan_of
 from towerline import scratch
 from towerline.jobs import bandwidth as jobs
 from towerline.jobs import link_matrix
+from towerline.operators import timeseries
 from towerline.operators.partitions import TASK_ROWS_SETTING
 from towerline.plans import bandwidth, link_load, link_series
 from towerline.plans.catalog import current_catalog
@@ -103,3 +104,12 @@ def test_series_stay_in_small_tasks_beside_a_hot_link(feeds, warehouse, hot_abov
     series = jobs.store_link_series(repeated, catalog, warehouse, "v3")
     assert series.count() == 2 * LINKS * POLLS
     assert fullest(series, F.input_file_name()) <= MOST_ROWS
+
+
+def test_a_pivot_in_small_tasks_loses_no_cell(feeds):
+    polls = link_series.timed_samples(feeds[0]).select("devif", "slot", "input_bps")
+    slots = [row.slot for row in polls.select("slot").distinct().collect()]
+    matrix = timeseries.pivot_time(polls, ["devif"], "slot", "input_bps", slots)
+    assert fullest(matrix, F.spark_partition_id()) * POLLS <= MOST_ROWS
+    cells = timeseries.unpivot_time(matrix, "slot", "input_bps")
+    assert sorted(cells.collect()) == sorted(polls.collect())
