@@ -113,3 +113,11 @@ def test_a_pivot_in_small_tasks_loses_no_cell(feeds):
     assert fullest(matrix, F.spark_partition_id()) * POLLS <= MOST_ROWS
     cells = timeseries.unpivot_time(matrix, "slot", "input_bps")
     assert sorted(cells.collect()) == sorted(polls.collect())
+
+
+def test_daily_utilization_is_reduced_in_small_tasks(feeds):
+    links = current_catalog(feeds[1])
+    days = link_load.daily_utilization(link_series.series_v2(feeds[0], links), links)
+    assert most_tasks(days) >= LINKS * POLLS / TASK_ROWS
+    found = days.select("slots", "peak_utilization").collect()
+    assert list(map(tuple, found)) == [(POLLS, 0.1)] * 2 * LINKS
