@@ -121,3 +121,18 @@ def test_daily_utilization_is_reduced_in_small_tasks(feeds):
     assert most_tasks(days) >= LINKS * POLLS / TASK_ROWS
     found = days.select("slots", "peak_utilization").collect()
     assert list(map(tuple, found)) == [(POLLS, 0.1)] * 2 * LINKS
+
+
+def test_contributions_are_labelled_in_the_tasks_that_cleaned_them(feeds, monkeypatch):
+    sizes, staged = [], link_load.staged
+
+    def watched(df: DataFrame) -> DataFrame:
+        table = staged(df)
+        sizes.append(fullest(table, F.input_file_name()))
+        return table
+
+    monkeypatch.setattr(link_load, "staged", watched)
+    links = current_catalog(feeds[1])
+    top = link_load.top_contributors(link_series.series_v2(feeds[0], links), links)
+    assert max(sizes) <= MOST_ROWS
+    assert [(row.mbps, row.bw_mbps) for row in top.collect()] == [(10, 300)] * 200

@@ -154,7 +154,7 @@ def top_contributors(series: DataFrame, links: DataFrame, top: int = TOP_LINKS)
     listings = links.groupBy("devif", "instancia_0").agg(F.count("*").alias("listings"))
     tier = ["file_date", "instancia_0", "direccion"]
     contributions = staged(
-        series.join(listings, "devif").select(
+        series.join(as_lookup(listings), "devif").select(
             *tier,
             "devif",
             F.col("slot").alias("peak_slot"),
