@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from datetime import date
 
 import pytest
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from towerline.jobs import link_matrix
 from towerline.operators import timeseries
 from towerline.operators.partitions import TASK_ROWS_SETTING
 from towerline.plans import bandwidth, link_load, link_series
-from towerline.plans.catalog import current_catalog
+from towerline.plans.catalog import TIERS, current_catalog
 
 LINKS, POLLS, TASK_ROWS = 600, 8, 120
 # Two directions per poll, and room for the unevenness of hashing.
@@ -74,6 +75,46 @@ def test_a_week_of_stored_series_is_summed_in_small_tasks(spark, feeds, warehous
     assert [(row.capacidad, row.bw_mbps) for row in tiers.collect()] == [(3000, 300)] * 40
 
 
+@pytest.fixture
+def crowded_hour(spark, feeds) -> DataFrame:
+    """A made-up labelled hour in which 30 links of one tier carry 1, 2, ... 12 Mbit/s each."""
+    series = spark.range(LINKS * 12).selectExpr(
+        "DATE '2025-04-07' AS file_date",
+        "id DIV 12 AS devif",
+        "'IN' AS direccion",
+        "make_timestamp_ntz(2025, 4, 7, 9, id % 12 * 5, 0) AS slot",
+        "id % 12 + 1d AS mbps",
+    )
+    tier = current_catalog(feeds[1]).where("devif % 20 = 0")
+    return scratch.staged(bandwidth.attach_catalog(series, tier, [date(2025, 4, 7)], width=1))
+
+
+def test_a_tiers_crowded_hour_is_summed_by_several_tasks(crowded_hour, monkeypatch):
+    sizes, spread = [], bandwidth.spread
+
+    def watched(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+        sizes.append(fullest(df, F.struct(*keys)))
+        return spread(df, keys, rows)
+
+    monkeypatch.setattr(bandwidth, "spread", watched)
+    levels = [TIERS, (*TIERS, "extremo_a"), ("instancia_0",)]
+    totals = bandwidth.hierarchy_totals(crowded_hour, crowded_hour, "file_date", levels, width=1)
+    assert max(sizes) <= TASK_ROWS
+    assert most_tasks(totals) >= len(levels) * crowded_hour.count() / TASK_ROWS
+    peaks = bandwidth.coincident_peak(totals, "file_date")
+    assert [row.bw_mbps for row in peaks.collect()] == [30 * 12] * 4
+
+
+def test_subtotals_stay_in_small_tasks_under_a_large_catalog(crowded_hour, no_broadcasts):
+    levels = [TIERS, (*TIERS, "extremo_a"), ("instancia_0",)]
+    totals = bandwidth.hierarchy_totals(crowded_hour, crowded_hour, "file_date", levels, width=1)
+    # Only the last shuffle, of reduced sums and peaks, is left to the session's partitions.
+    unsized = re.findall(r"Exchange\nInput (.*)\n.*ENSURE_REQUIREMENTS", plan_of(totals))
+    assert sum("slot" in columns for columns in unsized) == 1
+    peaks = bandwidth.coincident_peak(totals, "file_date")
+    assert [row.bw_mbps for row in peaks.collect()] == [30 * 12] * 4
+
+
 def test_weekly_tiers_merge_their_days_in_small_tasks(feeds):
     links = current_catalog(feeds[1])
     series = link_series.series_v2(feeds[0], links)

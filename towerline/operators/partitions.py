@@ -3,12 +3,17 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.towerline.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks so many rows fill; at least one."""
+    return max(1, ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))))
+
+
 def spread(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
     """Shuffle about ``rows`` rows by ``keys``, so that more rows make more tasks, not larger ones.
 
@@ -16,7 +21,7 @@ def spread(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
     compressed size, which says little about the memory that sorts and aggregates then need.
     """
     spark = df.sparkSession
-    tasks = ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
-    if tasks <= 1:
+    tasks = tasks_for(spark, rows)
+    if tasks == 1:
         return df.repartition(*keys)
     return df.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)

@@ -21,13 +21,13 @@ from towerline.functions.numbers import or_zero
 from towerline.functions.times import clock_seconds
 from towerline.operators.cleaning import drop_sentinel
 from towerline.operators.combine import repeat_rows, union_all
-from towerline.operators.partitions import spread
+from towerline.operators.partitions import spread, tasks_for
 from towerline.operators.periods import date_array
 from towerline.operators.rollup import subtotals
 from towerline.operators.timeseries import modal_date, pack_strips, unpack_strips
 from towerline.plans.catalog import DESCRIPTIVE, REPORT_LABELS, TIERS, UNKNOWN
 from towerline.plans.link_series import LINK_DAY, SERIES, SLOT_MINUTES
-from towerline.scratch import as_lookup, checkpointed
+from towerline.scratch import checkpoint_and_weigh, checkpointed
 
 Labels = tuple[str, ...]
 Levels = Mapping[int, Labels]
@@ -101,6 +101,19 @@ def _summed_into(links: DataFrame, sources: dict[Labels, Column]) -> DataFrame:
     return by_node.agg(F.collect_set("coarser").alias("coarser"))
 
 
+def _in_stretches(series: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """The series with the number of each slot's ``stretch`` of time, and its count of rows.
+
+    A task that holds whole stretches passes on one peak per group and stretch instead of one per
+    slot. So a stretch is an hour, or as much less as lets the fullest key's rows fit a task.
+    """
+    seconds = clock_seconds("slot")
+    hours = series.groupBy(*keys, F.floor(seconds / 3600)).count()
+    rows, fullest = hours.agg(F.sum("count"), F.max("count")).first()
+    per_hour = tasks_for(series.sparkSession, fullest or 0)
+    return series.withColumn("stretch", F.floor(seconds * per_hour / 3600)), rows or 0
+
+
 def hierarchy_totals(
     labelled: DataFrame, links: DataFrame, period: str, levels: Sequence[Labels], width: int
 ) -> DataFrame:
@@ -115,7 +128,7 @@ def hierarchy_totals(
     sources = dict.fromkeys(direct, link)
     for level in sorted({*levels, ()} - set(direct)):
         sources[level] = _node(min((one for one in direct if set(level) < set(one)), key=len))
-    edges = as_lookup(_summed_into(links, sources))
+    edges, few_edges = checkpoint_and_weigh(_summed_into(links, sources))
     branch = _node(tuple(label for label in TIERS if all(label in one for one in direct)))
 
     moment, places = [period, "direccion", "slot"], [f"mbps_{place}" for place in range(width)]
@@ -123,23 +136,32 @@ def hierarchy_totals(
     sums = [F.expr(f"sum({name}) AS {name}") for name in places]
     highest = f"greatest(null, {', '.join(places)})"
     passed_on = [f"if(target IS NULL, null, {name}) AS {name}" for name in ("slot", *places)]
-    # A task that holds whole hours passes on one peak per group and hour instead of one per slot.
-    hour = F.floor(clock_seconds("slot") / 3600)
-    series = (
+    series, rows = _in_stretches(
         labelled.where(F.col("direccion").isNotNull())
-        .withColumns({"hour": hour, "branch": branch, "node": link})
-        .selectExpr(*moment, "hour", "branch", "node", *weighted)
+        .withColumns({"branch": branch, "node": link})
+        .selectExpr(*moment, "branch", "node", *weighted),
+        [period, "direccion", "branch"],
     )
+    together = [period, "direccion", "stretch", "branch"]
+    # Besides a row's own values, its task holds a sum for it on each level.
+    load = rows * (width + len(direct))
+
+    def with_coarser(nodes: DataFrame, how: str) -> DataFrame:
+        if few_edges:
+            return nodes.join(F.broadcast(edges), "node", how)
+        # A plain shuffle join would gather all sums in the session's number of partitions.
+        return spread(spread(nodes, ["node"], load).join(edges, "node", how), together, load)
+
     return (
-        spread(series, [period, "direccion", "hour", "branch"], labelled.count() * width)
-        .groupBy(*moment, "hour", "branch", "node")
+        spread(series, together, load)
+        .groupBy(*together, "slot", "node")
         .agg(*sums)
-        .join(edges, "node")
+        .transform(with_coarser, "inner")
         .withColumn("node", F.explode("coarser"))
-        .groupBy(*moment, "hour", "branch", "node")
+        .groupBy(*together, "slot", "node")
         .agg(*sums)
         # Each sum now goes once to its own group's peak, and once to each group above.
-        .join(edges, "node", "left")
+        .transform(with_coarser, "left")
         .withColumn("target", F.explode_outer(F.array_append("coarser", F.lit(None))))
         .withColumn("bw_mbps", F.expr(f"if(target IS NULL, {highest}, null)"))
         .selectExpr(period, "direccion", "coalesce(target, node) AS node", "bw_mbps", *passed_on)
