@@ -7,11 +7,11 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from tests.building import frame
+from tests.building import frame, plan_of
 from tests.llm.documents import ODD_ROWS, documents, prose
-from towerline.llm import substring_dedup
+from towerline.llm import substring_dedup, suffix_sort
 from towerline.llm.suffix_sort import SuffixSorter, Text, pack, unpack
-from towerline.scratch import staging_scope
+from towerline.scratch import staged, staging_scope
 
 
 def assert_removes_all_repeats(spark, rows: list[tuple], length: int, **sizes: int) -> None:
@@ -59,6 +59,20 @@ def test_ranks_of_hundreds_of_key_ranges_stay_32_bits_wide(spark):
     assert np.array_equal(*(np.unique(each, return_inverse=True)[1] for each in (ranks, pairs)))
 
 
+def test_blocks_get_their_sample_ranks_without_a_join(spark, monkeypatch):
+    plans = []
+
+    def watched(df):
+        plans.append(plan_of(df))
+        return staged(df)
+
+    monkeypatch.setattr(suffix_sort, "staged", watched)
+    passage = prose("shared", 20)
+    rows = [(n, f"{prose(n, 5)}{passage[n:]}") for n in range(4)]
+    assert_removes_all_repeats(spark, [*rows, rows[0], *ODD_ROWS], 20)
+    assert len(plans) > 1 and not any("Join" in plan for plan in plans)
+
+
 def test_pairs_of_block_and_key_range_grow_no_faster_than_the_text(spark, monkeypatch):
     pairs = []
 

@@ -237,8 +237,9 @@ def _repeated_windows(
     blocks = sources.mapInArrow(partial(_gather_blocks, min_bytes, block_bytes), _BLOCKS)
     blocks = staged(blocks.withColumn("block", F.monotonically_increasing_id()))
     sizes = blocks.agg(F.sum("size"), F.sum("windows")).first()
-    order, _ = sorter.sort(Text(blocks.select("block", "symbols", "wanted"), *sizes), min_bytes)
-    compared = blocks.join(order, "block").select("regions", "wanted", "tied")
+    text = Text(blocks.select("block", "symbols", "wanted"), *sizes)
+    order, _ = sorter.sort(text, min_bytes, beside=blocks.select("block", "regions", "wanted"))
+    compared = order.select("regions", "wanted", "tied")
     columns = f"doc {_KEY_TYPE}, start int, end int"
     return compared.mapInArrow(partial(_tied_runs, min_bytes), columns)
 

@@ -64,18 +64,25 @@ class SuffixSorter:
     scope: StagingScope
     range_keys: int
 
-    def sort(self, text: Text, depth: int) -> tuple[DataFrame, int]:
+    def sort(
+        self, text: Text, depth: int, beside: DataFrame | None = None
+    ) -> tuple[DataFrame, int]:
         """A table of each ``block`` with two arrays over its wanted suffixes, and a rank bound.
 
         ``ranks`` orders the suffixes of all blocks by their first ``depth`` symbols. ``tied`` says
         whether a suffix agrees in all of them with a neighbour in that order.
+
+        The table also gets the columns of ``beside``, which has one row for each block. They meet
+        the ranks on their way back to the blocks, where a later join would shuffle both again.
         """
         read = text.read
 
         def result(ranks: np.ndarray, tied: np.ndarray, _: np.ndarray) -> Block:
             return {"ranks": ranks, "tied": tied}
 
-        rank = partial(self._rank, count=text.suffixes, result=result, names=("ranks", "tied"))
+        rank = partial(
+            self._rank, count=text.suffixes, result=result, names=("ranks", "tied"), beside=beside
+        )
         if depth <= _DIRECT_DEPTH:
             alphabets = [text.alphabet] * depth
             return rank(
@@ -83,17 +90,16 @@ class SuffixSorter:
             )
 
         reduced = self._name_triples(text)
-        sample_ranks, bound = self.sort(reduced, (depth - 2) // 3)
+        blocks, bound = self.sort(reduced, (depth - 2) // 3, beside=text.blocks)
         if reduced.blocks is not text.blocks:
             self.scope.release(reduced.blocks)
-        blocks = text.blocks.join(sample_ranks.select("block", "ranks"), "block")
         merged = rank(
-            blocks,
+            blocks.drop("tied"),
             lambda block: _merge_keys(read(block), block["ranks"], depth),
             _by_cover,
             [3, bound, bound, *(text.alphabet for _ in _outer_steps(depth))],
         )
-        self.scope.release(sample_ranks)
+        self.scope.release(blocks)
         return merged
 
     def _name_triples(self, text: Text) -> Text:
@@ -134,6 +140,7 @@ class SuffixSorter:
         result: Callable[[np.ndarray, np.ndarray, np.ndarray], Block],
         names: tuple[str, ...],
         note_of: Callable[[Block], np.ndarray] = lambda _: np.zeros(0, bool),
+        beside: DataFrame | None = None,
     ) -> tuple[DataFrame, int]:
         """Sample-sort about ``count`` keys and store ``result(ranks, tied, note)`` per block.
 
@@ -157,6 +164,12 @@ class SuffixSorter:
             columns = {name: [pack(arrays[name])] for name in names}
             return pa.table({"block": replies["block"][:1], **columns})
 
+        def receive_beside(replies: pa.Table, row: pa.Table) -> pa.Table:
+            ranked = receive(replies)
+            for name in names:
+                row = row.append_column(name, ranked[name])
+            return row
+
         def reply(requests: pa.Table) -> pa.Table:
             return _reply(order, record, room, requests)
 
@@ -164,8 +177,13 @@ class SuffixSorter:
         send = partial(_send, keys_of, note_of, order, splitters, record)
         requests = blocks.mapInArrow(send, f"{head}, keys binary").groupBy("range")
         replies = requests.applyInArrow(reply, f"{head}, places binary").groupBy("block")
-        columns = ", ".join(["block bigint", *(f"{name} binary" for name in names)])
-        return staged(replies.applyInArrow(receive, columns)), bound
+        columns = ", ".join(f"{name} binary" for name in names)
+        if beside is None:
+            ranked = replies.applyInArrow(receive, f"block bigint, {columns}")
+        else:
+            paired = replies.cogroup(beside.groupBy("block"))
+            ranked = paired.applyInArrow(receive_beside, f"{beside.schema.toDDL()}, {columns}")
+        return staged(ranked), bound
 
 
 def _blocks_in(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, Block]]:
