@@ -102,6 +102,34 @@ def test_repeats_of_200_bytes_go_to_the_byte(spark):
     assert_removes_all_repeats(spark, [*enumerate(texts), *twice, *ODD_ROWS], 200)
 
 
+def test_shared_lines_too_short_to_repeat_stay_out_of_the_sort(spark, monkeypatch):
+    sizes, sort = [], SuffixSorter.sort
+
+    def watched(sorter, text, *args, **kwargs):
+        sizes.append((text.symbols, text.suffixes))
+        return sort(sorter, text, *args, **kwargs)
+
+    monkeypatch.setattr(SuffixSorter, "sort", watched)
+    chance = random.Random(3)
+    lines = [chance.randbytes(7).hex() for _ in range(50)]
+    texts = [f"{mark * 9}{line}{mark * 9}" for line in lines for mark in "<>"]
+    assert_removes_all_repeats(spark, list(enumerate(texts)), 20)
+    assert sizes[0] == (0, 0)
+
+
+@pytest.mark.parametrize("length", [8, 50])
+def test_repeats_just_long_enough_are_found_wherever_their_anchor_lies(spark, length):
+    chance = random.Random(length)
+
+    def noise(size: int) -> str:
+        return chance.randbytes(size).hex()[:size]
+
+    lines = [noise(length + extra) for extra in (-1, 0, 0, 1, length // 8) * 30]
+    texts = [noise(chance.randrange(length)) + line + noise(length // 2) for line in lines * 2]
+    odd = [(0, texts[0]), (1, texts[2]), (None, texts[3]), *ODD_ROWS]
+    assert_removes_all_repeats(spark, [*enumerate(texts), *odd], length, block_bytes=1000)
+
+
 def test_small_blocks_ranges_and_rounds_change_nothing(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr(substring_dedup, "MAX_RANGES", 40)
     chance = random.Random(1)

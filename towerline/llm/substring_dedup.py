@@ -3,10 +3,11 @@
 A window is the string of ``min_bytes`` bytes at some position. It is repeated if its suffix agrees
 that far with a neighbour in the suffix array, which ``suffix_sort`` builds.
 
-Two lossless steps keep the sort small. Texts are cut into pieces: runs of windows that share their
+Lossless steps keep the sort small. Texts are cut into pieces: runs of windows that share their
 anchor, the substring of least hash. Equal windows have equal anchors, so a piece whose anchor is
 unique repeats nothing and is left out. Equal pieces collapse into one, and being copies are
 repeated throughout. Wherever different pieces share an anchor, one of each goes into the sort.
+On the way it is cut again by longer anchors, and loses the windows of those that are unique.
 """
 
 from collections.abc import Iterator
@@ -56,6 +57,7 @@ _PIECE = np.dtype(
         "formats": ["i8", "i8", "i8", "i8", "i4", "i4", "?", "?"],
     }
 )
+_RUN = np.dtype([("anchor", "i8"), ("block", "i8"), ("start", "i4"), ("windows", "i2")])
 _SIFTED = f"""
     doc {_KEY_TYPE}, copied array<struct<start: int, end: int>>,
     disputed array<struct<start: int, end: int, anchor: bigint>>
@@ -186,7 +188,8 @@ def _list_by_document(packets: pa.Table) -> pa.Table:
 def _cut_into_pieces(min_bytes: int, texts: list[bytes], keys: pa.StructArray) -> np.ndarray:
     # The many passes over the hashes are several times faster while those fit the CPU's cache.
     parts = bounded_slices(np.array([len(text) for text in texts]), _CACHED_BYTES)
-    columns = zip(*(_pieces(min_bytes, texts[rows]) for rows in parts), strict=True)
+    anchor_bytes = min_bytes * 3 // 5
+    columns = zip(*(_pieces(min_bytes, anchor_bytes, texts[rows]) for rows in parts), strict=True)
     counts, *fields = map(np.concatenate, columns)
     owners = (np.repeat(keys.field(name).to_numpy(), counts) for name in _KEY)
     pieces = np.empty(counts.sum(), _PIECE)
@@ -195,9 +198,9 @@ def _cut_into_pieces(min_bytes: int, texts: list[bytes], keys: pa.StructArray) -
     return pieces
 
 
-def _pieces(min_bytes: int, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+def _pieces(min_bytes: int, anchor_bytes: int, texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """The number of pieces of each text; then every piece's anchor, digest, start and end."""
-    anchor_bytes = max(_WORD_BYTES, min_bytes * 3 // 5, min_bytes - (1 << _OFFSET_BITS) + 1)
+    anchor_bytes = max(_WORD_BYTES, anchor_bytes, min_bytes - (1 << _OFFSET_BITS) + 1)
     origins = offsets_of([len(text) for text in texts])
     data = b"".join([*texts, bytes(min_bytes)])
     hashes = scramble(np.ndarray(len(data) - _WORD_BYTES + 1, "<u8", data, strides=(1,)))
@@ -235,11 +238,14 @@ def _repeated_windows(
     sources = texts.join(as_lookup(pieces), "doc")
     # A repeated row brings its pieces along again, which only confirms that they are copies.
     blocks = sources.mapInArrow(partial(_gather_blocks, min_bytes, block_bytes), _BLOCKS)
-    blocks = staged(blocks.withColumn("block", F.monotonically_increasing_id()))
-    sizes = blocks.agg(F.sum("size"), F.sum("windows")).first()
-    text = Text(blocks.select("block", "symbols", "wanted"), *sizes)
-    order, _ = sorter.sort(text, min_bytes, beside=blocks.select("block", "regions", "wanted"))
-    compared = order.select("regions", "wanted", "tied")
+    gathered = staged(blocks.withColumn("block", F.monotonically_increasing_id()))
+    buckets = ceil(gathered.agg(F.sum("windows")).first()[0] / (4 * sorter.range_keys))
+    blocks = staged(_drop_unique_windows(gathered, min_bytes, buckets))
+    sorter.scope.release(gathered)
+    size, windows = blocks.agg(F.sum("size"), F.sum("windows")).first()
+    text = Text(blocks.select("block", "symbols", "wanted"), size or 0, windows or 0)
+    order, _ = sorter.sort(text, min_bytes, beside=blocks.select("block", "regions", "kept"))
+    compared = order.select("regions", "kept", "tied")
     columns = f"doc {_KEY_TYPE}, start int, end int"
     return compared.mapInArrow(partial(_tied_runs, min_bytes), columns)
 
@@ -283,12 +289,66 @@ def _gather_blocks(
             yield pa.record_batch(columns)
 
 
+def _drop_unique_windows(blocks: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
+    """The blocks without the windows whose long anchor is unique, or the bytes only those need.
+
+    Long anchors make too many runs to shuffle for a whole corpus, but far fewer than the sort has
+    keys. ``kept`` marks the remaining windows at their former places, which ``regions`` refers to.
+    """
+
+    def by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, symbols, wanted in zip(*batch.columns, strict=True):
+                runs = _long_anchor_runs(min_bytes, block.as_py(), unpack(symbols), unpack(wanted))
+                yield to_packets(runs, bucket_of(runs["anchor"], buckets))
+
+    def by_block(packets: pa.Table) -> pa.Table:
+        runs = from_packets(packets, _RUN)
+        unique = runs[~_recurs(runs["anchor"]) & (runs["windows"] > 0)]
+        return pa.table(to_packets(unique, unique["block"]))
+
+    def narrow(block: pa.Table, packets: pa.Table) -> pa.Table:
+        unique, kept = from_packets(packets, _RUN), unpack(block["wanted"][0])
+        kept[ranges(unique["start"], unique["windows"])] = False
+        opened = np.cumsum(kept)
+        covered = opened > np.pad(opened, (min_bytes, 0))[: len(kept)]
+        columns = {
+            "symbols": [pack(unpack(block["symbols"][0])[covered])],
+            "wanted": [pack(kept[covered])],
+            "size": [int(covered.sum())],
+            "windows": [int(kept.sum())],
+            "regions": block["regions"],
+            "block": block["block"],
+            "kept": [pack(kept)],
+        }
+        return pa.table(columns)[: int(kept.any())]
+
+    runs = blocks.select("block", "symbols", "wanted").mapInArrow(by_anchor, PACKETS)
+    unique = runs.groupBy("bucket").applyInArrow(by_block, PACKETS)
+    paired = blocks.groupBy("block").cogroup(unique.groupBy("bucket"))
+    return paired.applyInArrow(narrow, f"{_BLOCKS}, block bigint, kept binary")
+
+
+def _long_anchor_runs(
+    min_bytes: int, block: int, symbols: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """A run for each anchor of a block's wanted windows; an empty one if it recurs right here."""
+    _, anchors, _, starts, ends = _pieces(min_bytes, min_bytes * 9 // 10, [symbols.tobytes()])
+    stops, earlier = ends - min_bytes + 1, offsets_of(wanted)
+    runs = np.empty(len(starts), _RUN)
+    for name, values in zip(_RUN.names, [anchors, block, starts, stops - starts], strict=True):
+        runs[name] = values
+    runs = runs[earlier[stops] > earlier[starts]]
+    runs["windows"][_recurs(runs["anchor"])] = 0
+    return runs[np.unique(runs["anchor"], return_index=True)[1]]
+
+
 def _tied_runs(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the runs of suffixes that tie with a neighbour back to their places in the texts."""
     for batch in batches:
-        for regions, wanted, tied in zip(*batch.columns, strict=True):
+        for regions, kept, tied in zip(*batch.columns, strict=True):
             docs, places, starts = regions.values.flatten()
-            repeated = np.flatnonzero(unpack(wanted))[unpack(tied)]
+            repeated = np.flatnonzero(unpack(kept))[unpack(tied)]
             first = run_starts(repeated - np.arange(len(repeated)))
             region = np.searchsorted(places.to_numpy(), repeated[first], side="right") - 1
             start = repeated[first] + (starts.to_numpy() - places.to_numpy())[region]
