@@ -75,3 +75,20 @@ def decoded_messages(spark: SparkSession, folder: str) -> pa.Table:
 
 def plan_of(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def shuffled_rows(df: DataFrame) -> list[int]:
+    """Run ``df`` and tell how many rows each of its shuffles wrote."""
+    df.collect()
+    counts, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        nodes += [children.apply(n) for n in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return counts

@@ -15,7 +15,7 @@ from google.protobuf import descriptor_pb2
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tests.building import arrow_table, at, decoded_messages, frame, wire_format
+from tests.building import arrow_table, at, decoded_messages, frame, shuffled_rows, wire_format
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.together import run_together
 from towerline.plans.catalog import current_catalog
@@ -144,6 +144,49 @@ def test_link_states_are_remembered_across_daily_files(awkward, run_in_parts):
     assert_matches_sql(events, links_sql.STREAM_LINK_STATUS_CHANGES, awkward)
 
 
+def status_polls(day: str, *reports: tuple) -> pa.Table:
+    """A made-up daily file, from each poll's interface, time of day and status."""
+    file = {"file_date": at(day).date()}
+    rows = [
+        {**file, "devif": devif, "sample_time": clock and f"{day} {clock}", "ifoper": status}
+        for devif, clock, status in reports
+    ]
+    return arrow_table("link_traffic", rows)
+
+
+def test_link_states_of_steady_days_ties_and_odd_polls(run_in_parts):
+    first = status_polls(
+        "2025-04-05",
+        *[(1, "09:00:00", 1), (1, "00:00:07", 1), (1, "00:00:07", 1), (1, "10:00:00", None)],
+        *[(2, "01:00:00", 1), (2, "02:00:00", 1), (2, "02:00:00", 2), (2, "23:59:59", 1)],
+        *[(None, "01:00:00", 1), (None, "02:00:00", 2), (1, None, 2), (1, "25:00:00", 2)],
+    )
+    second = status_polls("2025-04-06", (1, "02:00:00", 7), (1, "00:00:00", 2), (2, "01:45:00", 2))
+    parts = [status_polls("2025-04-04"), first, second]
+    assert rows_of(run_in_parts("link_traffic", parts, links.emit_status_changes)) == rows_of(
+        [
+            (1, at("2025-04-06 00:00:00"), "DOWN", at("2025-04-05 00:00:07")),
+            (2, at("2025-04-05 02:00:00"), "DOWN", at("2025-04-05 01:00:00")),
+            (2, at("2025-04-05 23:59:59"), "UP", at("2025-04-05 02:00:00")),
+            (2, at("2025-04-06 01:45:00"), "DOWN", at("2025-04-05 23:59:59")),
+        ]
+    )
+
+
+def test_a_steady_link_is_not_shuffled_poll_by_poll(spark, inbox, deliver, warehouse, monkeypatch):
+    shuffled, checkpointed = [], links.checkpointed
+
+    def watched(runs: DataFrame) -> DataFrame:
+        shuffled.extend(shuffled_rows(runs))
+        return checkpointed(runs)
+
+    monkeypatch.setattr(links, "checkpointed", watched)
+    reports = [(1, f"{minute // 60:02}:{minute % 60:02}:00", 1) for minute in range(1440)]
+    deliver("link_traffic", status_polls("2025-04-05", *reports))
+    links.emit_status_changes(stream_table(spark, inbox, "link_traffic"), warehouse)
+    assert max(shuffled) == 1
+
+
 def test_a_batch_that_wrecks_its_hours_is_repaired(spark, small, inbox, deliver, warehouse):
     def run() -> DataFrame:
         return links.maintain_link_peaks(stream_table(spark, inbox, "link_traffic"), warehouse)

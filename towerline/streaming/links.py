stream_link_status_changes: shuffle a link's day, not each poll

Symptom: Finding a few up and down events shuffled more than the whole input.
Evidence: Nearly every poll crossed two shuffles, by link and time and then by link and day: 366,777 rows each for 374,387 polls.
Fix: Polls are combined into each link's up and down times of a day before the first shuffle, and a day of one state passes on only its first time.
Effect: at 1 GB of input CPU 379 -> 342 s, shuffle 0.68 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 336 -> 50 MB; at 6 GB of input CPU 1426 -> 829 s, shuffle 4.10 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 638 -> 168 MB; with hot keys, at 1 GB of input CPU 445 -> 346 s, shuffle 0.59 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 302 -> 50 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from towerline.functions.numbers import MEGA, scale_rate
-from towerline.functions.times import date_of, floor_time
+from towerline.functions.times import date_of, floor_time, midnight
 from towerline.operators.cleaning import drop_incomplete
 from towerline.operators.combine import restrict_to_keys, unpivot_measures
 from towerline.operators.timeseries import peak_moment
@@ -116,7 +116,7 @@ def emit_status_changes(polls: DataFrame, warehouse: Warehouse) -> DataFrame:
     def advance(batch: DataFrame, batch_id: int) -> None:
         earlier, later = (f"{checkpoint}/runs/{turn % 2}" for turn in (batch_id, batch_id + 1))
         carried = read_parquet(batch.sparkSession, earlier, _CURRENT_RUNS)
-        states = batch.groupBy("devif", "slot").agg(F.bool_and("up").alias("up"))
+        states = _states_by_day(batch)
         # Day by day first, which leaves little to sort per interface across days.
         daily = _run_starts(states, Window.partitionBy("devif", date_of("slot")).orderBy("slot"))
         runs = checkpointed(
@@ -137,6 +137,34 @@ def emit_status_changes(polls: DataFrame, warehouse: Warehouse) -> DataFrame:
     return read_parquet(polls.sparkSession, events.path, STATUS_EVENTS).drop("change_date")
 
 
+def _states_by_day(reports: DataFrame) -> DataFrame:
+    """Each interface's state at each of its times; on a day of one state, only at the first.
+
+    A day's times are shuffled as two sets of seconds, which the calendar bounds, not as a row each.
+    """
+    up, ups, downs = F.col("up"), F.col("ups"), F.col("downs")
+    second = (F.col("slot") - midnight("slot")).cast("int").alias("second")
+    days = (
+        reports.select("devif", date_of("slot").alias("day"), second, up)
+        .groupBy("devif", "day")
+        .agg(
+            F.collect_set(F.when(up, F.col("second"))).alias("ups"),
+            F.collect_set(F.when(~up, F.col("second"))).alias("downs"),
+        )
+    )
+    steady = (F.size(ups) == 0) | (F.size(downs) == 0)
+    # One report of being down outweighs all others of its time.
+    sides = F.stack(F.lit(2), F.lit(True), F.array_except(ups, downs), F.lit(False), downs)
+    first = F.slice(F.sort_array("seconds"), 1, 1)
+    needed = F.when(F.col("steady"), first).otherwise(F.col("seconds"))
+    slot = midnight("day") + F.expr("INTERVAL 1 SECOND") * F.col("second")
+    return (
+        days.select("devif", "day", steady.alias("steady"), sides.alias("up", "seconds"))
+        .select("devif", "day", up, F.explode(needed).alias("second"))
+        .select("devif", slot.alias("slot"), up)
+    )
+
+
 def _run_starts(states: DataFrame, timeline: WindowSpec) -> DataFrame:
     unchanged = F.lag("up").over(timeline).eqNullSafe(F.col("up"))
     return states.withColumn("unchanged", unchanged).where("NOT unchanged").drop("unchanged")
