link_availability_daily: one small shuffle instead of two large ones

Symptom: Daily availability shuffled more than the whole input.
Evidence: Each five-minute slot crossed two shuffles, one to group it and one for the window that finds gaps: 3.3 million rows each for 3.75 million polls.
Fix: One aggregation gathers each link's polled and down slots of a day, at most 288 of each, and the gaps are read from the sorted slots.
Effect: at 1 GB of input CPU 382 -> 246 s, shuffle 0.67 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 369 -> 0 MB; at 6 GB of input CPU 1308 -> 593 s, shuffle 4.04 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 671 -> 0 MB; with hot keys, at 1 GB of input CPU 320 -> 237 s, shuffle 0.56 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 0 MB.

@@ -1,6 +1,6 @@
 """Faults of the transport network and of its records, as the polls show them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerline.functions.numbers import KILO, or_zero, safe_ratio, scale_rate
@@ -14,28 +14,27 @@ from towerline.plans.link_series import SLOT_MINUTES, STATUS_UP, timed_samples
 
 def daily_availability(traffic: DataFrame) -> DataFrame:
     """The share of each interface's polled slots in which it was up, and the gaps in polling."""
-    slots = (
-        timed_samples(traffic)
-        .groupBy(
-            date_of("slot").alias("sample_date"),
-            "devif",
-            F.floor(minute_of_day("slot") / SLOT_MINUTES).alias("number"),
-        )
-        .agg(F.bool_or(F.col("ifoper") != STATUS_UP).alias("down"))
+    polls = timed_samples(traffic).select(
+        date_of("slot").alias("sample_date"),
+        "devif",
+        F.floor(minute_of_day("slot") / SLOT_MINUTES).cast("smallint").alias("number"),
+        (F.col("ifoper") != STATUS_UP).alias("down"),
     )
-    day = Window.partitionBy("sample_date", "devif").orderBy("number")
-    gap = or_zero(F.col("number") - F.lag("number").over(day) - 1)
-    polled, down = F.count("*"), F.count_if("down")
-    return (
-        slots.withColumn("gap", gap)
-        .groupBy("sample_date", "devif")
-        .agg(
-            polled.cast("int").alias("polled_slots"),
-            F.sum("gap").cast("int").alias("missing_slots"),
-            F.max("gap").cast("int").alias("longest_gap"),
-            down.cast("int").alias("down_slots"),
-            ((polled - down) / polled).alias("availability"),
-        )
+    # A day has 288 slots, so the sets stay small however often an interface is polled.
+    days = polls.groupBy("sample_date", "devif").agg(
+        F.sort_array(F.collect_set("number")).alias("numbers"),
+        F.size(F.collect_set(F.when(F.col("down"), F.col("number")))).alias("down_slots"),
+    )
+    polled, down = F.size("numbers"), F.col("down_slots")
+    gaps = F.transform("numbers", lambda number, at: or_zero(number - F.get("numbers", at - 1) - 1))
+    return days.select(
+        "sample_date",
+        "devif",
+        polled.alias("polled_slots"),
+        (F.array_max("numbers") - F.array_min("numbers") + 1 - polled).alias("missing_slots"),
+        F.array_max(gaps).cast("int").alias("longest_gap"),
+        down,
+        ((polled - down) / polled).alias("availability"),
     )
 
 
